@@ -1,0 +1,184 @@
+"""A Parquet table that changes by atomic, labelled commits.
+
+Plain folders cannot be merged into, and overwriting one is not atomic. Here a commit writes only
+the rows that it changes, to a folder of its own, and then a small note that makes it count:
+
+    rows/commit_no=7/attempt=.../part-*.parquet
+    commits/0000000007.2024-03-04
+
+A stop before the note leaves the table as it was, and a commit whose label is already there is
+skipped, so a job can be repeated freely. Nothing is rewritten in place, so every earlier version
+stays readable. A table has one writer at a time.
+"""
+
+from __future__ import annotations
+
+import json
+from collections.abc import Callable, Sequence
+from typing import NamedTuple
+from urllib.parse import quote, unquote
+from uuid import uuid4
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
+
+from quayside.functions.columns import is_true
+from quayside.operators.joins import having_key, lookup
+from quayside.operators.skew import is_small
+from quayside.sources.folders import join_path, list_names, read_note, write_note
+
+# Every 16th commit absorbs the 15 before it, every 256th the 255 before it, and so on. A row is
+# thus rewritten, and a read opens folders, only logarithmically often in the number of commits.
+COMPACTION_FAN_IN = 16
+
+
+class _Note(NamedTuple):
+    """What a commit wrote: its folder stands for all commits from `since` up to itself."""
+
+    folder: str
+    since: int
+    schema: dict
+
+
+class VersionedTable:
+    """A `Store` with upserts and numbered versions, counted from 0.
+
+    Rows added with a `key` replace all earlier rows that have it. Rows with a null in their key,
+    rows that fail the `replaceable` condition, and the rows of a table without a key accumulate.
+    """
+
+    def __init__(
+        self, spark: SparkSession, path: str, key: Sequence[str] = (), replaceable: Column | None = None
+    ) -> None:
+        self.spark = spark
+        self.path = path
+        self.key = list(key)
+        self._replaceable = F.lit(True) if replaceable is None else replaceable
+        self._rows_folder = join_path(path, "rows")
+        self._notes_folder = join_path(path, "commits")
+        self._notes: dict[str, _Note] = {}
+
+    def labels(self) -> list[str]:
+        """The label of each version, oldest first; empty text where a commit had none."""
+        return [_label_of(name) for name in self._commits()]
+
+    def exists(self) -> bool:
+        """Whether anything has been committed."""
+        return bool(self._commits())
+
+    def read(self, version: int | None = None) -> DataFrame:
+        """The table as it is now, or as it stood at `version`."""
+        commits = self._commits()
+        last = len(commits) - 1 if version is None else version
+        if not 0 <= last < len(commits):
+            raise LookupError(f"{self.path} has no version {max(last, 0)}")
+        return self._resolved(self._layers(commits, 0, last))
+
+    def rows_for(self, keys: DataFrame) -> DataFrame:
+        """The rows whose key, or the part of it that `keys` has columns for, occurs in `keys`."""
+        commits = self._commits()
+        return self._resolved(self._layers(commits, 0, len(commits) - 1), keys)
+
+    def overwrite(self, rows: DataFrame, label: str = "") -> None:
+        """Commit `rows` as the whole table. They may be derived from the table itself."""
+        commits = self._commits()
+        if not _has_label(commits, label):
+            self._commit(rows, len(commits), 0, label)
+
+    def add(self, rows: DataFrame, label: str = "") -> None:
+        """Commit `rows` on top of the table: an upsert if it has a key, else an append."""
+        commits = self._commits()
+        if _has_label(commits, label):
+            return
+        number = since = len(commits)
+        absorbed = self._layers(commits, number + 1 - _compaction_span(number), number - 1)
+        if absorbed:
+            since = absorbed[min(absorbed)].since
+            stacked = self._scan(absorbed).unionByName(rows.withColumn("commit_no", F.lit(number)))
+            rows = self._without_replaced(stacked, min(absorbed))
+        self._commit(rows, number, since, label)
+
+    def merge(self, updates: DataFrame, combine: Callable[[DataFrame], DataFrame], label: str = "") -> None:
+        """Upsert what `combine` makes of the updates together with the stored rows of their keys."""
+        commits = self._commits()
+        if _has_label(commits, label):
+            return
+        if commits:
+            updates = updates.unionByName(self.rows_for(updates.select(self.key)).select(updates.columns))
+        self.add(combine(updates), label)
+
+    def restore(self, version: int) -> None:
+        """Make an earlier version current again, as a new version."""
+        self.overwrite(self.read(version))
+
+    def _commits(self) -> list[str]:
+        return [name for name in list_names(self.spark, self._notes_folder) if name[0].isdigit()]
+
+    def _commit(self, rows: DataFrame, number: int, since: int, label: str) -> None:
+        note = _Note(f"commit_no={number}/attempt=a{uuid4().hex}", since, rows.schema.jsonValue())
+        rows.write.parquet(join_path(self._rows_folder, note.folder))
+        if len(self._commits()) != number:
+            raise RuntimeError(f"Another writer committed to {self.path} in the meantime")
+        name = f"{number:010d}.{quote(label, safe='')}"
+        write_note(self.spark, self._notes_folder, name, json.dumps(note._asdict()))
+        self._notes[name] = note
+
+    def _layers(self, commits: list[str], first: int, last: int) -> dict[int, _Note]:
+        """The notes, by commit number, of the fewest folders that cover `first` to `last`."""
+        layers = {}
+        while last >= first:
+            name = commits[last]
+            if name not in self._notes:
+                self._notes[name] = _Note(**json.loads(read_note(self.spark, self._notes_folder, name)))
+            layers[last] = self._notes[name]
+            last = self._notes[name].since - 1
+        return layers
+
+    def _scan(self, layers: dict[int, _Note]) -> DataFrame:
+        schema = StructType.fromJson(layers[max(layers)].schema).add("commit_no", "integer")
+        folders = [join_path(self._rows_folder, note.folder) for note in layers.values()]
+        reader = self.spark.read.schema(schema).option("basePath", self._rows_folder)
+        return reader.parquet(*folders).drop("attempt")
+
+    def _resolved(self, layers: dict[int, _Note], keys: DataFrame | None = None) -> DataFrame:
+        stacked = self._scan(layers)
+        if keys is not None:
+            stacked = having_key(_within_range(stacked, keys), keys, keys.columns)
+        return stacked.drop("commit_no") if len(layers) == 1 else self._without_replaced(stacked, min(layers))
+
+    def _without_replaced(self, stacked: DataFrame, oldest: int) -> DataFrame:
+        if not self.key:
+            return stacked.drop("commit_no")
+        newest = (
+            stacked.where(F.col("commit_no") > oldest)
+            .groupBy(self.key)
+            .agg(F.max("commit_no").alias("_newest"))
+        )
+        replaced = is_true((F.col("commit_no") < F.col("_newest")) & self._replaceable)
+        return lookup(stacked, newest, self.key).where(~replaced).drop("commit_no", "_newest")
+
+
+def _label_of(commit_name: str) -> str:
+    return unquote(commit_name.partition(".")[2])
+
+
+def _has_label(commits: list[str], label: str) -> bool:
+    return bool(label) and label in map(_label_of, commits)
+
+
+def _compaction_span(number: int) -> int:
+    """How many commits, itself included, the commit `number` stands for."""
+    span = 1
+    while (number + 1) % (span * COMPACTION_FAN_IN) == 0:
+        span *= COMPACTION_FAN_IN
+    return span
+
+
+def _within_range(rows: DataFrame, keys: DataFrame) -> DataFrame:
+    """Let a large scan skip the row groups whose statistics rule out all wanted keys."""
+    if is_small(rows):
+        return rows
+    leading = keys.columns[0]
+    lowest, highest = keys.agg(F.min(leading), F.max(leading)).first()
+    return rows.where(F.col(leading).between(F.lit(lowest), F.lit(highest)))

@@ -6,7 +6,8 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from quayside.operators.joins import lookup
-from quayside.session import cached
+from quayside.operators.skew import hot_keys, is_small
+from quayside.session import shuffle_partitions
 from quayside.sources.scratch import RollingCheckpoint, materialize
 
 
@@ -86,6 +87,11 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     receivers = nodes.select(F.col("node").alias("dst"), F.col("id").alias("receiver"))
     numbered = lookup(lookup(edges, senders, ["src"], "inner"), receivers, ["dst"], "inner")
 
+    links = materialize(numbered.drop("src", "dst"))
+    if not is_small(links) and hot_keys(links, ["id"]) is None:
+        # Laid out once as the join needs them, the links are not shuffled in every iteration.
+        links = links.repartition(shuffle_partitions(links.sparkSession), "id").sortWithinPartitions("id").persist()
+
     checkpoint = RollingCheckpoint()
     inflow = nodes.select("id", F.lit(0.0).alias("inflow")).where(F.lit(False))
     even_share = 1 / node_count
@@ -93,7 +99,7 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
     def scored(rows: DataFrame) -> DataFrame:
         return rows.join(inflow, "id", "left").withColumn("score", even_share + damping * F.zeroifnull("inflow"))
 
-    with cached(materialize(numbered.drop("src", "dst"))) as links:
+    try:
         for _ in range(iterations):
             sent = Observation()
             inflow = checkpoint.save(
@@ -103,6 +109,8 @@ def page_rank(edges: DataFrame, iterations: int, damping: float) -> DataFrame:
                 .observe(sent, F.sum("inflow").alias("total"))
             )
             even_share = (1 - damping * sent.get["total"]) / node_count
+    finally:
+        links.unpersist()
     return scored(nodes).select("node", "score", "in_links", "out_links")
 
 

@@ -6,6 +6,7 @@ The load has the key, the tracked columns and `start_date`. The dimension also h
 
 from __future__ import annotations
 
+from collections.abc import Sequence
 from datetime import date
 
 from pyspark.sql import Column, DataFrame
@@ -18,10 +19,10 @@ from quayside.operators.scd2 import CURRENT, HISTORY, Dimension, is_current
 OPEN_END = date(9999, 12, 31)
 
 
-def mark_rivals(load: DataFrame, keys: list[str]) -> DataFrame:
+def mark_rivals(load: DataFrame, keys: Sequence[str]) -> DataFrame:
     """The load's distinct rows. `has_rivals` marks those whose key comes with different values."""
     rows = load.distinct()
-    contested = rows.groupBy(keys).agg((F.count("*") > 1).alias("has_rivals")).where("has_rivals")
+    contested = rows.groupBy(*keys).agg((F.count("*") > 1).alias("has_rivals")).where("has_rivals")
     return lookup(rows, contested, keys).withColumn("has_rivals", is_true(F.col("has_rivals")))
 
 

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from quayside.session import shuffle_partitions
@@ -26,13 +26,19 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], *measures: Column) -> DataFra
     There are fewer such keys than shuffle partitions, so the result is safe to broadcast.
     `measures` are further aggregates to return for each.
     """
-    spark = rows.sparkSession
-    sizes = rows.groupBy(*keys).agg(F.count("*").alias("_rows"), *measures)
-    share = rows.agg(F.count("*") / shuffle_partitions(spark)).scalar()
-    floor = int(spark.conf.get(HOT_KEY_SETTING, str(HOT_KEY_MIN_ROWS)))
-    hot = sizes.where(F.col("_rows") > F.greatest(share, F.lit(floor))).drop("_rows")
-    found = hot.toArrow()
-    return spark.createDataFrame(found, hot.schema) if found.num_rows else None
+    spark, everything = rows.sparkSession, Observation()
+    partitions = shuffle_partitions(spark)
+    largest = (
+        rows.groupBy(*keys)
+        .agg(F.count("*").alias("_rows"), *measures)
+        .observe(everything, F.sum("_rows").alias("rows"))
+        .where(F.col("_rows") > int(spark.conf.get(HOT_KEY_SETTING, str(HOT_KEY_MIN_ROWS))))
+        .orderBy(F.desc("_rows"))
+        .limit(partitions)
+    )
+    found = largest.toArrow()
+    hot_count = sum(size * partitions > everything.get["rows"] for size in found["_rows"].to_pylist())
+    return spark.createDataFrame(found[:hot_count], largest.schema).drop("_rows") if hot_count else None
 
 
 def scatter(columns: Sequence[str], buckets: int) -> Column:

@@ -9,11 +9,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from quayside.functions.columns import none_null
 from quayside.operators.scd2 import HISTORY, Dimension, is_current
 from quayside.operators.scd2_merge import mark_rivals, merge_changes
 from quayside.session import run_together
 from quayside.sources.folders import join_path
-from quayside.sources.scratch import RollingCheckpoint, scratch_folder
+from quayside.sources.scratch import materialized, scratch_folder
 from quayside.sources.tables import ParquetFolder, Store, distinct_days, read_table, table_path
 from quayside.sources.versioned import VersionedTable
 from quayside.streaming.job import StreamJob
@@ -36,10 +37,10 @@ class DimensionMerge(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, dimension: Dimension) -> None:
         super().__init__(spark, folder)
         self.dimension = dimension
-        self.working = VersionedTable(spark, join_path(folder, "dimension"), dimension.keys, is_current())
+        replaceable = is_current() & none_null(dimension.keys)
+        self.working = VersionedTable(spark, join_path(folder, "dimension"), dimension.keys, replaceable)
         self.change_feed = self.table("change_feed")
         self.quarantine = self.table("quarantine")
-        self._load, self._changes = RollingCheckpoint(), RollingCheckpoint()
 
     def run(self, source: Store, target: Store) -> DataFrame:
         """Merge the loads in `source` that are still due, overwrite `target`, and read it back."""
@@ -84,17 +85,16 @@ class DimensionMerge(StreamJob):
 
     def _merge_load(self, load: DataFrame, day: date) -> None:
         label, load_date = day.isoformat(), F.lit(day).alias("load_date")
-        marked = self._load.save(mark_rivals(load, list(self.dimension.keys)))
-        rivals = marked.where("has_rivals").select(*load.columns, load_date)
-        usable = marked.where(~F.col("has_rivals")).select(load.columns)
-        changes = self._changes.save(merge_changes(usable, self.working.read(), self.dimension))
-        # The dimension commits last: until it has, a restart repeats the load and skips these two.
-        run_together(
-            self.spark,
-            lambda: self.quarantine.add(rivals, label),
-            lambda: self.change_feed.add(changes.where(F.col("action") != "keep").select(load_date, "*"), label),
-        )
-        self.working.add(changes.drop("action"), label)
+        with materialized(mark_rivals(load, self.dimension.keys)) as marked:
+            rivals = marked.where("has_rivals").select(*load.columns, load_date)
+            usable = marked.where(~F.col("has_rivals")).drop("has_rivals")
+            with materialized(merge_changes(usable, self.working.read(), self.dimension)) as changes:
+                news = changes.where(F.col("action") != "keep").select(load_date, "*")
+                run_together(
+                    self.spark, lambda: self.quarantine.add(rivals, label), lambda: self.change_feed.add(news, label)
+                )
+                # The dimension commits last: until it has, a restart repeats the load and skips those two.
+                self.working.add(changes.drop("action"), label)
 
 
 def _stored(spark: SparkSession, data_dir: str, name: str) -> ParquetFolder:

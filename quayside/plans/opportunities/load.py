@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quayside.operators import scd2
 from quayside.plans.opportunities.dimension import OPPORTUNITIES
-from quayside.sources.folders import exists, is_complete, join_path, list_names, write_note
+from quayside.sources.folders import join_path, list_names, write_note
 from quayside.sources.scratch import scratch_folder
 from quayside.sources.tables import ParquetFolder, Store, read_table, table_path
 from quayside.sources.versioned import VersionedTable
@@ -53,25 +53,20 @@ class ExtractLoad:
         return self.run_time.strftime("%Y%m%dT%H%M%S%f")
 
     def _run(self, apply: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
-        if not self._is_published(self._name):
-            self._refuse_after_unfinished_run()
-            staged = ParquetFolder(self.spark, join_path(self.staging_folder, self._name, "rows"))
-            if not is_complete(self.spark, staged.path):
-                staged.overwrite(apply(self.source.read(), self.target.read()))
+        staged = VersionedTable(self.spark, self.staging_folder)
+        receipts = join_path(self.staging_folder, "published")
+        published = list_names(self.spark, receipts)
+        if self._name not in published:
+            # A run that stopped while publishing may have left the target half-written.
+            unfinished = set(staged.labels()) - set(published)
+            if unfinished - {self._name}:
+                raise RuntimeError(f"The run {min(unfinished)} was staged but not published; repeat it first")
+            if not unfinished:
+                staged.overwrite(apply(self.source.read(), self.target.read()), self._name)
             self.target.overwrite(staged.read())
-            write_note(self.spark, join_path(self.staging_folder, self._name), "published")
+            write_note(self.spark, receipts, self._name)
         return self.target.read()
 
-    def _is_published(self, run: str) -> bool:
-        return exists(self.spark, join_path(self.staging_folder, run, "published"))
-
-    def _refuse_after_unfinished_run(self) -> None:
-        """Another run that stopped while publishing may have left the target half-written."""
-        for run in list_names(self.spark, self.staging_folder):
-            is_staged = is_complete(self.spark, join_path(self.staging_folder, run, "rows"))
-            if run != self._name and is_staged and not self._is_published(run):
-                raise RuntimeError(f"The run {run} was staged but not published; repeat it first")
-
 
 def _load_into(target: Store, spark: SparkSession, data_dir: str, run_time: datetime) -> ExtractLoad:
     target.overwrite(read_table(spark, data_dir, "oppty_target"))

@@ -8,7 +8,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quayside.plans.orders.staging import MONEY_TOTAL, ORDER_LINE, accepted, rejected, stage, winners
 from quayside.session import run_together
-from quayside.sources.scratch import RollingCheckpoint, scratch_folder
+from quayside.sources.scratch import materialized, scratch_folder
 from quayside.sources.tables import read_table
 from quayside.streaming.job import StreamJob
 from quayside.streaming.runner import for_each_batch
@@ -26,7 +26,6 @@ class OrderTotals(StreamJob):
         self.quarantine = self.table("quarantine")
         self.facts = self.table("order_lines", key=ORDER_LINE)
         self.totals = self.table("totals", key=["order_no"])
-        self._staging = RollingCheckpoint()
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         return for_each_batch(stage(stream), self._merge, self.checkpoint, interval)
@@ -35,23 +34,22 @@ class OrderTotals(StreamJob):
         return self.totals.read()
 
     def _merge(self, batch: DataFrame, label: str) -> None:
-        staged = self._staging.save(batch)
-        run_together(
-            self.spark,
-            lambda: self.quarantine.add(rejected(staged), label),
-            lambda: self.facts.merge(accepted(staged), winners, label),
-        )
-        totals = (
-            self.facts.rows_for(accepted(staged).select("order_no"))
-            .groupBy("order_no")
-            .agg(
-                F.min("order_date").alias("order_date"),
-                F.count("*").alias("line_count"),
-                F.sum("quantity").alias("units"),
-                F.sum("amount").cast(MONEY_TOTAL).alias("amount"),
+        with materialized(batch) as staged:
+            run_together(
+                self.spark,
+                lambda: self.quarantine.add(rejected(staged), label),
+                lambda: self.facts.merge(accepted(staged), winners, label),
             )
-        )
-        self.totals.add(totals, label)
+            self.totals.add(_add_up(self.facts.rows_for(accepted(staged).select("order_no"))), label)
+
+
+def _add_up(facts: DataFrame) -> DataFrame:
+    return facts.groupBy("order_no").agg(
+        F.min("order_date").alias("order_date"),
+        F.count("*").alias("line_count"),
+        F.sum("quantity").alias("units"),
+        F.sum("amount").cast(MONEY_TOTAL).alias("amount"),
+    )
 
 
 def order_totals(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -86,7 +86,7 @@ class OrderWarehouse:
             lambda: self.customers.admit(valid),
             lambda: self.products.admit(valid),
         )
-        self.facts.merge(self.products.with_key(self.customers.with_key(valid)), winners)
+        self.facts.merge(valid, lambda rivals: self.products.with_key(self.customers.with_key(winners(rivals))))
 
         # A correction can take a line away from any customer, so the dimensions follow the facts.
         facts = self.facts.read()

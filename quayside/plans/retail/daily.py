@@ -7,6 +7,7 @@ import time
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
+from functools import reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -14,8 +15,9 @@ from pyspark.sql import functions as F
 from quayside.operators.hold import next_hold, reconcile, valid_rows
 from quayside.plans.retail.enrichment import REPORT_FORMAT, Masters, enrich
 from quayside.plans.retail.layout import SALE_HOLD, DailyFolders, RetailLayout
-from quayside.session import cached, run_together
+from quayside.session import run_together
 from quayside.sources.folders import completed_at, is_complete
+from quayside.sources.scratch import materialized
 
 log = logging.getLogger(__name__)
 
@@ -55,7 +57,7 @@ class DailyBatch:
         """Complete the day's dump from the previous hold, and write its valid sales and new hold."""
         layout = self.layout
         landed = layout.dump_format.read(self.spark, layout.dumps.of(day))
-        with cached(reconcile(landed, self._previous_hold(day), SALE_HOLD)) as sales:
+        with materialized(reconcile(landed, self._previous_hold(day), SALE_HOLD)) as sales:
             valid, hold = valid_rows(sales), next_hold(sales, SALE_HOLD, layout.lossless_hold)
             run_together(
                 self.spark,
@@ -79,15 +81,18 @@ class DailyBatch:
 
     def valid_sales(self) -> DataFrame:
         """Every day's valid sales, by `dump_date`."""
-        return self._read_days(self.layout.valid, self.layout.valid_format.read)
+        valid = self.layout.valid
+        return _with_dump_date(self.layout.valid_format.read(self.spark, self._finished(valid)), valid)
 
     def held_sales(self) -> DataFrame:
         """Every day's hold, by `dump_date`."""
-        return self._read_days(self.layout.hold, self.layout.hold_format.read)
+        hold = self.layout.hold
+        return _with_dump_date(self.layout.hold_format.read(self.spark, self._finished(hold)), hold)
 
     def reports(self) -> DataFrame:
         """Every day's report, by `dump_date`."""
-        return self._read_days(self.layout.reports, lambda spark, paths: spark.read.parquet(*paths))
+        reader = self.spark.read.schema(REPORT_FORMAT.schema)
+        return _with_dump_date(reader.parquet(*self._finished(self.layout.reports)), self.layout.reports)
 
     def control_totals(self) -> DataFrame:
         """Per `dump_date`, the rows found in the dump and in each folder written for it."""
@@ -99,10 +104,9 @@ class DailyBatch:
             "hold_rows": self.held_sales(),
             "report_rows": self.reports(),
         }
-        first, *others = (rows.select("dump_date", F.lit(name).alias("stage")) for name, rows in stages.items())
-        for rows in others:
-            first = first.union(rows)
-        return first.groupBy("dump_date").agg(*(F.count_if(F.col("stage") == name).alias(name) for name in stages))
+        tagged = (rows.select("dump_date", F.lit(name).alias("stage")) for name, rows in stages.items())
+        counts = (F.count_if(F.col("stage") == name).alias(name) for name in stages)
+        return reduce(DataFrame.union, tagged).groupBy("dump_date").agg(*counts)
 
     def _attempt(self, task: Callable[[date], None], day: date) -> None:
         for _ in range(self.retries):
@@ -130,9 +134,8 @@ class DailyBatch:
             raise IncompleteFolderError(f"{folder} is missing or was not written to the end")
         return folder
 
-    def _read_days(self, folders: DailyFolders, read: Callable[[SparkSession, list[str]], DataFrame]) -> DataFrame:
-        paths = [self._completed(folders.of(day)) for day in folders.days(self.spark)]
-        return _with_dump_date(read(self.spark, paths), folders)
+    def _finished(self, folders: DailyFolders) -> list[str]:
+        return [self._completed(folders.of(day)) for day in folders.days(self.spark)]
 
 
 def _with_dump_date(rows: DataFrame, folders: DailyFolders) -> DataFrame:

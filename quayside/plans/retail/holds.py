@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quayside.functions.aggregates import sum_or_zero
 from quayside.functions.columns import none_null
 from quayside.operators.hold import next_hold, reconcile
 from quayside.operators.joins import lookup
@@ -107,6 +108,7 @@ def hold_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
             F.sum("step.matched").alias("matched_rows"),
             F.sum(F.col("step.rows") * F.greatest("step.matched", F.lit(1)) - held).alias("valid_rows"),
             F.sum(held).alias("newly_held_rows"),
+            sum_or_zero(F.when(F.isnull("sale_id"), held)).alias("held_without_id"),
             F.bool_or(F.isnull("sale_id")).alias("empties_hold"),
         )
     )
@@ -145,11 +147,12 @@ def _with_balances(days: DataFrame) -> DataFrame:
     in_order = Window.orderBy("dump_date")
     since_emptied = Window.partitionBy("times_emptied").orderBy("dump_date")
     newly_held, matched = F.col("newly_held_rows"), F.col("matched_rows")
-    growth = F.when(F.col("empties_hold"), newly_held).otherwise(newly_held - matched)
+    # Rows without an id are held for one day only, so they stay out of the running balance.
+    growth = newly_held - F.col("held_without_id") - F.when(F.col("empties_hold"), 0).otherwise(matched)
     carried = F.col("closing_rows") - newly_held
     return (
         days.withColumn("times_emptied", F.count_if("empties_hold").over(in_order))
-        .withColumn("closing_rows", F.sum(growth).over(since_emptied))
+        .withColumn("closing_rows", F.sum(growth).over(since_emptied) + F.col("held_without_id"))
         .withColumn("opening_rows", F.lag("closing_rows", default=0).over(in_order))
         .select(
             "dump_date",

@@ -16,7 +16,7 @@ from quayside.sources.tables import distinct_days, read_table
 
 
 def _median(value: Column | str) -> Column:
-    return F.percentile_approx(value, 0.5, 1000)
+    return F.percentile_approx(value, 0.5)
 
 
 def _positive(number: Column) -> Column:

@@ -14,12 +14,15 @@ from quayside.operators.joins import lacking_key, lookup
 from quayside.plans.retail.enrichment import latest_prices, list_amount, rate_history
 from quayside.plans.retail.holds import release_dates
 from quayside.plans.retail.layout import SALE_COLUMNS, SALE_VALUES
-from quayside.sources.scratch import RollingCheckpoint, materialize, scratch_folder
+from quayside.sources.scratch import materialize, materialized, scratch_folder
 from quayside.sources.tables import read_table
 from quayside.streaming.dedup import append_unseen
 from quayside.streaming.job import StreamJob
 from quayside.streaming.runner import for_each_batch
 
+HOUR = ["hour_start", "sale_currency"]
+HOURLY_MEASURES = ["line_count", "units", "revenue_usd", "unpriced_lines"]
+
 
 class DistinctLines(StreamJob):
     """Appends each sale line once, however often and however late the tills send it."""
@@ -39,11 +42,15 @@ class DistinctLines(StreamJob):
 
 
 class HourlyRevenue(StreamJob):
-    """Keeps units and dollar revenue per hour and currency, at the latest prices and rates."""
+    """Keeps units and dollar revenue per hour and currency, at the latest prices and rates.
+
+    Each batch is priced and added up on its own, where adaptive execution can split a dominant
+    product, and then added to the stored hours that it touches.
+    """
 
     def __init__(self, spark: SparkSession, folder: str, products: DataFrame, rates: DataFrame) -> None:
         super().__init__(spark, folder)
-        self.hours = self.table("hours", key=["hour"])
+        self.hours = self.table("hours", key=HOUR)
         # Stored once, so that every batch sees the same masters and Spark knows their size.
         self._prices = materialize(latest_prices(products).select("product_id", "product_price"))
         usable_rates = rate_history(rates, "sale_currency")
@@ -56,27 +63,24 @@ class HourlyRevenue(StreamJob):
         return for_each_batch(sales, self._merge, self.checkpoint, interval)
 
     def result(self) -> DataFrame:
-        return self.hours.read().select("hour.*", *_HOURLY_MEASURES)
+        return self.hours.read()
 
     def _merge(self, batch: DataFrame, label: str) -> None:
         priced = lookup(lookup(batch, self._prices, ["product_id"]), self._rates, ["sale_currency"])
         revenue = list_amount() / F.col("exchange_value")
         lines = priced.select(
-            # As one struct, the key is never null, and a null currency is a group like any other.
-            F.struct("hour_start", "sale_currency").alias("hour"),
+            *HOUR,
             F.lit(1).alias("line_count"),
             F.col("quantity_sold").alias("units"),
             revenue.alias("revenue_usd"),
             revenue.isNull().cast("int").alias("unpriced_lines"),
         )
-        self.hours.merge(lines, _add_up_hours, label)
-
-
-_HOURLY_MEASURES = ["line_count", "units", "revenue_usd", "unpriced_lines"]
+        with materialized(_add_up_hours(lines)) as hours:
+            self.hours.merge(hours, _add_up_hours, label)
 
 
 def _add_up_hours(parts: DataFrame) -> DataFrame:
-    return parts.groupBy("hour").agg(*(sum_or_zero(name).alias(name) for name in _HOURLY_MEASURES))
+    return parts.groupBy(HOUR).agg(*(sum_or_zero(name).alias(name) for name in HOURLY_MEASURES))
 
 
 class HoldAndRelease(StreamJob):
@@ -89,7 +93,6 @@ class HoldAndRelease(StreamJob):
         super().__init__(spark, folder)
         self.released = self.table("released")
         self.held = self.table("held")
-        self._outcome = RollingCheckpoint()
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         lines = stream.where(F.isnotnull("sale_id")).select(*SALE_COLUMNS, "dump_date", "line_id")
@@ -105,11 +108,11 @@ class HoldAndRelease(StreamJob):
         # finds them here and arrives at the same hold.
         if self.released.exists():
             lines = lacking_key(lines, self.released.rows_for(lines.select("sale_id")), ["sale_id"])
-        sales = self._outcome.save(_merged_until_release(lines))
         days_held = F.datediff("released_date", "dump_date").alias("days_held")
         is_released = F.isnotnull("released_date")
-        self.released.add(sales.where(is_released).select(*SALE_COLUMNS, "released_date", days_held), label)
-        self.held.overwrite(sales.where(~is_released).drop("released_date"), label)
+        with materialized(_merged_until_release(lines)) as sales:
+            self.released.add(sales.where(is_released).select(*SALE_COLUMNS, "released_date", days_held), label)
+            self.held.overwrite(sales.where(~is_released).drop("released_date"), label)
 
 
 def _merged_until_release(lines: DataFrame) -> DataFrame:

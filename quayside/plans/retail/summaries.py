@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from collections.abc import Sequence
-from dataclasses import dataclass
 from datetime import date
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -12,17 +11,17 @@ from pyspark.sql import functions as F
 from quayside.operators.validation import value_counts
 from quayside.sources.scratch import scratch_folder
 from quayside.sources.tables import read_table
+from quayside.sources.versioned import VersionedTable
 
 # 2^14 HyperLogLog registers: at most 16 KiB per sketch, with a standard error of 0.8%.
 SKETCH_BITS = 14
 
 
-@dataclass(frozen=True)
 class VendorSketches:
     """One row per vendor and dump, with sketches of its sales and products that merge across dumps."""
 
-    spark: SparkSession
-    path: str
+    def __init__(self, spark: SparkSession, path: str) -> None:
+        self.table = VersionedTable(spark, path, key=["dump_date"])
 
     def summarise(self, landed: DataFrame) -> None:
         """Store the summaries of the dumps in `landed`, replacing those dumps' and no others."""
@@ -31,7 +30,7 @@ class VendorSketches:
             # The sketch would ignore empty text, which is a value here, so it is fed hashes.
             return F.hll_sketch_agg(F.when(F.isnotnull(name), F.xxhash64(name)), SKETCH_BITS)
 
-        (
+        self.table.add(
             landed.where(F.isnotnull("vendor_id"))
             .groupBy("dump_date", "vendor_id")
             .agg(
@@ -39,14 +38,12 @@ class VendorSketches:
                 sketch("sale_id").alias("sales"),
                 sketch("product_id").alias("products"),
             )
-            .write.option("partitionOverwriteMode", "dynamic")
-            .parquet(self.path, mode="overwrite", partitionBy="dump_date")
         )
 
     def estimate(self, first_day: date = date.min, last_day: date = date.max) -> DataFrame:
         """Distinct sales and products per vendor over a range of dumps; a null vendor stands for all."""
         return (
-            self.spark.read.parquet(self.path)
+            self.table.read()
             .where(F.col("dump_date").between(first_day.isoformat(), last_day.isoformat()))
             .rollup("vendor_id")
             .agg(

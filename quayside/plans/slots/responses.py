@@ -7,10 +7,10 @@ from pyspark.sql import functions as F
 
 from quayside.functions.dates import parse_short_date
 from quayside.functions.documents import parse_document
-from quayside.session import cached, run_together
+from quayside.session import run_together
 from quayside.sources.folders import join_path
 from quayside.sources.landing import LandingZone
-from quayside.sources.scratch import scratch_folder
+from quayside.sources.scratch import materialized, scratch_folder
 from quayside.sources.tables import read_table, write_table
 
 CALL_SCHEMA = (
@@ -116,7 +116,7 @@ def load_sessions(calls: DataFrame, folder: str) -> DataFrame:
     """Write the tables `sessions`, one row per poll and entry, and `unreadable`; return the first."""
     parsed = session_calls(calls, list(SESSION_FIELDS))
     unreadable_body = F.when(F.isnull("sessions"), F.col("body")).alias("body")
-    with cached(parsed.select(*POLL, "sessions", unreadable_body).distinct()) as responses:
+    with materialized(parsed.select(*POLL, "sessions", unreadable_body).distinct()) as responses:
         sessions = responses.select(*POLL, F.posexplode("sessions").alias("place", "session")).select(
             "call_id",
             (F.col("place") + 1).alias("session_pos"),

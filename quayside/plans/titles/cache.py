@@ -9,7 +9,7 @@ from quayside.functions.aggregates import positive_total
 from quayside.functions.columns import is_true
 from quayside.operators.joins import lookup
 from quayside.plans.titles.documents import asks, details_documents, similar_documents, title_links
-from quayside.sources.scratch import scratch_folder
+from quayside.sources.scratch import materialized, scratch_folder
 from quayside.sources.tables import distinct_days, read_table
 from quayside.sources.versioned import VersionedTable
 
@@ -28,20 +28,20 @@ class ResponseCache:
 
     def merge_days(self, calls: DataFrame) -> None:
         """Merge all calls of one or more whole days, as one commit."""
-        fetched = F.isnotnull("body")
-        days = (
-            calls.where(F.isnotnull("title"))
-            .select(*ENTRY, "call_id", "fetched_at", "body")
+        titled = calls.where(F.isnotnull("title"))
+        # Calls are counted without their bodies, which then cross the network only once.
+        bodies = titled.where(F.isnotnull("body")).select(
+            *ENTRY, F.struct("call_id", "fetched_at", "body").alias("newest")
+        )
+        daily_counts = (
+            titled.select(*ENTRY, "call_id", F.to_date("fetched_at").alias("day"), F.isnull("body").alias("is_lookup"))
             .distinct()
-            .groupBy(*ENTRY, F.to_date("fetched_at").alias("day"))
-            .agg(
-                F.max(F.when(fetched, F.struct("call_id", "fetched_at", "body"))).alias("newest"),
-                F.count_if(fetched).alias("fetches"),
-                F.count_if(~fetched).alias("lookups"),
-            )
-            .select(*ENTRY, "newest", F.array(F.struct("day", "fetches", "lookups")).alias("days"))
+            .groupBy(*ENTRY, "day")
+            .agg(F.count_if(~F.col("is_lookup")).alias("fetches"), F.count_if("is_lookup").alias("lookups"))
+            .select(*ENTRY, F.array(F.struct("day", "fetches", "lookups")).alias("days"))
         )
-        self.table.merge(days, _combine)
+        with materialized(daily_counts) as counts:
+            self.table.merge(bodies.unionByName(counts, allowMissingColumns=True), _combine)
 
     def read(self) -> DataFrame:
         """The entries that have a body. They can stand in for the call log as a source of documents."""

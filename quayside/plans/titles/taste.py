@@ -45,13 +45,15 @@ def recommend_by_taste(lists: DataFrame, k: int = 10) -> DataFrame:
     too few that way are filled with the most popular titles.
     """
     members = _members(lists)
-    neighbours = _neighbours(members, NEIGHBOURS).select("item", "partner", "confidence")
-    liked = lookup(members, neighbours, ["item"], "inner").select("group", F.col("partner").alias("item"), "confidence")
+    # Decimals add up the same in any order, which keeps ties, and so ranks, repeatable.
+    liked = lookup(members, _neighbours(members, NEIGHBOURS), ["item"], "inner").select(
+        "group", F.col("partner").alias("item"), F.col("confidence").cast("decimal(8,7)").alias("score")
+    )
     offers = (
         liked.unionByName(_popular_offers(members, k), allowMissingColumns=True)
         .unionByName(members.withColumn("known", F.lit(True)), allowMissingColumns=True)
         .groupBy("group", "item")
-        .agg(F.sum("confidence").alias("score"), F.min("chart_place").alias("chart_place"), F.max("known").alias("known"))
+        .agg(F.sum("score").alias("score"), F.min("chart_place").alias("chart_place"), F.max("known").alias("known"))
         .where(F.isnull("known"))
     )
     best = top_k(offers, ["group"], [F.desc("score"), F.asc_nulls_last("chart_place"), "item"], k)

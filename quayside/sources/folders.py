@@ -20,12 +20,6 @@ def locate(spark: SparkSession, path: str):
     return location.getFileSystem(spark._jsc.hadoopConfiguration()), location
 
 
-def exists(spark: SparkSession, path: str) -> bool:
-    """Whether there is a file or folder at `path`."""
-    file_system, location = locate(spark, path)
-    return file_system.exists(location)
-
-
 def list_names(spark: SparkSession, folder: str) -> list[str]:
     """The sorted names in a folder; none if it does not exist."""
     file_system, location = locate(spark, folder)
@@ -44,7 +38,7 @@ def completed_at(spark: SparkSession, folder: str) -> int | None:
 
 def is_complete(spark: SparkSession, folder: str) -> bool:
     """Whether a write of the folder ran to its end."""
-    return exists(spark, join_path(folder, SUCCESS_MARKER))
+    return completed_at(spark, folder) is not None
 
 
 def publish(spark: SparkSession, draft: str, path: str) -> None:

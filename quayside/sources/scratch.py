@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import re
 import tempfile
+from collections.abc import Iterator
+from contextlib import contextmanager
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -35,6 +37,17 @@ def materialize(rows: DataFrame) -> DataFrame:
     return write_table(rows, scratch_folder(rows.sparkSession, "rows"))
 
 
+@contextmanager
+def materialized(rows: DataFrame) -> Iterator[DataFrame]:
+    """Like `materialize`, for a block that writes several outputs; the table is freed after it."""
+    spark = rows.sparkSession
+    folder = scratch_folder(spark, "rows")
+    try:
+        yield write_table(rows, folder)
+    finally:
+        _free(spark, folder)
+
+
 class RollingCheckpoint:
     """The state of a loop. Saving a state frees the scratch table of the one before."""
 
@@ -47,6 +60,10 @@ class RollingCheckpoint:
         previous, self._folder = self._folder, scratch_folder(spark, "state")
         saved = write_table(state, self._folder)
         if previous:
-            file_system, location = locate(spark, previous)
-            file_system.delete(location, True)
+            _free(spark, previous)
         return saved
+
+
+def _free(spark: SparkSession, own_folder: str) -> None:
+    file_system, location = locate(spark, own_folder)
+    file_system.delete(location, True)

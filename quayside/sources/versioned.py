@@ -24,8 +24,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quayside.functions.columns import is_true
-from quayside.operators.joins import having_key, lookup
-from quayside.operators.skew import is_small
+from quayside.operators.joins import join_groups, within_span
 from quayside.sources.folders import join_path, list_names, read_note, write_note
 
 # Every 16th commit absorbs the 15 before it, every 256th the 255 before it, and so on. A row is
@@ -44,8 +43,8 @@ class _Note(NamedTuple):
 class VersionedTable:
     """A `Store` with upserts and numbered versions, counted from 0.
 
-    Rows added with a `key` replace all earlier rows that have it. Rows with a null in their key,
-    rows that fail the `replaceable` condition, and the rows of a table without a key accumulate.
+    Rows added with a `key` replace all earlier rows that have it; null equals null. Rows that fail
+    the `replaceable` condition, and the rows of a table without a key, accumulate.
     """
 
     def __init__(
@@ -100,7 +99,10 @@ class VersionedTable:
         self._commit(rows, number, since, label)
 
     def merge(self, updates: DataFrame, combine: Callable[[DataFrame], DataFrame], label: str = "") -> None:
-        """Upsert what `combine` makes of the updates together with the stored rows of their keys."""
+        """Upsert what `combine` makes of the updates together with the stored rows of their keys.
+
+        `updates` is read more than once, so it should be a stored table or cheap to derive from one.
+        """
         commits = self._commits()
         if _has_label(commits, label):
             return
@@ -144,7 +146,8 @@ class VersionedTable:
     def _resolved(self, layers: dict[int, _Note], keys: DataFrame | None = None) -> DataFrame:
         stacked = self._scan(layers)
         if keys is not None:
-            stacked = having_key(_within_range(stacked, keys), keys, keys.columns)
+            nearby = within_span(stacked, keys, keys.columns[0])
+            stacked = join_groups(nearby, keys.distinct(), keys.columns, "left_semi")
         return stacked.drop("commit_no") if len(layers) == 1 else self._without_replaced(stacked, min(layers))
 
     def _without_replaced(self, stacked: DataFrame, oldest: int) -> DataFrame:
@@ -156,7 +159,7 @@ class VersionedTable:
             .agg(F.max("commit_no").alias("_newest"))
         )
         replaced = is_true((F.col("commit_no") < F.col("_newest")) & self._replaceable)
-        return lookup(stacked, newest, self.key).where(~replaced).drop("commit_no", "_newest")
+        return join_groups(stacked, newest, self.key, "left").where(~replaced).drop("commit_no", "_newest")
 
 
 def _label_of(commit_name: str) -> str:
@@ -173,12 +176,3 @@ def _compaction_span(number: int) -> int:
     while (number + 1) % (span * COMPACTION_FAN_IN) == 0:
         span *= COMPACTION_FAN_IN
     return span
-
-
-def _within_range(rows: DataFrame, keys: DataFrame) -> DataFrame:
-    """Let a large scan skip the row groups whose statistics rule out all wanted keys."""
-    if is_small(rows):
-        return rows
-    leading = keys.columns[0]
-    lowest, highest = keys.agg(F.min(leading), F.max(leading)).first()
-    return rows.where(F.col(leading).between(F.lit(lowest), F.lit(highest)))

@@ -5,8 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.operators.joins import join_groups
-from quayside.operators.skew import is_small
+from quayside.operators.joins import join_groups, within_span
 from quayside.sources.versioned import VersionedTable
 
 
@@ -32,10 +31,5 @@ def append_unseen(table: VersionedTable, batch: DataFrame, event_time: str, labe
     """
     rows = batch.distinct()
     if table.exists():
-        stored, time = table.read(), F.col(event_time)
-        if not is_small(stored):
-            time_type = batch.schema[event_time].dataType
-            span = batch.agg(F.min(time).cast("string"), F.max(time).cast("string")).first()
-            stored = stored.where(time.isNull() | time.between(*(F.lit(end).cast(time_type) for end in span)))
-        rows = join_groups(rows, stored, rows.columns, "left_anti")
+        rows = join_groups(rows, within_span(table.read(), batch, event_time), rows.columns, "left_anti")
     table.add(rows, label)

@@ -7,24 +7,25 @@ from pyspark.sql import functions as F
 
 from quayside.functions.columns import is_true
 
-STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false"}
+STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "misfit"}
 
 
 def parse_document(body: Column | str, schema: str) -> Column:
     """Select this to get two columns: `is_json`, and the body's `document` by the given schema.
 
-    `from_json` alone stops after the first value and cannot tell broken JSON from JSON of another
-    shape. The body is therefore parsed inside an envelope whose last field is only reached when
-    the body is well-formed. The result is a generator, which also keeps Spark from parsing the
-    body again for every filter on it.
+    `from_json` ignores whatever follows the first value, so the body is parsed inside an envelope
+    that has to be closed. It also cannot tell broken JSON from JSON of another shape, so the few
+    bodies that it complains about are parsed once more without a schema. The result is a
+    generator, which keeps Spark from parsing the body again for every filter on it.
     """
-    envelope = F.concat(F.lit('{"document":['), body, F.lit('],"closed":true}'))
-    parsed = F.from_json(envelope, f"document array<{schema}>, closed boolean", STRICT_JSON)
+    envelope = F.concat(F.lit('{"document":'), body, F.lit(',"closed":true}'))
+    parsed = F.from_json(envelope, f"document {schema}, closed boolean, misfit string", STRICT_JSON)
 
     def unwrap(outcome: Column) -> Column:
-        one_value = F.coalesce(F.array_size(outcome["document"]) == 1, F.lit(True))
-        is_json = is_true(outcome["closed"] & one_value)
-        document = F.when(is_json, F.get(outcome["document"], 0))
-        return F.struct(is_json.alias("is_json"), document.alias("document"))
+        well_formed = F.when(outcome["misfit"].isNull(), outcome["closed"]).otherwise(
+            F.try_variant_get(F.try_parse_json(outcome["misfit"]), "$.closed", "boolean")
+        )
+        is_json = is_true(well_formed)
+        return F.struct(is_json.alias("is_json"), F.when(is_json, outcome["document"]).alias("document"))
 
     return F.inline_outer(F.transform(F.array(parsed), unwrap))

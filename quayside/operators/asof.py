@@ -1,47 +1,45 @@
-"""Joining rows to the version of a master record that was in force at their time."""
+"""Joining rows to the version of a master record that was in force at their time.
+
+A short history travels with its key as one array, so the rows meet it in an ordinary lookup. No
+row is ever compared with a long history version by version; each join has its own way for those.
+"""
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.columns import none_null
 from quayside.operators.dedup import keep_greatest
-from quayside.operators.joins import lookup, spread_join
+from quayside.operators.joins import lookup
 from quayside.operators.ordered import previous, with_running
 
-# Up to this many versions of a key travel with it as one array.
+# Up to this many versions of a key count as a short history.
 SHORT_HISTORY = 100
 
+# Days are numbered in 32 bits, which is eight digits in base 16.
+DIGIT_BITS = 4
+DAY_DIGITS = 8
+
 
 def join_as_of(rows: DataFrame, versions: DataFrame, key: str, at: str, since: str) -> DataFrame:
     """Add to each row the values of its key's latest version whose `since` is not after its `at`.
 
     The values are the other columns of `versions`; of versions with one date the greatest wins.
-    They are null where no version qualifies. A row is never compared with a long history version
-    by version: if any key has one, times and versions are sorted into one timeline instead.
+    They are null where no version qualifies.
     """
     values = [name for name in versions.columns if name not in (key, since)]
-    dated = keep_greatest(versions.where(none_null([key, since])), [key, since], values).select(
-        key, F.struct(since, *values).alias("_version")
-    )
-    if dated.groupBy(key).count().where(F.col("count") > SHORT_HISTORY).isEmpty():
-        histories = dated.groupBy(key).agg(F.collect_list("_version").alias("_history"))
-        in_force = F.array_max(F.filter("_history", lambda version: version[since] <= F.col(at)))
-        matched = lookup(rows, histories, [key]).withColumn("_version", in_force)
-    else:
-        matched = lookup(rows, _versions_in_force(rows, dated, key, at, since), [key, at])
-    return matched.select(*rows.columns, *(F.col("_version")[name].alias(name) for name in values))
+    dated = versions.where(none_null([key, since])).select(key, F.struct(since, *values).alias("_version"))
 
+    def along_timeline(moments: DataFrame, history: DataFrame) -> DataFrame:
+        changes = keep_greatest(history.withColumn(at, F.col("_version")[since]), [key, at], ["_version"])
+        timeline = changes.unionByName(moments, allowMissingColumns=True).withColumn("_asks", F.isnull("_version"))
+        answered = with_running(timeline, [key], [at, "_asks"], _latest=previous("_version"))
+        return answered.where("_asks").select(key, at, F.col("_latest").alias("_version"))
 
-def _versions_in_force(rows: DataFrame, dated: DataFrame, key: str, at: str, since: str) -> DataFrame:
-    changes = dated.select(key, F.col("_version")[since].alias(at), F.col("_version").alias("_change"))
-    moments = rows.select(key, at).where(none_null([key, at])).distinct()
-    timeline = changes.unionByName(moments, allowMissingColumns=True).withColumn("_asks", F.isnull("_change"))
-    answered = with_running(timeline, [key], [at, "_asks"], _version=previous("_change"))
-    return answered.where("_asks").select(key, at, "_version")
+    return _join_history(rows, dated, key, at, values, lambda version: version[since] <= F.col(at), along_timeline)
 
 
 def join_period(
@@ -49,20 +47,67 @@ def join_period(
 ) -> DataFrame:
     """Add to each row the `values` of its key's period with `start` <= `day` < `end`, or nulls.
 
-    Periods may overlap: the latest start wins, then the greatest values. They are matched against
-    each key's distinct days, which the calendar bounds, rather than against its rows.
+    Periods may overlap: the latest start wins, then the greatest values.
     """
-    days = rows.select(key, day).where(none_null([key, day])).distinct()
-    candidates = (
-        periods.where(F.col(start) < F.col(end))
-        .groupBy(key, start, end)
-        .agg(F.max(F.struct(start, *values)).alias("_period"))
+    dated = periods.where(F.isnotnull(key) & (F.col(start) < F.col(end))).select(
+        key, F.struct(start, *values, end).alias("_version")
     )
-    covering = (
-        spread_join(days, candidates, [key])
-        .where((F.col(start) <= F.col(day)) & (F.col(day) < F.col(end)))
-        .groupBy(key, day)
-        .agg(F.max("_period").alias("_period"))
-        .select(key, day, *(F.col("_period")[name].alias(name) for name in values))
+
+    def covers(period: Column) -> Column:
+        return (period[start] <= F.col(day)) & (F.col(day) < period[end])
+
+    def by_blocks(days: DataFrame, history: DataFrame) -> DataFrame:
+        best, period = F.max("_version").alias("_version"), F.col("_version")
+        spans = history.groupBy(key, period[start].alias(start), period[end].alias(end)).agg(best)
+        blocks = spans.select("*", F.inline(_tiling_blocks(start, end))).groupBy(key, "level", "block").agg(best)
+        asked = days.select("*", F.posexplode(_enclosing_blocks(day)).alias("level", "block"))
+        return lookup(asked, blocks, [key, "level", "block"], "inner").groupBy(key, day).agg(best)
+
+    return _join_history(rows, dated, key, day, values, covers, by_blocks)
+
+
+def _join_history(
+    rows: DataFrame,
+    history: DataFrame,
+    key: str,
+    at: str,
+    values: Sequence[str],
+    applies: Callable[[Column], Column],
+    search_long: Callable[[DataFrame, DataFrame], DataFrame],
+) -> DataFrame:
+    """Add the values of the greatest `_version` that `applies`; `search_long` finds it in long histories."""
+    long_keys = history.groupBy(key).count().where(F.col("count") > SHORT_HISTORY).select(key)
+    matched, chosen = rows, F.array_max(F.filter("_history", applies))
+    if not long_keys.isEmpty():
+        moments = lookup(rows.select(key, at).dropna(), long_keys, [key], "left_semi").distinct()
+        matched = lookup(rows, search_long(moments, lookup(history, long_keys, [key], "left_semi")), [key, at])
+        history, chosen = lookup(history, long_keys, [key], "left_anti"), F.coalesce("_version", chosen)
+    matched = lookup(matched, history.groupBy(key).agg(F.collect_list("_version").alias("_history")), [key])
+    return matched.withColumn("_version", chosen).select(
+        *rows.columns, *(F.col("_version")[name].alias(name) for name in values)
     )
-    return lookup(rows, covering, [key, day])
+
+
+def _enclosing_blocks(day: str) -> Column:
+    """The numbers of the aligned blocks of 1, 16, 256, ... days that a day lies in."""
+    return F.array(*(F.shiftright(F.unix_date(day), DIGIT_BITS * level) for level in range(DAY_DIGITS)))
+
+
+def _tiling_blocks(start: str, end: str) -> Column:
+    """The largest aligned blocks, as `level` and `block`, that make up a period: at most 30 per level."""
+    base = 2**DIGIT_BITS
+
+    def blocks_of(level: Column) -> Column:
+        first = F.ceil(F.unix_date(start) / F.pow(F.lit(base), level)).cast("int")
+        stop = F.floor(F.unix_date(end) / F.pow(F.lit(base), level)).cast("int")
+
+        def is_largest(block: Column) -> Column:
+            parent = block - F.pmod(block, F.lit(base))
+            return (first <= block) & (block < stop) & ((parent < first) | (parent + base > stop))
+
+        near_ends = F.array_union(F.sequence(first, first + base), F.sequence(stop - base, stop))
+        return F.transform(
+            F.filter(near_ends, is_largest), lambda block: F.struct(level.alias("level"), block.alias("block"))
+        )
+
+    return F.flatten(F.transform(F.sequence(F.lit(0), F.lit(DAY_DIGITS - 1)), blocks_of))

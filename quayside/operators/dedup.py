@@ -8,14 +8,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 
-def _other_columns(rows: DataFrame, keys: Sequence[str]) -> list[str]:
+def other_columns(rows: DataFrame, keys: Sequence[str]) -> list[str]:
+    """The columns of `rows` that are not among `keys`. Like Spark, this ignores the case of names."""
     key_names = {key.lower() for key in keys}
     return [name for name in rows.columns if name.lower() not in key_names]
 
 
 def keep_greatest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) -> DataFrame:
     """Per key, the greatest row by `order` and then by its other columns, nulls lowest."""
-    ranked = F.struct(*order, *_other_columns(rows, [*keys, *order]))
+    ranked = F.struct(*order, *other_columns(rows, [*keys, *order]))
     kept = rows.groupBy(*keys).agg(F.max(ranked).alias("_kept"))
     return kept.select(*keys, "_kept.*").select(rows.columns)
 
@@ -23,13 +24,13 @@ def keep_greatest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 def keep_smallest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *measures: Column) -> DataFrame:
     """Per key, the smallest row by `order` with nulls last, and any `measures` of the whole group."""
     nulls_last = F.struct(*(part for name in order for part in (F.isnull(name), name)))
-    kept = F.min_by(F.struct(*_other_columns(rows, keys)), nulls_last).alias("_kept")
+    kept = F.min_by(F.struct(*other_columns(rows, keys)), nulls_last).alias("_kept")
     return rows.groupBy(*keys).agg(kept, *measures).select("*", "_kept.*").drop("_kept")
 
 
 def collapse_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:
     """One row per key. `has_rivals` is true if the key's rows were not all identical."""
-    values = F.struct(*_other_columns(rows, keys))
+    values = F.struct(*other_columns(rows, keys))
     return (
         rows.groupBy(*keys)
         .agg(F.min(values).alias("_least"), F.max(values).alias("_greatest"))

@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.columns import as_column
 from quayside.operators.joins import join_groups
-from quayside.operators.skew import hot_keys, is_small
+from quayside.operators.skew import hot_keys, is_small, sized
 from quayside.session import shuffle_partitions
 from quayside.sources.scratch import materialize
 
@@ -82,8 +82,7 @@ def with_running(rows: DataFrame, keys: Sequence[str], order: Sequence[str], **c
     """
     if not keys:
         return _sliced(rows, keys, order, columns)
-    if not is_small(rows):
-        rows = materialize(rows)
+    rows = sized(rows)
     hot = None if is_small(rows) else hot_keys(rows, keys)
     if hot is None:
         return _windowed(rows, keys, order, columns)

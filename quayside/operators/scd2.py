@@ -17,7 +17,7 @@ from pyspark.sql import functions as F
 from quayside.functions.columns import is_true, none_null
 from quayside.functions.dates import wall_clock
 from quayside.functions.hashing import row_hash
-from quayside.operators.dedup import collapse_copies
+from quayside.operators.dedup import collapse_copies, other_columns
 from quayside.operators.joins import lacking_key, lookup, spread_join
 
 # The flag answers "is this row history?", so the current row carries N.
@@ -37,10 +37,13 @@ class Dimension:
         """The fingerprint of a row's tracked columns."""
         return row_hash(self.tracked, self.null_token)
 
-    def values_of(self, rows: DataFrame) -> list[str]:
-        """The columns of `rows` that are not part of the key."""
-        keys = {key.lower() for key in self.keys}
-        return [name for name in rows.columns if name.lower() not in keys]
+    def incoming(self, source: DataFrame) -> Column:
+        """A source row without its key and with its `hash_value`, as the struct `new`."""
+        return F.struct(*other_columns(source, self.keys), self.hash().alias("hash_value")).alias("new")
+
+    def stored(self, target: DataFrame) -> Column:
+        """A target row without its key, as the struct `old`."""
+        return F.struct(*other_columns(target, self.keys)).alias("old")
 
     def row_of(self, target: DataFrame, side: str, **changes: Column) -> Column:
         """A struct shaped like a row of `target`: the key, the `changes`, the rest from the struct `side`."""
@@ -64,15 +67,9 @@ def match_current(source: DataFrame, target: DataFrame, dimension: Dimension, ho
     `old`, and the `change`: new, absent, changed, unchanged, or undecided if no hash was stored.
     """
     keys = dimension.keys
-    new = F.struct(*dimension.values_of(source), dimension.hash().alias("hash_value"))
-    old = F.struct(*dimension.values_of(target))
-    pairs = spread_join(
-        source.select(*keys, new.alias("new")),
-        target.where(is_current()).select(*keys, old.alias("old")),
-        keys,
-        how,
-    )
-    return pairs.withColumn(
+    incoming = source.select(*keys, dimension.incoming(source))
+    current = target.where(is_current()).select(*keys, dimension.stored(target))
+    return spread_join(incoming, current, keys, how).withColumn(
         "change",
         F.when(F.isnull("old"), "new")
         .when(F.isnull("new"), "absent")
@@ -142,15 +139,15 @@ def synchronize(source: DataFrame, target: DataFrame, dimension: Dimension, run_
     from its history, and leaves the keys of `unusable_rows` alone. Applying it twice changes nothing.
     """
     keys = list(dimension.keys)
-    new = F.struct(*dimension.values_of(source), dimension.hash().alias("hash_value"))
-    members = collapse_copies(source.where(none_null(keys)), keys).select(*keys, new.alias("new"), "has_rivals")
+    collapsed = collapse_copies(source.where(none_null(keys)), keys)
+    members = collapsed.select(*keys, dimension.incoming(source), "has_rivals")
 
     def tracked(side: str) -> Column:
         return F.struct(*(F.col(side)[name].alias(name) for name in dimension.tracked))
 
     open_to_change = is_true(is_current()) & none_null(keys)
     settled = target.where(~open_to_change)
-    current = target.where(open_to_change).select(*keys, F.struct(*dimension.values_of(target)).alias("old"))
+    current = target.where(open_to_change).select(*keys, dimension.stored(target))
     judged = lookup(current, members, keys).withColumn(
         "up_to_date", F.isnotnull("new") & (tracked("old") == tracked("new"))
     )

@@ -12,7 +12,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.columns import is_true, none_null
+from quayside.functions.columns import is_true
 from quayside.operators.joins import lacking_key, lookup
 from quayside.operators.scd2 import CURRENT, HISTORY, Dimension, is_current
 
@@ -26,23 +26,21 @@ def mark_rivals(load: DataFrame, keys: Sequence[str]) -> DataFrame:
     return lookup(rows, contested, keys).withColumn("has_rivals", is_true(F.col("has_rivals")))
 
 
-def merge_changes(load: DataFrame, target: DataFrame, dimension: Dimension) -> DataFrame:
-    """What a load with one row per key makes of the current rows that it touches, by `action`.
+def merge_changes(
+    load: DataFrame, target: DataFrame, dimension: Dimension, stored_keys: DataFrame | None = None
+) -> DataFrame:
+    """The rows that a load with one row per key closes or adds, by `action`.
 
     close     a current row with another hash, now history and ending where the load's row starts
     succeed   the load's row as that row's next version
-    keep      a current row of a loaded key that stays as it is
     insert    a row whose key is null or was never stored, as version 1
 
-    Replacing the touched keys' current rows with these gives the merged dimension, so the cost of
-    writing follows the load and not the dimension. A key with nothing but history stays closed.
+    Nothing else changes, so the cost of writing follows the load and not the dimension. A key with
+    nothing but history stays closed. Pass `stored_keys` if they are cheaper to get than from `target`.
     """
     keys = list(dimension.keys)
-    new = F.struct(*dimension.values_of(load), dimension.hash().alias("hash_value"))
-    incoming = load.select(*keys, new.alias("new"))
-    current = target.where(is_current() & none_null(keys)).select(
-        *keys, F.struct(*dimension.values_of(target)).alias("old")
-    )
+    incoming = load.select(*keys, dimension.incoming(load))
+    current = target.where(is_current()).select(*keys, dimension.stored(target))
 
     def change(action: str, side: str, **values: Column) -> Column:
         return F.struct(F.lit(action).alias("action"), dimension.row_of(target, side, **values).alias("row"))
@@ -54,9 +52,7 @@ def merge_changes(load: DataFrame, target: DataFrame, dimension: Dimension) -> D
         change("close", "old", flag=F.lit(HISTORY), end_date=F.col("new.start_date")),
         opened("succeed", F.col("old.version") + 1),
     )
-    differs = F.col("old.hash_value") != F.col("new.hash_value")
-    matched = lookup(current, incoming, keys, "inner").select(
-        F.inline(F.when(differs, succession).otherwise(F.array(change("keep", "old"))))
-    )
-    unmatched = lacking_key(incoming, target, keys).select(F.inline(F.array(opened("insert", F.lit(1)))))
-    return matched.unionByName(unmatched).select("action", "row.*")
+    changed = lookup(current, incoming, keys, "inner").where(F.col("old.hash_value") != F.col("new.hash_value"))
+    unknown = lacking_key(incoming, target if stored_keys is None else stored_keys, keys)
+    changes = changed.select(F.explode(succession).alias("change")).union(unknown.select(opened("insert", F.lit(1))))
+    return changes.select("change.action", "change.row.*")

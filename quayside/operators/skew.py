@@ -1,13 +1,15 @@
-"""Finding the keys that are too large for one task."""
+"""Telling small tables from large ones, and finding the keys that are too large for one task."""
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Observation
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.session import shuffle_partitions
+from quayside.session import broadcast_limit, shuffle_partitions
+from quayside.sources.scratch import materialize
+from quayside.sources.tables import estimated_bytes
 
 # A key with no more rows than this is never worth splitting, whatever its share.
 HOT_KEY_SETTING = "spark.quayside.hotKeyMinRows"
@@ -16,8 +18,16 @@ HOT_KEY_MIN_ROWS = 10_000
 
 def is_small(rows: DataFrame) -> bool:
     """Whether Spark's size estimate is within what the session would broadcast. Runs no job."""
-    limit = rows.sparkSession._jsparkSession.sessionState().conf().autoBroadcastJoinThreshold()
-    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes())) <= limit
+    return estimated_bytes(rows) <= broadcast_limit(rows.sparkSession)
+
+
+def sized(rows: DataFrame) -> DataFrame:
+    """The rows, stored first unless they are known to be small.
+
+    Spark takes an aggregate to be as large as its input, and would start to shuffle the other side
+    of a join before it learns better. A stored table is planned by its true size.
+    """
+    return rows if is_small(rows) else materialize(rows)
 
 
 def hot_keys(rows: DataFrame, keys: Sequence[str], *measures: Column) -> DataFrame | None:
@@ -26,18 +36,18 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], *measures: Column) -> DataFra
     There are fewer such keys than shuffle partitions, so the result is safe to broadcast.
     `measures` are further aggregates to return for each.
     """
-    spark, everything = rows.sparkSession, Observation()
+    spark = rows.sparkSession
     partitions = shuffle_partitions(spark)
     largest = (
         rows.groupBy(*keys)
         .agg(F.count("*").alias("_rows"), *measures)
-        .observe(everything, F.sum("_rows").alias("rows"))
         .where(F.col("_rows") > int(spark.conf.get(HOT_KEY_SETTING, str(HOT_KEY_MIN_ROWS))))
         .orderBy(F.desc("_rows"))
         .limit(partitions)
     )
     found = largest.toArrow()
-    hot_count = sum(size * partitions > everything.get["rows"] for size in found["_rows"].to_pylist())
+    fair_share = rows.count() / partitions if found.num_rows else 0
+    hot_count = sum(size > fair_share for size in found["_rows"].to_pylist())
     return spark.createDataFrame(found[:hot_count], largest.schema).drop("_rows") if hot_count else None
 
 

@@ -9,12 +9,11 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quayside.functions.columns import none_null
 from quayside.operators.scd2 import HISTORY, Dimension, is_current
 from quayside.operators.scd2_merge import mark_rivals, merge_changes
 from quayside.session import run_together
 from quayside.sources.folders import join_path
-from quayside.sources.scratch import materialized, scratch_folder
+from quayside.sources.scratch import materialize, scratch_folder, scratch_scope
 from quayside.sources.tables import ParquetFolder, Store, distinct_days, read_table, table_path
 from quayside.sources.versioned import VersionedTable
 from quayside.streaming.job import StreamJob
@@ -37,15 +36,20 @@ class DimensionMerge(StreamJob):
     def __init__(self, spark: SparkSession, folder: str, dimension: Dimension) -> None:
         super().__init__(spark, folder)
         self.dimension = dimension
-        replaceable = is_current() & none_null(dimension.keys)
-        self.working = VersionedTable(spark, join_path(folder, "dimension"), dimension.keys, replaceable)
+        # A load closes either all of a key's current rows with some hash or none of them.
+        row_key = [*dimension.keys, "hash_value"]
+        self.working = VersionedTable(spark, join_path(folder, "dimension"), row_key, is_open=is_current())
         self.change_feed = self.table("change_feed")
         self.quarantine = self.table("quarantine")
 
-    def run(self, source: Store, target: Store) -> DataFrame:
-        """Merge the loads in `source` that are still due, overwrite `target`, and read it back."""
+    def run(self, source: Store, target: Store, load_date: date | None = None) -> DataFrame:
+        """Merge the loads in `source` that are still due, overwrite `target`, and read it back.
+
+        With `load_date`, the whole source is the load of that day and needs no such column.
+        """
         self.copy_once(target)
-        self.merge_loads(source.read())
+        loads = source.read()
+        self.merge_loads(loads.withColumn("load_date", F.lit(load_date)) if load_date else loads)
         target.overwrite(self.working.read())
         return target.read()
 
@@ -54,12 +58,13 @@ class DimensionMerge(StreamJob):
         if not self.working.exists():
             self.working.overwrite(target.read())
 
+    @scratch_scope()
     def merge_loads(self, loads: DataFrame) -> None:
         """Merge, oldest first, the loads that have not been merged yet."""
-        merged = self.working.labels()
-        for day in distinct_days(loads, "load_date"):
-            if day.isoformat() not in merged:
-                self._merge_load(loads.where(F.col("load_date") == day).drop("load_date"), day)
+        due = loads.where(~F.col("load_date").cast("string").isin(self.working.labels()))
+        marked = materialize(mark_rivals(due, [*self.dimension.keys, "load_date"]), "load_date")
+        for day in distinct_days(marked, "load_date"):
+            self._merge_load(marked.where(F.col("load_date") == day), day)
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         return for_each_batch(stream, lambda loads, _label: self.merge_loads(loads), self.checkpoint, interval)
@@ -67,6 +72,17 @@ class DimensionMerge(StreamJob):
     def result(self) -> DataFrame:
         return self.working.read()
 
+    def changes(self) -> DataFrame:
+        """The change feed, which is empty until the first load."""
+        if self.change_feed.exists():
+            return self.change_feed.read()
+        return self.working.read().select(F.current_date().alias("load_date"), F.lit("").alias("action"), "*").limit(0)
+
+    def roll_back(self, snapshot_no: int, target: Store) -> None:
+        """Make an earlier snapshot the dimension again. The loads that this undoes stay marked as seen."""
+        self.working.restore(snapshot_no)
+        target.overwrite(self.working.read())
+
     def snapshot_summary(self) -> DataFrame:
         """One row of counts per version of the working table, each read back by its number."""
         snapshots = (
@@ -83,18 +99,17 @@ class DimensionMerge(StreamJob):
         )
         return reduce(DataFrame.union, snapshots)
 
-    def _merge_load(self, load: DataFrame, day: date) -> None:
-        label, load_date = day.isoformat(), F.lit(day).alias("load_date")
-        with materialized(mark_rivals(load, self.dimension.keys)) as marked:
-            rivals = marked.where("has_rivals").select(*load.columns, load_date)
-            usable = marked.where(~F.col("has_rivals")).drop("has_rivals")
-            with materialized(merge_changes(usable, self.working.read(), self.dimension)) as changes:
-                news = changes.where(F.col("action") != "keep").select(load_date, "*")
-                run_together(
-                    self.spark, lambda: self.quarantine.add(rivals, label), lambda: self.change_feed.add(news, label)
-                )
-                # The dimension commits last: until it has, a restart repeats the load and skips those two.
-                self.working.add(changes.drop("action"), label)
+    def _merge_load(self, marked: DataFrame, day: date) -> None:
+        label = day.isoformat()
+        usable = marked.where(~F.col("has_rivals")).drop("has_rivals", "load_date")
+        changes = merge_changes(usable, self.working.read(), self.dimension, self.working.keys())
+        run_together(
+            self.spark,
+            lambda: self.quarantine.add(marked.where("has_rivals").drop("has_rivals"), label),
+            lambda: self.change_feed.add(changes.select(F.lit(day).alias("load_date"), "*"), label),
+        )
+        # The dimension takes its changes from the feed, so the two agree wherever a run stopped.
+        self.working.add(self.change_feed.read().where(F.col("load_date") == day).drop("load_date", "action"), label)
 
 
 def _stored(spark: SparkSession, data_dir: str, name: str) -> ParquetFolder:
@@ -119,7 +134,7 @@ def change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that each load closed or added, for systems that follow the dimension."""
     merge = _customer_merge(spark, data_dir)
     merge.merge_loads(read_table(spark, data_dir, "customer_source"))
-    return merge.change_feed.read()
+    return merge.changes()
 
 
 def snapshot_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -53,19 +53,30 @@ class ExtractLoad:
         return self.run_time.strftime("%Y%m%dT%H%M%S%f")
 
     def _run(self, apply: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
+        def result() -> DataFrame:
+            return apply(self.source.read(), self.target.read())
+
+        if isinstance(self.target, VersionedTable):
+            # Such a table stages every commit itself.
+            self.target.overwrite(result(), self._name)
+        else:
+            self._stage_and_publish(result)
+        return self.target.read()
+
+    def _stage_and_publish(self, result: Callable[[], DataFrame]) -> None:
         staged = VersionedTable(self.spark, self.staging_folder)
         receipts = join_path(self.staging_folder, "published")
         published = list_names(self.spark, receipts)
-        if self._name not in published:
-            # A run that stopped while publishing may have left the target half-written.
-            unfinished = set(staged.labels()) - set(published)
-            if unfinished - {self._name}:
-                raise RuntimeError(f"The run {min(unfinished)} was staged but not published; repeat it first")
-            if not unfinished:
-                staged.overwrite(apply(self.source.read(), self.target.read()), self._name)
-            self.target.overwrite(staged.read())
-            write_note(self.spark, receipts, self._name)
-        return self.target.read()
+        if self._name in published:
+            return
+        # A run that stopped while publishing may have left the target half-written.
+        unfinished = set(staged.labels()) - set(published)
+        if unfinished - {self._name}:
+            raise RuntimeError(f"The run {min(unfinished)} was staged but not published; repeat it first")
+        if not unfinished:
+            staged.overwrite(result(), self._name)
+        self.target.overwrite(staged.read())
+        write_note(self.spark, receipts, self._name)
 
 
 def _load_into(target: Store, spark: SparkSession, data_dir: str, run_time: datetime) -> ExtractLoad:

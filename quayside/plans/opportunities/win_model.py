@@ -4,20 +4,19 @@ from __future__ import annotations
 
 from datetime import datetime
 
-from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.feature import FeatureHasher
-from pyspark.ml.functions import vector_to_array
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.columns import none_null
 from quayside.functions.dates import wall_clock
+from quayside.operators.regression import commonest_values, fit_probability
 from quayside.plans.opportunities.dimension import OPPORTUNITY, STATUS, VALUE
 from quayside.sources.scratch import materialize
 from quayside.sources.tables import read_table
 
 # Attributes with a handful of values. Names, customers and territories are too sparse to learn from.
 CATEGORIES = [STATUS, "sls_chnl_rte_nm", "sls_oppty_fcst_catg_nm", "sls_oppty_pipeln_xclsn_ind", "src_sys_nm"]
+VALUES_PER_CATEGORY = 20
 
 
 def first_versions(history: DataFrame) -> DataFrame:
@@ -33,23 +32,14 @@ def first_versions(history: DataFrame) -> DataFrame:
 
 
 def predict_wins(training: DataFrame, opportunities: DataFrame) -> DataFrame:
-    """Add a `win_probability`, from a logistic regression on decided `training` opportunities."""
-    wins, decided = training.agg(F.count_if("won"), F.count("won")).first()
-    if wins in (0, decided):
-        return opportunities.withColumn("win_probability", F.lit((wins + 1) / (decided + 2)))
-    labelled = _with_features(training).withColumn("label", F.col("won").cast("double"))
-    model = LogisticRegression(regParam=0.01, maxIter=25, tol=1e-4).fit(labelled)
-    return model.transform(_with_features(opportunities)).select(
-        *opportunities.columns, vector_to_array(F.col("probability"))[1].alias("win_probability")
-    )
-
+    """Add a `win_probability`, from a logistic regression on decided `training` opportunities.
 
-def _with_features(opportunities: DataFrame) -> DataFrame:
-    """Hashing needs no vocabulary, so null and unseen values simply carry no weight."""
+    Null, rare and unseen attribute values simply carry no weight.
+    """
     log_value = F.log(F.col(VALUE).cast("double"))
-    described = opportunities.withColumns({"log_value": F.zeroifnull(log_value), "has_value": log_value.isNotNull()})
-    inputs = ["geo_nm", *CATEGORIES, "log_value", "has_value"]
-    return FeatureHasher(inputCols=inputs, outputCol="features", numFeatures=4096).transform(described)
+    categories = commonest_values(training, ["geo_nm", *CATEGORIES], VALUES_PER_CATEGORY)
+    features = [F.zeroifnull(log_value), log_value.isNull(), *(F.col(name).eqNullSafe(v) for name, v in categories)]
+    return opportunities.withColumn("win_probability", fit_probability(training, features, F.col("won")))
 
 
 def win_probabilities(spark: SparkSession, data_dir: str, test_from: datetime = datetime(2023, 9, 1)) -> DataFrame:

@@ -14,7 +14,7 @@ from quayside.operators.joins import lookup
 from quayside.operators.validation import first_failure
 from quayside.sources.delimited import DelimitedFormat, with_fields
 from quayside.sources.scratch import materialize, scratch_folder
-from quayside.sources.tables import read_table, write_table
+from quayside.sources.tables import read_text_table, write_table
 
 ORDER_SCHEMA = (
     "order_no StringType,line_no IntegerType,order_date TimestampType,customer_no StringType,"
@@ -76,29 +76,33 @@ def winners(lines: DataFrame) -> DataFrame:
 
 def standing_lines(spark: SparkSession, data_dir: str, *columns: str) -> DataFrame:
     """The winners among a data folder's order lines, with their key and the given columns."""
-    lines = accepted(stage(read_table(spark, data_dir, "order_file_lines")))
+    lines = accepted(stage(read_text_table(spark, data_dir, "order_file_lines")))
     return winners(lines.select(*ORDER_LINE, "line_id", *columns))
 
 
 def typed_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The order files read by their configured schema, with malformed cells as nulls and no line lost."""
     order_files = DelimitedFormat(ORDER_SCHEMA, delimiter=",", header=True)
-    return order_files.parse_lines(read_table(spark, data_dir, "order_file_lines"))
+    return order_files.parse_lines(read_text_table(spark, data_dir, "order_file_lines"))
 
 
 def rejected_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Write the lines that fail validation to a quarantine table, and return it."""
-    staged = stage(read_table(spark, data_dir, "order_file_lines"))
+    staged = stage(read_text_table(spark, data_dir, "order_file_lines"))
     return write_table(rejected(staged), scratch_folder(spark, "quarantine"))
 
 
 def superseded_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """The accepted lines that redundancy removal drops, each a plain `repeat` of its winner or `corrected`."""
-    lines = materialize(accepted(stage(read_table(spark, data_dir, "order_file_lines"))))
+    lines = materialize(accepted(stage(read_text_table(spark, data_dir, "order_file_lines"))))
     values = F.struct(*FIELDS)
     kept = (
         lines.groupBy(ORDER_LINE)
-        .agg(F.max("line_id").alias("kept_line_id"), F.max_by(values, "line_id").alias("kept"), F.count("*").alias("sent"))
+        .agg(
+            F.max("line_id").alias("kept_line_id"),
+            F.max_by(values, "line_id").alias("kept"),
+            F.count("*").alias("sent"),
+        )
         .where(F.col("sent") > 1)
     )
     kind = F.when(values == F.col("kept"), "repeat").otherwise("corrected")
@@ -111,7 +115,7 @@ def superseded_lines(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def load_reconciliation(spark: SparkSession, data_dir: str) -> DataFrame:
     """Account for every line of every file as rejected, superseded or loaded, with the amount loaded."""
-    staged = stage(read_table(spark, data_dir, "order_file_lines"))
+    staged = stage(read_text_table(spark, data_dir, "order_file_lines"))
     lines = materialize(staged.select(*ORDER_LINE, "line_id", "file_name", "amount", "reason"))
     received = lines.groupBy("file_name").agg(
         F.count("*").alias("total_lines"), F.count("reason").alias("rejected_lines")

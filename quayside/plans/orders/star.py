@@ -28,7 +28,8 @@ DIMENSIONS = {
 
 def classify_lines(lines: DataFrame, orders: DataFrame, dimensions: Mapping[str, DataFrame]) -> DataFrame:
     """One row per order line, with its number of `copies` and a `status`: loaded, or what it lacks."""
-    kept = keep_smallest(lines.select(*LINE_KEY, *LINE_PRECEDENCE), LINE_KEY, LINE_PRECEDENCE, F.count("*").alias("copies"))
+    copies = F.count("*").alias("copies")
+    kept = keep_smallest(lines.select(*LINE_KEY, *LINE_PRECEDENCE), LINE_KEY, LINE_PRECEDENCE, copies)
     facts = kept.join(orders, F.col("l_orderkey") == F.col("o_orderkey"), "left")
     rules = {"no_order": F.isnotnull("o_orderkey")}
     for name, (key, pointer) in DIMENSIONS.items():

@@ -8,8 +8,8 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quayside.plans.orders.staging import MONEY_TOTAL, ORDER_LINE, accepted, rejected, stage, winners
 from quayside.session import run_together
-from quayside.sources.scratch import materialized, scratch_folder
-from quayside.sources.tables import read_table
+from quayside.sources.scratch import materialize, scratch_folder
+from quayside.sources.tables import read_text_table
 from quayside.streaming.job import StreamJob
 from quayside.streaming.runner import for_each_batch
 
@@ -28,19 +28,19 @@ class OrderTotals(StreamJob):
         self.totals = self.table("totals", key=["order_no"])
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
-        return for_each_batch(stage(stream), self._merge, self.checkpoint, interval)
+        return for_each_batch(stream, self._merge, self.checkpoint, interval)
 
     def result(self) -> DataFrame:
         return self.totals.read()
 
-    def _merge(self, batch: DataFrame, label: str) -> None:
-        with materialized(batch) as staged:
-            run_together(
-                self.spark,
-                lambda: self.quarantine.add(rejected(staged), label),
-                lambda: self.facts.merge(accepted(staged), winners, label),
-            )
-            self.totals.add(_add_up(self.facts.rows_for(accepted(staged).select("order_no"))), label)
+    def _merge(self, lines: DataFrame, label: str) -> None:
+        staged = materialize(stage(lines))
+        run_together(
+            self.spark,
+            lambda: self.quarantine.add(rejected(staged), label),
+            lambda: self.facts.merge(accepted(staged), winners, label),
+        )
+        self.totals.add(_add_up(self.facts.rows_for(accepted(staged).select("order_no"))), label)
 
 
 def _add_up(facts: DataFrame) -> DataFrame:
@@ -55,4 +55,4 @@ def _add_up(facts: DataFrame) -> DataFrame:
 def order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stream the order files' lines through `OrderTotals`."""
     job = OrderTotals(spark, scratch_folder(spark, "order-totals"))
-    return job.replay(read_table(spark, data_dir, "order_file_lines"), "line_id")
+    return job.replay(read_text_table(spark, data_dir, "order_file_lines"), "line_id")

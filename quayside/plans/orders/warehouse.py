@@ -8,22 +8,14 @@ from pyspark.sql import functions as F
 from quayside.functions.aggregates import latest_value
 from quayside.operators.joins import lookup
 from quayside.operators.surrogate_keys import issue_keys
+from quayside.plans.orders.files import FEED_FORMAT, read_branch_files, read_numbered_feed
 from quayside.plans.orders.staging import FIELDS, ORDER_LINE, accepted, rejected, stage, standing_lines, winners
 from quayside.session import run_together
-from quayside.sources.delimited import DelimitedFormat
 from quayside.sources.folders import join_path
-from quayside.sources.scratch import materialize, scratch_folder
-from quayside.sources.tables import read_table
+from quayside.sources.scratch import materialize, scratch_folder, scratch_scope
+from quayside.sources.tables import read_text_table
 from quayside.sources.versioned import VersionedTable
 
-# Comma-separated files in which each raw line comes with its place in the feed and its file's name.
-FEED_FORMAT = DelimitedFormat("line_id StringType,file_name StringType,line StringType", ",", True, multiline=True)
-
-
-def read_feed(spark: SparkSession, folder: str) -> DataFrame:
-    """The raw lines in a folder of `FEED_FORMAT` files."""
-    return FEED_FORMAT.read(spark, folder).withColumn("line_id", F.col("line_id").cast("bigint")).fillna("")
-
 
 def describe_customers(facts: DataFrame) -> DataFrame:
     """Per `customer_no`: its latest known name and city, and when and how often it ordered."""
@@ -69,12 +61,19 @@ class OrderWarehouse:
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
+        self.files = VersionedTable(spark, join_path(folder, "files"))
         self.staging = VersionedTable(spark, join_path(folder, "staging"))
         self.quarantine = VersionedTable(spark, join_path(folder, "quarantine"), key=["line_id"])
         self.facts = VersionedTable(spark, join_path(folder, "order_lines"), key=ORDER_LINE)
         self.customers = KeyedDimension(spark, join_path(folder, "customers"), "customer_no", "customer_key")
         self.products = KeyedDimension(spark, join_path(folder, "products"), "product_no", "product_key")
 
+    @scratch_scope()
+    def load_files(self, path: str) -> None:
+        """Load the branches' comma-separated files from a folder or glob. Later files correct earlier ones."""
+        self.load(read_branch_files(self.spark, path, self.files))
+
+    @scratch_scope()
     def load(self, lines: DataFrame) -> None:
         """Load raw lines. Loading the same lines again, or repeating a stopped load, changes nothing."""
         self.staging.overwrite(stage(lines))
@@ -100,9 +99,9 @@ class OrderWarehouse:
 def loaded_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the order feed from comma-separated files into a new warehouse, and return its facts."""
     feed = scratch_folder(spark, "order-feed")
-    FEED_FORMAT.write(read_table(spark, data_dir, "order_file_lines"), feed)
+    FEED_FORMAT.write(read_text_table(spark, data_dir, "order_file_lines"), feed)
     warehouse = OrderWarehouse(spark, scratch_folder(spark, "warehouse"))
-    warehouse.load(read_feed(spark, feed))
+    warehouse.load(read_numbered_feed(spark, feed))
     return warehouse.facts.read().select(*FIELDS, "amount", "line_id")
 
 
@@ -113,3 +112,12 @@ def customer_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     customers.admit(facts)
     customers.publish(describe_customers(facts))
     return customers.table.read()
+
+
+def product_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Build and store the product dimension alone: surrogate keys and the latest category and price."""
+    facts = materialize(standing_lines(spark, data_dir, "order_date", "product_no", "category", "unit_price"))
+    products = OrderWarehouse(spark, scratch_folder(spark, "warehouse")).products
+    products.admit(facts)
+    products.publish(describe_products(facts))
+    return products.table.read()

@@ -69,6 +69,11 @@ def held_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     return _refined_batch(spark, data_dir).held_sales()
 
 
+def lost_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Refine every dump in turn, and return the held sales that null ids cost, so they can be sent again."""
+    return _refined_batch(spark, data_dir).lost_sales()
+
+
 def complete_sales_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrich, in one run, all sales that landed with their quantity and vendor."""
     batch, landed = _new_batch(spark), read_table(spark, data_dir, "sales_landing")
@@ -94,12 +99,12 @@ def restart_drill(spark: SparkSession, data_dir: str) -> DataFrame:
     """Stop between the middle day's two tasks, restart, repeat the last day, and count what was written."""
     batch = _landed_batch(spark, data_dir)
     days = batch.layout.dumps.days(spark)
-    middle = (len(days) - 1) // 2
-    for day in days[:middle]:
-        batch.run_day(day)
-    batch.refine(days[middle])
-
-    restarted = DailyBatch(spark, batch.layout)
-    restarted.catch_up()
-    restarted.run_day(days[-1])
-    return restarted.control_totals()
+    if days:
+        middle = days[(len(days) - 1) // 2]
+        batch.catch_up(until=middle)
+        batch.refine(middle)
+
+        batch = DailyBatch(spark, batch.layout)
+        batch.catch_up()
+        batch.run_day(days[-1])
+    return batch.control_totals()

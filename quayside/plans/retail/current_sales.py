@@ -9,10 +9,13 @@ from pyspark.sql import functions as F
 
 from quayside.functions.aggregates import latest_value
 from quayside.plans.retail.layout import SALE_COLUMNS, SALE_VALUES
-from quayside.sources.scratch import scratch_folder
+from quayside.sources.scratch import scratch_folder, scratch_scope
 from quayside.sources.tables import distinct_days, read_table
 from quayside.sources.versioned import VersionedTable
 
+# Dumps are merged in order, so a stored row ranks before every line of the next one.
+BEFORE_ALL_LINES = -(2**63)
+
 
 class CurrentSales:
     """One row per sale with the latest non-null value of each column. A dump is one commit."""
@@ -20,6 +23,7 @@ class CurrentSales:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.table = VersionedTable(spark, path, key=["sale_id"])
 
+    @scratch_scope()
     def merge_dump(self, lines: DataFrame, day: date) -> None:
         """Merge the numbered lines of one dump. Dumps come in order; one merged before is skipped."""
         merged, label = self.table.labels(), day.isoformat()
@@ -35,16 +39,17 @@ class CurrentSales:
         self.table.merge(updates, _combine, label)
 
     def read(self) -> DataFrame:
+        """Each sale's state after the dumps merged so far."""
         return self.table.read().drop("line_id")
 
 
 def _combine(states: DataFrame) -> DataFrame:
     return states.groupBy("sale_id").agg(
-        *(latest_value(name, "last_dump_date", "line_id").alias(name) for name in SALE_VALUES),
+        *(latest_value(name, "line_id").alias(name) for name in SALE_VALUES),
         F.min("first_dump_date").alias("first_dump_date"),
         F.max("last_dump_date").alias("last_dump_date"),
         F.sum("landed_rows").alias("landed_rows"),
-        F.max("line_id").alias("line_id"),
+        F.lit(BEFORE_ALL_LINES).alias("line_id"),
     )
 
 
@@ -52,6 +57,6 @@ def upserted_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge every dump in turn, and return each sale's state afterwards."""
     landed = read_table(spark, data_dir, "sales_landing")
     sales = CurrentSales(spark, scratch_folder(spark, "current-sales"))
-    for day in distinct_days(landed, "dump_date"):
+    for day in distinct_days(landed, "dump_date") or [date.today()]:
         sales.merge_dump(landed.where(F.col("dump_date") == day), day)
     return sales.read()

@@ -7,17 +7,19 @@ import time
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
-from functools import reduce
+from functools import partial, reduce
+from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.operators.hold import next_hold, reconcile, valid_rows
+from quayside.operators.joins import lacking_key
 from quayside.plans.retail.enrichment import REPORT_FORMAT, Masters, enrich
 from quayside.plans.retail.layout import SALE_HOLD, DailyFolders, RetailLayout
 from quayside.session import run_together
 from quayside.sources.folders import completed_at, is_complete
-from quayside.sources.scratch import materialized
+from quayside.sources.scratch import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -40,45 +42,55 @@ class DailyBatch:
     retry_delay: float = 0
 
     def run_day(self, day: date) -> None:
-        """Refine the day and, once that has succeeded, enrich it."""
+        """Refine the day and, once that has succeeded, report it."""
         self._attempt(self.refine, day)
-        self._attempt(self.enrich, day)
+        self._attempt(self.report, day)
 
-    def catch_up(self) -> None:
-        """Finish every landed day in order, starting at the first task that has not completed."""
-        for day in self.layout.dumps.days(self.spark):
-            refined_at = self._refined_at(day)
-            if refined_at is None:
-                self.run_day(day)
-            elif (completed_at(self.spark, self.layout.reports.of(day)) or 0) < refined_at:
-                self._attempt(self.enrich, day)
+    def catch_up(self, until: date = date.max) -> None:
+        """Finish the days that landed before `until`, in order, leaving completed tasks alone.
 
+        A refinement needs only the hold of the day before, so it runs while that day is reported.
+        """
+        days = [day for day in self.layout.dumps.days(self.spark) if day < until]
+        for refined, landed in pairwise([None, *days, None]):
+            run_together(self.spark, partial(self._report_if_due, refined), partial(self._refine_if_due, landed))
+
+    @scratch_scope()
     def refine(self, day: date) -> None:
         """Complete the day's dump from the previous hold, and write its valid sales and new hold."""
         layout = self.layout
         landed = layout.dump_format.read(self.spark, layout.dumps.of(day))
-        with materialized(reconcile(landed, self._previous_hold(day), SALE_HOLD)) as sales:
-            valid, hold = valid_rows(sales), next_hold(sales, SALE_HOLD, layout.lossless_hold)
-            run_together(
-                self.spark,
-                lambda: layout.valid_format.write(valid, layout.valid.of(day)),
-                lambda: layout.hold_format.write(hold, layout.hold.of(day)),
-            )
+        sales = materialize(reconcile(landed, self._previous_hold(day), SALE_HOLD))
+        run_together(
+            self.spark,
+            lambda: layout.valid_format.write(valid_rows(sales), layout.valid.of(day)),
+            lambda: layout.hold_format.write(next_hold(sales, SALE_HOLD, layout.lossless_hold), layout.hold.of(day)),
+        )
 
     def enrich(self, day: date) -> None:
-        """Overwrite `Final` with the report of the day's valid sales, and keep a dated copy."""
+        """Overwrite `Final` with the report of the day's valid sales."""
         layout = self.layout
         sales = layout.valid_format.read(self.spark, self._completed(layout.valid.of(day)))
         masters = Masters(
             **{name: file.read(self.spark, folder) for name, (folder, file) in layout.master_files.items()}
         )
         REPORT_FORMAT.write(enrich(sales, masters, layout.keep_landed_amounts), layout.final)
-        self.final_report().write.mode("overwrite").parquet(layout.reports.of(day))
+
+    def report(self, day: date) -> None:
+        """Enrich the day and keep a dated copy of `Final`, which also marks the day as finished."""
+        self.enrich(day)
+        self.final_report().write.mode("overwrite").parquet(self.layout.reports.of(day))
 
     def final_report(self) -> DataFrame:
         """The report of the day that was enriched last."""
         return REPORT_FORMAT.read(self.spark, self._completed(self.layout.final))
 
+    def landed_sales(self) -> DataFrame:
+        """Every day's dump, by `dump_date`."""
+        dumps = self.layout.dumps
+        folders = [dumps.of(day) for day in dumps.days(self.spark)]
+        return _with_dump_date(self.layout.dump_format.read(self.spark, folders), dumps)
+
     def valid_sales(self) -> DataFrame:
         """Every day's valid sales, by `dump_date`."""
         valid = self.layout.valid
@@ -94,12 +106,21 @@ class DailyBatch:
         reader = self.spark.read.schema(REPORT_FORMAT.schema)
         return _with_dump_date(reader.parquet(*self._finished(self.layout.reports)), self.layout.reports)
 
+    def lost_sales(self) -> DataFrame:
+        """The held sales that the refinement of `lost_date` neither updated nor carried on."""
+        days = self.layout.hold.days(self.spark)
+        next_days = F.map_from_arrays(*(F.lit(part).cast("array<date>") for part in (days[:-1], days[1:])))
+        held = self.held_sales()
+        opening = held.withColumn("dump_date", F.try_element_at(next_days, "dump_date")).dropna(subset="dump_date")
+        sighting = ["dump_date", "sale_id"]
+        accounted_for = self.landed_sales().select(sighting).union(held.select(sighting))
+        lost = lacking_key(opening, accounted_for, sighting).where(F.lit(not self.layout.lossless_hold))
+        return lost.withColumnRenamed("dump_date", "lost_date")
+
     def control_totals(self) -> DataFrame:
         """Per `dump_date`, the rows found in the dump and in each folder written for it."""
-        dumps = self.layout.dumps
-        landed = self.layout.dump_format.read(self.spark, [dumps.of(day) for day in dumps.days(self.spark)])
         stages = {
-            "landed_rows": _with_dump_date(landed, dumps),
+            "landed_rows": self.landed_sales(),
             "valid_rows": self.valid_sales(),
             "hold_rows": self.held_sales(),
             "report_rows": self.reports(),
@@ -108,6 +129,14 @@ class DailyBatch:
         counts = (F.count_if(F.col("stage") == name).alias(name) for name in stages)
         return reduce(DataFrame.union, tagged).groupBy("dump_date").agg(*counts)
 
+    def _refine_if_due(self, day: date | None) -> None:
+        if day and self._refined_at(day) is None:
+            self._attempt(self.refine, day)
+
+    def _report_if_due(self, day: date | None) -> None:
+        if day and (completed_at(self.spark, self.layout.reports.of(day)) or 0) < self._refined_at(day):
+            self._attempt(self.report, day)
+
     def _attempt(self, task: Callable[[date], None], day: date) -> None:
         for _ in range(self.retries):
             try:

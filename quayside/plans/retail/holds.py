@@ -16,32 +16,29 @@ from quayside.sources.scratch import RollingCheckpoint, materialize
 from quayside.sources.tables import read_table
 
 
-def release_dates(lines: DataFrame) -> DataFrame:
-    """Per sale: its first dump (`held_date`), why it was held there, and when it became complete."""
-    held_date, required = F.col("held_date"), list(SALE_HOLD.reasons)
-    known_since = (
-        lines.where(F.isnotnull("sale_id"))
-        .groupBy("sale_id")
-        .agg(
-            F.min("dump_date").alias("held_date"),
-            *(F.min(F.when(F.isnotnull(name), F.col("dump_date"))).alias(name) for name in required),
-        )
-    )
-    known_at_once = {reason: F.col(name) == held_date for name, reason in SALE_HOLD.reasons.items()}
-    return known_since.select(
-        "sale_id",
-        held_date,
-        F.when(none_null(required), F.greatest(*required)).alias("released_date"),
-        first_failure(known_at_once).alias("hold_reason"),
-    )
+def _known_since(name: str) -> Column:
+    return F.min(F.when(F.isnotnull(name), F.col("dump_date")))
+
+
+def released_date() -> Column:
+    """An aggregate over a sale's lines: the first dump by which, taken together, they are complete."""
+    known_since = [_known_since(name) for name in SALE_HOLD.reasons]
+    return F.when(none_null(known_since), F.greatest(*known_since)).alias("released_date")
 
 
 def hold_aging(spark: SparkSession, data_dir: str) -> DataFrame:
     """How long each incomplete sale waited for its quantity or vendor, and which still wait."""
     landed = read_table(spark, data_dir, "sales_landing")
+    held_date = F.min("dump_date")
+    reason = first_failure({reason: _known_since(name) == held_date for name, reason in SALE_HOLD.reasons.items()})
     waited_until = F.coalesce("released_date", landed.agg(F.max("dump_date")).scalar())
-    held = release_dates(landed).where(F.isnotnull("hold_reason"))
-    return held.withColumn("days_held", F.datediff(waited_until, "held_date"))
+    return (
+        landed.where(F.isnotnull("sale_id"))
+        .groupBy("sale_id")
+        .agg(held_date.alias("held_date"), released_date(), reason.alias("hold_reason"))
+        .where(F.isnotnull("hold_reason"))
+        .withColumn("days_held", F.datediff(waited_until, "held_date"))
+    )
 
 
 def lossless_hold(spark: SparkSession, data_dir: str) -> DataFrame:

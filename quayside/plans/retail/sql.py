@@ -45,6 +45,12 @@ VALID_SALES_SQL = f"WITH {_REFINEMENT} SELECT * FROM pairs s WHERE {_COMPLETE}"
 HELD_SALES_SQL = f"""WITH {_REFINEMENT}
 SELECT d.dump_date, h.* EXCLUDE (day_no, line_id, dump_date) FROM hold h JOIN days d ON d.day_no = h.day_no"""
 
+LOST_SALES_SQL = f"""WITH {_REFINEMENT}
+SELECT d.dump_date AS lost_date, h.* EXCLUDE (day_no, line_id, dump_date)
+FROM hold h JOIN days d ON d.day_no = h.day_no + 1
+ANTI JOIN landed l ON l.day_no = d.day_no AND l.sale_id = h.sale_id
+WHERE h.sale_id IS NULL OR d.has_null_id"""
+
 LOSSLESS_HOLD_SQL = f"""WITH {_refinement("true")}
 SELECT * EXCLUDE (day_no) FROM hold WHERE day_no = (SELECT max(day_no) FROM days)"""
 

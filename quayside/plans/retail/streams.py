@@ -10,11 +10,12 @@ from quayside.functions.aggregates import latest_value, sum_or_zero
 from quayside.functions.columns import is_true, none_null
 from quayside.functions.dates import start_of_hour
 from quayside.operators.dedup import keep_greatest
-from quayside.operators.joins import lacking_key, lookup
+from quayside.operators.joins import lookup, within_span
+from quayside.operators.skew import sized
 from quayside.plans.retail.enrichment import latest_prices, list_amount, rate_history
-from quayside.plans.retail.holds import release_dates
+from quayside.plans.retail.holds import released_date
 from quayside.plans.retail.layout import SALE_COLUMNS, SALE_VALUES
-from quayside.sources.scratch import materialize, materialized, scratch_folder
+from quayside.sources.scratch import materialize, scratch_folder
 from quayside.sources.tables import read_table
 from quayside.streaming.dedup import append_unseen
 from quayside.streaming.job import StreamJob
@@ -75,8 +76,7 @@ class HourlyRevenue(StreamJob):
             revenue.alias("revenue_usd"),
             revenue.isNull().cast("int").alias("unpriced_lines"),
         )
-        with materialized(_add_up_hours(lines)) as hours:
-            self.hours.merge(hours, _add_up_hours, label)
+        self.hours.merge(materialize(_add_up_hours(lines)), _add_up_hours, label)
 
 
 def _add_up_hours(parts: DataFrame) -> DataFrame:
@@ -104,28 +104,34 @@ class HoldAndRelease(StreamJob):
     def _release(self, lines: DataFrame, label: str) -> None:
         if self.held.exists():
             lines = lines.unionByName(self.held.read())
+        sales = _merged_until_release(lines)
         # Releases are committed first. If the job stops before the hold is, the replayed batch
         # finds them here and arrives at the same hold.
         if self.released.exists():
-            lines = lacking_key(lines, self.released.rows_for(lines.select("sale_id")), ["sale_id"])
+            sales = sales.join(within_span(self.released.read(), lines, "sale_id"), "sale_id", "left_anti")
+        sales, is_released = materialize(sales), F.isnotnull("released_date")
         days_held = F.datediff("released_date", "dump_date").alias("days_held")
-        is_released = F.isnotnull("released_date")
-        with materialized(_merged_until_release(lines)) as sales:
-            self.released.add(sales.where(is_released).select(*SALE_COLUMNS, "released_date", days_held), label)
-            self.held.overwrite(sales.where(~is_released).drop("released_date"), label)
+        self.released.add(sales.where(is_released).select(*SALE_COLUMNS, "released_date", days_held), label)
+        self.held.overwrite(sales.where(~is_released).drop("released_date"), label)
 
 
 def _merged_until_release(lines: DataFrame) -> DataFrame:
     """One line per sale, dated like its first, with its latest values up to its `released_date`."""
-    releases = release_dates(lines).select("sale_id", "released_date")
+    cutoffs = (
+        lines.groupBy("sale_id")
+        .agg(released_date(), F.max("dump_date").alias("last_date"))
+        .where(F.col("released_date") < F.col("last_date"))
+        .select("sale_id", F.col("released_date").alias("cutoff"))
+    )
     return (
-        lookup(lines, releases, ["sale_id"], "inner")
-        .where(~is_true(F.col("dump_date") > F.col("released_date")))
-        .groupBy("sale_id", "released_date")
+        lookup(lines, sized(cutoffs), ["sale_id"])
+        .where(~is_true(F.col("dump_date") > F.col("cutoff")))
+        .groupBy("sale_id")
         .agg(
             *(latest_value(name, "dump_date", "line_id").alias(name) for name in SALE_VALUES),
             F.min("dump_date").alias("dump_date"),
             F.min("line_id").alias("line_id"),
+            released_date(),
         )
     )
 

@@ -12,13 +12,13 @@ from quayside.operators.ordered import following, position, previous, with_runni
 from quayside.operators.pacing import keep_pace
 from quayside.plans.slots.places import district_lists
 from quayside.plans.slots.responses import AUDIENCE, AVAILABILITY, POLL, POLL_ORDER, SERIES, open_counts, polls
-from quayside.sources.tables import read_table
+from quayside.sources.tables import read_table, read_text_table
 
 SESSION = [*SERIES, "session_id"]
 
 
 def _series_polls(spark: SparkSession, data_dir: str, fields: list[str]) -> DataFrame:
-    return polls(read_table(spark, data_dir, "slot_calls").where(none_null(SERIES)), fields)
+    return polls(read_text_table(spark, data_dir, "slot_calls").where(none_null(SERIES)), fields)
 
 
 def paced_alerts(spark: SparkSession, data_dir: str, after_hit: float = 20, after_miss: float = 5) -> DataFrame:

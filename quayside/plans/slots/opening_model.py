@@ -9,7 +9,7 @@ from quayside.functions.columns import is_true
 from quayside.operators.joins import lookup
 from quayside.plans.slots.responses import polls
 from quayside.sources.scratch import materialize
-from quayside.sources.tables import read_table
+from quayside.sources.tables import read_text_table
 
 # How much a sighting says about the hour next to it, and at least about any hour of its district.
 HOURLY_DECAY = 0.6
@@ -48,7 +48,7 @@ def opening_probabilities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Predict the polls of the last day from all earlier ones, beside what they really found."""
     has_slots = is_true(F.array_max("sessions.available_capacity") > 0).alias("has_slots")
     outcomes = materialize(
-        polls(read_table(spark, data_dir, "slot_calls"), ["available_capacity"])
+        polls(read_text_table(spark, data_dir, "slot_calls"), ["available_capacity"])
         .select("call_id", "district_id", "fetched_at", has_slots)
         .distinct()
     )

@@ -10,7 +10,7 @@ from quayside.functions.documents import parse_document
 from quayside.session import run_together
 from quayside.sources.folders import join_path
 from quayside.sources.landing import LandingZone
-from quayside.sources.scratch import materialized, scratch_folder
+from quayside.sources.scratch import materialize, scratch_folder, scratch_scope
 from quayside.sources.tables import read_table, write_table
 
 CALL_SCHEMA = (
@@ -47,10 +47,10 @@ def response_landing(spark: SparkSession, folder: str) -> LandingZone:
     return LandingZone(spark, folder, CALL_SCHEMA, "json")
 
 
-def landed_calls(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The stored calls, laid out as the poller's JSON files and read from there."""
-    landing = response_landing(spark, scratch_folder(spark, "responses"))
-    landing.deliver(read_table(spark, data_dir, "slot_calls"))
+def as_landed(calls: DataFrame) -> DataFrame:
+    """Stored calls, laid out as the poller's JSON files and read from there."""
+    landing = response_landing(calls.sparkSession, scratch_folder(calls.sparkSession, "responses"))
+    landing.deliver(calls)
     return landing.read()
 
 
@@ -112,28 +112,29 @@ def open_centres(rows: DataFrame) -> DataFrame:
     )
 
 
+@scratch_scope()
 def load_sessions(calls: DataFrame, folder: str) -> DataFrame:
     """Write the tables `sessions`, one row per poll and entry, and `unreadable`; return the first."""
     parsed = session_calls(calls, list(SESSION_FIELDS))
     unreadable_body = F.when(F.isnull("sessions"), F.col("body")).alias("body")
-    with materialized(parsed.select(*POLL, "sessions", unreadable_body).distinct()) as responses:
-        sessions = responses.select(*POLL, F.posexplode("sessions").alias("place", "session")).select(
-            "call_id",
-            (F.col("place") + 1).alias("session_pos"),
-            "district_id",
-            parse_short_date("query_date").alias("session_date"),
-            "fetched_at",
-            "session.*",
-        )
-        unreadable = responses.where(F.isnull("sessions")).drop("sessions")
-        stored, _ = run_together(
-            calls.sparkSession,
-            lambda: write_table(sessions, join_path(folder, "sessions")),
-            lambda: write_table(unreadable, join_path(folder, "unreadable")),
-        )
+    responses = materialize(parsed.select(*POLL, "sessions", unreadable_body).distinct())
+    sessions = responses.select(*POLL, F.posexplode("sessions").alias("place", "session")).select(
+        "call_id",
+        (F.col("place") + 1).alias("session_pos"),
+        "district_id",
+        parse_short_date("query_date").alias("session_date"),
+        "fetched_at",
+        "session.*",
+    )
+    unreadable = responses.where(F.isnull("sessions")).drop("sessions")
+    stored, _ = run_together(
+        calls.sparkSession,
+        lambda: write_table(sessions, join_path(folder, "sessions")),
+        lambda: write_table(unreadable, join_path(folder, "unreadable")),
+    )
     return stored
 
 
 def session_table(spark: SparkSession, data_dir: str) -> DataFrame:
     """Flatten the landed polls into a stored, typed table, setting unreadable responses aside."""
-    return load_sessions(landed_calls(spark, data_dir), scratch_folder(spark, "sessions"))
+    return load_sessions(as_landed(read_table(spark, data_dir, "slot_calls")), scratch_folder(spark, "sessions"))

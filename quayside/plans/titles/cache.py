@@ -9,7 +9,7 @@ from quayside.functions.aggregates import positive_total
 from quayside.functions.columns import is_true
 from quayside.operators.joins import lookup
 from quayside.plans.titles.documents import asks, details_documents, similar_documents, title_links
-from quayside.sources.scratch import materialized, scratch_folder
+from quayside.sources.scratch import materialize, scratch_folder, scratch_scope
 from quayside.sources.tables import distinct_days, read_table
 from quayside.sources.versioned import VersionedTable
 
@@ -26,6 +26,7 @@ class ResponseCache:
     def __init__(self, spark: SparkSession, path: str) -> None:
         self.table = VersionedTable(spark, path, key=ENTRY)
 
+    @scratch_scope()
     def merge_days(self, calls: DataFrame) -> None:
         """Merge all calls of one or more whole days, as one commit."""
         titled = calls.where(F.isnotnull("title"))
@@ -40,8 +41,7 @@ class ResponseCache:
             .agg(F.count_if(~F.col("is_lookup")).alias("fetches"), F.count_if("is_lookup").alias("lookups"))
             .select(*ENTRY, F.array(F.struct("day", "fetches", "lookups")).alias("days"))
         )
-        with materialized(daily_counts) as counts:
-            self.table.merge(bodies.unionByName(counts, allowMissingColumns=True), _combine)
+        self.table.merge(bodies.unionByName(materialize(daily_counts), allowMissingColumns=True), _combine)
 
     def read(self) -> DataFrame:
         """The entries that have a body. They can stand in for the call log as a source of documents."""

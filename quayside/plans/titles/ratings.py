@@ -2,12 +2,11 @@
 
 from __future__ import annotations
 
-from pyspark.ml.feature import VectorAssembler
-from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.text import has_form, parse_as
+from quayside.operators.regression import commonest_values, fit_value
 from quayside.plans.titles.documents import details_documents
 from quayside.sources.scratch import materialize
 from quayside.sources.tables import read_table
@@ -74,37 +73,26 @@ def estimate_ratings(training: DataFrame, titles: DataFrame) -> DataFrame:
     A missing score is taken to be the mean of the title's other ones, so that the weights mean the
     same whichever sources have rated it.
     """
-    examples, mean_rating = training.agg(F.count("*"), F.coalesce(F.avg("rating"), F.lit(50.0))).first()
-    if examples < 2:
-        return titles.withColumn("estimated_rating", _on_scale(F.lit(mean_rating)))
-
     scores = F.transform(F.map_values("scores"), _on_scale)
     mean_score = F.try_divide(F.aggregate(scores, F.lit(0.0), lambda a, b: a + b), F.array_size(scores))
-    features = {"mean_score": F.zeroifnull(mean_score), "unscored": mean_score.isNull()}
-    for index, source in enumerate(_commonest(training, F.explode(F.map_keys("scores")))):
-        score = F.coalesce(F.try_element_at("scores", F.lit(source)), mean_score, F.lit(0.0))
-        features[f"source_{index}"] = _on_scale(score)
-    for index, genre in enumerate(_commonest(training, F.col("Genre"))):
-        features[f"genre_{index}"] = F.col("Genre").eqNullSafe(genre)
+    training, described = (rows.withColumn("mean_score", mean_score) for rows in (training, titles))
 
-    def described(rows: DataFrame) -> DataFrame:
-        return VectorAssembler(inputCols=list(features), outputCol="features").transform(rows.withColumns(features))
+    def feature(column: str, value: str) -> Column:
+        if column == "Genre":
+            return F.col("Genre").eqNullSafe(value)
+        return _on_scale(F.coalesce(F.try_element_at("scores", F.lit(value)), "mean_score", F.lit(0.0)))
 
-    labelled = described(training).withColumn("label", _on_scale(F.col("rating")))
-    model = LinearRegression(solver="normal", regParam=0.1).fit(labelled)
-    estimate = _on_scale(F.col("prediction")).alias("estimated_rating")
-    return model.transform(described(titles)).select(*titles.columns, estimate)
+    mentions = training.select("Genre", F.explode_outer(F.map_keys("scores")).alias("source"))
+    vocabulary = commonest_values(mentions, ["Genre", "source"], MODEL_VOCABULARY)
+    features = [F.zeroifnull("mean_score"), F.isnull("mean_score"), *(feature(*entry) for entry in vocabulary)]
+    estimate = F.coalesce(fit_value(training, features, _on_scale(F.col("rating"))), F.lit(50.0))
+    return described.select(*titles.columns, _on_scale(estimate).alias("estimated_rating"))
 
 
 def _on_scale(score: Column) -> Column:
     return F.least(F.greatest(score, F.lit(0.0)), F.lit(100.0))
 
 
-def _commonest(rows: DataFrame, value: Column) -> list[str]:
-    counts = rows.select(value.alias("value")).dropna().groupBy("value").count()
-    return [row.value for row in counts.orderBy(F.desc("count"), "value").take(MODEL_VOCABULARY)]
-
-
 def rating_estimates(spark: SparkSession, data_dir: str, test_from_year: int = 2010) -> DataFrame:
     """Estimate every film's critics' rating, learning only from rated films older than `test_from_year`."""
     other_scores = F.map_filter(source_scores(F.col("Ratings")), lambda source, _: source != CRITICS)

@@ -10,7 +10,7 @@ from quayside.operators.joins import lookup
 from quayside.operators.ordered import position, with_running
 from quayside.plans.titles.documents import asks, related_edges, title_links
 from quayside.plans.titles.ratings import rated_titles
-from quayside.sources.scratch import materialize, materialized, scratch_folder
+from quayside.sources.scratch import materialize, scratch_folder
 from quayside.sources.tables import read_table
 from quayside.streaming.job import StreamJob
 from quayside.streaming.runner import for_each_batch
@@ -56,8 +56,7 @@ class Recommendations(StreamJob):
         return self.lists.read()
 
     def _merge(self, asked: DataFrame, label: str) -> None:
-        with materialized(suggest(asked, self._links)) as suggestions:
-            self.lists.merge(suggestions, rank, label)
+        self.lists.merge(materialize(suggest(asked, self._links)), rank, label)
 
 
 def ranked_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -11,6 +11,7 @@ from pyspark.sql.types import DataType, StructType
 
 from quayside.functions.columns import all_of
 from quayside.functions.text import ISO_DATE, empty_to_null, parse_as, split_fields, unquote
+from quayside.operators.skew import sized
 from quayside.sources.schema_text import schema_from_text
 
 # Quotes are doubled inside a field and outer spaces are kept, so any value survives a round trip.
@@ -72,7 +73,7 @@ class DelimitedFormat:
         """
         if self.header:
             headers = lines.groupBy("file_name").agg(F.min("line_id").alias("line_id"))
-            lines = lines.join(headers, "line_id", "left_anti")
+            lines = lines.join(sized(headers.select("line_id")), "line_id", "left_anti")
         names = self.schema.names
         cells = with_fields(lines.where(F.trim("line") != ""), names, self.delimiter)
         typed = {field.name: _typed_cell(field.name, field.dataType) for field in self.schema}

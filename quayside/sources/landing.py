@@ -24,11 +24,18 @@ class LandingZone:
     file_format: str = "parquet"
 
     def deliver(self, rows: DataFrame) -> None:
-        """Land rows. They are written under a hidden name first, so all of them appear at once."""
-        name = uuid4().hex
-        draft = join_path(self.folder, f"_{name}")
-        rows.write.format(self.file_format).options(**WRITE_OPTIONS).save(draft)
-        publish(self.spark, draft, join_path(self.folder, name))
+        """Land rows, all of them at once."""
+        self.release(self.upload(rows))
+
+    def upload(self, rows: DataFrame) -> str:
+        """Write a delivery under a name that readers ignore, and return its id."""
+        delivery = uuid4().hex
+        rows.write.format(self.file_format).options(**WRITE_OPTIONS).save(join_path(self.folder, f"_{delivery}"))
+        return delivery
+
+    def release(self, delivery: str) -> None:
+        """Make an uploaded delivery visible."""
+        publish(self.spark, join_path(self.folder, f"_{delivery}"), join_path(self.folder, delivery))
 
     def read(self) -> DataFrame:
         """Everything that has landed so far."""

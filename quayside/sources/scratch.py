@@ -6,6 +6,7 @@ import re
 import tempfile
 from collections.abc import Iterator
 from contextlib import contextmanager
+from contextvars import ContextVar
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from quayside.sources.folders import join_path, locate
 from quayside.sources.tables import write_table
 
+_made_in_scope: ContextVar[list[_ScratchTable]] = ContextVar("made_in_scope")
+
 
 def shared_folder(spark: SparkSession) -> str:
     """The folder named by `spark.checkpoint.dir`. Only a one-machine session may leave it unset."""
@@ -32,38 +35,50 @@ def scratch_folder(spark: SparkSession, purpose: str) -> str:
     return join_path(shared_folder(spark), application, f"{purpose}-{uuid4().hex}")
 
 
-def materialize(rows: DataFrame) -> DataFrame:
-    """Compute `rows` once into a scratch table. This cuts their lineage and reveals their size."""
-    return write_table(rows, scratch_folder(rows.sparkSession, "rows"))
+def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
+    """Compute `rows` once into a scratch table. This cuts their lineage and reveals their size.
+
+    The table lasts to the end of the enclosing `scratch_scope`, or else of the application.
+    """
+    return _ScratchTable(rows, *partition_by).rows
 
 
 @contextmanager
-def materialized(rows: DataFrame) -> Iterator[DataFrame]:
-    """Like `materialize`, for a block that writes several outputs; the table is freed after it."""
-    spark = rows.sparkSession
-    folder = scratch_folder(spark, "rows")
+def scratch_scope() -> Iterator[None]:
+    """Free the scratch tables that a block or decorated function makes, once it has written its outputs."""
+    token = _made_in_scope.set([])
     try:
-        yield write_table(rows, folder)
+        yield
     finally:
-        _free(spark, folder)
+        for table in _made_in_scope.get():
+            table.free()
+        _made_in_scope.reset(token)
 
 
 class RollingCheckpoint:
     """The state of a loop. Saving a state frees the scratch table of the one before."""
 
     def __init__(self) -> None:
-        self._folder: str | None = None
+        self._table: _ScratchTable | None = None
 
     def save(self, state: DataFrame) -> DataFrame:
         """Store `state` and return it as read from storage."""
-        spark = state.sparkSession
-        previous, self._folder = self._folder, scratch_folder(spark, "state")
-        saved = write_table(state, self._folder)
+        previous, self._table = self._table, _ScratchTable(state)
         if previous:
-            _free(spark, previous)
-        return saved
+            previous.free()
+        return self._table.rows
+
+
+class _ScratchTable:
+    """Rows written to a folder of a new, random name. Nothing else is ever deleted."""
 
+    def __init__(self, rows: DataFrame, *partition_by: str) -> None:
+        folder = scratch_folder(rows.sparkSession, "rows")
+        self.rows = write_table(rows, folder, *partition_by)
+        self._file_system, self._location = locate(rows.sparkSession, folder)
+        self._file_system.deleteOnExit(self._location)
+        _made_in_scope.get([]).append(self)
 
-def _free(spark: SparkSession, own_folder: str) -> None:
-    file_system, location = locate(spark, own_folder)
-    file_system.delete(location, True)
+    def free(self) -> None:
+        self._file_system.cancelDeleteOnExit(self._location)
+        self._file_system.delete(self._location, True)

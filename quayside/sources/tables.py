@@ -6,9 +6,14 @@ from dataclasses import dataclass
 from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quayside.sources.folders import join_path
 
+# A task is worth starting for a megabyte of compressed text, and Parquet row groups rarely exceed 128.
+PARSE_TASK_BYTES = 2**20
+ROW_GROUP_BYTES = 2**27
+
 
 class Store(Protocol):
     """A table that a job can read and replace, wherever it is kept."""
@@ -44,6 +49,26 @@ def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(table_path(data_dir, name))
 
 
+def read_text_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
+    """Like `read_table`, for a table of raw text that costs far more to parse than to read.
+
+    A row group is read by one task. A modest table with too few of them is dealt out over the
+    cores first; a large one always has enough.
+    """
+    rows, cores = read_table(spark, data_dir, name), spark.sparkContext.defaultParallelism
+    size = estimated_bytes(rows)
+    tasks = min(cores, size // PARSE_TASK_BYTES)
+    if tasks < 2 or size > cores * ROW_GROUP_BYTES:
+        return rows
+    busy_tasks = rows.select(F.spark_partition_id()).distinct().count()
+    return rows.repartition(tasks) if 2 * busy_tasks < tasks else rows
+
+
+def estimated_bytes(rows: DataFrame) -> int:
+    """The size by which Spark plans `rows`: for a stored table, that of its files."""
+    return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
+
+
 def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write a new table and return it as read back. Fails if `path` is taken."""
     rows.write.parquet(path, partitionBy=list(partition_by) or None)

@@ -25,6 +25,7 @@ from pyspark.sql.types import StructType
 
 from quayside.functions.columns import is_true
 from quayside.operators.joins import join_groups, within_span
+from quayside.operators.skew import is_small, sized
 from quayside.sources.folders import join_path, list_names, read_note, write_note
 
 # Every 16th commit absorbs the 15 before it, every 256th the 255 before it, and so on. A row is
@@ -43,17 +44,15 @@ class _Note(NamedTuple):
 class VersionedTable:
     """A `Store` with upserts and numbered versions, counted from 0.
 
-    Rows added with a `key` replace all earlier rows that have it; null equals null. Rows that fail
-    the `replaceable` condition, and the rows of a table without a key, accumulate.
+    Rows added with a `key` replace all earlier rows that have it; null equals null. Without a key,
+    rows accumulate. With an `is_open` condition, only open rows are replaced, and only by closed ones.
     """
 
-    def __init__(
-        self, spark: SparkSession, path: str, key: Sequence[str] = (), replaceable: Column | None = None
-    ) -> None:
+    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = (), is_open: Column | None = None) -> None:
         self.spark = spark
         self.path = path
         self.key = list(key)
-        self._replaceable = F.lit(True) if replaceable is None else replaceable
+        self._replaceable, self._replacing = (F.lit(True), F.lit(True)) if is_open is None else (is_open, ~is_open)
         self._rows_folder = join_path(path, "rows")
         self._notes_folder = join_path(path, "commits")
         self._notes: dict[str, _Note] = {}
@@ -68,16 +67,23 @@ class VersionedTable:
 
     def read(self, version: int | None = None) -> DataFrame:
         """The table as it is now, or as it stood at `version`."""
-        commits = self._commits()
-        last = len(commits) - 1 if version is None else version
-        if not 0 <= last < len(commits):
-            raise LookupError(f"{self.path} has no version {max(last, 0)}")
-        return self._resolved(self._layers(commits, 0, last))
+        layers = self._layers_of(version)
+        stacked = self._scan(layers)
+        return stacked.drop("commit_no") if len(layers) == 1 else self._resolved(stacked, min(layers))
+
+    def keys(self) -> DataFrame:
+        """The keys in the table, with repeats. No key ever leaves it, so this is a plain scan."""
+        return self._scan(self._layers_of(None)).select(self.key)
 
     def rows_for(self, keys: DataFrame) -> DataFrame:
         """The rows whose key, or the part of it that `keys` has columns for, occurs in `keys`."""
-        commits = self._commits()
-        return self._resolved(self._layers(commits, 0, len(commits) - 1), keys)
+        layers = self._layers_of(None)
+        nearby = within_span(self._scan(layers), keys, keys.columns[0])
+        wanted = join_groups(nearby, keys if is_small(keys) else keys.distinct(), keys.columns, "left_semi")
+        if len(layers) == 1 or not self.key:
+            return wanted.drop("commit_no")
+        # Only key columns are shuffled to find the hits. If these are few, whole rows never are.
+        return self._without_replaced(nearby, sized(self._newest_commits(wanted)), "inner")
 
     def overwrite(self, rows: DataFrame, label: str = "") -> None:
         """Commit `rows` as the whole table. They may be derived from the table itself."""
@@ -95,7 +101,7 @@ class VersionedTable:
         if absorbed:
             since = absorbed[min(absorbed)].since
             stacked = self._scan(absorbed).unionByName(rows.withColumn("commit_no", F.lit(number)))
-            rows = self._without_replaced(stacked, min(absorbed))
+            rows = self._resolved(stacked, min(absorbed))
         self._commit(rows, number, since, label)
 
     def merge(self, updates: DataFrame, combine: Callable[[DataFrame], DataFrame], label: str = "") -> None:
@@ -126,6 +132,13 @@ class VersionedTable:
         write_note(self.spark, self._notes_folder, name, json.dumps(note._asdict()))
         self._notes[name] = note
 
+    def _layers_of(self, version: int | None) -> dict[int, _Note]:
+        commits = self._commits()
+        last = len(commits) - 1 if version is None else version
+        if not 0 <= last < len(commits):
+            raise LookupError(f"{self.path} has no version {max(last, 0)}")
+        return self._layers(commits, 0, last)
+
     def _layers(self, commits: list[str], first: int, last: int) -> dict[int, _Note]:
         """The notes, by commit number, of the fewest folders that cover `first` to `last`."""
         layers = {}
@@ -143,23 +156,18 @@ class VersionedTable:
         reader = self.spark.read.schema(schema).option("basePath", self._rows_folder)
         return reader.parquet(*folders).drop("attempt")
 
-    def _resolved(self, layers: dict[int, _Note], keys: DataFrame | None = None) -> DataFrame:
-        stacked = self._scan(layers)
-        if keys is not None:
-            nearby = within_span(stacked, keys, keys.columns[0])
-            stacked = join_groups(nearby, keys.distinct(), keys.columns, "left_semi")
-        return stacked.drop("commit_no") if len(layers) == 1 else self._without_replaced(stacked, min(layers))
-
-    def _without_replaced(self, stacked: DataFrame, oldest: int) -> DataFrame:
+    def _resolved(self, stacked: DataFrame, oldest: int) -> DataFrame:
         if not self.key:
             return stacked.drop("commit_no")
-        newest = (
-            stacked.where(F.col("commit_no") > oldest)
-            .groupBy(self.key)
-            .agg(F.max("commit_no").alias("_newest"))
-        )
+        replacements = stacked.where((F.col("commit_no") > oldest) & self._replacing)
+        return self._without_replaced(stacked, self._newest_commits(replacements), "left")
+
+    def _newest_commits(self, stacked: DataFrame) -> DataFrame:
+        return stacked.groupBy(self.key).agg(F.max(F.when(self._replacing, F.col("commit_no"))).alias("_newest"))
+
+    def _without_replaced(self, stacked: DataFrame, newest: DataFrame, how: str) -> DataFrame:
         replaced = is_true((F.col("commit_no") < F.col("_newest")) & self._replaceable)
-        return join_groups(stacked, newest, self.key, "left").where(~replaced).drop("commit_no", "_newest")
+        return join_groups(stacked, newest, self.key, how).where(~replaced).drop("commit_no", "_newest")
 
 
 def _label_of(commit_name: str) -> str:

@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.operators.joins import join_groups, within_span
+from quayside.operators.joins import within_span
 from quayside.sources.versioned import VersionedTable
 
 
@@ -29,7 +29,9 @@ def append_unseen(table: VersionedTable, batch: DataFrame, event_time: str, labe
     For rows without an id, where a state store would have to hold a second copy of the table.
     Copies share their `event_time`, so only the stored rows within the batch's span are read.
     """
-    rows = batch.distinct()
+    sightings = batch.withColumn("_is_new", F.lit(True))
     if table.exists():
-        rows = join_groups(rows, within_span(table.read(), batch, event_time), rows.columns, "left_anti")
-    table.add(rows, label)
+        stored = within_span(table.read(), batch, event_time)
+        sightings = sightings.unionByName(stored.withColumn("_is_new", F.lit(False)))
+    verdicts = sightings.groupBy(batch.columns).agg(F.bool_and("_is_new").alias("_is_new"))
+    table.add(verdicts.where("_is_new").drop("_is_new"), label)

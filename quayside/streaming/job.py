@@ -4,12 +4,14 @@ from __future__ import annotations
 
 from abc import ABC, abstractmethod
 from collections.abc import Sequence
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quayside.functions.columns import is_true
+from quayside.session import run_together
 from quayside.sources.folders import join_path
 from quayside.sources.landing import LandingZone
 from quayside.sources.scratch import scratch_folder
@@ -45,7 +47,8 @@ class StreamJob(ABC):
         landing = LandingZone(self.spark, scratch_folder(self.spark, "landing"), history.schema, file_format)
         (middle,) = history.agg(F.percentile_approx(arrival, 0.5, 100)).first()
         is_early = is_true(F.col(arrival) <= F.lit(middle))
-        for delivery in (history.where(is_early), history.where(~is_early)):
-            landing.deliver(delivery)
+        uploads = (partial(landing.upload, history.where(half)) for half in (is_early, ~is_early))
+        for delivery in run_together(self.spark, *uploads):
+            landing.release(delivery)
             self.start(landing.stream()).awaitTermination()
         return self.result()

@@ -12,6 +12,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from quayside.session import default_settings
+from quayside.sources.scratch import scratch_scope
 from quayside.sources.versioned import VersionedTable
 
 # Late rows always count here, so no state expires. It belongs on disk rather than on the heap.
@@ -25,7 +26,8 @@ STATE_SETTINGS = {
 
 def append_to_folder(stream: DataFrame, folder: str, checkpoint: str, interval: str | None = None) -> StreamingQuery:
     """Append the stream's rows to a Parquet table, exactly once."""
-    return _start(stream.sparkSession, stream.writeStream.format("parquet").option("path", folder), checkpoint, interval)
+    writer = stream.writeStream.format("parquet").option("path", folder)
+    return _start(stream.sparkSession, writer, checkpoint, interval)
 
 
 def upsert_into(
@@ -45,10 +47,11 @@ def for_each_batch(
     """Call `handle` with each micro-batch and a label that is the same when the batch is replayed.
 
     The label includes the stream's id, so the batches of a stream that was started afresh are not
-    mistaken for ones already committed.
+    mistaken for ones already committed. Scratch tables are freed after every batch.
     """
     spark = stream.sparkSession
 
+    @scratch_scope()
     def labelled(batch: DataFrame, batch_no: int) -> None:
         stream_id = spark.sparkContext.getLocalProperty("sql.streaming.queryId")
         handle(batch, f"{stream_id}-{batch_no}")

@@ -1,6 +1,7 @@
 import os
 from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 
 from quayside.session import build_session
@@ -47,6 +48,14 @@ def rough_dir(sample_dir, tmp_path_factory):
     return str(folder)
 
 
+@pytest.fixture(scope="session")
+def empty_dir(sample_dir, tmp_path_factory):
+    folder = tmp_path_factory.mktemp("empty")
+    for path in Path(sample_dir).glob("*.parquet"):
+        pq.write_table(pq.read_schema(path).empty_table(), folder / path.name)
+    return str(folder)
+
+
 @pytest.fixture
 def as_if_large(spark):
     with settings(spark, AS_IF_LARGE):

@@ -15,7 +15,9 @@ from pyspark.sql import functions as F
 
 from quayside.functions.columns import all_of, is_true, none_null
 from quayside.operators.skew import hot_keys, is_small, scatter
-from quayside.session import shuffle_partitions
+
+# Salts fall on partitions at random, so each carries only a fraction of what a partition should.
+SALTS_PER_SHARE = 8
 
 
 def join_groups(rows: DataFrame, groups: DataFrame, keys: Sequence[str], how: str) -> DataFrame:
@@ -56,7 +58,7 @@ def spread_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
     """An inner, left or full join in which either side may have hot keys.
 
     Adaptive execution never splits a full join, nor the right side of a left join. Here each hot
-    key's larger side is scattered over all partitions and its smaller side copied to each of them.
+    key's larger side is scattered over as many salts as it needs, and its smaller side copied to each.
     """
     keys = list(keys)
     if is_small(right) and (how != "full" or is_small(left)):
@@ -74,14 +76,14 @@ def spread_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str
 
 
 def _salted(rows: DataFrame, keys: list[str], hot: DataFrame, is_left: bool) -> DataFrame:
-    buckets = shuffle_partitions(rows.sparkSession)
+    buckets = SALTS_PER_SHARE * F.col("_shares")
     copied = is_true(none_null(keys) & (F.col("_left_is_larger") != is_left))
     salts = (
-        F.when(copied, F.sequence(F.lit(0), F.lit(buckets - 1)))
-        .when(F.isnotnull("_left_is_larger"), F.array("_bucket"))
+        F.when(copied, F.sequence(F.lit(0), buckets - 1))
+        .when(F.isnotnull("_left_is_larger"), F.array(F.pmod("_hash", buckets)))
         .otherwise(F.array(F.lit(0)))
     )
-    scattered = rows.withColumn("_bucket", scatter(rows.columns, buckets))
+    scattered = rows.withColumn("_hash", scatter(rows.columns))
     return join_groups(scattered, F.broadcast(hot), keys, "left").select(
         *rows.columns,
         copied.alias("_left_copy" if is_left else "_right_copy"),

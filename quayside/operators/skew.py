@@ -33,8 +33,8 @@ def sized(rows: DataFrame) -> DataFrame:
 def hot_keys(rows: DataFrame, keys: Sequence[str], *measures: Column) -> DataFrame | None:
     """The keys that hold more than one shuffle partition's share of the rows; None if none do.
 
-    There are fewer such keys than shuffle partitions, so the result is safe to broadcast.
-    `measures` are further aggregates to return for each.
+    There are fewer such keys than shuffle partitions, so the result is safe to broadcast. Each comes
+    with the number of partitions' `_shares` that it holds, and with any further `measures`.
     """
     spark = rows.sparkSession
     partitions = shuffle_partitions(spark)
@@ -48,9 +48,12 @@ def hot_keys(rows: DataFrame, keys: Sequence[str], *measures: Column) -> DataFra
     found = largest.toArrow()
     fair_share = rows.count() / partitions if found.num_rows else 0
     hot_count = sum(size > fair_share for size in found["_rows"].to_pylist())
-    return spark.createDataFrame(found[:hot_count], largest.schema).drop("_rows") if hot_count else None
+    if not hot_count:
+        return None
+    hot = spark.createDataFrame(found[:hot_count], largest.schema)
+    return hot.withColumn("_shares", F.ceil(F.col("_rows") / fair_share).cast("int")).drop("_rows")
 
 
-def scatter(columns: Sequence[str], buckets: int) -> Column:
-    """A salt below `buckets` that spreads even identical rows, and is the same when a task reruns."""
-    return F.pmod(F.hash(F.spark_partition_id(), *columns), F.lit(buckets))
+def scatter(columns: Sequence[str]) -> Column:
+    """A hash that spreads even identical rows over their tasks, and is the same when a task reruns."""
+    return F.hash(F.spark_partition_id(), *columns)

@@ -23,7 +23,8 @@ states AS (
                if(closes, s.start_date, t.end_date)
         FROM met
         UNION ALL
-        SELECT load_no, 'succeed', s.id, s.job, s.address, 'N', t.version + 1, s.hash_value, s.start_date, DATE '9999-12-31'
+        SELECT load_no, 'succeed', s.id, s.job, s.address, 'N', t.version + 1, s.hash_value,
+               s.start_date, DATE '9999-12-31'
         FROM met WHERE closes
         UNION ALL
         SELECT s.load_no, 'insert', s.id, s.job, s.address, 'N', 1, s.hash_value, s.start_date, DATE '9999-12-31'
@@ -36,7 +37,8 @@ CHANGE_FEED_SQL = f"""WITH {_SNAPSHOTS}
 SELECT load_date, action, {_COLUMNS} FROM states JOIN loads USING (load_no) WHERE action NOT IN ('tick', 'keep')"""
 
 SNAPSHOT_SUMMARY_SQL = f"""WITH {_SNAPSHOTS}
-SELECT load_no::INTEGER AS snapshot_no, load_date, count(*) - 1 AS total_rows, count(*) FILTER (flag = 'N') AS current_rows,
+SELECT load_no::INTEGER AS snapshot_no, load_date, count(*) - 1 AS total_rows,
+       count(*) FILTER (flag = 'N') AS current_rows,
        count(*) FILTER (flag = 'Y') AS history_rows, count(DISTINCT id) AS distinct_ids, max(version) AS max_version
 FROM states LEFT JOIN loads USING (load_no) GROUP BY load_no, load_date"""
 

@@ -10,7 +10,8 @@ _SAME_KEY = " AND ".join(f"s.{name} = t.{name}" for name in OPPORTUNITIES.keys)
 _SAME_VALUES = " AND ".join(f"s.{name} IS NOT DISTINCT FROM t.{name}" for name in OPPORTUNITIES.tracked)
 _HASH = f"sha1(concat_ws('||', {', '.join(OPPORTUNITIES.tracked)}))"
 _RUN_TIME = "TIMESTAMP '2024-03-05 02:00:00'"
-_SIDES = f"incoming AS (SELECT *, {_HASH} AS new_hash FROM oppty_source), stored AS (FROM oppty_target WHERE flag = 'N')"
+_SIDES = f"""incoming AS (SELECT *, {_HASH} AS new_hash FROM oppty_source),
+stored AS (FROM oppty_target WHERE flag = 'N')"""
 
 REWRITTEN_DIMENSION_SQL = f"""WITH {_SIDES}
 SELECT * FROM oppty_target WHERE flag = 'Y'
@@ -28,7 +29,8 @@ SELECT s.* EXCLUDE (new_hash), {_RUN_TIME}, new_hash, 1, 'N', NULL FROM incoming
 
 SYNCHRONIZED_DIMENSION_SQL = f"""
 WITH incoming AS (
-    SELECT *, count(*) OVER (PARTITION BY {_KEY}) AS variants FROM (SELECT DISTINCT * FROM oppty_source WHERE {_KEYED})),
+    SELECT *, count(*) OVER (PARTITION BY {_KEY}) AS variants
+    FROM (SELECT DISTINCT * FROM oppty_source WHERE {_KEYED})),
 judged AS (
     SELECT *, flag = 'N' AND {_KEYED}
               AND NOT EXISTS (FROM incoming s WHERE {_SAME_KEY} AND (variants > 1 OR ({_SAME_VALUES}))) AS closes
@@ -105,7 +107,8 @@ FROM dated GROUP BY {_OPPORTUNITY}, first_close_date, latest_close_date HAVING c
 TERRITORY_ROLLUP_SQL = """
 WITH RECURSIVE territories AS (
     SELECT id,
-           nullif((SELECT top_prnt_sls_tty_id FROM oppty_source WHERE sls_tty_id = id AND top_prnt_sls_tty_id IS NOT NULL
+           nullif((SELECT top_prnt_sls_tty_id FROM oppty_source
+                   WHERE sls_tty_id = id AND top_prnt_sls_tty_id IS NOT NULL
                    GROUP BY 1 ORDER BY count(*) DESC, 1 LIMIT 1), id) AS parent,
            (SELECT coalesce(sum(tov_usd_am), 0) FROM oppty_source WHERE sls_tty_id = id) AS own
     FROM (SELECT sls_tty_id AS id FROM oppty_source UNION SELECT top_prnt_sls_tty_id FROM oppty_source)

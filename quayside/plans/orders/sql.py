@@ -3,7 +3,8 @@
 _FIELDS = "order_no, line_no, order_date, customer_no, customer_name, city, product_no, category, quantity, unit_price"
 
 _SPLIT = """split AS (
-    SELECT *, [CASE WHEN regexp_full_match(cell, '(?s) *".*" *') THEN replace(trim(cell, ' ')[2:-2], '""', '"') ELSE cell END
+    SELECT *, [CASE WHEN regexp_full_match(cell, '(?s) *".*" *') THEN replace(trim(cell, ' ')[2:-2], '""', '"')
+                    ELSE cell END
                FOR cell IN regexp_extract_all(line || ',', '((?:"[^"]*"|[^,])*),', 1)] AS cells
     FROM order_file_lines)"""
 
@@ -29,7 +30,8 @@ staged AS (
                 WHEN field_count <> 10 THEN 'field_count'
                 WHEN order_no IS NULL OR customer_no IS NULL OR product_no IS NULL THEN 'missing_code'
                 WHEN coalesce(line_no, 0) = 0 THEN 'bad_line_no' WHEN order_date IS NULL THEN 'bad_date'
-                WHEN coalesce(quantity, 0) = 0 THEN 'bad_quantity' WHEN unit_price IS NULL THEN 'bad_price' END AS reason
+                WHEN coalesce(quantity, 0) = 0 THEN 'bad_quantity'
+                WHEN unit_price IS NULL THEN 'bad_price' END AS reason
     FROM typed),
 winners AS (FROM staged WHERE reason IS NULL QUALIFY line_id = max(line_id) OVER (PARTITION BY order_no, line_no))"""
 
@@ -61,9 +63,15 @@ SELECT s.file_name, count(*) AS total_lines, count(s.reason) AS rejected_lines,
        coalesce(sum(w.amount), 0)::DECIMAL(38, 2) AS loaded_amount
 FROM staged s LEFT JOIN winners w ON w.line_id = s.line_id GROUP BY s.file_name"""
 
-# All of the customer dimension but its surrogate key, whose values are free.
+# The dimensions without their surrogate keys, whose values are free.
+PRODUCT_ATTRIBUTES_SQL = f"""WITH {_STAGING}
+SELECT product_no, last(category ORDER BY order_date, line_id) FILTER (category IS NOT NULL) AS category,
+       last(unit_price ORDER BY order_date, line_id) AS unit_price
+FROM winners GROUP BY product_no"""
+
 CUSTOMER_ATTRIBUTES_SQL = f"""WITH {_STAGING}
-SELECT customer_no, last(customer_name ORDER BY order_date, line_id) FILTER (customer_name IS NOT NULL) AS customer_name,
+SELECT customer_no,
+       last(customer_name ORDER BY order_date, line_id) FILTER (customer_name IS NOT NULL) AS customer_name,
        last(city ORDER BY order_date, line_id) FILTER (city IS NOT NULL) AS city, min(order_date) AS first_order_date,
        max(order_date) AS last_order_date, count(DISTINCT order_no) AS order_count
 FROM winners GROUP BY customer_no"""
@@ -78,7 +86,8 @@ GROUP BY CUBE (order_month, category, city) HAVING count(*) > 0"""
 COHORT_RETENTION_SQL = f"""WITH {_STAGING},
 cohorts AS (
     SELECT *, count(*) OVER (PARTITION BY cohort_month) AS cohort_size
-    FROM (SELECT customer_no, date_trunc('month', min(order_date))::DATE AS cohort_month FROM winners GROUP BY customer_no))
+    FROM (SELECT customer_no, date_trunc('month', min(order_date))::DATE AS cohort_month
+          FROM winners GROUP BY customer_no))
 SELECT cohort_month, date_diff('month', cohort_month, order_date)::INTEGER AS month_offset,
        count(DISTINCT customer_no) AS active_customers, cohort_size, active_customers / cohort_size AS retention,
        sum(amount) AS revenue
@@ -86,7 +95,8 @@ FROM winners JOIN cohorts USING (customer_no) GROUP BY cohort_month, month_offse
 
 BASKET_PAIRS_SQL = f"""WITH {_STAGING},
 baskets AS (
-    SELECT *, count(*) OVER (PARTITION BY product_no) AS orders FROM (SELECT DISTINCT order_no, product_no FROM winners))
+    SELECT *, count(*) OVER (PARTITION BY product_no) AS orders
+    FROM (SELECT DISTINCT order_no, product_no FROM winners))
 SELECT a.product_no AS product_a, b.product_no AS product_b, count(*) AS together, a.orders AS orders_a,
        b.orders AS orders_b, count(*) / a.orders AS confidence,
        count(*) / a.orders * (SELECT count(DISTINCT order_no) FROM winners) / b.orders AS lift
@@ -94,12 +104,14 @@ FROM baskets a JOIN baskets b ON b.order_no = a.order_no AND a.product_no < b.pr
 GROUP BY a.product_no, b.product_no, a.orders, b.orders HAVING count(*) >= 2"""
 
 ORDER_TOTALS_SQL = f"""WITH {_STAGING}
-SELECT order_no, min(order_date) AS order_date, count(*) AS line_count, sum(quantity)::BIGINT AS units, sum(amount) AS amount
+SELECT order_no, min(order_date) AS order_date, count(*) AS line_count, sum(quantity)::BIGINT AS units,
+       sum(amount) AS amount
 FROM winners GROUP BY order_no"""
 
 STAR_LINES_SQL = """
 SELECT l_orderkey, l_linenumber, o_custkey, l_partkey, l_suppkey, o_orderdate::DATE AS order_date, l_quantity,
-       l_extendedprice * (1 - l_discount) AS net_amount, count(*) OVER (PARTITION BY l_orderkey, l_linenumber) AS copies,
+       l_extendedprice * (1 - l_discount) AS net_amount,
+       count(*) OVER (PARTITION BY l_orderkey, l_linenumber) AS copies,
        CASE WHEN o_orderkey IS NULL THEN 'no_order' WHEN c_custkey IS NULL THEN 'no_customer'
             WHEN p_partkey IS NULL THEN 'no_part' WHEN s_suppkey IS NULL THEN 'no_supplier' ELSE 'loaded' END AS status
 FROM lineitem

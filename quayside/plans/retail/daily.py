@@ -18,11 +18,14 @@ from quayside.operators.joins import lacking_key
 from quayside.plans.retail.enrichment import REPORT_FORMAT, Masters, enrich
 from quayside.plans.retail.layout import SALE_HOLD, DailyFolders, RetailLayout
 from quayside.session import run_together
-from quayside.sources.folders import completed_at, is_complete
+from quayside.sources.folders import completed_at, is_complete, write_note
 from quayside.sources.scratch import materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 
+# Left in a day's report folder once that report has also been written to `Final`.
+PUBLISHED_MARKER = "_PUBLISHED"
+
 
 class IncompleteFolderError(RuntimeError):
     """A folder that a task depends on is missing or was left half-written."""
@@ -49,11 +52,14 @@ class DailyBatch:
     def catch_up(self, until: date = date.max) -> None:
         """Finish the days that landed before `until`, in order, leaving completed tasks alone.
 
-        A refinement needs only the hold of the day before, so it runs while that day is reported.
+        A task is also due if what it reads has been rewritten since, so a corrected day carries
+        through to the later ones. A refinement needs only the hold of the day before, so it runs
+        while that day is reported.
         """
         days = [day for day in self.layout.dumps.days(self.spark) if day < until]
-        for refined, landed in pairwise([None, *days, None]):
-            run_together(self.spark, partial(self._report_if_due, refined), partial(self._refine_if_due, landed))
+        for previous, day in pairwise([None, *days, None]):
+            tasks = partial(self._report_if_due, previous), partial(self._refine_if_due, day, previous)
+            run_together(self.spark, *tasks)
 
     @scratch_scope()
     def refine(self, day: date) -> None:
@@ -69,17 +75,14 @@ class DailyBatch:
 
     def enrich(self, day: date) -> None:
         """Overwrite `Final` with the report of the day's valid sales."""
-        layout = self.layout
-        sales = layout.valid_format.read(self.spark, self._completed(layout.valid.of(day)))
-        masters = Masters(
-            **{name: file.read(self.spark, folder) for name, (folder, file) in layout.master_files.items()}
-        )
-        REPORT_FORMAT.write(enrich(sales, masters, layout.keep_landed_amounts), layout.final)
+        REPORT_FORMAT.write(self._enriched(day), self.layout.final)
 
     def report(self, day: date) -> None:
-        """Enrich the day and keep a dated copy of `Final`, which also marks the day as finished."""
-        self.enrich(day)
-        self.final_report().write.mode("overwrite").parquet(self.layout.reports.of(day))
+        """Like `enrich`, by way of a dated copy that stays and that shows the day to be finished."""
+        folder = self.layout.reports.of(day)
+        self._enriched(day).write.mode("overwrite").parquet(folder)
+        REPORT_FORMAT.write(self._read_reports(folder), self.layout.final)
+        write_note(self.spark, folder, PUBLISHED_MARKER)
 
     def final_report(self) -> DataFrame:
         """The report of the day that was enriched last."""
@@ -103,8 +106,8 @@ class DailyBatch:
 
     def reports(self) -> DataFrame:
         """Every day's report, by `dump_date`."""
-        reader = self.spark.read.schema(REPORT_FORMAT.schema)
-        return _with_dump_date(reader.parquet(*self._finished(self.layout.reports)), self.layout.reports)
+        reports = self.layout.reports
+        return _with_dump_date(self._read_reports(*self._finished(reports)), reports)
 
     def lost_sales(self) -> DataFrame:
         """The held sales that the refinement of `lost_date` neither updated nor carried on."""
@@ -129,12 +132,21 @@ class DailyBatch:
         counts = (F.count_if(F.col("stage") == name).alias(name) for name in stages)
         return reduce(DataFrame.union, tagged).groupBy("dump_date").agg(*counts)
 
-    def _refine_if_due(self, day: date | None) -> None:
-        if day and self._refined_at(day) is None:
+    def _enriched(self, day: date) -> DataFrame:
+        layout = self.layout
+        sales = layout.valid_format.read(self.spark, self._completed(layout.valid.of(day)))
+        masters = {name: file.read(self.spark, folder) for name, (folder, file) in layout.master_files.items()}
+        return enrich(sales, Masters(**masters), layout.keep_landed_amounts)
+
+    def _read_reports(self, *folders: str) -> DataFrame:
+        return self.spark.read.schema(REPORT_FORMAT.schema).parquet(*folders)
+
+    def _refine_if_due(self, day: date | None, previous: date | None) -> None:
+        if day and _is_due(self._refined_at(day), self._refined_at(previous) if previous else 0):
             self._attempt(self.refine, day)
 
     def _report_if_due(self, day: date | None) -> None:
-        if day and (completed_at(self.spark, self.layout.reports.of(day)) or 0) < self._refined_at(day):
+        if day and _is_due(self._reported_at(day), self._refined_at(day)):
             self._attempt(self.report, day)
 
     def _attempt(self, task: Callable[[date], None], day: date) -> None:
@@ -158,6 +170,9 @@ class DailyBatch:
         times = [completed_at(self.spark, folders.of(day)) for folders in (self.layout.valid, self.layout.hold)]
         return None if None in times else max(times)
 
+    def _reported_at(self, day: date) -> int | None:
+        return completed_at(self.spark, self.layout.reports.of(day), PUBLISHED_MARKER)
+
     def _completed(self, folder: str) -> str:
         if not is_complete(self.spark, folder):
             raise IncompleteFolderError(f"{folder} is missing or was not written to the end")
@@ -167,6 +182,10 @@ class DailyBatch:
         return [self._completed(folders.of(day)) for day in folders.days(self.spark)]
 
 
+def _is_due(finished_at: int | None, input_written_at: int) -> bool:
+    return finished_at is None or finished_at < input_written_at
+
+
 def _with_dump_date(rows: DataFrame, folders: DailyFolders) -> DataFrame:
     stamp = F.left(F.substring_index("_metadata.file_path", f"/{folders.stem}", -1), F.lit(8))
     return rows.select(F.to_date(stamp, "ddMMyyyy").alias("dump_date"), "*")

@@ -63,15 +63,18 @@ def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales, units and dollar revenue in total (level 0) and by vendor country, state and city."""
     # A vendor has one place, so counting per-vendor rows counts vendors without a distinct pass.
     vendors = _mart(spark, data_dir).groupBy("vendor_id", *PLACE).agg(*_measures())
-    rolled_up = vendors.rollup(*PLACE).agg(
+    # A rollup of no rows has no grand total, so one row that counts for nothing goes along.
+    padded = vendors.unionByName(spark.range(1).select(), allowMissingColumns=True)
+    rolled_up = padded.rollup(*PLACE).agg(
         (len(PLACE) - F.bit_count(F.grouping_id())).alias("level"),
-        F.sum("sale_count").alias("sale_count"),
-        F.sum("units").alias("units"),
-        F.count("*").alias("vendor_count"),
-        F.sum("revenue_usd").alias("revenue_usd"),
-        F.sum("unpriced_sales").alias("unpriced_sales"),
+        sum_or_zero("sale_count").alias("sale_count"),
+        sum_or_zero("units").alias("units"),
+        F.count("vendor_id").alias("vendor_count"),
+        sum_or_zero("revenue_usd").alias("revenue_usd"),
+        sum_or_zero("unpriced_sales").alias("unpriced_sales"),
     )
-    return rolled_up.select("level", *rolled_up.drop("level").columns)
+    is_shown = (F.col("level") == 0) | (F.col("vendor_count") > 0)
+    return rolled_up.where(is_shown).select("level", *rolled_up.drop("level").columns)
 
 
 def top_products(spark: SparkSession, data_dir: str, per_country: int = 10) -> DataFrame:

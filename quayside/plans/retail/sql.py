@@ -99,9 +99,11 @@ SELECT d.dump_date,
 FROM days d"""
 
 _RELEASES = """releases AS (
-    SELECT sale_id, min(dump_date) AS held_date, min(dump_date) FILTER (quantities > 0 AND vendors > 0) AS released_date,
+    SELECT sale_id, min(dump_date) AS held_date,
+           min(dump_date) FILTER (quantities > 0 AND vendors > 0) AS released_date,
            arg_min(quantities, dump_date) AS first_quantities
-    FROM (SELECT sale_id, dump_date, count(quantity_sold) OVER so_far AS quantities, count(vendor_id) OVER so_far AS vendors
+    FROM (SELECT sale_id, dump_date, count(quantity_sold) OVER so_far AS quantities,
+                 count(vendor_id) OVER so_far AS vendors
           FROM sales_landing WHERE sale_id IS NOT NULL WINDOW so_far AS (PARTITION BY sale_id ORDER BY dump_date))
     GROUP BY sale_id)"""
 
@@ -144,7 +146,8 @@ mart AS (
     FROM merged s
     LEFT JOIN products p ON p.product_id = s.product_id
     LEFT JOIN vendors v ON v.vendor_id = s.vendor_id
-    LEFT JOIN usd_rates r ON r.currency_symbol = s.sale_currency AND r.exchange_value > 0 AND r.exchange_date <= s.sale_date
+    LEFT JOIN usd_rates r ON r.currency_symbol = s.sale_currency AND r.exchange_value > 0
+        AND r.exchange_date <= s.sale_date
     WHERE {_COMPLETE}
     QUALIFY row_number() OVER (PARTITION BY s.sale_id ORDER BY r.exchange_date DESC, r.exchange_value DESC) = 1)"""
 
@@ -159,7 +162,8 @@ FROM mart GROUP BY ROLLUP (vendor_add_country, vendor_add_state, vendor_add_city
 
 TOP_PRODUCTS_SQL = f"""WITH {_MART}
 SELECT vendor_add_country,
-       row_number() OVER (PARTITION BY vendor_add_country ORDER BY sum(quantity_sold) DESC, product_id)::INTEGER AS rank,
+       row_number() OVER (PARTITION BY vendor_add_country ORDER BY sum(quantity_sold) DESC, product_id)::INTEGER
+           AS rank,
        product_id, max(product_name) AS product_name, sum(quantity_sold)::BIGINT AS units, count(*) AS sale_count,
        coalesce(sum(sale_amount_usd), 0) AS revenue_usd
 FROM mart WHERE vendor_add_country IS NOT NULL AND product_id IS NOT NULL
@@ -171,7 +175,8 @@ daily AS (
            coalesce(sum(sale_amount_usd), 0) AS revenue_usd
     FROM mart WHERE sale_date IS NOT NULL AND quantity_sold > 0 GROUP BY ALL)
 SELECT d.vendor_id, d.sale_day, d.units, d.revenue_usd,
-       sum(e.revenue_usd) FILTER (d.sale_day - e.sale_day < 7) AS revenue_7d_usd, sum(e.revenue_usd) AS running_revenue_usd,
+       sum(e.revenue_usd) FILTER (d.sale_day - e.sale_day < 7) AS revenue_7d_usd,
+       sum(e.revenue_usd) AS running_revenue_usd,
        (d.units - coalesce(sum(e.units) FILTER (d.sale_day - e.sale_day = 1), 0))::BIGINT AS units_change
 FROM daily d JOIN daily e ON e.vendor_id = d.vendor_id AND e.sale_day <= d.sale_day
 GROUP BY d.vendor_id, d.sale_day, d.units, d.revenue_usd"""

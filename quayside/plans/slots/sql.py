@@ -4,7 +4,8 @@ from quayside.plans.slots.places import STATE_IDS
 
 _RESPONSES = """
 calls AS (
-    SELECT *, CASE WHEN json_type(doc, '$.' || endpoint) = 'ARRAY' THEN json_extract(doc, '$.' || endpoint)::JSON[] END AS items
+    SELECT *, CASE WHEN json_type(doc, '$.' || endpoint) = 'ARRAY'
+                   THEN json_extract(doc, '$.' || endpoint)::JSON[] END AS items
     FROM (SELECT DISTINCT *, CASE WHEN json_valid(body) THEN body END AS doc FROM slot_calls)),
 polls AS (
     SELECT call_id, district_id, query_date, fetched_at, items,
@@ -34,7 +35,8 @@ lists AS (
 districts AS (
     SELECT state_name, district_pos::INTEGER AS district_pos, state_id, item ->> 'district_id' AS district_id,
            item ->> 'district_name' AS district_name
-    FROM (SELECT state_name, state_id, unnest(items) AS item, generate_subscripts(items, 1) AS district_pos FROM lists))"""
+    FROM (SELECT state_name, state_id, unnest(items) AS item, generate_subscripts(items, 1) AS district_pos
+          FROM lists))"""
 
 _IN_SERIES = "district_id IS NOT NULL AND query_date IS NOT NULL"
 
@@ -120,7 +122,8 @@ spells AS (
     SELECT district_id, query_date, session_id, spell, max(call_id) FILTER (opens) AS first_call_id,
            min(fetched_at) AS opened_at, max(fetched_at) AS last_open_at, max(poll_no) + 1 AS poll_no,
            count(*) AS poll_count, max(capacity) AS peak_capacity
-    FROM (SELECT *, count(*) FILTER (opens) OVER (PARTITION BY district_id, query_date, session_id ORDER BY poll_no) AS spell
+    FROM (SELECT *, count(*) FILTER (opens)
+                    OVER (PARTITION BY district_id, query_date, session_id ORDER BY poll_no) AS spell
           FROM marked)
     GROUP BY district_id, query_date, session_id, spell)
 SELECT first_call_id, session_id, district_id, query_date, opened_at, last_open_at, fetched_at AS closed_at,
@@ -128,7 +131,8 @@ SELECT first_call_id, session_id, district_id, query_date, opened_at, last_open_
 FROM spells LEFT JOIN polls USING (district_id, query_date, poll_no)"""
 
 CAPACITY_FLOW_SQL = f"""WITH {_RESPONSES}, {_SIGHTINGS}
-SELECT district_id, query_date, session_id, count(*) AS observations, first(capacity ORDER BY poll_no) AS first_capacity,
+SELECT district_id, query_date, session_id, count(*) AS observations,
+       first(capacity ORDER BY poll_no) AS first_capacity,
        last(capacity ORDER BY poll_no) AS last_capacity, coalesce(sum(rise) FILTER (rise > 0), 0)::BIGINT AS released,
        coalesce(-sum(rise) FILTER (rise < 0), 0)::BIGINT AS booked
 FROM (SELECT *, capacity::BIGINT
@@ -156,10 +160,10 @@ FROM open_entries JOIN polls USING (call_id)"""
 LATEST_BOARD_SQL = f"""WITH {_RESPONSES}
 SELECT district_id, query_date, call_id, fetched_at, count(session_pos)::INTEGER AS sessions,
        count(*) FILTER (available_capacity > 0)::INTEGER AS open_sessions,
-       coalesce(sum(available_capacity_dose1) FILTER (available_capacity > 0 AND available_capacity_dose1 > 0), 0)::BIGINT
-           AS dose1_capacity,
-       coalesce(sum(available_capacity_dose2) FILTER (available_capacity > 0 AND available_capacity_dose2 > 0), 0)::BIGINT
-           AS dose2_capacity
+       coalesce(sum(available_capacity_dose1)
+                FILTER (available_capacity > 0 AND available_capacity_dose1 > 0), 0)::BIGINT AS dose1_capacity,
+       coalesce(sum(available_capacity_dose2)
+                FILTER (available_capacity > 0 AND available_capacity_dose2 > 0), 0)::BIGINT AS dose2_capacity
 FROM (FROM polls WHERE {_IN_SERIES} QUALIFY poll_no = max(poll_no) OVER (PARTITION BY district_id, query_date))
 LEFT JOIN entries USING (call_id) GROUP BY district_id, query_date, call_id, fetched_at"""
 
@@ -172,6 +176,8 @@ QUALIFY (open_sessions > 0)
 
 FEED_HEALTH_SQL = f"""WITH {_RESPONSES}
 SELECT district_id, time_bucket(INTERVAL 15 MINUTE, fetched_at) - to_minutes(15 * quarters) AS window_start,
-       count(*) AS calls, count(*) FILTER (items IS NULL) AS failed_calls, count(*) FILTER (len(items) = 0) AS empty_calls,
+       count(*) AS calls, count(*) FILTER (items IS NULL) AS failed_calls,
+       count(*) FILTER (len(items) = 0) AS empty_calls,
        count(*) FILTER (items IS NULL) / count(*) AS failure_rate
-FROM (SELECT *, unnest(range(4)) AS quarters FROM calls WHERE endpoint = 'sessions') GROUP BY district_id, window_start"""
+FROM (SELECT *, unnest(range(4)) AS quarters FROM calls WHERE endpoint = 'sessions')
+GROUP BY district_id, window_start"""

@@ -48,11 +48,13 @@ FROM (SELECT DISTINCT request_id, dst AS title, coalesce(rating, 0) AS rating
 RELATED_IN_ORDER_SQL = f"""WITH {_LOG}
 SELECT request_id, related_title AS title,
        row_number() OVER (PARTITION BY request_id ORDER BY call_id, place)::INTEGER AS position, asked_title
-FROM (SELECT request_id, related_title, call_id, position AS place, title AS asked_title FROM asked JOIN edges USING (title)
+FROM (SELECT request_id, related_title, call_id, position AS place, title AS asked_title
+      FROM asked JOIN edges USING (title)
       QUALIFY row_number() OVER (PARTITION BY request_id, related_title ORDER BY call_id, place) = 1)"""
 
 MERGED_CACHE_SQL = f"""WITH {_LOG}
-SELECT endpoint, title, c.call_id, c.fetched_at, c.body, count(DISTINCT t.call_id) FILTER (t.body IS NOT NULL) AS fetches,
+SELECT endpoint, title, c.call_id, c.fetched_at, c.body,
+       count(DISTINCT t.call_id) FILTER (t.body IS NOT NULL) AS fetches,
        count(DISTINCT t.call_id) FILTER (t.body IS NULL) AS lookups
 FROM cached c JOIN title_calls t USING (endpoint, title) GROUP BY ALL"""
 
@@ -81,7 +83,8 @@ scores AS (
     UNION ALL
     SELECT iteration + 1, title, in_links, out_links, n,
            0.15 / n + 0.85 * (coalesce(inflow, 0) + sum(if(out_links = 0, score, 0)) OVER () / n)
-    FROM scores LEFT JOIN (SELECT dst, sum(score / out_links) AS inflow FROM scores JOIN arcs ON src = title GROUP BY dst)
+    FROM scores LEFT JOIN (SELECT dst, sum(score / out_links) AS inflow
+                           FROM scores JOIN arcs ON src = title GROUP BY dst)
       ON dst = title
     WHERE iteration < 20)
 SELECT title, score, in_links, out_links FROM scores WHERE iteration = 20"""

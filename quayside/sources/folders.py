@@ -25,15 +25,18 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     file_system, location = locate(spark, folder)
     if not file_system.exists(location):
         return []
-    return sorted(status.getPath().getName() for status in file_system.listStatus(location))
+    # Joined in the JVM, since asking for the names one by one takes seconds in a large folder.
+    paths = spark._jvm.org.apache.hadoop.fs.FileUtil.stat2Paths(file_system.listStatus(location))
+    listing = spark._jvm.scala.Predef.genericWrapArray(paths).mkString("\0")
+    return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
 
 
-def completed_at(spark: SparkSession, folder: str) -> int | None:
-    """When Spark finished writing the folder, in epoch milliseconds; None if it never did."""
-    file_system, marker = locate(spark, join_path(folder, SUCCESS_MARKER))
-    if not file_system.exists(marker):
+def completed_at(spark: SparkSession, folder: str, marker: str = SUCCESS_MARKER) -> int | None:
+    """When the folder was marked as finished, in epoch milliseconds; None if it never was."""
+    file_system, location = locate(spark, join_path(folder, marker))
+    if not file_system.exists(location):
         return None
-    return file_system.getFileStatus(marker).getModificationTime()
+    return file_system.getFileStatus(location).getModificationTime()
 
 
 def is_complete(spark: SparkSession, folder: str) -> bool:

@@ -27,6 +27,7 @@ from quayside.functions.columns import is_true
 from quayside.operators.joins import join_groups, within_span
 from quayside.operators.skew import is_small, sized
 from quayside.sources.folders import join_path, list_names, read_note, write_note
+from quayside.sources.scratch import materialize, scratch_scope
 
 # Every 16th commit absorbs the 15 before it, every 256th the 255 before it, and so on. A row is
 # thus rewritten, and a read opens folders, only logarithmically often in the number of commits.
@@ -91,6 +92,7 @@ class VersionedTable:
         if not _has_label(commits, label):
             self._commit(rows, len(commits), 0, label)
 
+    @scratch_scope()
     def add(self, rows: DataFrame, label: str = "") -> None:
         """Commit `rows` on top of the table: an upsert if it has a key, else an append."""
         commits = self._commits()
@@ -100,7 +102,8 @@ class VersionedTable:
         absorbed = self._layers(commits, number + 1 - _compaction_span(number), number - 1)
         if absorbed:
             since = absorbed[min(absorbed)].since
-            stacked = self._scan(absorbed).unionByName(rows.withColumn("commit_no", F.lit(number)))
+            # Resolving reads the rows twice, which a stateful stream's batch must not be.
+            stacked = self._scan(absorbed).unionByName(materialize(rows).withColumn("commit_no", F.lit(number)))
             rows = self._resolved(stacked, min(absorbed))
         self._commit(rows, number, since, label)
 

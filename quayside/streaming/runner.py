@@ -33,8 +33,11 @@ def append_to_folder(stream: DataFrame, folder: str, checkpoint: str, interval:
 def upsert_into(
     aggregate: DataFrame, table: VersionedTable, checkpoint: str, interval: str | None = None
 ) -> StreamingQuery:
-    """Keep `table` equal to a streaming aggregate, writing only the groups that each batch changed."""
-    return for_each_batch(aggregate, table.add, checkpoint, interval, "update")
+    """Keep `table` equal to a streaming aggregate, writing only the groups that each batch changed.
+
+    A replayed batch is written again, not skipped: only running it brings the stream's state up to date.
+    """
+    return for_each_batch(aggregate, lambda groups, _label: table.add(groups), checkpoint, interval, "update")
 
 
 def for_each_batch(

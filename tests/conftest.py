@@ -1,5 +1,6 @@
 import os
 from pathlib import Path
+from uuid import uuid4
 
 import pyarrow.parquet as pq
 import pytest
@@ -60,3 +61,17 @@ def empty_dir(sample_dir, tmp_path_factory):
 def as_if_large(spark):
     with settings(spark, AS_IF_LARGE):
         yield
+
+
+@pytest.fixture(params=["small", "as_if_large"])
+def any_size(request, spark):
+    """Runs a test twice: with the plans of small inputs, and with those of large ones."""
+    with settings(spark, AS_IF_LARGE if request.param == "as_if_large" else {}):
+        yield
+
+
+@pytest.fixture
+def database_url(spark):
+    """A new, empty database in the memory of the session's own JVM. It opens no port."""
+    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    return f"jdbc:derby:memory:db{uuid4().hex};create=true"

@@ -11,9 +11,11 @@ from datetime import datetime, timedelta
 import pyarrow as pa
 import pyarrow.parquet as pq
 
-AWKWARD_TEXT = ["", " ", " padded ", 'a|b,"c"', "back\\slash\\", "two\nlines", "cr\r\nlf", "\U0001f701", "ｚ", "a||b", "#"]
+AWKWARD_TEXT = ["", " ", " padded ", 'a|b,"c"', "back\\slash\\", "two\nlines", "cr\r\nlf"]
+AWKWARD_TEXT += ["\U0001f701", "ｚ", "a||b", "#"]
 AWKWARD_NUMBERS = [0.0, -0.0, -1.5, float("nan"), float("inf")]
-AWKWARD_BODIES = ["", "[]", "null", "7", "{}", '{"sessions":null}', '{"sessions":{}}', '{"sessions":[]} x', '{"districts":[]}']
+AWKWARD_BODIES = ["", "[]", "null", "7", "{}"]
+AWKWARD_BODIES += ['{"sessions":null}', '{"sessions":{}}', '{"sessions":[]} x', '{"districts":[]}']
 # The first of these does not exist on New York's clocks, the second exists twice.
 AWKWARD_TIMES = [datetime(2024, 3, 10, 2, 30), datetime(2023, 11, 5, 1, 30), datetime(2023, 9, 1), datetime(2024, 3, 1)]
 
@@ -78,7 +80,8 @@ def _hot_product(chance, number, row, rows):
 
 def _hot_vendor(chance, number, row, rows):
     if number % 3 == 0:
-        return rows[0] | {"vendor_add_city": chance.choice("AB"), "vendor_id": "V0000150", "vendor_updated_date": _some_time(chance)}
+        moved = {"vendor_add_city": chance.choice("AB"), "vendor_updated_date": _some_time(chance)}
+        return rows[0] | moved | {"vendor_id": "V0000150"}
     name = list(chance.choice(["Ab", "Mill Lane Traders", "Northern Wholesale Provisions Ltd", "Long " * 15]))
     for _ in range(chance.randrange(5)):
         place = chance.randrange(len(name) + 1)
@@ -127,8 +130,9 @@ def _hot_title_call(chance, number, row, rows):
     if number % 4:
         return {}
     values = ["85%", "8%5", "7.5/10", "3/0", "12.5%", "9" * 10 + "%", "N/A", "", "40\n", None]
-    ratings = [{"Source": chance.choice(["Rotten Tomatoes", "Poll", None]), "Value": chance.choice(values)} for _ in range(3)]
-    results = [chance.choice([{"Name": chance.choice(rows)["title"]}, {"Name": row["title"]}, {}, None]) for _ in range(7)]
+    sources, itself = ["Rotten Tomatoes", "Poll", None], {"Name": row["title"]}
+    ratings = [{"Source": chance.choice(sources), "Value": chance.choice(values)} for _ in range(3)]
+    results = [chance.choice([{"Name": chance.choice(rows)["title"]}, itself, {}, None]) for _ in range(7)]
     return {"body": json.dumps({"Ratings": ratings, "Similar": {"Results": results}})}
 
 

@@ -1,12 +1,15 @@
-"""Building small tables and comparing results."""
+"""Building small tables, breaking jobs on purpose and comparing results."""
 
-import math
 from collections import Counter
 from contextlib import contextmanager
 from pathlib import Path
+from unittest.mock import patch
 
 import duckdb
+import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
+import pytest
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
@@ -20,7 +23,7 @@ def table(spark, schema, rows):
     """A DataFrame of the given tuples."""
     struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
-    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
+    return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct).coalesce(2)
 
 
 def bag(rows, *columns):
@@ -44,12 +47,25 @@ def settings(spark, values):
                 spark.conf.set(name, value)
 
 
+@contextmanager
+def stopped_at(owner, method):
+    """Expect the block to end, as if the process had died, when it gets to the given method."""
+    with patch.object(owner, method, side_effect=OSError("stopped on purpose")):
+        with pytest.raises(Exception, match="stopped on purpose"):
+            yield
+
+
 def final_plan(rows):
     """The physical plan as it was after running."""
     rows.collect()
     return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
 
 
+def files_in(folder):
+    """Every file below a folder, with the time at which it was written."""
+    return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
+
+
 def run_sql(sql, data_dir):
     """The Arrow result of DuckDB SQL over a folder of tables."""
     with duckdb.connect() as connection:
@@ -63,28 +79,22 @@ def assert_matches_sql(actual, sql, data_dir):
     """An Arrow table has the SQL's columns and types and its multiset of rows, doubles up to rounding."""
     expected = run_sql(sql, data_dir)
     assert [(field.name, field.type) for field in actual.schema] == [(f.name, f.type) for f in expected.schema]
-    found, wanted = _doubles_by_other_values(actual), _doubles_by_other_values(expected)
-    differences = [
-        (key, found.get(key), wanted.get(key))
-        for key in found.keys() | wanted.keys()
-        if not _all_close(found.get(key, []), wanted.get(key, []))
-    ]
-    assert not differences, f"{len(differences)} rows differ; as (row, found, wanted): {differences[:3]}"
-
-
-def _doubles_by_other_values(result):
+    assert actual.num_rows == expected.num_rows
+    found, wanted = _in_order(actual), _in_order(expected)
+    for field in found.schema:
+        column, other = found[field.name], wanted[field.name]
+        if pa.types.is_floating(field.type):
+            assert column.is_null().equals(other.is_null()), f"{field.name} is null in other rows"
+            np.testing.assert_allclose(column.to_numpy(), other.to_numpy(), rtol=1e-9, atol=1e-9, err_msg=field.name)
+        elif not column.equals(other):
+            place = next(place for place in range(len(column)) if column[place] != other[place])
+            assert found.slice(place, 1).to_pylist() == wanted.slice(place, 1).to_pylist()
+
+
+def _in_order(result):
+    """Sorted by the exact columns first, and then by the doubles without their last digits."""
     doubles = [field.name for field in result.schema if pa.types.is_floating(field.type)]
-    grouped = {}
-    for row in result.to_pylist():
-        numbers = [row.pop(name) for name in doubles]
-        grouped.setdefault(tuple(row.values()), []).append(numbers)
-    return {key: sorted(rows, key=lambda row: [f"{(n or 0) + 0.0:.6e}{n is None}" for n in row]) for key, rows in grouped.items()}
-
-
-def _all_close(rows, others):
-    def close(a, b):
-        if a is None or b is None:
-            return a is b
-        return math.isclose(a, b, rel_tol=1e-9, abs_tol=1e-9) or (math.isnan(a) and math.isnan(b))
-
-    return len(rows) == len(others) and all(all(map(close, row, other)) for row, other in zip(rows, others))
+    keys = result.drop_columns(doubles)
+    for name in doubles:
+        keys = keys.append_column(name, result[name].cast(pa.float32()))
+    return result.take(pc.sort_indices(keys, [(name, "ascending") for name in keys.column_names]))

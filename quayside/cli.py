@@ -14,9 +14,11 @@ from quayside.catalog import table_jobs
 from quayside.operators.scd2 import Dimension
 from quayside.plans.customers.merge import DimensionMerge
 from quayside.plans.opportunities.load import ExtractLoad
+from quayside.plans.orders.streams import OrderTotals
 from quayside.plans.orders.warehouse import OrderWarehouse
 from quayside.plans.retail.daily import DailyBatch
 from quayside.plans.retail.layout import RetailLayout
+from quayside.plans.retail.streams import DistinctLines, HoldAndRelease
 from quayside.plans.slots import streams as slot_streams
 from quayside.plans.slots import watches
 from quayside.plans.slots.responses import AGES, DOSES, response_landing
@@ -30,12 +32,15 @@ from quayside.sources.versioned import VersionedTable
 
 CREDENTIAL_VARIABLES = {"user": "QUAYSIDE_DB_USER", "password": "QUAYSIDE_DB_PASSWORD"}
 
-POLL_JOBS = {
-    "alerts": slot_streams.Alerts,
-    "open-sessions": slot_streams.OpenSessions,
-    "board": slot_streams.LatestBoard,
-    "changes": slot_streams.ChangeAlerts,
-    "health": slot_streams.FeedHealth,
+STREAM_JOBS = {
+    "distinct-sales": DistinctLines,
+    "released-sales": HoldAndRelease,
+    "order-totals": OrderTotals,
+    "slot-alerts": slot_streams.Alerts,
+    "slot-sessions": slot_streams.OpenSessions,
+    "slot-board": slot_streams.LatestBoard,
+    "slot-changes": slot_streams.ChangeAlerts,
+    "slot-health": slot_streams.FeedHealth,
 }
 
 
@@ -74,10 +79,9 @@ def load_orders(spark: SparkSession, args: Namespace) -> None:
     OrderWarehouse(spark, args.warehouse).load_files(args.files)
 
 
-def follow_polls(spark: SparkSession, args: Namespace) -> None:
-    """Follow the booking service's responses as they land."""
-    job = POLL_JOBS[args.job](spark, args.work)
-    job.start(response_landing(spark, args.responses).stream(), args.interval).awaitTermination()
+def follow(spark: SparkSession, args: Namespace) -> None:
+    """Run a streaming job on a feed as it lands."""
+    STREAM_JOBS[args.job](spark, args.work).follow(args.landing, args.interval).awaitTermination()
 
 
 def find_slots(spark: SparkSession, args: Namespace) -> None:
@@ -150,9 +154,9 @@ def _parser() -> ArgumentParser:
     options.add_argument("files", help="a folder or glob of comma-separated order files")
     options.add_argument("warehouse", help="the warehouse's folder")
 
-    options = command("follow-polls", follow_polls)
-    options.add_argument("job", choices=POLL_JOBS)
-    options.add_argument("responses", help="the folder in which responses land as JSON lines")
+    options = command("follow", follow)
+    options.add_argument("job", choices=STREAM_JOBS)
+    options.add_argument("landing", help="the folder in which the feed lands: JSON lines for slots, else Parquet")
     options.add_argument("work", help="the folder for the job's checkpoint and tables")
     options.add_argument("--interval", help="keep checking, such as every '5 seconds', instead of ending")
 

@@ -77,15 +77,16 @@ def _join_history(
 ) -> DataFrame:
     """Add the values of the greatest `_version` that `applies`; `search_long` finds it in long histories."""
     long_keys = history.groupBy(key).count().where(F.col("count") > SHORT_HISTORY).select(key)
-    matched, chosen = rows, F.array_max(F.filter("_history", applies))
+    # The newest version nearly always applies, and trying it first spares the search.
+    newest = F.element_at("_history", -1)
+    matched, chosen = rows, F.when(applies(newest), newest).otherwise(F.array_max(F.filter("_history", applies)))
     if not long_keys.isEmpty():
         moments = lookup(rows.select(key, at).dropna(), long_keys, [key], "left_semi").distinct()
         matched = lookup(rows, search_long(moments, lookup(history, long_keys, [key], "left_semi")), [key, at])
         history, chosen = lookup(history, long_keys, [key], "left_anti"), F.coalesce("_version", chosen)
-    matched = lookup(matched, history.groupBy(key).agg(F.collect_list("_version").alias("_history")), [key])
-    return matched.withColumn("_version", chosen).select(
-        *rows.columns, *(F.col("_version")[name].alias(name) for name in values)
-    )
+    short_histories = history.groupBy(key).agg(F.sort_array(F.collect_list("_version")).alias("_history"))
+    matched = lookup(matched, short_histories, [key]).withColumn("_version", chosen)
+    return matched.select(*rows.columns, *(F.col("_version")[name].alias(name) for name in values))
 
 
 def _enclosing_blocks(day: str) -> Column:

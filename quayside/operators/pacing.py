@@ -1,20 +1,19 @@
 """Thinning events to a pace: each event that is looked at sets a pause before the next look.
 
 The rule is sequential, but a series need not be walked by one task. After a silence as long as
-the longest pause the next event is always looked at, so a series falls into independent bursts.
-Short bursts are walked in place. In a long one, each event points to the event that would be
-looked at next, and the chain from the burst's first event is found by pointer doubling.
+the longest pause the next event is always looked at, so `with_bursts` cuts a series into parts
+that can be paced on their own. Short ones are walked in place. In a long one, each event points to
+the event that would be looked at next, and the chain from the first is found by pointer doubling.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import timedelta
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.columns import is_true
-from quayside.functions.dates import MICROS_PER_SECOND, epoch_micros
 from quayside.operators.hierarchy import roll_up
 from quayside.operators.joins import join_groups
 from quayside.operators.ordered import following, previous, running_total, with_running
@@ -24,61 +23,60 @@ from quayside.sources.scratch import materialize
 SHORT_BURST = 500
 
 
-def keep_pace(
-    events: DataFrame, keys: Sequence[str], at: str, event_id: str, pause: Column, longest_pause: float
-) -> DataFrame:
-    """The events of each series that are looked at, going by `at` and then `event_id`.
+def with_bursts(events: DataFrame, keys: Sequence[str], at: str, event_id: str, silence: timedelta) -> DataFrame:
+    """Add each event's `burst`: how often its series has been quiet for at least `silence` so far."""
+    spaced = with_running(events, keys, [at, event_id], _earlier=previous(at))
+    ends_silence = F.col(at) - F.col("_earlier") >= silence
+    return with_running(spaced, keys, [at, event_id], burst=running_total(ends_silence.cast("int"))).drop("_earlier")
 
-    The first is looked at, and then each that comes at least `pause` seconds after the last one
-    looked at. `pause` is evaluated on that last one; it is above 0 and at most `longest_pause`.
+
+def keep_pace(events: DataFrame, keys: Sequence[str], at: str, event_id: str, pause: Column) -> DataFrame:
+    """The events of each key that are looked at, going by `at` and then `event_id`.
+
+    The first is looked at, and then each that comes at least `pause` after the last one looked at.
+    `pause` is an interval above 0, evaluated on that last one.
     """
-    timed = events.select(
-        *keys,
-        epoch_micros(at).alias("at"),
-        F.col(event_id).alias("event_id"),
-        (epoch_micros(at) + (pause * MICROS_PER_SECOND).cast("bigint")).alias("resume_at"),
-        F.struct(*events.columns).alias("event"),
+    keys = list(keys)
+    steps = materialize(
+        events.select(
+            *keys,
+            F.col(at).alias("at"),
+            F.col(event_id).alias("event_id"),
+            (F.col(at) + pause).alias("resume_at"),
+            F.struct(*events.columns).alias("event"),
+        )
     )
-    order = ["at", "event_id"]
-    spaced = with_running(timed, keys, order, earlier=previous("at"))
-    marked = spaced.withColumn(
-        "opens_burst", ~is_true(F.col("at") - F.col("earlier") < longest_pause * MICROS_PER_SECOND)
+    long_bursts = (
+        steps.groupBy(keys)
+        .agg(F.count("*").alias("steps"), F.min_by("event_id", F.struct("at", "event_id")).alias("first_id"))
+        .where(F.col("steps") > SHORT_BURST)
     )
-    burst_no = running_total(F.col("opens_burst").cast("int"))
-    bursts = materialize(with_running(marked.drop("earlier"), keys, order, burst=burst_no))
-
-    burst_key = [*keys, "burst"]
-    long_bursts = bursts.groupBy(burst_key).count().where(F.col("count") > SHORT_BURST).select(burst_key)
     if long_bursts.isEmpty():
-        return _walk(bursts, burst_key)
-    walked = _walk(join_groups(bursts, long_bursts, burst_key, "left_anti"), burst_key)
-    chained = _follow_chain(join_groups(bursts, long_bursts, burst_key, "left_semi"), burst_key)
-    return walked.unionByName(chained)
+        return _walk(steps, keys)
+    long_bursts = materialize(long_bursts)
+    walked = _walk(join_groups(steps, long_bursts, keys, "left_anti"), keys)
+    return walked.unionByName(_follow_chain(join_groups(steps, long_bursts, keys, "inner"), keys))
 
 
-def _walk(bursts: DataFrame, burst_key: list[str]) -> DataFrame:
+def _walk(steps: DataFrame, keys: list[str]) -> DataFrame:
     def look(seen: Column, step: Column) -> Column:
         is_due = step["at"] >= F.element_at(seen, -1)["resume_at"]
         return F.when(is_due, F.concat(seen, F.array(step))).otherwise(seen)
 
-    steps = F.sort_array(F.collect_list(F.struct("at", "event_id", "resume_at", "event")))
     return (
-        bursts.groupBy(burst_key)
-        .agg(steps.alias("steps"))
+        steps.groupBy(keys)
+        .agg(F.sort_array(F.collect_list(F.struct("at", "event_id", "resume_at", "event"))).alias("steps"))
         .select(F.inline(F.aggregate("steps", F.slice("steps", 1, 1), look)["event"]))
     )
 
 
-def _follow_chain(bursts: DataFrame, burst_key: list[str]) -> DataFrame:
-    nodes = bursts.withColumn("node", F.struct(*burst_key, "event_id"))
-    arrivals = nodes.select(*burst_key, "at", "event_id", F.col("node").alias("arrival"))
+def _follow_chain(steps: DataFrame, keys: list[str]) -> DataFrame:
+    nodes = steps.withColumn("node", F.struct(*keys, "event_id"))
+    arrivals = nodes.select(*keys, "at", "event_id", F.col("node").alias("arrival"))
     wake_ups = nodes.withColumn("at", F.col("resume_at"))
-    timeline = wake_ups.unionByName(arrivals, allowMissingColumns=True).withColumn(
-        "is_arrival", F.isnotnull("arrival")
-    )
-    linked = with_running(timeline, burst_key, ["at", "is_arrival", "event_id"], parent=following("arrival"))
+    timeline = wake_ups.unionByName(arrivals, allowMissingColumns=True).withColumn("is_arrival", F.isnotnull("arrival"))
+    linked = with_running(timeline, keys, ["at", "is_arrival", "event_id"], parent=following("arrival"))
     # With the next look as each event's parent, the chain is the first event and its ancestors.
-    forest = linked.where(~F.col("is_arrival")).select(
-        "node", "parent", F.col("opens_burst").cast("bigint").alias("value"), "event"
-    )
+    is_first = F.col("event_id") == F.col("first_id")
+    forest = linked.where(~F.col("is_arrival")).select("node", "parent", is_first.cast("long").alias("value"), "event")
     return roll_up(forest).where(F.col("total") > 0).select("event.*")

@@ -40,7 +40,7 @@ def near_matches(texts: DataFrame, block: Sequence[str]) -> DataFrame:
     sizes = texts.groupBy(*block).agg(F.count("*").alias("block_size")).where(F.col("block_size") > 1)
     numbered = materialize(
         lookup(texts, sizes, block, "inner")
-        .repartition(shuffle_partitions(texts.sparkSession), *block, "text")
+        .repartition(shuffle_partitions(texts.sparkSession), F.xxhash64(*block, "text"))
         .select(
             F.monotonically_increasing_id().alias("row_no"),
             F.struct(*block).alias("block"),

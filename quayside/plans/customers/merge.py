@@ -42,6 +42,12 @@ class DimensionMerge(StreamJob):
         self.change_feed = self.table("change_feed")
         self.quarantine = self.table("quarantine")
 
+    @property
+    def feed_schema(self) -> str:
+        """A load has the dimension's columns, without those that the merge fills in, and its date."""
+        loaded = self.working.read().drop("flag", "version", "hash_value", "end_date")
+        return f"{loaded.schema.toDDL()}, load_date date"
+
     def run(self, source: Store, target: Store, load_date: date | None = None) -> DataFrame:
         """Merge the loads in `source` that are still due, overwrite `target`, and read it back.
 
@@ -54,7 +60,7 @@ class DimensionMerge(StreamJob):
         return target.read()
 
     def copy_once(self, target: Store) -> None:
-        """Start the working table from `target`, unless an earlier run has."""
+        """Start the working table from `target`, unless an earlier run has. From then on the job owns `target`."""
         if not self.working.exists():
             self.working.overwrite(target.read())
 

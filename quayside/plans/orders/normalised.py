@@ -14,7 +14,7 @@ from quayside.plans.orders.staging import ORDER_LINE, accepted, rejected, stage,
 from quayside.session import run_together
 from quayside.sources.folders import join_path
 from quayside.sources.scratch import materialize, scratch_folder
-from quayside.sources.tables import read_table, write_table
+from quayside.sources.tables import read_text_table, write_table
 
 KEYS = {
     "customers": Keys(["customer_no"]),
@@ -67,4 +67,5 @@ def load_staging_database(raw_lines: DataFrame, folder: str) -> DataFrame:
 
 def staging_constraints(spark: SparkSession, data_dir: str) -> DataFrame:
     """Load the order files into a new staging database, and report on its constraints."""
-    return load_staging_database(read_table(spark, data_dir, "order_file_lines"), scratch_folder(spark, "staging"))
+    lines = read_text_table(spark, data_dir, "order_file_lines")
+    return load_staging_database(lines, scratch_folder(spark, "staging"))

@@ -21,6 +21,8 @@ class OrderTotals(StreamJob):
     a repeat adds nothing, in whatever order they come.
     """
 
+    feed_schema = "line_id bigint, file_name string, line string"
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.quarantine = self.table("quarantine")

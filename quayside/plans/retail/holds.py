@@ -8,13 +8,17 @@ from pyspark.sql import functions as F
 from quayside.functions.aggregates import sum_or_zero
 from quayside.functions.columns import none_null
 from quayside.operators.hold import next_hold, reconcile
-from quayside.operators.joins import lookup
+from quayside.operators.joins import join_groups, lookup
+from quayside.operators.skew import sized
 from quayside.operators.validation import first_failure
 from quayside.plans.retail.layout import SALE_COLUMNS, SALE_HOLD
 from quayside.sources.delimited import without_empty_text
 from quayside.sources.scratch import RollingCheckpoint, materialize
 from quayside.sources.tables import read_table
 
+# The ledger's counts of a sale's rows: those without a quantity, without a vendor, and without both.
+_GAPS = ("no_quantity", "no_vendor", "neither")
+
 
 def _known_since(name: str) -> Column:
     return F.min(F.when(F.isnotnull(name), F.col("dump_date")))
@@ -41,6 +45,12 @@ def hold_aging(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def _troubled(landed: DataFrame) -> DataFrame:
+    """All lines of the sales that have an incomplete one. No other sale ever meets the hold."""
+    incomplete = landed.where(SALE_HOLD.reason().isNotNull()).select("sale_id").distinct()
+    return join_groups(landed, sized(incomplete), ["sale_id"], "left_semi")
+
+
 def lossless_hold(spark: SparkSession, data_dir: str) -> DataFrame:
     """What is still held after the last dump if null sale ids never empty the hold.
 
@@ -48,9 +58,8 @@ def lossless_hold(spark: SparkSession, data_dir: str) -> DataFrame:
     clears its hold. So only each sale's trailing run of incomplete dumps is refined, and the n-th
     dumps of all sales are refined together rather than one calendar day at a time.
     """
-    landed = without_empty_text(read_table(spark, data_dir, "sales_landing")).select(
-        "line_id", "dump_date", *SALE_COLUMNS
-    )
+    lines = without_empty_text(read_table(spark, data_dir, "sales_landing"))
+    landed = materialize(_troubled(lines).select("line_id", "dump_date", *SALE_COLUMNS))
     by_sale = Window.partitionBy("sale_id")
     steps = (
         landed.where(F.isnotnull("sale_id"))
@@ -83,9 +92,13 @@ def hold_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """
     landed = without_empty_text(read_table(spark, data_dir, "sales_landing"))
     no_quantity, no_vendor = F.isnull("quantity_sold"), F.isnull("vendor_id")
-    emptying_days = landed.where(F.isnull("sale_id")).agg(F.collect_set("dump_date")).scalar()
+    dumps = landed.groupBy("dump_date").agg(
+        F.count("*").alias("landed_rows"), F.bool_or(F.isnull("sale_id")).alias("empties_hold")
+    )
+    emptying_days = dumps.where("empties_hold").agg(F.collect_list("dump_date")).scalar()
     histories = (
-        landed.groupBy("sale_id", "dump_date")
+        _troubled(landed)
+        .groupBy("sale_id", "dump_date")
         .agg(
             F.count("*").alias("rows"),
             F.count_if(no_quantity).alias("no_quantity"),
@@ -97,22 +110,17 @@ def hold_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
         .withColumn("emptying_days", emptying_days)
     )
     held = _held_rows(F.col("step"))
-    days = (
+    movements = (
         histories.select("sale_id", F.explode(_follow_hold(F.col("dumps"), F.col("emptying_days"))).alias("step"))
         .groupBy("step.dump_date")
         .agg(
-            F.sum("step.rows").alias("landed_rows"),
             F.sum("step.matched").alias("matched_rows"),
-            F.sum(F.col("step.rows") * F.greatest("step.matched", F.lit(1)) - held).alias("valid_rows"),
+            F.sum(F.col("step.rows") * F.greatest(F.col("step.matched") - 1, F.lit(0))).alias("extra_pairs"),
             F.sum(held).alias("newly_held_rows"),
             sum_or_zero(F.when(F.isnull("sale_id"), held)).alias("held_without_id"),
-            F.bool_or(F.isnull("sale_id")).alias("empties_hold"),
         )
     )
-    return _with_balances(days)
-
-
-_GAPS = ("no_quantity", "no_vendor", "neither")
+    return _with_balances(dumps.join(movements, "dump_date", "left").fillna(0))
 
 
 def _held_rows(step: Column) -> Column:
@@ -158,7 +166,7 @@ def _with_balances(days: DataFrame) -> DataFrame:
             "matched_rows",
             carried.alias("carried_rows"),
             (F.col("opening_rows") - matched - carried).alias("lost_rows"),
-            "valid_rows",
+            (F.col("landed_rows") + F.col("extra_pairs") - newly_held).alias("valid_rows"),
             "newly_held_rows",
             "closing_rows",
         )

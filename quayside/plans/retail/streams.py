@@ -21,6 +21,10 @@ from quayside.streaming.dedup import append_unseen
 from quayside.streaming.job import StreamJob
 from quayside.streaming.runner import for_each_batch
 
+LINE_SCHEMA = (
+    "line_id bigint, sale_id string, product_id string, quantity_sold int, vendor_id string, "
+    "sale_date timestamp_ntz, sale_amount double, sale_currency string, dump_date date"
+)
 HOUR = ["hour_start", "sale_currency"]
 HOURLY_MEASURES = ["line_count", "units", "revenue_usd", "unpriced_lines"]
 
@@ -28,6 +32,8 @@ HOURLY_MEASURES = ["line_count", "units", "revenue_usd", "unpriced_lines"]
 class DistinctLines(StreamJob):
     """Appends each sale line once, however often and however late the tills send it."""
 
+    feed_schema = LINE_SCHEMA
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.lines = self.table("lines")
@@ -39,7 +45,7 @@ class DistinctLines(StreamJob):
         return self.lines.read()
 
     def _append(self, batch: DataFrame, label: str) -> None:
-        append_unseen(self.lines, batch, "sale_date", label)
+        append_unseen(self.lines, batch, ["sale_date", "sale_id"], label)
 
 
 class HourlyRevenue(StreamJob):
@@ -49,6 +55,8 @@ class HourlyRevenue(StreamJob):
     product, and then added to the stored hours that it touches.
     """
 
+    feed_schema = LINE_SCHEMA
+
     def __init__(self, spark: SparkSession, folder: str, products: DataFrame, rates: DataFrame) -> None:
         super().__init__(spark, folder)
         self.hours = self.table("hours", key=HOUR)
@@ -89,6 +97,8 @@ class HoldAndRelease(StreamJob):
     Whole dumps arrive in order. The hold is a table with one merged row per waiting sale.
     """
 
+    feed_schema = LINE_SCHEMA
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.released = self.table("released")

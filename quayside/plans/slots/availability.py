@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from datetime import timedelta
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -9,9 +11,18 @@ from quayside.functions.aggregates import positive_total
 from quayside.functions.columns import none_null
 from quayside.operators.joins import lookup
 from quayside.operators.ordered import following, position, previous, with_running
-from quayside.operators.pacing import keep_pace
+from quayside.operators.pacing import keep_pace, with_bursts
 from quayside.plans.slots.places import district_lists
-from quayside.plans.slots.responses import AUDIENCE, AVAILABILITY, POLL, POLL_ORDER, SERIES, open_counts, polls
+from quayside.plans.slots.responses import (
+    AUDIENCE,
+    AVAILABILITY,
+    POLL,
+    POLL_ORDER,
+    SERIES,
+    checked_polls,
+    each_check,
+    polls,
+)
 from quayside.sources.tables import read_table, read_text_table
 
 SESSION = [*SERIES, "session_id"]
@@ -21,13 +32,18 @@ def _series_polls(spark: SparkSession, data_dir: str, fields: list[str]) -> Data
     return polls(read_text_table(spark, data_dir, "slot_calls").where(none_null(SERIES)), fields)
 
 
-def paced_alerts(spark: SparkSession, data_dir: str, after_hit: float = 20, after_miss: float = 5) -> DataFrame:
-    """The alerts that a watcher gets who waits `after_hit` or `after_miss` seconds before looking again."""
-    checks = open_counts(_series_polls(spark, data_dir, AVAILABILITY)).distinct()
+def paced_alerts(
+    spark: SparkSession,
+    data_dir: str,
+    after_hit: timedelta = timedelta(seconds=20),
+    after_miss: timedelta = timedelta(seconds=5),
+) -> DataFrame:
+    """The alerts that a watcher gets who waits `after_hit` or `after_miss` before looking again."""
+    checked = checked_polls(_series_polls(spark, data_dir, AVAILABILITY)).distinct()
+    checks = each_check(with_bursts(checked, SERIES, *POLL_ORDER, silence=max(after_hit, after_miss)), "burst")
     is_hit = F.col("open_sessions") > 0
     pause = F.when(is_hit, after_hit).otherwise(after_miss)
-    looked_at = keep_pace(checks, [*SERIES, *AUDIENCE], "fetched_at", "call_id", pause, max(after_hit, after_miss))
-    return looked_at.where(is_hit)
+    return keep_pace(checks, [*SERIES, "burst", *AUDIENCE], *POLL_ORDER, pause).where(is_hit).drop("burst")
 
 
 def open_spells(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -74,40 +74,50 @@ def polls(calls: DataFrame, fields: list[str]) -> DataFrame:
 
 def audiences() -> Column:
     """Select this to get one row for each `age` group and `dose`."""
-    choices = (F.struct(F.lit(age).alias("age"), F.lit(dose).alias("dose")) for age in AGES for dose in DOSES)
-    return F.inline(F.array(*choices))
+    return F.inline(F.array(*(F.struct(*audience) for audience in _audiences())))
 
 
-def dose_capacity(session: Column) -> Column:
-    """A session's free slots for the row's `dose`."""
-    first, second = session["available_capacity_dose1"], session["available_capacity_dose2"]
-    return F.when(F.col("dose") == 1, first).otherwise(second)
+def _audiences() -> list[tuple[Column, Column]]:
+    return [(F.lit(age).alias("age"), F.lit(dose).alias("dose")) for age in AGES for dose in DOSES]
 
 
-def is_open(session: Column) -> Column:
-    """Whether a session has free slots for the row's `age` and `dose`. Missing values make it null."""
-    admits = session["min_age_limit"] <= F.col("age")
-    return admits & (session["available_capacity"] > 0) & (dose_capacity(session) > 0)
+def dose_capacity(session: Column, dose: Column) -> Column:
+    """A session's free slots for the first or the second dose."""
+    return F.when(dose == 1, session["available_capacity_dose1"]).otherwise(session["available_capacity_dose2"])
 
 
-def open_counts(readable: DataFrame) -> DataFrame:
-    """One row per poll, `age` and `dose`, with its number of `open_sessions`."""
-    return readable.select("*", audiences()).select(
-        "call_id", *AUDIENCE, *SERIES, "fetched_at", F.size(F.filter("sessions", is_open)).alias("open_sessions")
-    )
+def is_open(session: Column, age: Column, dose: Column) -> Column:
+    """Whether a session has free slots for an age group and dose. Missing values make it null."""
+    return (session["available_capacity"] > 0) & (session["min_age_limit"] <= age) & (dose_capacity(session, dose) > 0)
+
+
+def checked_polls(readable: DataFrame) -> DataFrame:
+    """Reduce each poll to its `checks`: the number of `open_sessions` for each `age` and `dose`."""
+
+    def check(age: Column, dose: Column) -> Column:
+        open_sessions = F.size(F.filter("sessions", lambda session: is_open(session, age, dose)))
+        return F.struct(age, dose, open_sessions.alias("open_sessions"))
+
+    return readable.select(*POLL, F.array(*(check(*audience) for audience in _audiences())).alias("checks"))
+
+
+def each_check(checked: DataFrame, *further: str) -> DataFrame:
+    """The `checked_polls` as one row per check, with any `further` columns of theirs."""
+    rows = checked.select("*", F.inline("checks"))
+    return rows.select("call_id", *AUDIENCE, *SERIES, "fetched_at", "open_sessions", *further)
 
 
 def open_centres(rows: DataFrame) -> DataFrame:
     """From rows with `sessions`, `age` and `dose`: one row per open session, with where it is."""
-    session = F.col("session")
+    session, age, dose = F.col("session"), F.col("age"), F.col("dose")
     return (
         rows.select("*", F.posexplode("sessions").alias("place", "session"))
-        .where(is_open(session))
+        .where(is_open(session, age, dose))
         .select(
             *rows.drop("sessions").columns,
             (F.col("place") + 1).alias("session_pos"),
             *(session[name].alias(name) for name in CENTRE),
-            dose_capacity(session).alias("dose_capacity"),
+            dose_capacity(session, dose).alias("dose_capacity"),
         )
     )
 

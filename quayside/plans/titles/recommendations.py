@@ -44,6 +44,8 @@ def recommend(asked: DataFrame, calls: DataFrame) -> DataFrame:
 class Recommendations(StreamJob):
     """Keeps each request's ranked list up to date as its titles arrive. The documents stand still."""
 
+    feed_schema = "request_id bigint, endpoint string, title string"
+
     def __init__(self, spark: SparkSession, folder: str, calls: DataFrame) -> None:
         super().__init__(spark, folder)
         self.lists = self.table("recommendations", key=["request_id"])

@@ -7,7 +7,7 @@ from functools import cached_property
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import DataType, StructType
+from pyspark.sql.types import DataType, StringType, StructField, StructType, TimestampNTZType
 
 from quayside.functions.columns import all_of
 from quayside.functions.text import ISO_DATE, empty_to_null, parse_as, split_fields, unquote
@@ -49,11 +49,14 @@ class DelimitedFormat:
         return schema_from_text(self.schema_text)
 
     def read(self, spark: SparkSession, path: str | list[str]) -> DataFrame:
-        """The typed rows of one or more files or folders."""
-        reader = spark.read.schema(self.schema).options(sep=self.delimiter, header=self.header, **DIALECT)
+        """The typed rows of one or more files or folders. A time with an offset keeps its clock reading."""
+        # The CSV reader would make such a time null, so times are read as text and cast.
+        times = [field.name for field in self.schema if field.dataType == TimestampNTZType()]
+        cells = StructType([StructField(f.name, StringType()) if f.name in times else f for f in self.schema])
+        reader = spark.read.schema(cells).options(sep=self.delimiter, header=self.header, **DIALECT)
         if self.multiline:
             reader = reader.options(multiLine=True, lineSep="\n")
-        return reader.csv(path)
+        return reader.csv(path).withColumns({name: F.col(name).try_cast("timestamp_ntz") for name in times})
 
     def write(self, rows: DataFrame, path: str, *partition_by: str) -> None:
         """Overwrite the folder with the schema's columns of `rows`, even if there are no rows."""

@@ -77,14 +77,16 @@ class VersionedTable:
         return self._scan(self._layers_of(None)).select(self.key)
 
     def rows_for(self, keys: DataFrame) -> DataFrame:
-        """The rows whose key, or the part of it that `keys` has columns for, occurs in `keys`."""
+        """The rows that equal a row of `keys` in its columns, which are part of the key if there is one."""
         layers = self._layers_of(None)
         nearby = within_span(self._scan(layers), keys, keys.columns[0])
         wanted = join_groups(nearby, keys if is_small(keys) else keys.distinct(), keys.columns, "left_semi")
-        if len(layers) == 1 or not self.key:
-            return wanted.drop("commit_no")
         # Only key columns are shuffled to find the hits. If these are few, whole rows never are.
-        return self._without_replaced(nearby, sized(self._newest_commits(wanted)), "inner")
+        if self.key and len(layers) > 1:
+            return self._without_replaced(nearby, sized(self._newest_commits(wanted)), "inner")
+        if not is_small(keys):
+            wanted = join_groups(nearby, sized(wanted.select(keys.columns).distinct()), keys.columns, "left_semi")
+        return wanted.drop("commit_no")
 
     def overwrite(self, rows: DataFrame, label: str = "") -> None:
         """Commit `rows` as the whole table. They may be derived from the table itself."""

@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.operators.joins import within_span
 from quayside.sources.versioned import VersionedTable
 
 
@@ -23,15 +24,15 @@ def first_arrivals(stream: DataFrame, row_id: str) -> DataFrame:
     return stream.dropDuplicates([row_id, "source_split"]).drop("source_split").dropDuplicates([row_id])
 
 
-def append_unseen(table: VersionedTable, batch: DataFrame, event_time: str, label: str) -> None:
+def append_unseen(table: VersionedTable, batch: DataFrame, near_key: Sequence[str], label: str) -> None:
     """Append the batch's distinct rows that the table does not hold yet; null equals null.
 
     For rows without an id, where a state store would have to hold a second copy of the table.
-    Copies share their `event_time`, so only the stored rows within the batch's span are read.
+    Stored rows are compared only if they agree with a row of the batch in the `near_key` columns.
     """
     sightings = batch.withColumn("_is_new", F.lit(True))
     if table.exists():
-        stored = within_span(table.read(), batch, event_time)
+        stored = table.rows_for(batch.select(*near_key))
         sightings = sightings.unionByName(stored.withColumn("_is_new", F.lit(False)))
     verdicts = sightings.groupBy(batch.columns).agg(F.bool_and("_is_new").alias("_is_new"))
     table.add(verdicts.where("_is_new").drop("_is_new"), label)

@@ -10,7 +10,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
-from quayside.functions.columns import is_true
 from quayside.session import run_together
 from quayside.sources.folders import join_path
 from quayside.sources.landing import LandingZone
@@ -21,6 +20,9 @@ from quayside.sources.versioned import VersionedTable
 class StreamJob(ABC):
     """A job whose checkpoint and tables lie in one folder. Starting it on that folder resumes it."""
 
+    feed_schema: str
+    feed_format = "parquet"
+
     def __init__(self, spark: SparkSession, folder: str) -> None:
         self.spark = spark
         self.folder = folder
@@ -38,17 +40,25 @@ class StreamJob(ABC):
         """One of the job's stored tables."""
         return VersionedTable(self.spark, join_path(self.folder, name), key)
 
-    def replay(self, history: DataFrame, arrival: str, file_format: str = "parquet") -> DataFrame:
+    def landing(self, folder: str) -> LandingZone:
+        """The job's feed as it lands in `folder`."""
+        return LandingZone(self.spark, folder, self.feed_schema, self.feed_format)
+
+    def follow(self, folder: str, interval: str | None = None) -> StreamingQuery:
+        """`start` on the deliveries that land in `folder`."""
+        return self.start(self.landing(folder).stream(), interval)
+
+    def replay(self, history: DataFrame, arrival: str) -> DataFrame:
         """Build the job's tables from stored history, and return its result.
 
         The rows land in two deliveries, the earlier and the later half by `arrival`. The job ends
         after the first and resumes from its checkpoint for the second.
         """
-        landing = LandingZone(self.spark, scratch_folder(self.spark, "landing"), history.schema, file_format)
+        landing = self.landing(scratch_folder(self.spark, "landing"))
         (middle,) = history.agg(F.percentile_approx(arrival, 0.5, 100)).first()
-        is_early = is_true(F.col(arrival) <= F.lit(middle))
-        uploads = (partial(landing.upload, history.where(half)) for half in (is_early, ~is_early))
+        is_early = F.col(arrival) <= F.lit(middle)
+        uploads = (partial(landing.upload, history.where(half)) for half in (is_early, ~is_early | F.isnull(arrival)))
         for delivery in run_together(self.spark, *uploads):
             landing.release(delivery)
-            self.start(landing.stream()).awaitTermination()
+            self.follow(landing.folder).awaitTermination()
         return self.result()

@@ -9,7 +9,6 @@ from collections import Counter
 import pytest
 
 from quayside import cli
-from quayside.plans.slots.responses import response_landing
 from quayside.plans.slots.streams import Alerts
 from tests.support import bag, table
 
@@ -60,11 +59,12 @@ def test_find_slots_refuses_a_misspelt_district(spark, responses):
 
 
 def test_alerts_go_on_from_where_the_command_ended(spark, responses, tmp_path):
-    cli.main(["follow-polls", "alerts", str(responses), str(tmp_path / "work")])
+    cli.main(["follow", "slot-alerts", str(responses), str(tmp_path / "work")])
     alerts = Alerts(spark, str(tmp_path / "work"))
-    following = alerts.start(response_landing(spark, str(responses)).stream(), interval="1 second")
+    following = alerts.follow(str(responses), interval="1 second")
     try:
         land(responses, "second.json", poll(2, Hall=(18, 0)), poll(5))
+        # The first wait may end with a look at the folder that began before the file landed.
         following.processAllAvailable()
         following.processAllAvailable()
     finally:

@@ -9,7 +9,6 @@ import pytest
 from quayside import cli
 from quayside.operators.scd2 import Dimension
 from quayside.plans.customers.merge import DimensionMerge
-from quayside.sources.landing import LandingZone
 from quayside.sources.tables import ParquetFolder
 from tests.support import bag, stopped_at, table
 
@@ -74,11 +73,11 @@ def test_a_restart_goes_on_with_the_load_that_had_not_taken_effect(spark, merge,
 
 
 def test_a_load_delivered_again_is_not_applied_twice(spark, merge, target, tmp_path):
-    landing = LandingZone(spark, str(tmp_path / "landing"), SOURCE)
     merge.copy_once(target)
+    landing = merge.landing(str(tmp_path / "landing"))
     for delivery in (FIRST_LOAD, FIRST_LOAD + SECOND_LOAD):
         landing.deliver(table(spark, SOURCE, delivery))
-        merge.start(landing.stream()).awaitTermination()
+        merge.follow(landing.folder).awaitTermination()
     assert bag(merge.result()) == Counter(MERGED)
 
 

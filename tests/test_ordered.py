@@ -77,7 +77,9 @@ def test_pacing_equals_a_loop(spark, monkeypatch, short_burst):
             expected[key, at, number, pause] += 1
 
     rows = table(spark, "key string, seen timestamp_ntz, number int, pause int", events)
-    assert bag(pacing.keep_pace(rows, ["key"], "seen", "number", F.col("pause"), 20)) == expected
+    bursts = pacing.with_bursts(rows, ["key"], "seen", "number", silence=timedelta(seconds=20))
+    paced = pacing.keep_pace(bursts, ["key", "burst"], "seen", "number", F.make_dt_interval(secs="pause"))
+    assert bag(paced.drop("burst")) == expected
 
 
 def test_a_return_to_earlier_values_is_a_new_version(spark):

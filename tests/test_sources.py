@@ -57,6 +57,11 @@ def test_malformed_cells_become_null_and_keep_their_line(spark, tmp_path):
     )
 
 
+def test_a_time_with_an_offset_keeps_its_clock_reading(spark, tmp_path):
+    (tmp_path / "dump").write_text("a|||2024-03-01T10:00:00.000Z\nb|||2024-03-01T10:00:00.000+05:30\n")
+    assert bag(DelimitedFormat(SCHEMA).read(spark, str(tmp_path)), "at") == Counter({(datetime(2024, 3, 1, 10),): 2})
+
+
 def test_numbered_lines_take_any_delimiter_and_need_no_header(spark):
     lines = [(1, "f", '"a;b";+2; 1.5 ;2024-03-01'), (2, "f", "  "), (3, "f", "c; 2;;"), (4, "f", "d")]
     parsed = DelimitedFormat(SCHEMA, ";").parse_lines(table(spark, "line_id int, file_name string, line string", lines))

@@ -16,7 +16,6 @@ from quayside.plans.slots.streams import Alerts, ChangeAlerts, FeedHealth, Lates
 from quayside.plans.titles import sql as title_sql
 from quayside.plans.titles.recommendations import Recommendations
 from quayside.sources import versioned
-from quayside.sources.landing import LandingZone
 from quayside.sources.tables import read_table
 from tests.support import assert_matches_sql, stopped_at
 
@@ -45,12 +44,12 @@ def forget_last_batch(job):
 def run_in_disorder(spark, job_type, data_dir, folder):
     feed, standing, _ = JOBS[job_type]
     rows = read_table(spark, data_dir, feed)
-    landing = LandingZone(spark, str(folder / "landing"), rows.schema)
     job = job_type(spark, str(folder / "job"), *(read_table(spark, data_dir, name) for name in standing))
+    landing = job.landing(str(folder / "landing"))
     # The rough tables are shuffled, so each third has early rows, late rows and copies of the others' rows.
     for third in range(3):
         landing.deliver(rows.where(F.col("_metadata.row_index") % 3 == third))
-        job.start(landing.stream()).awaitTermination()
+        job.follow(landing.folder).awaitTermination()
         if third == 1:
             forget_last_batch(job)
     return job.result().toArrow()
@@ -73,13 +72,13 @@ def test_disorder_and_a_replayed_batch_change_nothing(results, rough_dir, job):
 
 def test_held_sales_survive_a_stop_between_the_two_commits(spark, rough_dir, tmp_path):
     rows = read_table(spark, rough_dir, "sales_landing")
-    landing = LandingZone(spark, str(tmp_path / "landing"), rows.schema)
     job = HoldAndRelease(spark, str(tmp_path / "job"))
+    landing = job.landing(str(tmp_path / "landing"))
     day, interrupted_day = F.col("dump_date"), date(2024, 2, 26)
 
     def deliver(dumps):
         landing.deliver(rows.where(dumps))
-        job.start(landing.stream()).awaitTermination()
+        job.follow(landing.folder).awaitTermination()
 
     deliver(day < interrupted_day)
     with stopped_at(job.held, "overwrite"):

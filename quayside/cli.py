@@ -3,12 +3,14 @@
 from __future__ import annotations
 
 import inspect
+import logging
 import os
 from argparse import ArgumentParser, Namespace
 from collections.abc import Callable, Sequence
 from datetime import date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from quayside.catalog import table_jobs
 from quayside.operators.scd2 import Dimension
@@ -21,14 +23,15 @@ from quayside.plans.retail.layout import RetailLayout
 from quayside.plans.retail.streams import DistinctLines, HoldAndRelease
 from quayside.plans.slots import streams as slot_streams
 from quayside.plans.slots import watches
+from quayside.plans.slots.places import district_lists
 from quayside.plans.slots.responses import AGES, DOSES, response_landing
 from quayside.plans.titles.recommendations import recommend
 from quayside.session import build_session
+from quayside.sinks.versioned import VersionedTable
 from quayside.sources.database import DatabaseTable
 from quayside.sources.folders import join_path
 from quayside.sources.scratch import scratch_folder
 from quayside.sources.tables import ParquetFolder, Store
-from quayside.sources.versioned import VersionedTable
 
 CREDENTIAL_VARIABLES = {"user": "QUAYSIDE_DB_USER", "password": "QUAYSIDE_DB_PASSWORD"}
 
@@ -87,11 +90,13 @@ def follow(spark: SparkSession, args: Namespace) -> None:
 def find_slots(spark: SparkSession, args: Namespace) -> None:
     """List the centres that first showed free slots for the day after a given moment."""
     calls = response_landing(spark, args.responses).read()
+    listing = district_lists(calls.where(F.col("state_name") == args.state)).select("districts.district_name").first()
+    if listing is None:
+        raise SystemExit(f"No district list has landed for {args.state!r}")
+    if args.district not in listing.district_name:
+        raise SystemExit(f"The districts of {args.state} are: {', '.join(filter(None, listing.district_name))}")
     typed = (0, args.state, args.district, args.age, args.dose, args.since, None)
     watch = spark.createDataFrame([typed], watches.WATCH_SCHEMA)
-    status = watches.validate(watch, calls).first().status
-    if status != "ok":
-        raise SystemExit(f"Cannot watch {args.district}, {args.state}: {status}")
     _present(watches.search(watch, calls, scratch_folder(spark, "search")).orderBy("session_pos"), args)
 
 
@@ -115,6 +120,8 @@ def list_jobs() -> None:
 def main(arguments: Sequence[str] | None = None) -> None:
     """Run the command given by `arguments`, or by the process's own."""
     args = _parser().parse_args(arguments)
+    logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
+    logging.getLogger("quayside").setLevel(logging.INFO)
     if args.command is list_jobs:
         list_jobs()
     else:

@@ -6,9 +6,10 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from quayside.operators.joins import lookup
-from quayside.operators.skew import hot_keys, is_small
+from quayside.operators.skew import hot_keys
 from quayside.session import shuffle_partitions
 from quayside.sources.scratch import RollingCheckpoint, materialize
+from quayside.sources.tables import is_small
 
 
 def connected_components(nodes: DataFrame, edges: DataFrame) -> DataFrame:

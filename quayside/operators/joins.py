@@ -14,7 +14,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.columns import all_of, is_true, none_null
-from quayside.operators.skew import hot_keys, is_small, scatter
+from quayside.operators.skew import hot_keys, scatter
+from quayside.sources.tables import is_small
 
 # Salts fall on partitions at random, so each carries only a fraction of what a partition should.
 SALTS_PER_SHARE = 8

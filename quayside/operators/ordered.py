@@ -15,9 +15,10 @@ from pyspark.sql import functions as F
 
 from quayside.functions.columns import as_column
 from quayside.operators.joins import join_groups
-from quayside.operators.skew import hot_keys, is_small, sized
+from quayside.operators.skew import hot_keys
 from quayside.session import shuffle_partitions
-from quayside.sources.scratch import materialize
+from quayside.sources.scratch import materialize, sized
+from quayside.sources.tables import is_small
 
 
 @dataclass(frozen=True)

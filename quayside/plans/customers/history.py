@@ -15,9 +15,9 @@ from quayside.operators.scd2_merge import OPEN_END
 from quayside.operators.validation import all_findings
 from quayside.plans.customers.merge import CUSTOMERS
 from quayside.plans.opportunities.dimension import OPPORTUNITIES
+from quayside.sinks.versioned import VersionedTable
 from quayside.sources.scratch import scratch_folder
 from quayside.sources.tables import read_table
-from quayside.sources.versioned import VersionedTable
 
 
 def source_checks(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -12,10 +12,10 @@ from pyspark.sql.streaming import StreamingQuery
 from quayside.operators.scd2 import HISTORY, Dimension, is_current
 from quayside.operators.scd2_merge import mark_rivals, merge_changes
 from quayside.session import run_together
+from quayside.sinks.versioned import VersionedTable
 from quayside.sources.folders import join_path
 from quayside.sources.scratch import materialize, scratch_folder, scratch_scope
 from quayside.sources.tables import ParquetFolder, Store, distinct_days, read_table, table_path
-from quayside.sources.versioned import VersionedTable
 from quayside.streaming.job import StreamJob
 from quayside.streaming.runner import for_each_batch
 

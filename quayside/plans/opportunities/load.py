@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import datetime
@@ -10,10 +11,12 @@ from pyspark.sql import DataFrame, SparkSession
 
 from quayside.operators import scd2
 from quayside.plans.opportunities.dimension import OPPORTUNITIES
+from quayside.sinks.versioned import VersionedTable
 from quayside.sources.folders import join_path, list_names, write_note
-from quayside.sources.scratch import scratch_folder
+from quayside.sources.scratch import scratch_folder, scratch_scope
 from quayside.sources.tables import ParquetFolder, Store, read_table, table_path
-from quayside.sources.versioned import VersionedTable
+
+log = logging.getLogger(__name__)
 
 # When the nightly load of the stored extract runs.
 EXTRACT_RUN_TIME = datetime(2024, 3, 5, 2, 0)
@@ -52,9 +55,10 @@ class ExtractLoad:
     def _name(self) -> str:
         return self.run_time.strftime("%Y%m%dT%H%M%S%f")
 
+    @scratch_scope()
     def _run(self, apply: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
         def result() -> DataFrame:
-            return apply(self.source.read(), self.target.read())
+            return apply(self.source.snapshot(), self.target.snapshot())
 
         if isinstance(self.target, VersionedTable):
             # Such a table stages every commit itself.
@@ -68,6 +72,7 @@ class ExtractLoad:
         receipts = join_path(self.staging_folder, "published")
         published = list_names(self.spark, receipts)
         if self._name in published:
+            log.info("The run of %s has been published before", self.run_time)
             return
         # A run that stopped while publishing may have left the target half-written.
         unfinished = set(staged.labels()) - set(published)
@@ -77,6 +82,7 @@ class ExtractLoad:
             staged.overwrite(result(), self._name)
         self.target.overwrite(staged.read())
         write_note(self.spark, receipts, self._name)
+        log.info("Published the run of %s", self.run_time)
 
 
 def _load_into(target: Store, spark: SparkSession, data_dir: str, run_time: datetime) -> ExtractLoad:

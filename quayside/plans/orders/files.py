@@ -7,9 +7,9 @@ from pyspark.sql import functions as F
 
 from quayside.operators.joins import lacking_key, lookup
 from quayside.operators.ordered import running_total, with_running
+from quayside.sinks.versioned import VersionedTable
 from quayside.sources.delimited import DelimitedFormat
 from quayside.sources.scratch import materialize
-from quayside.sources.versioned import VersionedTable
 
 # Comma-separated files in which each raw line already comes with its place and its file's name.
 FEED_FORMAT = DelimitedFormat("line_id StringType,file_name StringType,line StringType", ",", True, multiline=True)

@@ -11,10 +11,10 @@ from quayside.operators.surrogate_keys import issue_keys
 from quayside.plans.orders.files import FEED_FORMAT, read_branch_files, read_numbered_feed
 from quayside.plans.orders.staging import FIELDS, ORDER_LINE, accepted, rejected, stage, standing_lines, winners
 from quayside.session import run_together
+from quayside.sinks.versioned import VersionedTable
 from quayside.sources.folders import join_path
 from quayside.sources.scratch import materialize, scratch_folder, scratch_scope
 from quayside.sources.tables import read_text_table
-from quayside.sources.versioned import VersionedTable
 
 
 def describe_customers(facts: DataFrame) -> DataFrame:

@@ -12,6 +12,7 @@ from quayside.plans.retail.daily import DailyBatch
 from quayside.plans.retail.enrichment import Masters
 from quayside.plans.retail.layout import SALE_HOLD, RetailLayout
 from quayside.session import run_together
+from quayside.sources.delimited import has_line_breaks
 from quayside.sources.folders import join_path, list_names, publish
 from quayside.sources.scratch import scratch_folder
 from quayside.sources.tables import read_table
@@ -35,27 +36,25 @@ def export_masters(masters: Masters, layout: RetailLayout) -> None:
     run_together(masters.products.sparkSession, *writes)
 
 
-def _new_batch(spark: SparkSession) -> DailyBatch:
+def _new_batch(spark: SparkSession, *tables: DataFrame) -> DailyBatch:
     folder = scratch_folder(spark, "retail")
-    layout = RetailLayout(join_path(folder, "Inputs"), join_path(folder, "Outputs"), multiline_inputs=True)
+    layout = RetailLayout(join_path(folder, "Inputs"), join_path(folder, "Outputs"), multiline=has_line_breaks(*tables))
     return DailyBatch(spark, layout)
 
 
 def _refined_batch(spark: SparkSession, data_dir: str) -> DailyBatch:
-    batch = _new_batch(spark)
-    export_dumps(read_table(spark, data_dir, "sales_landing"), batch.layout)
+    landed = read_table(spark, data_dir, "sales_landing")
+    batch = _new_batch(spark, landed)
+    export_dumps(landed, batch.layout)
     for day in batch.layout.dumps.days(spark):
         batch.refine(day)
     return batch
 
 
 def _landed_batch(spark: SparkSession, data_dir: str) -> DailyBatch:
-    batch = _new_batch(spark)
-    run_together(
-        spark,
-        lambda: export_dumps(read_table(spark, data_dir, "sales_landing"), batch.layout),
-        lambda: export_masters(Masters.from_tables(spark, data_dir), batch.layout),
-    )
+    landed, masters = read_table(spark, data_dir, "sales_landing"), Masters.from_tables(spark, data_dir)
+    batch = _new_batch(spark, landed, *masters)
+    run_together(spark, lambda: export_dumps(landed, batch.layout), lambda: export_masters(masters, batch.layout))
     return batch
 
 
@@ -76,13 +75,14 @@ def lost_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def complete_sales_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrich, in one run, all sales that landed with their quantity and vendor."""
-    batch, landed = _new_batch(spark), read_table(spark, data_dir, "sales_landing")
+    landed, masters = read_table(spark, data_dir, "sales_landing"), Masters.from_tables(spark, data_dir)
+    batch = _new_batch(spark, landed, *masters)
     layout = batch.layout
     day = landed.agg(F.max("dump_date")).first()[0] or date.today()
     run_together(
         spark,
         lambda: layout.valid_format.write(landed.where(SALE_HOLD.reason().isNull()), layout.valid.of(day)),
-        lambda: export_masters(Masters.from_tables(spark, data_dir), layout),
+        lambda: export_masters(masters, layout),
     )
     batch.enrich(day)
     return batch.final_report()

@@ -9,9 +9,9 @@ from pyspark.sql import functions as F
 
 from quayside.functions.aggregates import latest_value
 from quayside.plans.retail.layout import SALE_COLUMNS, SALE_VALUES
+from quayside.sinks.versioned import VersionedTable
 from quayside.sources.scratch import scratch_folder, scratch_scope
 from quayside.sources.tables import distinct_days, read_table
-from quayside.sources.versioned import VersionedTable
 
 # Dumps are merged in order, so a stored row ranks before every line of the next one.
 BEFORE_ALL_LINES = -(2**63)

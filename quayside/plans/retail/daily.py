@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 
 from quayside.operators.hold import next_hold, reconcile, valid_rows
 from quayside.operators.joins import lacking_key
-from quayside.plans.retail.enrichment import REPORT_FORMAT, Masters, enrich
+from quayside.plans.retail.enrichment import Masters, enrich
 from quayside.plans.retail.layout import SALE_HOLD, DailyFolders, RetailLayout
 from quayside.session import run_together
 from quayside.sources.folders import completed_at, is_complete, write_note
@@ -72,21 +72,23 @@ class DailyBatch:
             lambda: layout.valid_format.write(valid_rows(sales), layout.valid.of(day)),
             lambda: layout.hold_format.write(next_hold(sales, SALE_HOLD, layout.lossless_hold), layout.hold.of(day)),
         )
+        log.info("Refined the dump of %s", day)
 
     def enrich(self, day: date) -> None:
         """Overwrite `Final` with the report of the day's valid sales."""
-        REPORT_FORMAT.write(self._enriched(day), self.layout.final)
+        self.layout.final_format.write(self._enriched(day), self.layout.final)
 
     def report(self, day: date) -> None:
         """Like `enrich`, by way of a dated copy that stays and that shows the day to be finished."""
         folder = self.layout.reports.of(day)
         self._enriched(day).write.mode("overwrite").parquet(folder)
-        REPORT_FORMAT.write(self._read_reports(folder), self.layout.final)
+        self.layout.final_format.write(self._read_reports(folder), self.layout.final)
         write_note(self.spark, folder, PUBLISHED_MARKER)
+        log.info("Reported the sales of %s", day)
 
     def final_report(self) -> DataFrame:
         """The report of the day that was enriched last."""
-        return REPORT_FORMAT.read(self.spark, self._completed(self.layout.final))
+        return self.layout.final_format.read(self.spark, self._completed(self.layout.final))
 
     def landed_sales(self) -> DataFrame:
         """Every day's dump, by `dump_date`."""
@@ -139,7 +141,7 @@ class DailyBatch:
         return enrich(sales, Masters(**masters), layout.keep_landed_amounts)
 
     def _read_reports(self, *folders: str) -> DataFrame:
-        return self.spark.read.schema(REPORT_FORMAT.schema).parquet(*folders)
+        return self.spark.read.schema(self.layout.final_format.schema).parquet(*folders)
 
     def _refine_if_due(self, day: date | None, previous: date | None) -> None:
         if day and _is_due(self._refined_at(day), self._refined_at(previous) if previous else 0):

@@ -9,17 +9,10 @@ from pyspark.sql import functions as F
 
 from quayside.operators.asof import join_as_of
 from quayside.operators.dedup import keep_greatest
-from quayside.sources.delimited import DelimitedFormat
+from quayside.plans.retail.layout import REPORT_SCHEMA
+from quayside.sources.schema_text import schema_from_text
 from quayside.sources.tables import read_table
 
-REPORT_SCHEMA = (
-    "sale_id StringType,product_id StringType,product_name StringType,vendor_id StringType,"
-    "vendor_name StringType,vendor_add_city StringType,vendor_add_state StringType,"
-    "vendor_add_country StringType,quantity_sold IntegerType,sale_amount_currency DoubleType,"
-    "sale_currency StringType,sale_amount_usd DoubleType,sale_date TimestampType"
-)
-REPORT_FORMAT = DelimitedFormat(REPORT_SCHEMA, header=True, multiline=True)
-
 
 class Masters(NamedTuple):
     """The head office's price list, exchange rates and vendor list."""
@@ -42,7 +35,7 @@ def report_rows(matched: DataFrame, keep_landed_amounts: bool) -> DataFrame:
     """The report's columns, from sales that have their product, rate and vendor beside them."""
     amount = F.coalesce("sale_amount", list_amount()) if keep_landed_amounts else list_amount()
     amounts = {"sale_amount_currency": amount, "sale_amount_usd": F.try_divide(amount, "exchange_value")}
-    return matched.withColumns(amounts).select(REPORT_FORMAT.schema.names)
+    return matched.withColumns(amounts).select(schema_from_text(REPORT_SCHEMA).names)
 
 
 def enrich(sales: DataFrame, masters: Masters, keep_landed_amounts: bool = False) -> DataFrame:

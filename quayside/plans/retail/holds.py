@@ -9,11 +9,10 @@ from quayside.functions.aggregates import sum_or_zero
 from quayside.functions.columns import none_null
 from quayside.operators.hold import next_hold, reconcile
 from quayside.operators.joins import join_groups, lookup
-from quayside.operators.skew import sized
 from quayside.operators.validation import first_failure
 from quayside.plans.retail.layout import SALE_COLUMNS, SALE_HOLD
 from quayside.sources.delimited import without_empty_text
-from quayside.sources.scratch import RollingCheckpoint, materialize
+from quayside.sources.scratch import RollingCheckpoint, materialize, sized
 from quayside.sources.tables import read_table
 
 # The ledger's counts of a sale's rows: those without a quantity, without a vendor, and without both.

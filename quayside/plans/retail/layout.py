@@ -14,7 +14,7 @@ from quayside.operators.hold import HoldRule
 from quayside.sources.delimited import DelimitedFormat
 from quayside.sources.folders import join_path, list_names
 
-# The columns of the tills' dump and of the head office's three master files.
+# The columns of the tills' dump, of the head office's three master files and of the report.
 SALE_SCHEMA = (
     "sale_id StringType,product_id StringType,quantity_sold IntegerType,vendor_id StringType,"
     "sale_date TimestampType,sale_amount DoubleType,sale_currency StringType"
@@ -31,6 +31,12 @@ VENDOR_SCHEMA = (
     "vendor_add_state StringType,vendor_add_country StringType,vendor_add_zip IntegerType,"
     "vendor_updated_date TimestampType"
 )
+REPORT_SCHEMA = (
+    "sale_id StringType,product_id StringType,product_name StringType,vendor_id StringType,"
+    "vendor_name StringType,vendor_add_city StringType,vendor_add_state StringType,"
+    "vendor_add_country StringType,quantity_sold IntegerType,sale_amount_currency DoubleType,"
+    "sale_currency StringType,sale_amount_usd DoubleType,sale_date TimestampType"
+)
 
 SALE_VALUES = ["product_id", "quantity_sold", "vendor_id", "sale_date", "sale_amount", "sale_currency"]
 SALE_COLUMNS = ["sale_id", *SALE_VALUES]
@@ -62,7 +68,7 @@ class DailyFolders:
 class RetailLayout:
     """The configuration of the daily batch.
 
-    multiline_inputs      values in the input files may hold line breaks
+    multiline             values may hold line breaks, at the price that files cannot be split
     lossless_hold         a null sale id in a dump does not empty the hold
     keep_landed_amounts   compute a sale's amount only where the till sent none
     """
@@ -73,7 +79,7 @@ class RetailLayout:
     product_schema: str = PRODUCT_SCHEMA
     rate_schema: str = RATE_SCHEMA
     vendor_schema: str = VENDOR_SCHEMA
-    multiline_inputs: bool = False
+    multiline: bool = False
     lossless_hold: bool = False
     keep_landed_amounts: bool = False
 
@@ -106,26 +112,29 @@ class RetailLayout:
 
     @cached_property
     def dump_format(self) -> DelimitedFormat:
-        return DelimitedFormat(self.sale_schema, multiline=self.multiline_inputs)
+        return self._format(self.sale_schema)
 
     @cached_property
     def valid_format(self) -> DelimitedFormat:
-        return DelimitedFormat(self.sale_schema, header=True, multiline=True)
+        return self._format(self.sale_schema, header=True)
 
     @cached_property
     def hold_format(self) -> DelimitedFormat:
-        return DelimitedFormat(f"{self.sale_schema},hold_reason StringType", header=True, multiline=True)
+        return self._format(f"{self.sale_schema},hold_reason StringType", header=True)
+
+    @cached_property
+    def final_format(self) -> DelimitedFormat:
+        return self._format(REPORT_SCHEMA, header=True)
 
     @cached_property
     def master_files(self) -> dict[str, tuple[str, DelimitedFormat]]:
         """The folder and format of the products, rates and vendors."""
-
-        def file(folder: str, schema: str, header: bool = False) -> tuple[str, DelimitedFormat]:
-            file_format = DelimitedFormat(schema, header=header, multiline=self.multiline_inputs)
-            return join_path(self.input_folder, folder), file_format
-
-        return {
-            "products": file("Products", self.product_schema, header=True),
-            "rates": file("USD_Rates", self.rate_schema),
-            "vendors": file("Vendors", self.vendor_schema),
+        formats = {
+            "products": ("Products", self._format(self.product_schema, header=True)),
+            "rates": ("USD_Rates", self._format(self.rate_schema)),
+            "vendors": ("Vendors", self._format(self.vendor_schema)),
         }
+        return {name: (join_path(self.input_folder, folder), file) for name, (folder, file) in formats.items()}
+
+    def _format(self, schema: str, header: bool = False) -> DelimitedFormat:
+        return DelimitedFormat(schema, header=header, multiline=self.multiline)

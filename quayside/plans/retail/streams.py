@@ -11,11 +11,10 @@ from quayside.functions.columns import is_true, none_null
 from quayside.functions.dates import start_of_hour
 from quayside.operators.dedup import keep_greatest
 from quayside.operators.joins import lookup, within_span
-from quayside.operators.skew import sized
 from quayside.plans.retail.enrichment import latest_prices, list_amount, rate_history
 from quayside.plans.retail.holds import released_date
 from quayside.plans.retail.layout import SALE_COLUMNS, SALE_VALUES
-from quayside.sources.scratch import materialize, scratch_folder
+from quayside.sources.scratch import materialize, scratch_folder, sized
 from quayside.sources.tables import read_table
 from quayside.streaming.dedup import append_unseen
 from quayside.streaming.job import StreamJob

@@ -9,9 +9,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.operators.validation import value_counts
+from quayside.sinks.versioned import VersionedTable
 from quayside.sources.scratch import scratch_folder
 from quayside.sources.tables import read_table
-from quayside.sources.versioned import VersionedTable
 
 # 2^14 HyperLogLog registers: at most 16 KiB per sketch, with a standard error of 0.8%.
 SKETCH_BITS = 14

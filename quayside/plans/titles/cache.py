@@ -9,9 +9,9 @@ from quayside.functions.aggregates import positive_total
 from quayside.functions.columns import is_true
 from quayside.operators.joins import lookup
 from quayside.plans.titles.documents import asks, details_documents, similar_documents, title_links
+from quayside.sinks.versioned import VersionedTable
 from quayside.sources.scratch import materialize, scratch_folder, scratch_scope
 from quayside.sources.tables import distinct_days, read_table
-from quayside.sources.versioned import VersionedTable
 
 ENTRY = ["endpoint", "title"]
 

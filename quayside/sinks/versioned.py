@@ -14,6 +14,7 @@ stays readable. A table has one writer at a time.
 from __future__ import annotations
 
 import json
+import logging
 from collections.abc import Callable, Sequence
 from typing import NamedTuple
 from urllib.parse import quote, unquote
@@ -25,9 +26,11 @@ from pyspark.sql.types import StructType
 
 from quayside.functions.columns import is_true
 from quayside.operators.joins import join_groups, within_span
-from quayside.operators.skew import is_small, sized
 from quayside.sources.folders import join_path, list_names, read_note, write_note
-from quayside.sources.scratch import materialize, scratch_scope
+from quayside.sources.scratch import materialize, scratch_scope, sized
+from quayside.sources.tables import Store, is_small
+
+log = logging.getLogger(__name__)
 
 # Every 16th commit absorbs the 15 before it, every 256th the 255 before it, and so on. A row is
 # thus rewritten, and a read opens folders, only logarithmically often in the number of commits.
@@ -42,7 +45,7 @@ class _Note(NamedTuple):
     schema: dict
 
 
-class VersionedTable:
+class VersionedTable(Store):
     """A `Store` with upserts and numbered versions, counted from 0.
 
     Rows added with a `key` replace all earlier rows that have it; null equals null. Without a key,
@@ -136,6 +139,7 @@ class VersionedTable:
         name = f"{number:010d}.{quote(label, safe='')}"
         write_note(self.spark, self._notes_folder, name, json.dumps(note._asdict()))
         self._notes[name] = note
+        log.info("Committed version %d of %s %s", number, self.path, label)
 
     def _layers_of(self, version: int | None) -> dict[int, _Note]:
         commits = self._commits()

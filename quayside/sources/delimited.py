@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 from dataclasses import dataclass
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,8 +11,8 @@ from pyspark.sql.types import DataType, StringType, StructField, StructType, Tim
 
 from quayside.functions.columns import all_of
 from quayside.functions.text import ISO_DATE, empty_to_null, parse_as, split_fields, unquote
-from quayside.operators.skew import sized
 from quayside.sources.schema_text import schema_from_text
+from quayside.sources.scratch import sized
 
 # Quotes are doubled inside a field and outer spaces are kept, so any value survives a round trip.
 DIALECT = {
@@ -105,4 +105,15 @@ def with_fields(lines: DataFrame, names: list[str], delimiter: str) -> DataFrame
 
 def without_empty_text(rows: DataFrame) -> DataFrame:
     """Turn empty text into null, as a trip through a delimited file does."""
-    return rows.withColumns({name: empty_to_null(name) for name, kind in rows.dtypes if kind == "string"})
+    return rows.withColumns({name: empty_to_null(name) for name in _text_columns(rows)})
+
+
+def has_line_breaks(*tables: DataFrame) -> bool:
+    """Whether any of the tables holds text that only a `multiline` format can carry."""
+    texts = (rows.select(F.concat_ws("", *_text_columns(rows)).alias("text")) for rows in tables)
+    text = F.col("text")
+    return reduce(DataFrame.union, texts).where(text.contains("\n") | text.contains("\r")).count() > 0
+
+
+def _text_columns(rows: DataFrame) -> list[str]:
+    return [name for name, kind in rows.dtypes if kind == "string"]

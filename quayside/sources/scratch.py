@@ -12,7 +12,7 @@ from uuid import uuid4
 from pyspark.sql import DataFrame, SparkSession
 
 from quayside.sources.folders import join_path, locate
-from quayside.sources.tables import write_table
+from quayside.sources.tables import is_small, write_table
 
 _made_in_scope: ContextVar[list[_ScratchTable]] = ContextVar("made_in_scope")
 
@@ -43,6 +43,15 @@ def materialize(rows: DataFrame, *partition_by: str) -> DataFrame:
     return _ScratchTable(rows, *partition_by).rows
 
 
+def sized(rows: DataFrame) -> DataFrame:
+    """The rows, stored first unless they are known to be small.
+
+    Spark takes an aggregate to be as large as its input, and would start to shuffle the other side
+    of a join before it learns better. A stored table is planned by its true size.
+    """
+    return rows if is_small(rows) else materialize(rows)
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
     """Free the scratch tables that a block or decorated function makes, once it has written its outputs."""

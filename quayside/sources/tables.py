@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+from abc import ABC, abstractmethod
 from dataclasses import dataclass
-from typing import Protocol
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.session import broadcast_limit
 from quayside.sources.folders import join_path
 
 # A task is worth starting for a megabyte of compressed text, and Parquet row groups rarely exceed 128.
@@ -15,18 +16,24 @@ PARSE_TASK_BYTES = 2**20
 ROW_GROUP_BYTES = 2**27
 
 
-class Store(Protocol):
+class Store(ABC):
     """A table that a job can read and replace, wherever it is kept."""
 
+    @abstractmethod
     def read(self) -> DataFrame:
         """All rows, with the schema that the store reports."""
 
+    @abstractmethod
     def overwrite(self, rows: DataFrame) -> None:
         """Replace all rows."""
 
+    def snapshot(self) -> DataFrame:
+        """Like `read`, for a plan that scans the rows more than once."""
+        return self.read()
+
 
 @dataclass(frozen=True)
-class ParquetFolder:
+class ParquetFolder(Store):
     """A `Store` in a folder. It cannot be overwritten by rows that are still read from it."""
 
     spark: SparkSession
@@ -69,6 +76,11 @@ def estimated_bytes(rows: DataFrame) -> int:
     return int(str(rows._jdf.queryExecution().optimizedPlan().stats().sizeInBytes()))
 
 
+def is_small(rows: DataFrame) -> bool:
+    """Whether Spark's size estimate is within what the session would broadcast. Runs no job."""
+    return estimated_bytes(rows) <= broadcast_limit(rows.sparkSession)
+
+
 def write_table(rows: DataFrame, path: str, *partition_by: str) -> DataFrame:
     """Write a new table and return it as read back. Fails if `path` is taken."""
     rows.write.parquet(path, partitionBy=list(partition_by) or None)

@@ -11,10 +11,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from quayside.session import run_together
+from quayside.sinks.versioned import VersionedTable
 from quayside.sources.folders import join_path
 from quayside.sources.landing import LandingZone
 from quayside.sources.scratch import scratch_folder
-from quayside.sources.versioned import VersionedTable
 
 
 class StreamJob(ABC):

@@ -12,8 +12,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
 from quayside.session import default_settings
+from quayside.sinks.versioned import VersionedTable
 from quayside.sources.scratch import scratch_scope
-from quayside.sources.versioned import VersionedTable
 
 # Late rows always count here, so no state expires. It belongs on disk rather than on the heap.
 STATE_SETTINGS = {

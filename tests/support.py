@@ -55,10 +55,15 @@ def stopped_at(owner, method):
             yield
 
 
+def physical_plan(rows):
+    """The plan as text."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def final_plan(rows):
-    """The physical plan as it was after running."""
+    """Run the plan, and return it as adaptive execution left it."""
     rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString().split("== Initial Plan ==")[0]
+    return physical_plan(rows).split("== Initial Plan ==")[0]
 
 
 def files_in(folder):

@@ -53,8 +53,8 @@ def test_find_slots_lists_the_centres_of_the_first_alert(spark, responses, tmp_p
     assert bag(found, "call_id", "session_pos", "name", "dose_capacity") == Counter([(4, 2, "Hall", 3)])
 
 
-def test_find_slots_refuses_a_misspelt_district(spark, responses):
-    with pytest.raises(SystemExit, match="unknown_district"):
+def test_find_slots_answers_a_misspelt_district_with_the_listed_ones(spark, responses):
+    with pytest.raises(SystemExit, match="districts of Goa are: Harbour"):
         find_slots(responses, "harbour")
 
 

@@ -10,9 +10,9 @@ import pytest
 from quayside import cli
 from quayside.operators import scd2
 from quayside.plans.opportunities.load import ExtractLoad
+from quayside.sinks.versioned import VersionedTable
 from quayside.sources.database import DatabaseTable
 from quayside.sources.tables import ParquetFolder
-from quayside.sources.versioned import VersionedTable
 from tests.support import bag, files_in, final_plan, stopped_at, table
 
 DIMENSION = scd2.Dimension(keys=["id"], tracked=["status"])

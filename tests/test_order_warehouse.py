@@ -11,7 +11,7 @@ from quayside.plans.orders import sql, warehouse
 from quayside.plans.orders.files import read_branch_files
 from quayside.plans.orders.normalised import load_staging_database
 from quayside.plans.orders.staging import FIELDS
-from quayside.sources.versioned import VersionedTable
+from quayside.sinks.versioned import VersionedTable
 from tests.support import assert_matches_sql, bag, settings, table
 
 HEADER = ",".join(FIELDS)

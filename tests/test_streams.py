@@ -1,7 +1,7 @@
 """Streaming jobs give the batch result although rows come out of order and batches are replayed."""
 
 from concurrent.futures import ThreadPoolExecutor
-from datetime import date
+from datetime import date, datetime
 from pathlib import Path
 
 import pytest
@@ -15,9 +15,9 @@ from quayside.plans.slots import sql as slot_sql
 from quayside.plans.slots.streams import Alerts, ChangeAlerts, FeedHealth, LatestBoard, OpenSessions
 from quayside.plans.titles import sql as title_sql
 from quayside.plans.titles.recommendations import Recommendations
-from quayside.sources import versioned
+from quayside.sinks import versioned
 from quayside.sources.tables import read_table
-from tests.support import assert_matches_sql, stopped_at
+from tests.support import assert_matches_sql, bag, stopped_at, table
 
 # Each job's feed, the tables that stand still beside it, and its result.
 JOBS = {
@@ -85,3 +85,15 @@ def test_held_sales_survive_a_stop_between_the_two_commits(spark, rough_dir, tmp
         deliver(day == interrupted_day)
     deliver(day > interrupted_day)
     assert_matches_sql(job.result().toArrow(), retail_sql.RELEASED_SALES_SQL, rough_dir)
+
+
+def test_a_maximum_delay_bounds_the_remembered_calls(spark, tmp_path):
+    job = Alerts(spark, str(tmp_path / "job"), max_delay="2 days")
+    landing = job.landing(str(tmp_path / "landing"))
+    for days in ([1, 2, 9], [9, 8, 3]):
+        polls = [(day, "sessions", None, None, "7", None, datetime(2024, 3, day), '{"sessions":[]}') for day in days]
+        landing.deliver(table(spark, landing.schema, polls))
+        following = job.follow(landing.folder)
+        following.awaitTermination()
+    assert bag(job.result(), "call_id") == {(day,): 4 for day in (1, 2, 8, 9)}
+    assert min(state.numRowsTotal for state in following.lastProgress.stateOperators) == 2

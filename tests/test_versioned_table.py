@@ -6,8 +6,8 @@ from collections import Counter
 import pytest
 from pyspark.sql import functions as F
 
-from quayside.sources import versioned
-from quayside.sources.versioned import VersionedTable
+from quayside.sinks import versioned
+from quayside.sinks.versioned import VersionedTable
 from tests.support import bag, stopped_at, table
 
 SCHEMA = "key int, value int"

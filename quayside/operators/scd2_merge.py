@@ -1,7 +1,7 @@
 """Merging incremental loads into a type-2 dimension whose rows carry their own validity dates.
 
-The load has the key, the tracked columns and `start_date`. The dimension also has `flag`,
-`version`, `hash_value` and an exclusive `end_date`.
+A load has the key, the tracked columns, `start_date` and its `load_date`. In place of that date,
+the dimension has `flag`, `version`, `hash_value` and an exclusive `end_date`.
 """
 
 from __future__ import annotations
@@ -9,10 +9,10 @@ from __future__ import annotations
 from collections.abc import Sequence
 from datetime import date
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from quayside.functions.columns import is_true
+from quayside.functions.columns import is_true, none_null
 from quayside.operators.joins import lacking_key, lookup
 from quayside.operators.scd2 import CURRENT, HISTORY, Dimension, is_current
 
@@ -27,32 +27,58 @@ def mark_rivals(load: DataFrame, keys: Sequence[str]) -> DataFrame:
 
 
 def merge_changes(
-    load: DataFrame, target: DataFrame, dimension: Dimension, stored_keys: DataFrame | None = None
+    loads: DataFrame, target: DataFrame, dimension: Dimension, stored_keys: DataFrame | None = None
 ) -> DataFrame:
-    """The rows that a load with one row per key closes or adds, by `action`.
+    """The rows that the loads close or add when merged in turn, by `load_date` and `action`.
 
     close     a current row with another hash, now history and ending where the load's row starts
     succeed   the load's row as that row's next version
     insert    a row whose key is null or was never stored, as version 1
 
-    Nothing else changes, so the cost of writing follows the load and not the dimension. A key with
-    nothing but history stays closed. Pass `stored_keys` if they are cheaper to get than from `target`.
+    A load has one row per key. Further loads cost no further pass over the target, since each
+    load but a key's first meets only what the one before it added. A key with nothing but history
+    stays closed. Pass `stored_keys` if they are cheaper to get than from `target`.
     """
     keys = list(dimension.keys)
-    incoming = load.select(*keys, dimension.incoming(load))
-    current = target.where(is_current()).select(*keys, dimension.stored(target))
+    steps, step = _steps(loads, dimension), F.col("step")
+    current = target.where(is_current() & F.isnotnull("hash_value")).select(*keys, dimension.stored(target))
+    starts_unchanged = F.col("first_hash") == F.col("old.hash_value")
+    known = lookup(current, steps, keys, "inner").withColumn("step", step - starts_unchanged.cast("int"))
+    unknown = lacking_key(steps, target if stored_keys is None else stored_keys, keys)
 
-    def change(action: str, side: str, **values: Column) -> Column:
-        return F.struct(F.lit(action).alias("action"), dimension.row_of(target, side, **values).alias("row"))
+    version = F.when(F.isnull("old"), step).otherwise(F.col("old.version") + step)
+    ended = {"flag": F.lit(HISTORY), "end_date": F.col("new.start_date")}
+    closed = F.when(step > 1, dimension.row_of(target, "before", version=version - 1, **ended)).when(
+        F.isnotnull("old"), dimension.row_of(target, "old", **ended)
+    )
+    opened = dimension.row_of(target, "new", version=version, flag=F.lit(CURRENT), end_date=F.lit(OPEN_END))
+    opening = F.when(F.isnull("old") & (step == 1), "insert").otherwise("succeed")
+    outcomes = [(F.lit("close"), closed), (opening, opened)]
+    changes = F.array(*(F.struct(action.alias("action"), row.alias("row")) for action, row in outcomes))
+    return (
+        known.where(step > 0)
+        .unionByName(unknown, allowMissingColumns=True)
+        .select("load_date", F.inline(changes))
+        .where(F.isnotnull("row"))
+        .select("load_date", "action", "row.*")
+    )
 
-    def opened(action: str, version: Column) -> Column:
-        return change(action, "new", flag=F.lit(CURRENT), version=version, end_date=F.lit(OPEN_END))
 
-    succession = F.array(
-        change("close", "old", flag=F.lit(HISTORY), end_date=F.col("new.start_date")),
-        opened("succeed", F.col("old.version") + 1),
+def _steps(loads: DataFrame, dimension: Dimension) -> DataFrame:
+    """Each key's rows as `new`, numbered by `step`, without those that repeat the one `before` them."""
+    rows = loads.select(*dimension.keys, "load_date", dimension.incoming(loads.drop("load_date")))
+    has_key, row_hash = none_null(dimension.keys), F.col("new.hash_value")
+    # A key has at most one row per load, so none can crowd this window.
+    in_order = Window.partitionBy(*dimension.keys).orderBy("load_date")
+    return (
+        rows.where(has_key)
+        .withColumn("repeats", row_hash.eqNullSafe(F.lag(row_hash).over(in_order)))
+        .where(~F.col("repeats"))
+        .select(
+            *rows.columns,
+            F.row_number().over(in_order).alias("step"),
+            F.lag("new").over(in_order).alias("before"),
+            F.first(row_hash).over(in_order).alias("first_hash"),
+        )
+        .unionByName(rows.where(~has_key).withColumn("step", F.lit(1)), allowMissingColumns=True)
     )
-    changed = lookup(current, incoming, keys, "inner").where(F.col("old.hash_value") != F.col("new.hash_value"))
-    unknown = lacking_key(incoming, target if stored_keys is None else stored_keys, keys)
-    changes = changed.select(F.explode(succession).alias("change")).union(unknown.select(opened("insert", F.lit(1))))
-    return changes.select("change.action", "change.row.*")

@@ -5,18 +5,18 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from quayside.functions.columns import is_true, none_null
+from quayside.functions.columns import all_of, is_true, none_null
 from quayside.operators.asof import join_period
 from quayside.operators.dedup import keep_greatest
 from quayside.operators.history import build_versions, period_issues
 from quayside.operators.joins import lookup
 from quayside.operators.scd2 import is_current
-from quayside.operators.scd2_merge import OPEN_END
+from quayside.operators.scd2_merge import OPEN_END, mark_rivals, merge_changes
 from quayside.operators.validation import all_findings
 from quayside.plans.customers.merge import CUSTOMERS
 from quayside.plans.opportunities.dimension import OPPORTUNITIES
 from quayside.sinks.versioned import VersionedTable
-from quayside.sources.scratch import scratch_folder
+from quayside.sources.scratch import materialize, scratch_folder
 from quayside.sources.tables import read_table
 
 
@@ -54,14 +54,18 @@ def interval_audit(spark: SparkSession, data_dir: str) -> DataFrame:
     return period_issues(read_table(spark, data_dir, "customer_target"), "id", "start_date", "end_date")
 
 
+def _dated_rows(source: DataFrame, target: DataFrame) -> DataFrame:
+    observed = ["id", "start_date", *CUSTOMERS.tracked]
+    rows = source.select(*observed, "load_date").unionByName(target.select(observed), allowMissingColumns=True)
+    return rows.where(none_null(["id", "start_date"]))
+
+
 def rebuild(source: DataFrame, target: DataFrame) -> DataFrame:
     """The dimension derived afresh in effective-date order, so that backdated changes fall into place.
 
     Where several rows start on one day, the latest load wins; stored rows count as the earliest.
     """
-    observed = ["id", "start_date", *CUSTOMERS.tracked]
-    rows = source.select(*observed, "load_date").unionByName(target.select(observed), allowMissingColumns=True)
-    observations = keep_greatest(rows.where(none_null(["id", "start_date"])), ["id", "start_date"], ["load_date"])
+    observations = keep_greatest(_dated_rows(source, target), ["id", "start_date"], ["load_date"])
     return (
         build_versions(observations.drop("load_date"), ["id"], "start_date", CUSTOMERS.tracked)
         .withColumns({"hash_value": CUSTOMERS.hash(), "end_date": F.coalesce("valid_to", F.lit(OPEN_END))})
@@ -77,6 +81,23 @@ def rebuilt_history(spark: SparkSession, data_dir: str) -> DataFrame:
     return stored.read()
 
 
+def stale_customers(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The customers whom merging the loads would leave with outdated values, beside the values in force.
+
+    A merge makes the last row loaded current even if it is backdated behind a later change.
+    """
+    source, target = (read_table(spark, data_dir, name) for name in ("customer_source", "customer_target"))
+    usable = mark_rivals(source, ["id", "load_date"]).where(~F.col("has_rivals")).drop("has_rivals")
+    values = ["start_date", *CUSTOMERS.tracked]
+    added = merge_changes(materialize(usable), target, CUSTOMERS).where(is_current()).select("id", "load_date", *values)
+    in_force = keep_greatest(_dated_rows(source, target), ["id"], ["start_date", "load_date"]).select(
+        "id", *(F.col(name).alias(f"latest_{name}") for name in values)
+    )
+    is_same = all_of(F.equal_null(name, f"latest_{name}") for name in CUSTOMERS.tracked)
+    merged = keep_greatest(added, ["id"], ["load_date"])
+    return merged.join(in_force, "id").where((F.col("start_date") < F.col("latest_start_date")) & ~is_same)
+
+
 def customers_of_opportunities(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each opportunity version with its customer's job and address as they were on that day."""
     shown = [*OPPORTUNITIES.keys, "version", "inserted_timestamp"]

@@ -68,9 +68,18 @@ class DimensionMerge(StreamJob):
     def merge_loads(self, loads: DataFrame) -> None:
         """Merge, oldest first, the loads that have not been merged yet."""
         due = loads.where(~F.col("load_date").cast("string").isin(self.working.labels()))
-        marked = materialize(mark_rivals(due, [*self.dimension.keys, "load_date"]), "load_date")
+        marked = materialize(mark_rivals(due, [*self.dimension.keys, "load_date"]))
+        usable, rivals = (marked.where(F.col("has_rivals") == kind).drop("has_rivals") for kind in (False, True))
+        planned = merge_changes(usable, self.working.read(), self.dimension, self.working.keys())
+        changes = materialize(planned, "load_date").select(planned.columns)
+        # These two come first, because a load that the dimension has taken in is never seen again.
+        run_together(
+            self.spark,
+            lambda: _append_new_loads(self.quarantine, rivals),
+            lambda: _append_new_loads(self.change_feed, changes),
+        )
         for day in distinct_days(marked, "load_date"):
-            self._merge_load(marked.where(F.col("load_date") == day), day)
+            self.working.add(changes.where(F.col("load_date") == day).drop("load_date", "action"), day.isoformat())
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         return for_each_batch(stream, lambda loads, _label: self.merge_loads(loads), self.checkpoint, interval)
@@ -78,12 +87,6 @@ class DimensionMerge(StreamJob):
     def result(self) -> DataFrame:
         return self.working.read()
 
-    def changes(self) -> DataFrame:
-        """The change feed, which is empty until the first load."""
-        if self.change_feed.exists():
-            return self.change_feed.read()
-        return self.working.read().select(F.current_date().alias("load_date"), F.lit("").alias("action"), "*").limit(0)
-
     def roll_back(self, snapshot_no: int, target: Store) -> None:
         """Make an earlier snapshot the dimension again. The loads that this undoes stay marked as seen."""
         self.working.restore(snapshot_no)
@@ -105,17 +108,10 @@ class DimensionMerge(StreamJob):
         )
         return reduce(DataFrame.union, snapshots)
 
-    def _merge_load(self, marked: DataFrame, day: date) -> None:
-        label = day.isoformat()
-        usable = marked.where(~F.col("has_rivals")).drop("has_rivals", "load_date")
-        changes = merge_changes(usable, self.working.read(), self.dimension, self.working.keys())
-        run_together(
-            self.spark,
-            lambda: self.quarantine.add(marked.where("has_rivals").drop("has_rivals"), label),
-            lambda: self.change_feed.add(changes.select(F.lit(day).alias("load_date"), "*"), label),
-        )
-        # The dimension takes its changes from the feed, so the two agree wherever a run stopped.
-        self.working.add(self.change_feed.read().where(F.col("load_date") == day).drop("load_date", "action"), label)
+
+def _append_new_loads(table: VersionedTable, rows: DataFrame) -> None:
+    stored_days = distinct_days(table.read(), "load_date") if table.exists() else []
+    table.add(rows.where(~F.col("load_date").isin(stored_days)))
 
 
 def _stored(spark: SparkSession, data_dir: str, name: str) -> ParquetFolder:
@@ -140,7 +136,7 @@ def change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that each load closed or added, for systems that follow the dimension."""
     merge = _customer_merge(spark, data_dir)
     merge.merge_loads(read_table(spark, data_dir, "customer_source"))
-    return merge.changes()
+    return merge.change_feed.read()
 
 
 def snapshot_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -81,6 +81,18 @@ SELECT id, job, address, if(lead(start_date) OVER in_order IS NULL, 'N', 'Y') AS
        coalesce(lead(start_date) OVER in_order, DATE '9999-12-31') AS end_date
 FROM changes WINDOW in_order AS (PARTITION BY id ORDER BY start_date)"""
 
+STALE_CUSTOMERS_SQL = f"""WITH {_SNAPSHOTS},
+merged AS (
+    FROM states JOIN loads USING (load_no) WHERE action IN ('succeed', 'insert')
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY load_no DESC) = 1),
+latest AS (
+    FROM (FROM customer_source UNION ALL BY NAME SELECT id, job, address, start_date FROM customer_target)
+    QUALIFY row_number() OVER (PARTITION BY id ORDER BY start_date DESC, load_date DESC, job DESC, address DESC) = 1)
+SELECT id, m.load_date, m.start_date, m.job, m.address,
+       l.start_date AS latest_start_date, l.job AS latest_job, l.address AS latest_address
+FROM merged m JOIN latest l USING (id)
+WHERE m.start_date < l.start_date AND (m.job IS DISTINCT FROM l.job OR m.address IS DISTINCT FROM l.address)"""
+
 CUSTOMERS_OF_OPPORTUNITIES_SQL = """
 SELECT sls_oppty_src_oppty_sht_uid, geo_nm, oppty_close_cldr_dt, o.version, inserted_timestamp,
        c.id AS customer_id, c.version AS customer_version, job, address

@@ -2,13 +2,15 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.columns import finite
 from quayside.operators.joins import lookup
 from quayside.operators.ordered import running_total, with_running
-from quayside.operators.validation import profile_columns
+from quayside.operators.validation import profile_columns, value_counts
 from quayside.plans.retail.enrichment import Masters, latest_prices, list_amount
 from quayside.plans.retail.layout import SALE_COLUMNS, SALE_HOLD
 from quayside.sources.delimited import without_empty_text
@@ -20,21 +22,31 @@ def feed_profile(spark: SparkSession, data_dir: str) -> DataFrame:
     return profile_columns(read_table(spark, data_dir, "sales_landing"), SALE_COLUMNS, by=["dump_date"])
 
 
+def _valid_sales(spark: SparkSession, data_dir: str) -> DataFrame:
+    return without_empty_text(read_table(spark, data_dir, "sales_landing")).where(SALE_HOLD.reason().isNull())
+
+
+def _master_rows(spark: SparkSession, data_dir: str) -> dict[str, DataFrame]:
+    """For each sale column that points into a master: the `master_rows` that each `value` finds there."""
+    products, rates, vendors = Masters.from_tables(spark, data_dir)
+    keys = {
+        "product_id": products.select("product_id"),
+        "sale_currency": rates.select("currency_symbol"),
+        "vendor_id": vendors.select("vendor_id"),
+    }
+    return {
+        column: without_empty_text(rows.toDF("value")).groupBy("value").agg(F.count("*").alias("master_rows"))
+        for column, rows in keys.items()
+    }
+
+
 def join_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
     """The valid sales that the daily report drops or multiplies, with their matches in each master."""
-    masters = Masters.from_tables(spark, data_dir)
-    sales = (
-        without_empty_text(read_table(spark, data_dir, "sales_landing"))
-        .where(SALE_HOLD.reason().isNull())
-        .select("line_id", "sale_id", "product_id", "vendor_id", "sale_currency")
-    )
-    for matches, master, master_key, key in (
-        ("product_rows", masters.products, "product_id", "product_id"),
-        ("rate_rows", masters.rates, "currency_symbol", "sale_currency"),
-        ("vendor_rows", masters.vendors, "vendor_id", "vendor_id"),
-    ):
-        counts = master.groupBy(F.col(master_key).alias(key)).agg(F.count("*").alias(matches))
-        sales = lookup(sales, counts, [key]).withColumn(matches, F.zeroifnull(matches))
+    sales = _valid_sales(spark, data_dir).select("line_id", "sale_id", "product_id", "vendor_id", "sale_currency")
+    match_columns = {"product_id": "product_rows", "sale_currency": "rate_rows", "vendor_id": "vendor_rows"}
+    for key, counts in _master_rows(spark, data_dir).items():
+        matches = match_columns[key]
+        sales = lookup(sales, counts.toDF(key, matches), [key]).withColumn(matches, F.zeroifnull(matches))
     return (
         sales.withColumn("report_rows", F.col("product_rows") * F.col("rate_rows") * F.col("vendor_rows"))
         .where(F.col("report_rows") != 1)
@@ -42,6 +54,28 @@ def join_exceptions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def master_repairs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The ids and currencies to repair, each with the number of valid `sales` that it drops or multiplies.
+
+    The `defect` tells whom to ask. The head office answers for a `repeated` or `unlisted` value, the
+    tills for an `absent` one and for one that is `misspelt`: listed only in upper case or unpadded.
+    """
+    masters = _master_rows(spark, data_dir)
+    listed = reduce(DataFrame.union, (rows.withColumn("column_name", F.lit(name)) for name, rows in masters.items()))
+    used = value_counts(_valid_sales(spark, data_dir), list(masters))
+    faulty = lookup(used, listed, ["column_name", "value"]).fillna(0).where(F.col("master_rows") != 1)
+    tidy_values = listed.withColumnsRenamed({"value": "tidied", "master_rows": "tidied_rows"})
+    defect = (
+        F.when(F.isnull("value"), "absent")
+        .when(F.col("master_rows") > 1, "repeated")
+        .when(F.isnotnull("tidied_rows"), "misspelt")
+        .otherwise("unlisted")
+    )
+    return lookup(faulty.withColumn("tidied", F.upper(F.trim("value"))), tidy_values, ["column_name", "tidied"]).select(
+        "column_name", "value", defect.alias("defect"), "master_rows", F.col("rows").alias("sales")
+    )
+
+
 def amount_variance(spark: SparkSession, data_dir: str, tolerance: float = 0.005) -> DataFrame:
     """The sales whose landed amount is not what the price list gives in the same currency."""
     products = read_table(spark, data_dir, "product_master").withColumn("product_price", finite("product_price"))

@@ -220,6 +220,27 @@ SELECT *, product_rows * rate_rows * vendor_rows AS report_rows,
        CASE WHEN report_rows = 0 THEN 'dropped' ELSE 'multiplied' END AS outcome
 FROM counted WHERE report_rows <> 1"""
 
+MASTER_REPAIRS_SQL = f"""WITH {_LANDED},
+listed (column_name, value) AS (
+    SELECT 'product_id', nullif(product_id, '') FROM product_master
+    UNION ALL SELECT 'sale_currency', nullif(currency_symbol, '') FROM usd_rates
+    UNION ALL SELECT 'vendor_id', nullif(vendor_id, '') FROM vendor_master),
+used AS (
+    SELECT column_name, value, count(*) AS sales
+    FROM (SELECT unnest(['product_id', 'sale_currency', 'vendor_id']) AS column_name,
+                 unnest([product_id, sale_currency, vendor_id]) AS value
+          FROM landed s WHERE {_COMPLETE})
+    GROUP BY ALL),
+counted AS (
+    SELECT *, (SELECT count(*) FROM listed l WHERE l.column_name = u.column_name AND l.value = u.value) AS master_rows,
+           EXISTS (FROM listed l WHERE l.column_name = u.column_name AND l.value = upper(trim(u.value, ' '))) AS is_near
+    FROM used u)
+SELECT column_name, value,
+       CASE WHEN value IS NULL THEN 'absent' WHEN master_rows > 1 THEN 'repeated'
+            WHEN is_near THEN 'misspelt' ELSE 'unlisted' END AS defect,
+       master_rows, sales
+FROM counted WHERE master_rows <> 1"""
+
 AMOUNT_VARIANCE_SQL = """
 WITH prices AS (
     FROM product_master WHERE isfinite(product_price)

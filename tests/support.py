@@ -2,6 +2,7 @@
 
 from collections import Counter
 from contextlib import contextmanager
+from functools import cache
 from pathlib import Path
 from unittest.mock import patch
 
@@ -71,6 +72,16 @@ def files_in(folder):
     return {path: path.stat().st_mtime_ns for path in Path(folder).rglob("*") if path.is_file()}
 
 
+@cache
+def within_edits(a, b, edits):
+    """Whether that many insertions, deletions or replacements can turn one text into the other."""
+    if edits < 0 or not a or not b:
+        return len(a) + len(b) <= edits
+    if a[0] == b[0]:
+        return within_edits(a[1:], b[1:], edits)
+    return any(within_edits(a[i:], b[j:], edits - 1) for i, j in [(1, 0), (0, 1), (1, 1)])
+
+
 def run_sql(sql, data_dir):
     """The Arrow result of DuckDB SQL over a folder of tables."""
     with duckdb.connect() as connection:

@@ -67,7 +67,7 @@ def test_a_restart_goes_on_with_the_load_that_had_not_taken_effect(spark, merge,
     restarted = DimensionMerge(spark, merge.folder, DIMENSION)
     assert bag(restarted.run(source, target)) == Counter(MERGED)
     assert bag(restarted.quarantine.read(), "id", "job") == Counter([(2, "pilot"), (2, "poet")])
-    assert bag(restarted.changes(), "load_date", "action") == Counter(
+    assert bag(restarted.change_feed.read(), "load_date", "action") == Counter(
         (day, action) for day in (FIRST, SECOND) for action in ("close", "succeed", "insert")
     )
 

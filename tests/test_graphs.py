@@ -2,7 +2,6 @@
 
 import random
 from collections import Counter
-from functools import cache
 from itertools import combinations, pairwise, permutations
 
 import pytest
@@ -11,7 +10,7 @@ from quayside.operators import cooccurrence
 from quayside.operators.graph import connected_components, page_rank, reach
 from quayside.operators.hierarchy import roll_up
 from quayside.operators.similarity import near_matches
-from tests.support import bag, table
+from tests.support import bag, table, within_edits
 
 EDGES = "src int, dst int"
 
@@ -88,15 +87,6 @@ def test_top_partners_equal_ranking_all_pairs(baskets):
     assert bag(cooccurrence.top_partners(members, 3)) == expected
 
 
-@cache
-def within_edits(a, b, edits):
-    if edits < 0 or not a or not b:
-        return len(a) + len(b) <= edits
-    if a[0] == b[0]:
-        return within_edits(a[1:], b[1:], edits)
-    return any(within_edits(a[i:], b[j:], edits - 1) for i, j in [(1, 0), (0, 1), (1, 1)])
-
-
 def test_near_matches_equal_comparing_all_pairs(spark):
     chance, texts = random.Random(5), set()
     # Made-up names, on both sides of the length at which signatures change their kind.

@@ -1,6 +1,6 @@
 """What the smaller jobs leave in their tables. The broken bodies in here are made up for the tests."""
 
-from collections import Counter
+from collections import Counter, defaultdict
 from datetime import date, datetime
 
 import pytest
@@ -11,11 +11,12 @@ from quayside.plans.retail import mart
 from quayside.plans.retail.current_sales import CurrentSales
 from quayside.plans.retail.streams import LINE_SCHEMA
 from quayside.plans.slots.responses import CALL_SCHEMA, load_sessions
-from quayside.plans.slots.watches import WATCH_SCHEMA, poll_backlog
+from quayside.plans.slots.sql import DISTRICT_DIRECTORY_SQL
+from quayside.plans.slots.watches import WATCH_SCHEMA, district_suggestions, poll_backlog
 from quayside.plans.titles.cache import ResponseCache
 from quayside.plans.titles.sql import MERGED_CACHE_SQL
 from quayside.sources.tables import read_table, table_path
-from tests.support import assert_matches_sql, bag, table
+from tests.support import assert_matches_sql, bag, run_sql, table, within_edits
 
 MORNING = datetime(2024, 2, 29, 9)
 
@@ -79,3 +80,24 @@ def test_the_backlog_asks_for_unlisted_states_and_unanswered_districts(spark, tm
     assert bag(poll_backlog(spark, str(tmp_path)), "request_key", "watches") == Counter(
         [("district_id=8&date=01-03-24", 2), ("state_id=37", 1)]
     )
+
+
+def test_suggestions_equal_comparing_every_listed_name(spark, rough_dir):
+    listed = defaultdict(list)
+    for entry in run_sql(DISTRICT_DIRECTORY_SQL + " ORDER BY district_pos", rough_dir).to_pylist():
+        if entry["district_name"] is not None:
+            listed[entry["state_name"]].append(entry["district_name"])
+    watches = read_table(spark, rough_dir, "slot_watches").select("watch_id", "state_name", "district_name")
+
+    expected = Counter()
+    for watch_id, state, typed in watches.dropna().collect():
+        if state in listed and typed not in listed[state]:
+            near = (
+                (name, edits)
+                for edits in range(3)
+                for name in listed[state]
+                if within_edits(name.strip(" ").lower(), typed.strip(" ").lower(), edits)
+            )
+            expected[watch_id, state, typed, *next(near, (None, None))] += 1
+    assert {row[-1] for row in expected} > {None, 0}
+    assert bag(district_suggestions(spark, rough_dir).where(F.col("state_name").isin(*listed))) == expected

@@ -23,9 +23,10 @@ def keep_greatest(rows: DataFrame, keys: Sequence[str], order: Sequence[str]) ->
 
 def keep_smallest(rows: DataFrame, keys: Sequence[str], order: Sequence[str], *measures: Column) -> DataFrame:
     """Per key, the smallest row by `order` with nulls last, and any `measures` of the whole group."""
-    nulls_last = F.struct(*(part for name in order for part in (F.isnull(name), name)))
-    kept = F.min_by(F.struct(*other_columns(rows, keys)), nulls_last).alias("_kept")
-    return rows.groupBy(*keys).agg(kept, *measures).select("*", "_kept.*").drop("_kept")
+    nulls_last = (part for name in order for part in (F.isnull(name), name))
+    smallest = F.min(F.struct(*nulls_last, *other_columns(rows, [*keys, *order]))).alias("_kept")
+    values = (F.col("_kept")[name].alias(name) for name in other_columns(rows, keys))
+    return rows.groupBy(*keys).agg(smallest, *measures).select("*", *values).drop("_kept")
 
 
 def collapse_copies(rows: DataFrame, keys: Sequence[str]) -> DataFrame:

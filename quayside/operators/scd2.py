@@ -10,15 +10,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import datetime
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.functions.columns import is_true, none_null
+from quayside.functions.columns import all_of, is_true, none_null
 from quayside.functions.dates import wall_clock
 from quayside.functions.hashing import row_hash
 from quayside.operators.dedup import collapse_copies, other_columns
-from quayside.operators.joins import lacking_key, lookup, spread_join
+from quayside.operators.joins import having_key, lookup, spread_join
+from quayside.sources.scratch import materialize
 
 # The flag answers "is this row history?", so the current row carries N.
 CURRENT = "N"
@@ -124,46 +126,37 @@ def rewrite(
     return target.where(is_history).unionByName(decided)
 
 
-def unusable_rows(source: DataFrame, dimension: Dimension) -> DataFrame:
-    """The extract rows that `synchronize` skips: a null in the key, or a rival row for the key."""
-    members = collapse_copies(source.where(none_null(dimension.keys)), dimension.keys)
-    return lacking_key(source, members.where(~F.col("has_rivals")), dimension.keys).withColumn(
-        "reason", F.when(none_null(dimension.keys), "rival_rows").otherwise("null_key")
-    )
+class Synchronized(NamedTuple):
+    """The whole dimension after an extract, and the extract's rows that were skipped, with their `reason`."""
+
+    rows: DataFrame
+    skipped: DataFrame
 
 
-def synchronize(source: DataFrame, target: DataFrame, dimension: Dimension, run_time: datetime) -> DataFrame:
-    """The whole dimension after an extract, judged value by value. No stored row is ever lost.
+def synchronize(source: DataFrame, target: DataFrame, dimension: Dimension, run_time: datetime) -> Synchronized:
+    """Apply an extract value by value. No stored row is ever lost, and applying it twice changes nothing.
 
-    Unlike `rewrite`, this closes members that the extract lacks, numbers a returning member on
-    from its history, and leaves the keys of `unusable_rows` alone. Applying it twice changes nothing.
+    Unlike `rewrite`, this closes members that the extract lacks, numbers a returning member on from
+    its history, and skips the keys that have a null in them or come with rival rows.
     """
     keys = list(dimension.keys)
     collapsed = collapse_copies(source.where(none_null(keys)), keys)
-    members = collapsed.select(*keys, dimension.incoming(source), "has_rivals")
-
-    def tracked(side: str) -> Column:
-        return F.struct(*(F.col(side)[name].alias(name) for name in dimension.tracked))
+    members = materialize(collapsed.select(*keys, dimension.incoming(source), "has_rivals"))
 
     open_to_change = is_true(is_current()) & none_null(keys)
-    settled = target.where(~open_to_change)
-    current = target.where(open_to_change).select(*keys, dimension.stored(target))
-    judged = lookup(current, members, keys).withColumn(
-        "up_to_date", F.isnotnull("new") & (tracked("old") == tracked("new"))
-    )
-    stays = F.col("up_to_date") | F.col("has_rivals")
+    judged = lookup(target.where(open_to_change).select(*keys, dimension.stored(target)), members, keys)
+    is_same = all_of(F.col("old")[name].eqNullSafe(F.col("new")[name]) for name in dimension.tracked)
+    stays = F.isnotnull("new") & (is_same | F.col("has_rivals"))
     outcome = F.when(stays, dimension.row_of(target, "old")).otherwise(_closed(dimension, target, run_time))
+    stored = target.where(~open_to_change).unionByName(materialize(judged.select(F.inline(F.array(outcome)))))
 
-    standing = (
-        judged.select(*keys, "old.version", "up_to_date")
-        .union(settled.select(*keys, "version", F.lit(False)))
-        .groupBy(keys)
-        .agg(F.max("version").alias("last_version"), F.bool_or("up_to_date").alias("up_to_date"))
-    )
-    missing = lookup(members, standing, keys).where(~F.col("has_rivals") & ~is_true(F.col("up_to_date")))
+    standing = stored.groupBy(keys).agg(F.max("version").alias("last_version"), F.bool_or(is_current()).alias("stays"))
+    missing = lookup(members.where(~F.col("has_rivals")), standing, keys).where(~is_true(F.col("stays")))
     inserted = _opened(dimension, target, F.zeroifnull("last_version") + 1, run_time)
-    decided = judged.select(outcome.alias("row")).union(missing.select(inserted))
-    return settled.unionByName(decided.select("row.*"))
+
+    keyless = source.where(~none_null(keys)).withColumn("reason", F.lit("null_key"))
+    contested = having_key(source, members.where("has_rivals"), keys).withColumn("reason", F.lit("rival_rows"))
+    return Synchronized(stored.unionByName(missing.select(F.inline(F.array(inserted)))), keyless.union(contested))
 
 
 def changed_columns(source: DataFrame, target: DataFrame, dimension: Dimension) -> DataFrame:

@@ -45,7 +45,7 @@ def source_checks(spark: SparkSession, data_dir: str) -> DataFrame:
             "backdated": F.col("start_date") < F.greatest("stored_start", "loaded_start"),
         }
     )
-    in_context = lookup(lookup(rows, loads, ["id", "load_date"]), stored, ["id"])
+    in_context = lookup(rows, loads.join(stored, "id", "left"), ["id", "load_date"])
     return in_context.select(*rows.columns, F.explode(issues).alias("issue"))
 
 

@@ -46,8 +46,9 @@ class ExtractLoad:
         """Load value by value (`scd2.synchronize`), appending skipped extract rows to `quarantine`."""
 
         def apply(source: DataFrame, target: DataFrame) -> DataFrame:
-            quarantine.add(scd2.unusable_rows(source, self.dimension), self._name)
-            return scd2.synchronize(source, target, self.dimension, self.run_time)
+            rows, skipped = scd2.synchronize(source, target, self.dimension, self.run_time)
+            quarantine.add(skipped, self._name)
+            return rows
 
         return self._run(apply)
 

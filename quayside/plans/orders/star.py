@@ -12,7 +12,7 @@ from quayside.operators.dedup import keep_smallest
 from quayside.operators.validation import first_failure
 from quayside.session import run_together
 from quayside.sources.folders import join_path
-from quayside.sources.scratch import scratch_folder
+from quayside.sources.scratch import scratch_folder, sized
 from quayside.sources.tables import read_table, write_table
 
 LINE_KEY = ["l_orderkey", "l_linenumber"]
@@ -33,8 +33,11 @@ def classify_lines(lines: DataFrame, orders: DataFrame, dimensions: Mapping[str,
     facts = kept.join(orders, F.col("l_orderkey") == F.col("o_orderkey"), "left")
     rules = {"no_order": F.isnotnull("o_orderkey")}
     for name, (key, pointer) in DIMENSIONS.items():
-        facts = facts.join(dimensions[name].select(key), F.col(pointer) == F.col(key), "left")
-        rules[f"no_{name}"] = F.isnotnull(key)
+        # Dangling pointers are far fewer than members, so joining to them rarely shuffles the facts.
+        pointers = (orders if pointer in orders.columns else lines).select(pointer).distinct()
+        dangling = pointers.join(dimensions[name], F.col(pointer) == F.col(key), "left_anti")
+        facts = facts.join(sized(dangling.withColumn(f"lacks_{name}", F.lit(True))), pointer, "left")
+        rules[f"no_{name}"] = F.isnotnull(pointer) & F.isnull(f"lacks_{name}")
     return facts.select(
         *LINE_KEY,
         "o_custkey",

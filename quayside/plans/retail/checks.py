@@ -125,7 +125,9 @@ def quantity_outliers(spark: SparkSession, data_dir: str) -> DataFrame:
         .agg(quartile(1).alias("q1"), quartile(3).alias("q3"))
         .withColumn("upper_fence", F.col("q3") + 3 * spread)
     )
-    return lookup(sales, fences, ["product_id"], "inner").where(F.col("quantity_sold") > F.col("upper_fence"))
+    # No fence lies below 1 + 3 * 1, which keeps most sales out of the join.
+    suspects = sales.where(F.col("quantity_sold") > 4)
+    return lookup(suspects, fences, ["product_id"], "inner").where(F.col("quantity_sold") > F.col("upper_fence"))
 
 
 def late_restatement(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -31,11 +31,16 @@ def list_amount() -> Column:
     return F.col("quantity_sold") * F.col("product_price")
 
 
-def report_rows(matched: DataFrame, keep_landed_amounts: bool) -> DataFrame:
-    """The report's columns, from sales that have their product, rate and vendor beside them."""
+def with_amounts(priced: DataFrame, keep_landed_amounts: bool) -> DataFrame:
+    """Add the amount in its currency and in dollars to each sale that has its price and rate beside it."""
     amount = F.coalesce("sale_amount", list_amount()) if keep_landed_amounts else list_amount()
     amounts = {"sale_amount_currency": amount, "sale_amount_usd": F.try_divide(amount, "exchange_value")}
-    return matched.withColumns(amounts).select(schema_from_text(REPORT_SCHEMA).names)
+    return priced.withColumns(amounts)
+
+
+def report_rows(matched: DataFrame) -> DataFrame:
+    """The report's columns, from sales that have their amounts, product and vendor beside them."""
+    return matched.select(schema_from_text(REPORT_SCHEMA).names)
 
 
 def enrich(sales: DataFrame, masters: Masters, keep_landed_amounts: bool = False) -> DataFrame:
@@ -50,7 +55,7 @@ def enrich(sales: DataFrame, masters: Masters, keep_landed_amounts: bool = False
         .join(masters.rates.withColumnRenamed("currency_symbol", "sale_currency"), "sale_currency")
         .join(masters.vendors, "vendor_id")
     )
-    return report_rows(matched, keep_landed_amounts)
+    return report_rows(with_amounts(matched, keep_landed_amounts))
 
 
 def price_history(products: DataFrame) -> DataFrame:

@@ -10,7 +10,7 @@ from quayside.functions.columns import none_null
 from quayside.operators.dedup import keep_greatest
 from quayside.operators.joins import lookup
 from quayside.operators.ordered import top_k
-from quayside.plans.retail.enrichment import Masters, report_rows, with_rate_of_sale_date
+from quayside.plans.retail.enrichment import Masters, report_rows, with_amounts, with_rate_of_sale_date
 from quayside.plans.retail.layout import SALE_HOLD, SALE_VALUES
 from quayside.sources.scratch import scratch_folder
 from quayside.sources.tables import read_table, register_view, write_table
@@ -18,11 +18,8 @@ from quayside.sources.tables import read_table, register_view, write_table
 PLACE = ["vendor_add_country", "vendor_add_state", "vendor_add_city"]
 
 
-def build_mart(landed: DataFrame, masters: Masters) -> DataFrame:
-    """Merge each sale's lines and value it: the till's amount if it sent one, at the rate of its day.
-
-    Unlike in the daily report, a missing or repeated master row never drops or multiplies a sale.
-    """
+def valued_sales(landed: DataFrame, masters: Masters) -> DataFrame:
+    """Merge each sale's lines and value it: the till's amount if it sent one, at the rate of its day."""
     sales = (
         landed.where(F.isnotnull("sale_id"))
         .groupBy("sale_id")
@@ -30,10 +27,18 @@ def build_mart(landed: DataFrame, masters: Masters) -> DataFrame:
         .where(SALE_HOLD.reason().isNull())
     )
     products = keep_greatest(masters.products, ["product_id"], ["product_updated_date"])
-    vendors = keep_greatest(masters.vendors, ["vendor_id"], ["vendor_updated_date"])
     converted = with_rate_of_sale_date(sales, masters.rates, "sale_currency")
-    matched = lookup(lookup(converted, products, ["product_id"]), vendors, ["vendor_id"])
-    return report_rows(matched, keep_landed_amounts=True)
+    return with_amounts(lookup(converted, products, ["product_id"]), keep_landed_amounts=True)
+
+
+def with_latest_vendor(rows: DataFrame, masters: Masters) -> DataFrame:
+    """Add the newest details of each row's vendor, or nulls."""
+    return lookup(rows, keep_greatest(masters.vendors, ["vendor_id"], ["vendor_updated_date"]), ["vendor_id"])
+
+
+def build_mart(landed: DataFrame, masters: Masters) -> DataFrame:
+    """The report's columns for each sale. A missing or repeated master row never drops or multiplies one."""
+    return report_rows(with_latest_vendor(valued_sales(landed, masters), masters))
 
 
 def publish_mart(mart: DataFrame, path: str, view: str = "sales_mart") -> DataFrame:
@@ -41,8 +46,8 @@ def publish_mart(mart: DataFrame, path: str, view: str = "sales_mart") -> DataFr
     return register_view(write_table(mart, path), view)
 
 
-def _mart(spark: SparkSession, data_dir: str) -> DataFrame:
-    return build_mart(read_table(spark, data_dir, "sales_landing"), Masters.from_tables(spark, data_dir))
+def _inputs(spark: SparkSession, data_dir: str) -> tuple[DataFrame, Masters]:
+    return read_table(spark, data_dir, "sales_landing"), Masters.from_tables(spark, data_dir)
 
 
 def _measures() -> list[Column]:
@@ -56,13 +61,14 @@ def _measures() -> list[Column]:
 
 def sales_mart(spark: SparkSession, data_dir: str) -> DataFrame:
     """Build and store the mart; SQL can then query it as `sales_mart`."""
-    return publish_mart(_mart(spark, data_dir), scratch_folder(spark, "sales-mart"))
+    return publish_mart(build_mart(*_inputs(spark, data_dir)), scratch_folder(spark, "sales-mart"))
 
 
 def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales, units and dollar revenue in total (level 0) and by vendor country, state and city."""
-    # A vendor has one place, so counting per-vendor rows counts vendors without a distinct pass.
-    vendors = _mart(spark, data_dir).groupBy("vendor_id", *PLACE).agg(*_measures())
+    landed, masters = _inputs(spark, data_dir)
+    # Adding up per vendor first keeps the sales out of the vendor join, and spares a distinct count.
+    vendors = with_latest_vendor(valued_sales(landed, masters).groupBy("vendor_id").agg(*_measures()), masters)
     # A rollup of no rows has no grand total, so one row that counts for nothing goes along.
     padded = vendors.unionByName(spark.range(1).select(), allowMissingColumns=True)
     rolled_up = padded.rollup(*PLACE).agg(
@@ -80,7 +86,7 @@ def revenue_rollup(spark: SparkSession, data_dir: str) -> DataFrame:
 def top_products(spark: SparkSession, data_dir: str, per_country: int = 10) -> DataFrame:
     """The best-selling products of each vendor country, by units."""
     totals = (
-        _mart(spark, data_dir)
+        build_mart(*_inputs(spark, data_dir))
         .where(none_null(["vendor_add_country", "product_id"]))
         .groupBy("vendor_add_country", "product_id", "product_name")
         .agg(*_measures())
@@ -93,7 +99,7 @@ def top_products(spark: SparkSession, data_dir: str, per_country: int = 10) -> D
 def vendor_trend(spark: SparkSession, data_dir: str) -> DataFrame:
     """Each vendor's daily sales, returns left out, with seven-day and running totals."""
     daily = (
-        _mart(spark, data_dir)
+        valued_sales(*_inputs(spark, data_dir))
         .where(F.isnotnull("sale_date") & (F.col("quantity_sold") > 0))
         .groupBy("vendor_id", F.to_date("sale_date").alias("sale_day"))
         .agg(*_measures())

@@ -72,7 +72,7 @@ def test_synchronizing_quarantines_what_it_skips_and_settles(spark, load, tmp_pa
         [(None, "keyless", "null_key"), (1, "same", "rival_rows"), (1, "rival", "rival_rows")]
     )
     again = scd2.synchronize(load.source.read(), load.target.read(), DIMENSION, NOW + timedelta(days=1))
-    assert bag(again) == Counter(SYNCHRONIZED)
+    assert bag(again.rows) == Counter(SYNCHRONIZED)
 
 
 @pytest.mark.parametrize(("hash_value", "flag", "complaint"), [(None, "N", "no hash"), ("h", "n", "unknown flag")])

@@ -88,7 +88,11 @@ class DimensionMerge(StreamJob):
         return self.working.read()
 
     def roll_back(self, snapshot_no: int, target: Store) -> None:
-        """Make an earlier snapshot the dimension again. The loads that this undoes stay marked as seen."""
+        """Make an earlier snapshot the dimension again.
+
+        The loads that this undoes stay in the change feed and count as merged, so that the next run
+        does not bring a bad one back. Send corrected rows under a new `load_date`.
+        """
         self.working.restore(snapshot_no)
         target.overwrite(self.working.read())
 

@@ -14,8 +14,8 @@ from quayside.sources.scratch import materialize
 # Comma-separated files in which each raw line already comes with its place and its file's name.
 FEED_FORMAT = DelimitedFormat("line_id StringType,file_name StringType,line StringType", ",", True, multiline=True)
 
-# A file is known by its name and length, so one that has grown counts as a new delivery.
-FILE = ["file_name", "file_lines"]
+# A file is known by its path and content, so one that was changed in place counts as a new delivery.
+FILE = ["file_name", "file_lines", "checksum"]
 
 
 def read_numbered_feed(spark: SparkSession, folder: str) -> DataFrame:
@@ -26,13 +26,13 @@ def read_numbered_feed(spark: SparkSession, folder: str) -> DataFrame:
 def read_branch_files(spark: SparkSession, path: str, register: VersionedTable) -> DataFrame:
     """The raw lines of files as the branches send them, numbered through.
 
-    New files follow all files in the `register`, in the order of their names. A file that is read
+    New files follow all files in the `register`, in the order of their paths. A file that is read
     again gets the numbers that it had. Only a count per piece of a file is shuffled, never its lines.
     """
     piece = ["file_name", "piece_start"]
     text = materialize(
         spark.read.text(path).select(
-            "_metadata.file_name",
+            F.col("_metadata.file_path").alias("file_name"),
             F.col("_metadata.file_block_start").alias("piece_start"),
             F.monotonically_increasing_id().alias("row_no"),
             F.col("value").alias("line"),
@@ -41,7 +41,8 @@ def read_branch_files(spark: SparkSession, path: str, register: VersionedTable)
     same_file = Window.partitionBy("file_name")
     pieces = materialize(
         text.groupBy(piece)
-        .agg(F.count("*").alias("lines"), F.min("row_no").alias("first_row_no"))
+        .agg(F.count("*").alias("lines"), F.min("row_no").alias("first_row_no"), F.sum(F.crc32("line")).alias("crc"))
+        .withColumn("checksum", F.sum(F.col("crc").cast("decimal(20,0)")).over(same_file))
         .withColumn("file_lines", F.sum("lines").over(same_file))
         .withColumn("lines_to_end", F.sum("lines").over(same_file.orderBy(F.desc("piece_start"))))
     )

@@ -55,6 +55,6 @@ def _add_up(facts: DataFrame) -> DataFrame:
 
 
 def order_totals(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the order files' lines through `OrderTotals`."""
+    """Each order's totals after all files, with their repeats and corrections, have arrived as a stream."""
     job = OrderTotals(spark, scratch_folder(spark, "order-totals"))
     return job.replay(read_text_table(spark, data_dir, "order_file_lines"), "line_id")

@@ -146,19 +146,19 @@ def _merged_until_release(lines: DataFrame) -> DataFrame:
 
 
 def distinct_sale_lines(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the landed feed through `DistinctLines`."""
+    """Each sale line once, after the whole feed has arrived as a stream."""
     job = DistinctLines(spark, scratch_folder(spark, "distinct-lines"))
     return job.replay(read_table(spark, data_dir, "sales_landing"), "dump_date")
 
 
 def hourly_revenue(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the landed feed through `HourlyRevenue`."""
+    """Units and dollar revenue per hour and currency, after the whole feed has arrived as a stream."""
     masters = (read_table(spark, data_dir, name) for name in ("product_master", "usd_rates"))
     job = HourlyRevenue(spark, scratch_folder(spark, "hourly-revenue"), *masters)
     return job.replay(read_table(spark, data_dir, "sales_landing"), "dump_date")
 
 
 def released_sales(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the landed feed through `HoldAndRelease`."""
+    """Each sale as it was released on becoming complete, after the whole feed has arrived as a stream."""
     job = HoldAndRelease(spark, scratch_folder(spark, "hold-and-release"))
     return job.replay(read_table(spark, data_dir, "sales_landing"), "dump_date")

@@ -68,7 +68,7 @@ def ranked_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def streamed_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Stream the asked titles through `Recommendations`."""
+    """Each request's ranked list, after all asked titles have arrived as a stream."""
     calls = read_table(spark, data_dir, "title_calls")
     job = Recommendations(spark, scratch_folder(spark, "recommendations"), calls)
     return job.replay(calls.drop("body"), "call_id")

@@ -1,6 +1,7 @@
 """Building small tables, breaking jobs on purpose and comparing results."""
 
 from collections import Counter
+from concurrent.futures import ThreadPoolExecutor
 from contextlib import contextmanager
 from functools import cache
 from pathlib import Path
@@ -56,6 +57,12 @@ def stopped_at(owner, method):
             yield
 
 
+def side_by_side(spark, run, cases):
+    """A finished future of `run(session, case)` for each case. On small tables jobs mostly wait, so they overlap."""
+    with ThreadPoolExecutor(6) as pool:
+        return {case: pool.submit(run, spark.newSession(), case) for case in cases}
+
+
 def physical_plan(rows):
     """The plan as text."""
     return rows._jdf.queryExecution().executedPlan().toString()

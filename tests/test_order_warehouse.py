@@ -65,6 +65,16 @@ def test_lines_keep_their_order_when_files_are_split_between_tasks(spark, tmp_pa
     assert bag(numbered, "line_id", "line") == Counter(enumerate(lines))
 
 
+def test_a_file_that_was_changed_in_place_follows_all_earlier_ones(spark, tmp_path):
+    register = VersionedTable(spark, str(tmp_path / "register"))
+    for lines in (["north 1", "south 1"], ["north 2", "south 1"]):
+        for line in lines:
+            (tmp_path / line[:5]).mkdir(exist_ok=True)
+            (tmp_path / line[:5] / "orders.csv").write_text(line)
+        numbered = read_branch_files(spark, f"{tmp_path}/*/orders.csv", register)
+    assert bag(numbered, "line_id", "line") == Counter([(1, "south 1"), (2, "north 2")])
+
+
 @pytest.mark.parametrize(
     ("job", "key", "attributes"),
     [

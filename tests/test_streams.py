@@ -1,6 +1,5 @@
 """Streaming jobs give the batch result although rows come out of order and batches are replayed."""
 
-from concurrent.futures import ThreadPoolExecutor
 from datetime import date, datetime
 from pathlib import Path
 
@@ -17,7 +16,7 @@ from quayside.plans.titles import sql as title_sql
 from quayside.plans.titles.recommendations import Recommendations
 from quayside.sinks import versioned
 from quayside.sources.tables import read_table
-from tests.support import assert_matches_sql, bag, stopped_at, table
+from tests.support import assert_matches_sql, bag, side_by_side, stopped_at, table
 
 # Each job's feed, the tables that stand still beside it, and its result.
 JOBS = {
@@ -57,12 +56,12 @@ def run_in_disorder(spark, job_type, data_dir, folder):
 
 @pytest.fixture(scope="module")
 def results(spark, rough_dir, tmp_path_factory):
-    with pytest.MonkeyPatch.context() as patch, ThreadPoolExecutor(5) as pool:
+    def run(session, job):
+        return run_in_disorder(session, job, rough_dir, tmp_path_factory.mktemp(job.__name__))
+
+    with pytest.MonkeyPatch.context() as patch:
         patch.setattr(versioned, "COMPACTION_FAN_IN", 2)
-        return {
-            job: pool.submit(run_in_disorder, spark.newSession(), job, rough_dir, tmp_path_factory.mktemp("stream"))
-            for job in JOBS
-        }
+        return side_by_side(spark, run, JOBS)
 
 
 @pytest.mark.parametrize("job", JOBS)

@@ -4,12 +4,15 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.operators.joins import spread_join
+from quayside.functions.columns import none_null
+from quayside.operators.joins import lacking_key, spread_join
 from quayside.operators.validation import first_failure
+from quayside.sources.scratch import materialize, sized
 
 
 @dataclass(frozen=True)
@@ -24,53 +27,42 @@ class HoldRule:
         return first_failure({reason: F.isnotnull(column) for column, reason in self.reasons.items()})
 
 
-def reconcile(landed: DataFrame, held: DataFrame | None, rule: HoldRule) -> DataFrame:
-    """Match a delivery against the hold in one join; `valid_rows` and `next_hold` split the result.
+class Refined(NamedTuple):
+    """A delivery's complete records, and the new hold, whose records also have a `hold_reason`."""
 
-    A landed record comes out once per held record with its key, its missing values filled from
-    it, or once as it is. Held records that nothing matched come out with `carried` set. All have
-    the landed columns and a `hold_reason`.
-    """
-    if held is None:
-        return landed.withColumns({"hold_reason": rule.reason(), "carried": F.lit(False)})
-
-    columns = [name.lower() for name in landed.columns]
-    values = [name for name in columns if name != rule.key]
-    pairs = spread_join(
-        landed.select(rule.key, F.struct(*values).alias("new")),
-        held.select(rule.key, F.struct(*values, "hold_reason").alias("old")),
-        [rule.key],
-        "full",
-    )
-    carried = F.isnull("new")
-
-    def merged(name: str) -> Column:
-        new, old = F.col(f"new.{name}"), F.col(f"old.{name}")
-        return F.coalesce(new, old) if name in rule.reasons else F.when(carried, old).otherwise(new)
-
-    return pairs.withColumns({name: merged(name) for name in values}).select(
-        *columns,
-        F.when(carried, F.col("old.hold_reason")).otherwise(rule.reason()).alias("hold_reason"),
-        carried.alias("carried"),
-    )
+    valid: DataFrame
+    hold: DataFrame
 
 
-def valid_rows(reconciled: DataFrame) -> DataFrame:
-    """The landed records that are complete."""
-    return reconciled.where(~F.col("carried") & F.isnull("hold_reason")).drop("hold_reason", "carried")
+def refine(landed: DataFrame, held: DataFrame | None, rule: HoldRule, lossless: bool = False) -> Refined:
+    """Complete a delivery from the hold. The two are joined once for both results.
 
-
-def next_hold(reconciled: DataFrame, rule: HoldRule, lossless: bool = False) -> DataFrame:
-    """The landed records that are incomplete, and the held records that wait on.
+    A landed record comes out once per held record with its key, its missing values filled from
+    it, or once as it is. Those that are still incomplete enter the new hold.
 
     By default a held record waits on only if its key is certainly not in the delivery, in the
     sense of SQL's NOT IN: one null key in the delivery empties the old hold, and held records
     without a key are dropped. With `lossless`, every unmatched record waits on.
     """
-    carried = F.col("carried")
-    waits = F.lit(True)
+    if held is None:
+        return _split(landed, rule)
+
+    supplies = sized(held.select(rule.key, F.struct(*rule.reasons).alias("_held")))
+    filled = {name: F.coalesce(name, F.col("_held")[name]) for name in rule.reasons}
+    pairs = materialize(
+        spread_join(landed, supplies, [rule.key], "left")
+        .withColumns(filled)
+        .select(*landed.columns, F.isnotnull("_held").alias("_matched"))
+    )
+    waiting = lacking_key(held, pairs.where("_matched"), [rule.key])
     if not lossless:
         # NOT IN itself would broadcast every landed key; this needs one boolean, null if none landed.
-        keys_are_known = reconciled.where(~carried).agg(F.bool_and(F.isnotnull(rule.key))).scalar()
-        waits = keys_are_known.isNull() | (keys_are_known & F.isnotnull(rule.key))
-    return reconciled.where(F.when(carried, waits).otherwise(F.isnotnull("hold_reason"))).drop("carried")
+        keys_are_known = pairs.agg(F.bool_and(F.isnotnull(rule.key))).scalar()
+        waiting = waiting.where(keys_are_known.isNull() | (keys_are_known & F.isnotnull(rule.key)))
+    valid, incomplete = _split(pairs.drop("_matched"), rule)
+    return Refined(valid, incomplete.unionByName(waiting))
+
+
+def _split(records: DataFrame, rule: HoldRule) -> Refined:
+    is_complete = none_null(rule.reasons)
+    return Refined(records.where(is_complete), records.where(~is_complete).withColumn("hold_reason", rule.reason()))

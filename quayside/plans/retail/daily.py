@@ -13,13 +13,13 @@ from itertools import pairwise
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.operators.hold import next_hold, reconcile, valid_rows
+from quayside.operators.hold import refine
 from quayside.operators.joins import lacking_key
 from quayside.plans.retail.enrichment import Masters, enrich
 from quayside.plans.retail.layout import SALE_HOLD, DailyFolders, RetailLayout
 from quayside.session import run_together
 from quayside.sources.folders import completed_at, is_complete, write_note
-from quayside.sources.scratch import materialize, scratch_scope
+from quayside.sources.scratch import scratch_scope
 
 log = logging.getLogger(__name__)
 
@@ -66,11 +66,11 @@ class DailyBatch:
         """Complete the day's dump from the previous hold, and write its valid sales and new hold."""
         layout = self.layout
         landed = layout.dump_format.read(self.spark, layout.dumps.of(day))
-        sales = materialize(reconcile(landed, self._previous_hold(day), SALE_HOLD))
+        valid, hold = refine(landed, self._previous_hold(day), SALE_HOLD, layout.lossless_hold)
         run_together(
             self.spark,
-            lambda: layout.valid_format.write(valid_rows(sales), layout.valid.of(day)),
-            lambda: layout.hold_format.write(next_hold(sales, SALE_HOLD, layout.lossless_hold), layout.hold.of(day)),
+            lambda: layout.valid_format.write(valid, layout.valid.of(day)),
+            lambda: layout.hold_format.write(hold, layout.hold.of(day)),
         )
         log.info("Refined the dump of %s", day)
 

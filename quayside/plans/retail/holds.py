@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from quayside.functions.aggregates import sum_or_zero
 from quayside.functions.columns import none_null
-from quayside.operators.hold import next_hold, reconcile
+from quayside.operators.hold import refine
 from quayside.operators.joins import join_groups, lookup
 from quayside.operators.validation import first_failure
 from quayside.plans.retail.layout import SALE_COLUMNS, SALE_HOLD
@@ -71,16 +71,10 @@ def lossless_hold(spark: SparkSession, data_dir: str) -> DataFrame:
     open_rows = materialize(lookup(landed, steps, ["sale_id", "dump_date"], "inner"))
     (last_step,) = open_rows.agg(F.zeroifnull(F.max("step"))).first()
 
-    def refine(rows: DataFrame, hold: DataFrame | None) -> DataFrame:
-        return next_hold(reconcile(rows, hold, SALE_HOLD), SALE_HOLD, lossless=True)
-
-    def rows_of(step: int) -> DataFrame:
-        return open_rows.where(F.col("step") == step).drop("step")
-
-    hold, checkpoint = refine(rows_of(1), None), RollingCheckpoint()
+    hold, checkpoint = refine(open_rows.where(F.col("step") == 1), None, SALE_HOLD).hold, RollingCheckpoint()
     for step in range(2, last_step + 1):
-        hold = checkpoint.save(refine(rows_of(step), hold))
-    return hold.unionByName(refine(landed.where(F.isnull("sale_id")), None))
+        hold = checkpoint.save(refine(open_rows.where(F.col("step") == step), hold, SALE_HOLD, lossless=True).hold)
+    return hold.drop("step").unionByName(refine(landed.where(F.isnull("sale_id")), None, SALE_HOLD).hold)
 
 
 def hold_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -129,7 +123,7 @@ def _held_rows(step: Column) -> Column:
 def _follow_hold(dumps: Column, emptying_days: Column) -> Column:
     """One step per dump of a sale: the held rows that it `matched`, and how many pairs lack what."""
 
-    def refine(steps: Column, dump: Column) -> Column:
+    def add_step(steps: Column, dump: Column) -> Column:
         before = F.try_element_at(steps, F.lit(-1))
         emptied = F.exists(emptying_days, lambda day: (before["dump_date"] < day) & (day < dump["dump_date"]))
         meets_hold = F.isnotnull("sale_id") & (_held_rows(before) > 0) & ~emptied
@@ -143,7 +137,7 @@ def _follow_hold(dumps: Column, emptying_days: Column) -> Column:
         return F.concat(steps, F.array(step))
 
     counts = ", ".join(f"{name} bigint" for name in ("rows", "matched", *_GAPS))
-    return F.aggregate(dumps, F.array().cast(f"array<struct<dump_date date, {counts}>>"), refine)
+    return F.aggregate(dumps, F.array().cast(f"array<struct<dump_date date, {counts}>>"), add_step)
 
 
 def _with_balances(days: DataFrame) -> DataFrame:

@@ -15,10 +15,6 @@ from quayside.sources.scratch import materialize
 from quayside.sources.tables import distinct_days, read_table
 
 
-def _median(value: Column | str) -> Column:
-    return F.percentile_approx(value, 0.5)
-
-
 def _positive(number: Column) -> Column:
     return F.when(finite(number) > 0, number)
 
@@ -28,18 +24,20 @@ def estimate_quantities(training: DataFrame, sales: DataFrame) -> DataFrame:
 
     A sale's amount gives its quantity away once the unit price is known, and the tills reveal that
     price for each product and currency. Without an amount or such a price, the estimate is what is
-    usual for the product, or else for any sale. Medians keep discounts and typing errors out.
+    usual for the product, or else for any sale. Geometric means keep bulk orders from dominating.
     """
-    unit_prices = training.groupBy("product_id", "sale_currency").agg(
-        _median(_positive(F.col("sale_amount") / F.col("quantity_sold"))).alias("unit_price")
-    )
-    usual = training.groupBy("product_id").agg(_median("quantity_sold").alias("usual_quantity"))
-    estimate = F.coalesce(
-        F.rint(_positive(F.col("sale_amount") / F.col("unit_price"))),
-        "usual_quantity",
-        training.agg(_median("quantity_sold")).scalar(),
+    offers = materialize(
+        training.groupBy("product_id", "sale_currency").agg(
+            F.exp(F.avg(F.log(_positive(F.col("sale_amount") / F.col("quantity_sold"))))).alias("unit_price"),
+            F.sum(F.log("quantity_sold")).alias("log_quantities"),
+            F.count("*").alias("sales"),
+        )
     )
-    informed = lookup(lookup(sales, unit_prices, ["product_id", "sale_currency"]), usual, ["product_id"])
+    usual_quantity = F.exp(F.sum("log_quantities") / F.sum("sales")).alias("usual_quantity")
+    usual = offers.groupBy("product_id").agg(usual_quantity)
+    implied = _positive(F.try_divide("sale_amount", "unit_price"))
+    estimate = F.rint(F.coalesce(implied, "usual_quantity", offers.agg(usual_quantity).scalar()))
+    informed = lookup(lookup(sales, offers, ["product_id", "sale_currency"]), usual, ["product_id"])
     return informed.select(*sales.columns, F.greatest(estimate, F.lit(1.0)).alias("estimated_quantity"))
 
 

@@ -110,9 +110,12 @@ def without_empty_text(rows: DataFrame) -> DataFrame:
 
 def has_line_breaks(*tables: DataFrame) -> bool:
     """Whether any of the tables holds text that only a `multiline` format can carry."""
-    texts = (rows.select(F.concat_ws("", *_text_columns(rows)).alias("text")) for rows in tables)
-    text = F.col("text")
-    return reduce(DataFrame.union, texts).where(text.contains("\n") | text.contains("\r")).count() > 0
+
+    def broken_rows(rows: DataFrame) -> DataFrame:
+        fits_a_line = all_of(~F.col(name).contains(end) for name in _text_columns(rows) for end in "\r\n")
+        return rows.where(~fits_a_line).select()
+
+    return reduce(DataFrame.union, map(broken_rows, tables)).count() > 0
 
 
 def _text_columns(rows: DataFrame) -> list[str]:

@@ -4,7 +4,7 @@ import random
 
 import pytest
 
-from quayside.operators.hold import HoldRule, next_hold, reconcile, valid_rows
+from quayside.operators.hold import HoldRule, refine
 from tests.support import bag, final_plan, table
 
 RULE = HoldRule("id", {"quantity": "no quantity", "vendor": "no vendor"})
@@ -27,19 +27,19 @@ def delivery_and_hold(spark, ids):
 
 
 @pytest.mark.parametrize("ids", [[], [*range(10), *[6] * 20], [None, *range(10)]], ids=["empty", "hot id", "null id"])
-def test_one_join_gives_what_a_left_join_and_not_in_give(spark, any_size, ids):
+def test_refining_gives_what_a_left_join_and_not_in_give(spark, any_size, ids):
     tables = delivery_and_hold(spark, ids)
-    reconciled = reconcile(**tables, rule=RULE)
-    assert bag(valid_rows(reconciled)) == bag(spark.sql(VALID, **tables))
-    assert bag(next_hold(reconciled, RULE)) == bag(spark.sql(HOLD + "id NOT IN (SELECT id FROM {landed})", **tables))
+    valid, hold = refine(**tables, rule=RULE)
+    assert bag(valid) == bag(spark.sql(VALID, **tables))
+    assert bag(hold) == bag(spark.sql(HOLD + "id NOT IN (SELECT id FROM {landed})", **tables))
 
 
 def test_a_lossless_hold_survives_null_ids(spark):
     tables = delivery_and_hold(spark, [None, *range(10)])
     expected = spark.sql(HOLD + "NOT EXISTS (SELECT 1 FROM {landed} l WHERE l.id = old.id)", **tables)
-    assert bag(next_hold(reconcile(**tables, rule=RULE), RULE, lossless=True)) == bag(expected)
+    assert bag(refine(**tables, rule=RULE, lossless=True).hold) == bag(expected)
 
 
 def test_the_landed_ids_are_never_broadcast(spark, as_if_large):
-    hold = next_hold(reconcile(**delivery_and_hold(spark, list(range(10))), rule=RULE), RULE)
+    hold = refine(**delivery_and_hold(spark, list(range(10))), rule=RULE).hold
     assert "Broadcast" not in final_plan(hold)

@@ -83,8 +83,11 @@ def load_orders(spark: SparkSession, args: Namespace) -> None:
 
 
 def follow(spark: SparkSession, args: Namespace) -> None:
-    """Run a streaming job on a feed as it lands."""
-    STREAM_JOBS[args.job](spark, args.work).follow(args.landing, args.interval).awaitTermination()
+    """Run a streaming job on a feed as it lands, and present its table when it ends."""
+    job = STREAM_JOBS[args.job](spark, args.work)
+    job.follow(args.landing, args.interval).awaitTermination()
+    if job.has_run():
+        _present(job.result(), args)
 
 
 def find_slots(spark: SparkSession, args: Namespace) -> None:
@@ -161,7 +164,7 @@ def _parser() -> ArgumentParser:
     options.add_argument("files", help="a folder or glob of comma-separated order files")
     options.add_argument("warehouse", help="the warehouse's folder")
 
-    options = command("follow", follow)
+    options = command("follow", follow, result)
     options.add_argument("job", choices=STREAM_JOBS)
     options.add_argument("landing", help="the folder in which the feed lands: JSON lines for slots, else Parquet")
     options.add_argument("work", help="the folder for the job's checkpoint and tables")

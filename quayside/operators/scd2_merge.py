@@ -26,9 +26,7 @@ def mark_rivals(load: DataFrame, keys: Sequence[str]) -> DataFrame:
     return lookup(rows, contested, keys).withColumn("has_rivals", is_true(F.col("has_rivals")))
 
 
-def merge_changes(
-    loads: DataFrame, target: DataFrame, dimension: Dimension, stored_keys: DataFrame | None = None
-) -> DataFrame:
+def merge_changes(loads: DataFrame, target: DataFrame, dimension: Dimension) -> DataFrame:
     """The rows that the loads close or add when merged in turn, by `load_date` and `action`.
 
     close     a current row with another hash, now history and ending where the load's row starts
@@ -37,14 +35,14 @@ def merge_changes(
 
     A load has one row per key. Further loads cost no further pass over the target, since each
     load but a key's first meets only what the one before it added. A key with nothing but history
-    stays closed. Pass `stored_keys` if they are cheaper to get than from `target`.
+    stays closed. Of `target`, only the rows of the loads' keys are needed.
     """
     keys = list(dimension.keys)
     steps, step = _steps(loads, dimension), F.col("step")
     current = target.where(is_current() & F.isnotnull("hash_value")).select(*keys, dimension.stored(target))
     starts_unchanged = F.col("first_hash") == F.col("old.hash_value")
     known = lookup(current, steps, keys, "inner").withColumn("step", step - starts_unchanged.cast("int"))
-    unknown = lacking_key(steps, target if stored_keys is None else stored_keys, keys)
+    unknown = lacking_key(steps, target, keys)
 
     version = F.when(F.isnull("old"), step).otherwise(F.col("old.version") + step)
     ended = {"flag": F.lit(HISTORY), "end_date": F.col("new.start_date")}

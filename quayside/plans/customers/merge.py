@@ -70,7 +70,7 @@ class DimensionMerge(StreamJob):
         due = loads.where(~F.col("load_date").cast("string").isin(self.working.labels()))
         marked = materialize(mark_rivals(due, [*self.dimension.keys, "load_date"]))
         usable, rivals = (marked.where(F.col("has_rivals") == kind).drop("has_rivals") for kind in (False, True))
-        planned = merge_changes(usable, self.working.read(), self.dimension, self.working.keys())
+        planned = merge_changes(usable, self.working.rows_for(usable.select(*self.dimension.keys)), self.dimension)
         changes = materialize(planned, "load_date").select(planned.columns)
         # These two come first, because a load that the dimension has taken in is never seen again.
         run_together(

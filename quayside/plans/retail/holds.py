@@ -81,7 +81,7 @@ def hold_ledger(spark: SparkSession, data_dir: str) -> DataFrame:
     """Control totals of each day's refinement: rows landed, passed, held, carried over and lost.
 
     Counts are enough for this, so no row is ever paired: each sale's dumps are reduced to how many
-    rows lack what, and its hold is followed through them in one pass over the table.
+    rows lack what, and its hold is followed through them without a loop over the days.
     """
     landed = without_empty_text(read_table(spark, data_dir, "sales_landing"))
     no_quantity, no_vendor = F.isnull("quantity_sold"), F.isnull("vendor_id")

@@ -75,10 +75,6 @@ class VersionedTable(Store):
         stacked = self._scan(layers)
         return stacked.drop("commit_no") if len(layers) == 1 else self._resolved(stacked, min(layers))
 
-    def keys(self) -> DataFrame:
-        """The keys in the table, with repeats. No key ever leaves it, so this is a plain scan."""
-        return self._scan(self._layers_of(None)).select(self.key)
-
     def rows_for(self, keys: DataFrame) -> DataFrame:
         """The rows that equal a row of `keys` in its columns, which are part of the key if there is one."""
         layers = self._layers_of(None)

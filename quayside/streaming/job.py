@@ -12,7 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from quayside.session import run_together
 from quayside.sinks.versioned import VersionedTable
-from quayside.sources.folders import join_path
+from quayside.sources.folders import join_path, list_names
 from quayside.sources.landing import LandingZone
 from quayside.sources.scratch import scratch_folder
 
@@ -34,7 +34,11 @@ class StreamJob(ABC):
 
     @abstractmethod
     def result(self) -> DataFrame:
-        """The job's output table as it stands."""
+        """The job's output table as it stands. There is none until the job `has_run`."""
+
+    def has_run(self) -> bool:
+        """Whether the stream has finished a batch."""
+        return bool(list_names(self.spark, join_path(self.checkpoint, "commits")))
 
     def table(self, name: str, key: Sequence[str] = ()) -> VersionedTable:
         """One of the job's stored tables."""

@@ -11,7 +11,7 @@ from collections.abc import Callable
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter, StreamingQuery
 
-from quayside.session import default_settings
+from quayside.session import default_settings, is_local
 from quayside.sinks.versioned import VersionedTable
 from quayside.sources.scratch import scratch_scope
 
@@ -64,5 +64,7 @@ def for_each_batch(
 
 def _start(spark: SparkSession, writer: DataStreamWriter, checkpoint: str, interval: str | None) -> StreamingQuery:
     trigger = {"processingTime": interval} if interval else {"availableNow": True}
-    with default_settings(spark, STATE_SETTINGS):
+    # Each shuffle partition gets a state store, and Spark's default of 200 overwhelms one machine.
+    partitions = {"spark.sql.shuffle.partitions": str(spark.sparkContext.defaultParallelism)} if is_local(spark) else {}
+    with default_settings(spark, STATE_SETTINGS | partitions):
         return writer.option("checkpointLocation", checkpoint).trigger(**trigger).start()

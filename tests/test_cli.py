@@ -58,8 +58,9 @@ def test_find_slots_answers_a_misspelt_district_with_the_listed_ones(spark, resp
         find_slots(responses, "harbour")
 
 
-def test_alerts_go_on_from_where_the_command_ended(spark, responses, tmp_path):
+def test_alerts_go_on_from_where_the_command_ended(spark, responses, tmp_path, capsys):
     cli.main(["follow", "slot-alerts", str(responses), str(tmp_path / "work")])
+    assert "open_sessions" in capsys.readouterr().out
     alerts = Alerts(spark, str(tmp_path / "work"))
     following = alerts.follow(str(responses), interval="1 second")
     try:
@@ -73,6 +74,12 @@ def test_alerts_go_on_from_where_the_command_ended(spark, responses, tmp_path):
     assert bag(older, "call_id", "open_sessions", "alert") == Counter([(2, 0, False), (4, 2, True), (5, 0, False)])
 
 
+def test_following_a_feed_that_has_delivered_nothing_just_ends(spark, tmp_path, capsys):
+    (tmp_path / "landing").mkdir()
+    cli.main(["follow", "order-totals", str(tmp_path / "landing"), str(tmp_path / "work")])
+    assert not capsys.readouterr().out
+
+
 def test_recommend_ranks_by_rating_and_then_by_title_descending(spark, tmp_path):
     def similar(title, names):
         return "similar", title, json.dumps({"Similar": {"Results": [{"Name": name} for name in names]}})

@@ -39,9 +39,12 @@ KNOWN_SHAPES = (
 RANDOM = Shape("random", r"([A-Za-z0-9+/_-]{16,}={0,2})", 16)
 SHAPES = (*KNOWN_SHAPES, RANDOM)
 
-# The characters of keys. The space stands before the first of a string.
-ALPHABET = " " + digits + ascii_letters + "+/_-"
+# The characters of keys, class by class. The space stands before the first of a string.
+CLASSES = (" ", digits, ascii_lowercase, ascii_uppercase, "+", "/_-")
+ALPHABET = "".join(CLASSES)
 CODES = bytes.maketrans(ALPHABET.encode(), bytes(range(len(ALPHABET))))
+# This share of each model follows only the classes, so that the words of an unseen language do not look random.
+CLASS_SHARE = 0.3
 
 # The alphabets in which keys are commonly written: hex, base 32, base 36, base 62 and base 64.
 KEY_ALPHABETS = (
@@ -163,13 +166,21 @@ def redacted(text: Column | str, model: RandomnessModel, mask: str = "[SECRET]")
 
 
 def _transitions(triples: np.ndarray) -> np.ndarray:
-    """The chance of a character after two others, backed off to shorter contexts by Witten-Bell smoothing."""
-    chances = np.full(len(ALPHABET), 1 / len(ALPHABET))
+    """The chance of each character after each two others."""
+    sizes = np.array([len(characters) for characters in CLASSES])
+    class_of = np.repeat(np.arange(len(CLASSES)), sizes)
+    classes, class_triples = np.ix_(class_of, class_of, class_of), np.zeros([len(CLASSES)] * 3)
+    np.add.at(class_triples, classes, triples)
+    return (1 - CLASS_SHARE) * _smoothed(triples) + CLASS_SHARE * _smoothed(class_triples)[classes] / sizes[class_of]
+
+
+def _smoothed(triples: np.ndarray) -> np.ndarray:
+    """From counts to the chance of the last of three, backed off to shorter contexts as by Witten and Bell."""
+    chances = np.full(len(triples), 1 / len(triples))
     for counts in (triples.sum(axis=(0, 1)), triples.sum(axis=0), triples):
         novelty = np.maximum(np.count_nonzero(counts, axis=-1, keepdims=True), 1)
         chances = (counts + novelty * chances) / (counts.sum(axis=-1, keepdims=True) + novelty)
-    # An even share for every character keeps one odd triple from deciding a whole string.
-    return 0.95 * chances + 0.05 / len(ALPHABET)
+    return chances
 
 
 def _as_identifier(pair: Column) -> Column:
@@ -191,7 +202,8 @@ def _as_identifier(pair: Column) -> Column:
         return F.pmod(F.hash(pair, F.lit(purpose)), F.lit(choices))
 
     endings = F.array(F.format_string("-%d", 1990 + draw("year", 40)), F.format_string("_v%d", draw("version", 10)))
-    return F.concat_ws("", F.get(F.array(*spellings), draw("spelling", len(spellings))), F.get(endings, draw("end", 20)))
+    spelt = F.get(F.array(*spellings), draw("spelling", len(spellings)))
+    return F.concat_ws("", spelt, F.get(endings, draw("end", 20)))
 
 
 def _secrets(texts: pa.Array, model: RandomnessModel) -> list[list[tuple[str, int, int]]]:
@@ -202,7 +214,8 @@ def _secrets(texts: pa.Array, model: RandomnessModel) -> list[list[tuple[str, in
             text = texts[row].as_py()
             spans = [match.span(match.lastindex) for match in re.finditer(shape.pattern, text, re.ASCII)]
             if shape == RANDOM:
-                spans = [span for span in _uncovered(spans, found[row], len(text)) if model.is_random(text[slice(*span)])]
+                unknown = _uncovered(spans, found[row], len(text))
+                spans = [(start, end) for start, end in unknown if model.is_random(text[start:end])]
             found[row] += [(shape.kind, start, end) for start, end in spans if end - start >= shape.min_length]
     return [sorted(secrets, key=lambda secret: secret[1]) for secrets in found]
 

@@ -14,7 +14,7 @@ import unicodedata
 from array import array
 from bisect import bisect_right
 from collections.abc import Callable, Hashable
-from itertools import accumulate, zip_longest
+from itertools import zip_longest
 from operator import sub
 
 import numpy as np

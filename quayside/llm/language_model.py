@@ -129,8 +129,9 @@ def _exchange_counts(chunks: DataFrame, order: int, shards: int) -> DataFrame:
                 distinct, counts = np.unique(grams, return_counts=True)
                 owners, lengths = np.unique((distinct >> 32) * shards >> 32, return_counts=True)
                 sender = {name: chunk[name].take(np.zeros_like(owners)) for name in ("chunk", "role")}
-                lists = {"ngrams": list_array(distinct, lengths), "counts": list_array(counts.astype(np.int32), lengths)}
-                yield pa.record_batch(sender | {"order": np.full_like(owners, n), "shard": owners} | lists)
+                receiver = {"order": np.full_like(owners, n), "shard": owners}
+                lists = {"ngrams": list_array(distinct, lengths), "counts": list_array(np.int32(counts), lengths)}
+                yield pa.record_batch(sender | receiver | lists)
 
     address = "chunk long, role long, order long, shard long"
     return (

@@ -22,7 +22,7 @@ def sample_texts(docs: DataFrame, wanted: DataFrame, max_rows: int) -> DataFrame
 
 
 def labelled_texts(docs: DataFrame, labels: DataFrame, max_examples: int) -> DataFrame:
-    """`sample_texts` for rows of `doc_id` and `label`. Labels other than 0 and 1, and conflicting ones, are left out."""
+    """`sample_texts` for rows of `doc_id` and `label`. Labels that conflict, or are not 0 or 1, are left out."""
     agreed = (
         labels.select("doc_id", F.col("label").cast("int"))
         .where(F.col("label").isin(0, 1))

@@ -45,7 +45,8 @@ def with_url_verdicts(
     """
     _check_verdict(default)
     host, path = (F.regexp_extract(readable("url"), HOST_AND_PATH, group) for group in (1, 2))
-    unmatched = pages.withColumns({"host": _lower(host), "path": path, "rule": F.lit(None).cast(from_arrow_type(MATCH))})
+    no_match = F.lit(None).cast(from_arrow_type(MATCH))
+    unmatched = pages.withColumns({"host": _lower(host), "path": path, "rule": no_match})
     entries = rules.dropna(subset=["rule", "verdict"]).select(
         _lower(F.substring_index("rule", "/", 1)).alias("host"),
         F.regexp_replace("rule", "^[^/]+", "").alias("path"),

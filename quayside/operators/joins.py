@@ -43,18 +43,6 @@ def lacking_key(rows: DataFrame, other: DataFrame, keys: Sequence[str]) -> DataF
     return lookup(rows, other.select(*keys).distinct(), keys, "left_anti")
 
 
-def within_span(rows: DataFrame, other: DataFrame, column: str) -> DataFrame:
-    """The rows that could match `other` on `column`: nulls, and values within the range that it has.
-
-    Ahead of a join with a batch, this lets the scan of a large table skip whole row groups.
-    """
-    if is_small(rows):
-        return rows
-    value, value_type = F.col(column), other.select(column).schema[0].dataType
-    span = other.agg(F.min(value).cast("string"), F.max(value).cast("string")).first()
-    return rows.where(value.isNull() | value.between(*(F.lit(end).cast(value_type) for end in span)))
-
-
 def spread_join(left: DataFrame, right: DataFrame, keys: Sequence[str], how: str = "inner") -> DataFrame:
     """An inner, left or full join in which either side may have hot keys.
 

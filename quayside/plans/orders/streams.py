@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from quayside.functions.partitions import id_block
 from quayside.plans.orders.staging import MONEY_TOTAL, ORDER_LINE, accepted, rejected, stage, winners
 from quayside.session import run_together
 from quayside.sources.scratch import materialize, scratch_folder
@@ -26,7 +27,7 @@ class OrderTotals(StreamJob):
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
         self.quarantine = self.table("quarantine")
-        self.facts = self.table("order_lines", key=ORDER_LINE)
+        self.facts = self.table("order_lines", key=ORDER_LINE, partition_by=id_block("order_no"))
         self.totals = self.table("totals", key=["order_no"])
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:

@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.aggregates import latest_value
+from quayside.functions.partitions import id_block
 from quayside.plans.retail.layout import SALE_COLUMNS, SALE_VALUES
 from quayside.sinks.versioned import VersionedTable
-from quayside.sources.scratch import scratch_folder, scratch_scope
+from quayside.sources.scratch import materialize, scratch_folder, scratch_scope
 from quayside.sources.tables import distinct_days, read_table
 
 # Dumps are merged in order, so a stored row ranks before every line of the next one.
@@ -21,7 +22,7 @@ class CurrentSales:
     """One row per sale with the latest non-null value of each column. A dump is one commit."""
 
     def __init__(self, spark: SparkSession, path: str) -> None:
-        self.table = VersionedTable(spark, path, key=["sale_id"])
+        self.table = VersionedTable(spark, path, key=["sale_id"], partition_by=id_block("sale_id"))
 
     @scratch_scope()
     def merge_dump(self, lines: DataFrame, day: date) -> None:
@@ -55,7 +56,7 @@ def _combine(states: DataFrame) -> DataFrame:
 
 def upserted_sales(spark: SparkSession, data_dir: str) -> DataFrame:
     """Merge every dump in turn, and return each sale's state afterwards."""
-    landed = read_table(spark, data_dir, "sales_landing")
+    landed = materialize(read_table(spark, data_dir, "sales_landing"), "dump_date")
     sales = CurrentSales(spark, scratch_folder(spark, "current-sales"))
     for day in distinct_days(landed, "dump_date") or [date.today()]:
         sales.merge_dump(landed.where(F.col("dump_date") == day), day)

@@ -9,8 +9,9 @@ from pyspark.sql.streaming import StreamingQuery
 from quayside.functions.aggregates import latest_value, sum_or_zero
 from quayside.functions.columns import is_true, none_null
 from quayside.functions.dates import start_of_hour
+from quayside.functions.partitions import id_block
 from quayside.operators.dedup import keep_greatest
-from quayside.operators.joins import lookup, within_span
+from quayside.operators.joins import lookup
 from quayside.plans.retail.enrichment import latest_prices, list_amount, rate_history
 from quayside.plans.retail.holds import released_date
 from quayside.plans.retail.layout import SALE_COLUMNS, SALE_VALUES
@@ -35,7 +36,7 @@ class DistinctLines(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.lines = self.table("lines")
+        self.lines = self.table("lines", partition_by=F.to_date("sale_date"))
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         return for_each_batch(stream.select(SALE_COLUMNS), self._append, self.checkpoint, interval)
@@ -100,7 +101,7 @@ class HoldAndRelease(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str) -> None:
         super().__init__(spark, folder)
-        self.released = self.table("released")
+        self.released = self.table("released", partition_by=id_block("sale_id"))
         self.held = self.table("held")
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
@@ -117,7 +118,7 @@ class HoldAndRelease(StreamJob):
         # Releases are committed first. If the job stops before the hold is, the replayed batch
         # finds them here and arrives at the same hold.
         if self.released.exists():
-            sales = sales.join(within_span(self.released.read(), lines, "sale_id"), "sale_id", "left_anti")
+            sales = sales.join(self.released.rows_for(lines.select("sale_id")), "sale_id", "left_anti")
         sales, is_released = materialize(sales), F.isnotnull("released_date")
         days_held = F.datediff("released_date", "dump_date").alias("days_held")
         self.released.add(sales.where(is_released).select(*SALE_COLUMNS, "released_date", days_held), label)

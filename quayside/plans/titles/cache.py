@@ -62,7 +62,7 @@ def _combine(entries: DataFrame) -> DataFrame:
 
 def merged_cache(spark: SparkSession, data_dir: str, days_per_merge: int = 7) -> DataFrame:
     """Merge the call log into a new cache, some whole days at a time, and return the cache."""
-    calls = read_table(spark, data_dir, "title_calls").withColumn("day", F.to_date("fetched_at"))
+    calls = materialize(read_table(spark, data_dir, "title_calls").withColumn("day", F.to_date("fetched_at")), "day")
     cache = ResponseCache(spark, scratch_folder(spark, "response-cache"))
     days = distinct_days(calls, "day")
     for first in range(0, max(len(days), 1), days_per_merge):

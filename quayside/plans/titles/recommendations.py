@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from quayside.functions.partitions import id_block
 from quayside.operators.joins import lookup
 from quayside.operators.ordered import position, with_running
 from quayside.plans.titles.documents import asks, related_edges, title_links
@@ -48,7 +49,7 @@ class Recommendations(StreamJob):
 
     def __init__(self, spark: SparkSession, folder: str, calls: DataFrame) -> None:
         super().__init__(spark, folder)
-        self.lists = self.table("recommendations", key=["request_id"])
+        self.lists = self.table("recommendations", key=["request_id"], partition_by=id_block("request_id"))
         self._links = materialize(rated_links(calls))
 
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:

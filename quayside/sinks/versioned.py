@@ -16,6 +16,7 @@ from __future__ import annotations
 import json
 import logging
 from collections.abc import Callable, Sequence
+from dataclasses import dataclass
 from typing import NamedTuple
 from urllib.parse import quote, unquote
 from uuid import uuid4
@@ -25,10 +26,10 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from quayside.functions.columns import is_true
-from quayside.operators.joins import join_groups, within_span
+from quayside.operators.joins import join_groups
 from quayside.sources.folders import join_path, list_names, read_note, write_note
 from quayside.sources.scratch import materialize, scratch_scope, sized
-from quayside.sources.tables import Store, is_small
+from quayside.sources.tables import Store
 
 log = logging.getLogger(__name__)
 
@@ -45,25 +46,31 @@ class _Note(NamedTuple):
     schema: dict
 
 
+@dataclass(eq=False)
 class VersionedTable(Store):
     """A `Store` with upserts and numbered versions, counted from 0.
 
     Rows added with a `key` replace all earlier rows that have it; null equals null. Without a key,
     rows accumulate. With an `is_open` condition, only open rows are replaced, and only by closed ones.
+    `partition_by`, an expression over key columns, lets lookups skip the partitions that they do not touch.
     """
 
-    def __init__(self, spark: SparkSession, path: str, key: Sequence[str] = (), is_open: Column | None = None) -> None:
-        self.spark = spark
-        self.path = path
-        self.key = list(key)
+    spark: SparkSession
+    path: str
+    key: Sequence[str] = ()
+    is_open: Column | None = None
+    partition_by: Column | None = None
+
+    def __post_init__(self) -> None:
+        is_open, part, self.key = self.is_open, self.partition_by, list(self.key)
+        self._part = None if part is None else F.coalesce(part.cast("string"), F.lit("none"))
         self._replaceable, self._replacing = (F.lit(True), F.lit(True)) if is_open is None else (is_open, ~is_open)
-        self._rows_folder = join_path(path, "rows")
-        self._notes_folder = join_path(path, "commits")
+        self._rows_folder, self._notes_folder = join_path(self.path, "rows"), join_path(self.path, "commits")
         self._notes: dict[str, _Note] = {}
 
     def labels(self) -> list[str]:
         """The label of each version, oldest first; empty text where a commit had none."""
-        return [_label_of(name) for name in self._commits()]
+        return [unquote(name.partition(".")[2]) for name in self._commits()]
 
     def exists(self) -> bool:
         """Whether anything has been committed."""
@@ -72,40 +79,45 @@ class VersionedTable(Store):
     def read(self, version: int | None = None) -> DataFrame:
         """The table as it is now, or as it stood at `version`."""
         layers = self._layers_of(version)
-        stacked = self._scan(layers)
-        return stacked.drop("commit_no") if len(layers) == 1 else self._resolved(stacked, min(layers))
+        return self._resolved(self._scan(layers), list(layers))
 
     def rows_for(self, keys: DataFrame) -> DataFrame:
         """The rows that equal a row of `keys` in its columns, which are part of the key if there is one."""
-        layers = self._layers_of(None)
-        nearby = within_span(self._scan(layers), keys, keys.columns[0])
-        wanted = join_groups(nearby, keys if is_small(keys) else keys.distinct(), keys.columns, "left_semi")
-        # Only key columns are shuffled to find the hits. If these are few, whole rows never are.
-        if self.key and len(layers) > 1:
-            return self._without_replaced(nearby, sized(self._newest_commits(wanted)), "inner")
-        if not is_small(keys):
-            wanted = join_groups(nearby, sized(wanted.select(keys.columns).distinct()), keys.columns, "left_semi")
-        return wanted.drop("commit_no")
+        layers, keys = self._layers_of(None), sized(keys.distinct())
+        wanted = join_groups(self._scan(layers, keys), keys, keys.columns, "left_semi")
+        return self._resolved(materialize(wanted) if self.key and len(layers) > 1 else wanted, list(layers))
+
+    def lifetimes(self) -> DataFrame:
+        """Every row ever stored, with the version `since` which it stood and the first in which it no longer did."""
+        commits = self._commits()
+        ends = {number: last + 1 for last in range(len(commits)) for number in self._layers(commits, 0, last)}
+        stacked = self._scan({number: self._notes[commits[number]] for number in ends})
+        until = F.get(F.lit([ends[number] for number in sorted(ends)]), "commit_no")
+        if self.key:
+            changes = stacked.where(self._replacing).groupBy(self.key).agg(F.collect_set("commit_no").alias("_at"))
+            stacked = join_groups(stacked, changes, self.key, "left")
+            replaced_at = F.array_min(F.filter("_at", lambda number: number > F.col("commit_no")))
+            until = F.least(until, F.when(self._replaceable, replaced_at))
+        return stacked.withColumn("until", until).withColumnRenamed("commit_no", "since").drop("_at")
 
     def overwrite(self, rows: DataFrame, label: str = "") -> None:
         """Commit `rows` as the whole table. They may be derived from the table itself."""
-        commits = self._commits()
-        if not _has_label(commits, label):
-            self._commit(rows, len(commits), 0, label)
+        if not self._has(label):
+            self._commit(rows, len(self._commits()), 0, label)
 
     @scratch_scope()
     def add(self, rows: DataFrame, label: str = "") -> None:
         """Commit `rows` on top of the table: an upsert if it has a key, else an append."""
-        commits = self._commits()
-        if _has_label(commits, label):
+        if self._has(label):
             return
+        commits = self._commits()
         number = since = len(commits)
         absorbed = self._layers(commits, number + 1 - _compaction_span(number), number - 1)
         if absorbed:
             since = absorbed[min(absorbed)].since
             # Resolving reads the rows twice, which a stateful stream's batch must not be.
             stacked = self._scan(absorbed).unionByName(materialize(rows).withColumn("commit_no", F.lit(number)))
-            rows = self._resolved(stacked, min(absorbed))
+            rows = self._resolved(stacked, [*absorbed, number])
         self._commit(rows, number, since, label)
 
     def merge(self, updates: DataFrame, combine: Callable[[DataFrame], DataFrame], label: str = "") -> None:
@@ -113,28 +125,28 @@ class VersionedTable(Store):
 
         `updates` is read more than once, so it should be a stored table or cheap to derive from one.
         """
-        commits = self._commits()
-        if _has_label(commits, label):
+        if self._has(label):
             return
-        if commits:
+        if self.exists():
             updates = updates.unionByName(self.rows_for(updates.select(self.key)).select(updates.columns))
         self.add(combine(updates), label)
 
-    def restore(self, version: int) -> None:
-        """Make an earlier version current again, as a new version."""
-        self.overwrite(self.read(version))
+    def _has(self, label: str) -> bool:
+        return bool(label) and label in self.labels()
 
     def _commits(self) -> list[str]:
         return [name for name in list_names(self.spark, self._notes_folder) if name[0].isdigit()]
 
     def _commit(self, rows: DataFrame, number: int, since: int, label: str) -> None:
         note = _Note(f"commit_no={number}/attempt=a{uuid4().hex}", since, rows.schema.jsonValue())
-        rows.write.parquet(join_path(self._rows_folder, note.folder))
+        writer = rows.write
+        if self._part is not None:
+            writer = rows.withColumn("part", self._part).hint("rebalance", "part").write.partitionBy("part")
+        writer.parquet(join_path(self._rows_folder, note.folder))
         if len(self._commits()) != number:
             raise RuntimeError(f"Another writer committed to {self.path} in the meantime")
         name = f"{number:010d}.{quote(label, safe='')}"
         write_note(self.spark, self._notes_folder, name, json.dumps(note._asdict()))
-        self._notes[name] = note
         log.info("Committed version %d of %s %s", number, self.path, label)
 
     def _layers_of(self, version: int | None) -> dict[int, _Note]:
@@ -151,36 +163,24 @@ class VersionedTable(Store):
             name = commits[last]
             if name not in self._notes:
                 self._notes[name] = _Note(**json.loads(read_note(self.spark, self._notes_folder, name)))
-            layers[last] = self._notes[name]
-            last = self._notes[name].since - 1
+            layers[last], last = self._notes[name], self._notes[name].since - 1
         return layers
 
-    def _scan(self, layers: dict[int, _Note]) -> DataFrame:
-        schema = StructType.fromJson(layers[max(layers)].schema).add("commit_no", "integer")
+    def _scan(self, layers: dict[int, _Note], keys: DataFrame | None = None) -> DataFrame:
+        schema = StructType.fromJson(layers[max(layers)].schema).add("commit_no", "integer").add("part", "string")
         folders = [join_path(self._rows_folder, note.folder) for note in layers.values()]
-        reader = self.spark.read.schema(schema).option("basePath", self._rows_folder)
-        return reader.parquet(*folders).drop("attempt")
+        rows = self.spark.read.schema(schema).option("basePath", self._rows_folder).parquet(*folders)
+        if keys is not None and self._part is not None:
+            rows = rows.where(F.col("part").isin([part for (part,) in keys.select(self._part).distinct().collect()]))
+        return rows.drop("attempt", "part")
 
-    def _resolved(self, stacked: DataFrame, oldest: int) -> DataFrame:
-        if not self.key:
+    def _resolved(self, stacked: DataFrame, numbers: list[int]) -> DataFrame:
+        if not self.key or len(numbers) == 1:
             return stacked.drop("commit_no")
-        replacements = stacked.where((F.col("commit_no") > oldest) & self._replacing)
-        return self._without_replaced(stacked, self._newest_commits(replacements), "left")
-
-    def _newest_commits(self, stacked: DataFrame) -> DataFrame:
-        return stacked.groupBy(self.key).agg(F.max(F.when(self._replacing, F.col("commit_no"))).alias("_newest"))
-
-    def _without_replaced(self, stacked: DataFrame, newest: DataFrame, how: str) -> DataFrame:
+        replacements = stacked.where((F.col("commit_no") > min(numbers)) & self._replacing)
+        newest = replacements.groupBy(self.key).agg(F.max("commit_no").alias("_newest"))
         replaced = is_true((F.col("commit_no") < F.col("_newest")) & self._replaceable)
-        return join_groups(stacked, newest, self.key, how).where(~replaced).drop("commit_no", "_newest")
-
-
-def _label_of(commit_name: str) -> str:
-    return unquote(commit_name.partition(".")[2])
-
-
-def _has_label(commits: list[str], label: str) -> bool:
-    return bool(label) and label in map(_label_of, commits)
+        return join_groups(stacked, newest, self.key, "left").where(~replaced).drop("commit_no", "_newest")
 
 
 def _compaction_span(number: int) -> int:

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import tempfile
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 from contextvars import ContextVar
 from uuid import uuid4
@@ -14,7 +14,7 @@ from quayside.session import is_local
 from quayside.sources.folders import join_path, locate
 from quayside.sources.tables import is_small, write_table
 
-_made_in_scope: ContextVar[list[_ScratchTable]] = ContextVar("made_in_scope")
+_to_free: ContextVar[list[Callable[[], object]]] = ContextVar("to_free")
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -52,16 +52,22 @@ def sized(rows: DataFrame) -> DataFrame:
     return rows if is_small(rows) else materialize(rows)
 
 
+def cached(rows: DataFrame) -> DataFrame:
+    """The rows, kept by the executors to the end of the enclosing `scratch_scope`. Lost parts are computed again."""
+    _to_free.get([]).append(rows.unpersist)
+    return rows.persist()
+
+
 @contextmanager
 def scratch_scope() -> Iterator[None]:
-    """Free the scratch tables that a block or decorated function makes, once it has written its outputs."""
-    token = _made_in_scope.set([])
+    """Free what a block or decorated function stores and caches, once it has written its outputs."""
+    token = _to_free.set([])
     try:
         yield
     finally:
-        for table in _made_in_scope.get():
-            table.free()
-        _made_in_scope.reset(token)
+        for free in reversed(_to_free.get()):
+            free()
+        _to_free.reset(token)
 
 
 class RollingCheckpoint:
@@ -86,7 +92,7 @@ class _ScratchTable:
         self.rows = write_table(rows, folder, *partition_by)
         self._file_system, self._location = locate(rows.sparkSession, folder)
         self._file_system.deleteOnExit(self._location)
-        _made_in_scope.get([]).append(self)
+        _to_free.get([]).append(self.free)
 
     def free(self) -> None:
         self._file_system.cancelDeleteOnExit(self._location)

@@ -6,7 +6,7 @@ from abc import ABC, abstractmethod
 from collections.abc import Sequence
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
@@ -40,9 +40,9 @@ class StreamJob(ABC):
         """Whether the stream has finished a batch."""
         return bool(list_names(self.spark, join_path(self.checkpoint, "commits")))
 
-    def table(self, name: str, key: Sequence[str] = ()) -> VersionedTable:
+    def table(self, name: str, key: Sequence[str] = (), partition_by: Column | None = None) -> VersionedTable:
         """One of the job's stored tables."""
-        return VersionedTable(self.spark, join_path(self.folder, name), key)
+        return VersionedTable(self.spark, join_path(self.folder, name), key, partition_by=partition_by)
 
     def landing(self, folder: str) -> LandingZone:
         """The job's feed as it lands in `folder`."""

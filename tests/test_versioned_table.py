@@ -1,14 +1,16 @@
 """Atomic commits, upserts and earlier versions of a Parquet table."""
 
 import random
+import re
 from collections import Counter
 
 import pytest
 from pyspark.sql import functions as F
 
+from quayside.functions.partitions import ID_BLOCK_DIGITS, id_block
 from quayside.sinks import versioned
 from quayside.sinks.versioned import VersionedTable
-from tests.support import bag, stopped_at, table
+from tests.support import bag, physical_plan, stopped_at, table
 
 SCHEMA = "key int, value int"
 
@@ -30,6 +32,19 @@ def test_every_version_equals_a_dictionary_given_the_same_upserts(spark, keyed,
     assert [bag(reopened.read(number)) for number in range(7)] == [Counter(state.items()) for state in states[1:]]
     assert len({path.split("/attempt=")[0] for path in reopened.read().inputFiles()}) == 3
 
+    lifetimes = reopened.lifetimes().collect()
+    for number, state in enumerate(states[1:]):
+        assert Counter(row[:2] for row in lifetimes if row.since <= number < row.until) == Counter(state.items())
+
+
+def test_after_ten_batches_a_lookup_reads_only_its_partitions(spark, tmp_path, any_size):
+    log, block = VersionedTable(spark, str(tmp_path), partition_by=id_block("key")), 10**ID_BLOCK_DIGITS
+    for number in range(10):
+        log.add(table(spark, SCHEMA, [(number * block, number), (None, number)] if number else []))
+    found = log.rows_for(table(spark, "key int", [(3 * block,), (None,)]))
+    assert bag(found) == Counter([(3 * block, 3), *((None, number) for number in range(1, 10))])
+    assert re.search(r"PartitionFilters: \[part#\d+ IN \(\w+,\w+\)\]", physical_plan(found))
+
 
 def test_rows_for_finds_the_standing_rows_of_some_keys(spark, keyed, any_size):
     keyed.add(table(spark, SCHEMA, [(None, 0), (1, 0), (2, 0), (3, 0)]))
@@ -61,7 +76,7 @@ def test_restoring_adds_a_version(spark, tmp_path):
     log = VersionedTable(spark, str(tmp_path))
     for _ in range(2):
         log.add(table(spark, SCHEMA, [(1, 0)]))
-    log.restore(0)
+    log.overwrite(log.read(0))
     assert [log.read(number).count() for number in range(3)] == [1, 2, 1]
     with pytest.raises(LookupError):
         log.read(3)

@@ -3,17 +3,18 @@
 from __future__ import annotations
 
 from datetime import date
-from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
+from quayside.functions.aggregates import sum_or_zero
+from quayside.functions.columns import none_null
 from quayside.operators.scd2 import HISTORY, Dimension, is_current
 from quayside.operators.scd2_merge import mark_rivals, merge_changes
 from quayside.session import run_together
 from quayside.sinks.versioned import VersionedTable
-from quayside.sources.folders import join_path
+from quayside.sources.folders import join_path, list_names, write_note
 from quayside.sources.scratch import materialize, scratch_folder, scratch_scope
 from quayside.sources.tables import ParquetFolder, Store, distinct_days, read_table, table_path
 from quayside.streaming.job import StreamJob
@@ -25,9 +26,8 @@ CUSTOMERS = Dimension(keys=["id"], tracked=["job", "address"])
 class DimensionMerge(StreamJob):
     """A working copy of a dimension into which loads are merged, one `load_date` at a time.
 
-    `working`      the dimension: version 0 as it was copied, then one version per load
-    `change_feed`  the rows that each load closed or added, by `load_date` and `action`
-    `quarantine`   the rows that were skipped because their key came with rival values
+    `working`     the dimension: a version for each copy of the target, and one per load
+    `quarantine`  the rows that were skipped because their key came with rival values
 
     A load is one commit of the working table, labelled with its date. It takes effect wholly or
     not at all, and a load that comes again, after a restart or from the source, is not applied twice.
@@ -39,8 +39,9 @@ class DimensionMerge(StreamJob):
         # A load closes either all of a key's current rows with some hash or none of them.
         row_key = [*dimension.keys, "hash_value"]
         self.working = VersionedTable(spark, join_path(folder, "dimension"), row_key, is_open=is_current())
-        self.change_feed = self.table("change_feed")
-        self.quarantine = self.table("quarantine")
+        self.quarantine = self.table("quarantine", key=["load_date"])
+        self._planned_changes = self.table("change_feed", key=["load_date"])
+        self._receipts = join_path(folder, "published")
 
     @property
     def feed_schema(self) -> str:
@@ -53,34 +54,53 @@ class DimensionMerge(StreamJob):
 
         With `load_date`, the whole source is the load of that day and needs no such column.
         """
-        self.copy_once(target)
+        self.copy_target(target)
         loads = source.read()
         self.merge_loads(loads.withColumn("load_date", F.lit(load_date)) if load_date else loads)
-        target.overwrite(self.working.read())
+        self._publish(target)
         return target.read()
 
-    def copy_once(self, target: Store) -> None:
-        """Start the working table from `target`, unless an earlier run has. From then on the job owns `target`."""
-        if not self.working.exists():
+    def copy_target(self, target: Store) -> None:
+        """Start the working table afresh from `target`, so that what others have changed there stands.
+
+        The exception is a run that stopped before it had overwritten `target`: its table is carried on.
+        """
+        if not self.working.exists() or self._is_published():
             self.working.overwrite(target.read())
+            self._note_published()
 
     @scratch_scope()
     def merge_loads(self, loads: DataFrame) -> None:
-        """Merge, oldest first, the loads that have not been merged yet."""
-        due = loads.where(~F.col("load_date").cast("string").isin(self.working.labels()))
-        marked = materialize(mark_rivals(due, [*self.dimension.keys, "load_date"]))
+        """Merge, oldest first, the loads that have not been merged yet. One older than a merged one is refused."""
+        merged, keys = self.working.labels(), list(self.dimension.keys)
+        stored_keys = {name: F.col(name).cast(kind) for name, kind in self.working.read().select(keys).dtypes}
+        due = loads.where(~F.col("load_date").cast("string").isin(merged)).withColumns(stored_keys)
+        marked = materialize(mark_rivals(due, [*keys, "load_date"]))
+        days = distinct_days(marked, "load_date")
+        if not days and self._planned_changes.exists():
+            return
+        if days and days[0].isoformat() < max(merged):
+            raise ValueError(f"The load of {days[0]} is older than the last one merged, {max(merged)}")
+
         usable, rivals = (marked.where(F.col("has_rivals") == kind).drop("has_rivals") for kind in (False, True))
-        planned = merge_changes(usable, self.working.rows_for(usable.select(*self.dimension.keys)), self.dimension)
+        planned = merge_changes(usable, self.working.rows_for(usable.select(keys)), self.dimension)
         changes = materialize(planned, "load_date").select(planned.columns)
         # These two come first, because a load that the dimension has taken in is never seen again.
+        # A row without an action makes even a load that changes nothing replace what a stopped run planned.
+        each_load = self.spark.range(1).select(F.explode(F.lit(days).cast("array<date>")).alias("load_date"))
         run_together(
             self.spark,
-            lambda: _append_new_loads(self.quarantine, rivals),
-            lambda: _append_new_loads(self.change_feed, changes),
+            lambda: self.quarantine.add(rivals),
+            lambda: self._planned_changes.add(changes.unionByName(each_load, allowMissingColumns=True)),
         )
-        for day in distinct_days(marked, "load_date"):
+        for day in days:
             self.working.add(changes.where(F.col("load_date") == day).drop("load_date", "action"), day.isoformat())
 
+    def change_feed(self) -> DataFrame:
+        """The rows that each load closed or added, by `load_date` and `action`, once that load has taken effect."""
+        in_effect = F.col("load_date").cast("string").isin(self.working.labels())
+        return self._planned_changes.read().where(in_effect & F.isnotnull("action"))
+
     def start(self, stream: DataFrame, interval: str | None = None) -> StreamingQuery:
         return for_each_batch(stream, lambda loads, _label: self.merge_loads(loads), self.checkpoint, interval)
 
@@ -93,29 +113,48 @@ class DimensionMerge(StreamJob):
         The loads that this undoes stay in the change feed and count as merged, so that the next run
         does not bring a bad one back. Send corrected rows under a new `load_date`.
         """
-        self.working.restore(snapshot_no)
-        target.overwrite(self.working.read())
+        self.working.overwrite(self.working.read(snapshot_no))
+        self._publish(target)
 
     def snapshot_summary(self) -> DataFrame:
-        """One row of counts per version of the working table, each read back by its number."""
-        snapshots = (
-            self.working.read(number).agg(
-                F.lit(number).alias("snapshot_no"),
-                F.lit(label).try_cast("date").alias("load_date"),
-                F.count("*").alias("total_rows"),
-                F.count_if(is_current()).alias("current_rows"),
-                F.count_if(F.col("flag") == HISTORY).alias("history_rows"),
-                F.count_distinct(*self.dimension.keys).alias("distinct_ids"),
-                F.max("version").alias("max_version"),
-            )
-            for number, label in enumerate(self.working.labels())
+        """One row of counts per version of the working table, from the versions in which each stored row stands."""
+        keys, labels = self.dimension.keys, self.working.labels()
+        counted = {"total_rows": F.lit(True), "current_rows": is_current(), "history_rows": F.col("flag") == HISTORY}
+        counts = [F.count_if(kind).alias(name) for name, kind in counted.items()]
+        totals = [*(sum_or_zero(name).alias(name) for name in counted), F.max("max_version").alias("max_version")]
+        # An id is counted by one of its lifetimes only from where its earlier ones end.
+        earlier = Window.partitionBy(*keys).orderBy("since", "until").rowsBetween(Window.unboundedPreceding, -1)
+        counts_from = F.when(none_null(keys), F.greatest("since", F.max("until").over(earlier)))
+        standing = (
+            self.working.lifetimes()
+            .groupBy(*keys, "since", "until")
+            .agg(*counts, F.max("version").alias("max_version"))
+            .withColumn("counts_from", counts_from)
+            .groupBy("since", "until", "counts_from")
+            .agg(*totals, F.count("*").alias("ids"))
+            .withColumn("snapshot_no", F.explode(F.sequence("since", F.col("until") - 1)))
+        )
+        every_snapshot = self.spark.range(len(labels)).select(F.col("id").cast("int").alias("snapshot_no"))
+        ids = F.when(F.col("snapshot_no") >= F.col("counts_from"), F.col("ids"))
+        return (
+            standing.unionByName(every_snapshot, allowMissingColumns=True)
+            .groupBy("snapshot_no")
+            .agg(*totals, sum_or_zero(ids).alias("distinct_ids"))
+            .withColumn("load_date", F.get(F.lit(labels), "snapshot_no").try_cast("date"))
+            .select("snapshot_no", "load_date", *counted, "distinct_ids", "max_version")
         )
-        return reduce(DataFrame.union, snapshots)
 
+    def _publish(self, target: Store) -> None:
+        if not self._is_published():
+            target.overwrite(self.working.read())
+            self._note_published()
+
+    def _is_published(self) -> bool:
+        """Whether the target has held the working table's latest version."""
+        return str(len(self.working.labels()) - 1) in list_names(self.spark, self._receipts)
 
-def _append_new_loads(table: VersionedTable, rows: DataFrame) -> None:
-    stored_days = distinct_days(table.read(), "load_date") if table.exists() else []
-    table.add(rows.where(~F.col("load_date").isin(stored_days)))
+    def _note_published(self) -> None:
+        write_note(self.spark, self._receipts, str(len(self.working.labels()) - 1))
 
 
 def _stored(spark: SparkSession, data_dir: str, name: str) -> ParquetFolder:
@@ -124,7 +163,7 @@ def _stored(spark: SparkSession, data_dir: str, name: str) -> ParquetFolder:
 
 def _customer_merge(spark: SparkSession, data_dir: str) -> DimensionMerge:
     merge = DimensionMerge(spark, scratch_folder(spark, "customer-merge"), CUSTOMERS)
-    merge.copy_once(_stored(spark, data_dir, "customer_target"))
+    merge.copy_target(_stored(spark, data_dir, "customer_target"))
     return merge
 
 
@@ -140,7 +179,7 @@ def change_feed(spark: SparkSession, data_dir: str) -> DataFrame:
     """The rows that each load closed or added, for systems that follow the dimension."""
     merge = _customer_merge(spark, data_dir)
     merge.merge_loads(read_table(spark, data_dir, "customer_source"))
-    return merge.change_feed.read()
+    return merge.change_feed()
 
 
 def snapshot_summary(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -3,6 +3,7 @@
 from collections import Counter
 from datetime import date
 from hashlib import sha1
+from unittest.mock import patch
 
 import pytest
 
@@ -67,13 +68,75 @@ def test_a_restart_goes_on_with_the_load_that_had_not_taken_effect(spark, merge,
     restarted = DimensionMerge(spark, merge.folder, DIMENSION)
     assert bag(restarted.run(source, target)) == Counter(MERGED)
     assert bag(restarted.quarantine.read(), "id", "job") == Counter([(2, "pilot"), (2, "poet")])
-    assert bag(restarted.change_feed.read(), "load_date", "action") == Counter(
+    assert bag(restarted.change_feed(), "load_date", "action") == Counter(
         (day, action) for day in (FIRST, SECOND) for action in ("close", "succeed", "insert")
     )
 
 
+def replayed(feed):
+    """The stored rows after a follower has applied the feed to them."""
+    rows = list(STORED)
+    for _, action, *row in feed.orderBy("load_date", "action").collect():
+        if action == "close":
+            rows.remove((*row[:2], "N", *row[3:-1], date.max))
+        rows.append(tuple(row))
+    return Counter(rows)
+
+
+def test_between_two_loads_the_feed_shows_only_those_in_effect(spark, merge, source, target):
+    third, commit = date(2024, 2, 19), merge.working.add
+
+    def stop_at_third(rows, label):
+        if label == str(third):
+            raise OSError("stopped on purpose")
+        commit(rows, label)
+
+    source.overwrite(table(spark, SOURCE, FIRST_LOAD + SECOND_LOAD + load_of(third, (4, "mistaken"))))
+    with patch.object(merge.working, "add", stop_at_third), pytest.raises(OSError, match="on purpose"):
+        merge.run(source, target)
+    assert replayed(merge.change_feed()) == bag(merge.result()) == Counter(MERGED)
+
+    source.overwrite(table(spark, SOURCE, load_of(third, (4, "new"))))
+    assert bag(merge.run(source, target)) == replayed(merge.change_feed()) == Counter(MERGED)
+
+
+def test_edits_between_runs_survive_and_an_older_load_is_refused(spark, merge, source, target):
+    merge.run(source, target)
+    edited, third = [*MERGED[1:], version(7, "by hand", 1)], date(2024, 2, 19)
+    target.overwrite(table(spark, TARGET, edited))
+    source.overwrite(table(spark, SOURCE, FIRST_LOAD + load_of(third, (8, "late"))))
+    expected = Counter([*edited, version(8, "late", 1, third)])
+    assert bag(merge.run(source, target)) == expected
+    assert sorted(bag(merge.snapshot_summary(), "snapshot_no", "total_rows", "distinct_ids")) == [
+        (0, 3, 3),
+        (1, 5, 3),
+        (2, 7, 4),
+        (3, 7, 4),
+        (4, 8, 5),
+    ]
+
+    source.overwrite(table(spark, SOURCE, load_of(date(2024, 2, 14), (8, "earlier"))))
+    with pytest.raises(ValueError, match="older than the last one merged"):
+        merge.run(source, target)
+    assert bag(target.read()) == expected
+
+
+@pytest.mark.parametrize(
+    ("stored_type", "stored", "sent_type", "sent"),
+    [
+        ("binary", [b"\x90\x01", b"\xa0\x02"], "binary", [b"\x90\x01", b"\xa0\x02"]),
+        ("bigint", [9, 10], "string", ["9", "10"]),
+    ],
+    ids=["binary", "text against numbers"],
+)
+def test_keys_of_any_type_find_their_rows(spark, merge, source, target, any_size, stored_type, stored, sent_type, sent):
+    target.overwrite(table(spark, TARGET.replace("int", stored_type, 1), [version(key, "old", 1) for key in stored]))
+    source.overwrite(table(spark, SOURCE.replace("int", sent_type), load_of(FIRST, *((key, "new") for key in sent))))
+    assert bag(merge.run(source, target), "job", "flag", "version") == {("old", "Y", 1): 2, ("new", "N", 2): 2}
+
+
 def test_a_load_delivered_again_is_not_applied_twice(spark, merge, target, tmp_path):
-    merge.copy_once(target)
+    merge.copy_target(target)
     landing = merge.landing(str(tmp_path / "landing"))
     for delivery in (FIRST_LOAD, FIRST_LOAD + SECOND_LOAD):
         landing.deliver(table(spark, SOURCE, delivery))

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping
+from collections.abc import Callable, Mapping
 from dataclasses import dataclass
 from typing import NamedTuple
 
@@ -34,8 +34,14 @@ class Refined(NamedTuple):
     hold: DataFrame
 
 
-def refine(landed: DataFrame, held: DataFrame | None, rule: HoldRule, lossless: bool = False) -> Refined:
-    """Complete a delivery from the hold. The two are joined once for both results.
+def refine(
+    landed: DataFrame,
+    held: DataFrame | None,
+    rule: HoldRule,
+    lossless: bool = False,
+    keep: Callable[[DataFrame], DataFrame] = materialize,
+) -> Refined:
+    """Complete a delivery from the hold. The two are joined once, and `keep` holds that for both results.
 
     A landed record comes out once per held record with its key, its missing values filled from
     it, or once as it is. Those that are still incomplete enter the new hold.
@@ -49,7 +55,7 @@ def refine(landed: DataFrame, held: DataFrame | None, rule: HoldRule, lossless:
 
     supplies = sized(held.select(rule.key, F.struct(*rule.reasons).alias("_held")))
     filled = {name: F.coalesce(name, F.col("_held")[name]) for name in rule.reasons}
-    pairs = materialize(
+    pairs = keep(
         spread_join(landed, supplies, [rule.key], "left")
         .withColumns(filled)
         .select(*landed.columns, F.isnotnull("_held").alias("_matched"))

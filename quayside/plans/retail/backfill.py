@@ -12,7 +12,7 @@ from quayside.plans.retail.daily import DailyBatch
 from quayside.plans.retail.enrichment import Masters
 from quayside.plans.retail.layout import SALE_HOLD, RetailLayout
 from quayside.session import run_together
-from quayside.sources.delimited import has_line_breaks
+from quayside.sources.delimited import with_line_breaks
 from quayside.sources.folders import join_path, list_names, publish
 from quayside.sources.scratch import scratch_folder
 from quayside.sources.tables import read_table
@@ -36,15 +36,15 @@ def export_masters(masters: Masters, layout: RetailLayout) -> None:
     run_together(masters.products.sparkSession, *writes)
 
 
-def _new_batch(spark: SparkSession, *tables: DataFrame) -> DailyBatch:
-    folder = scratch_folder(spark, "retail")
-    layout = RetailLayout(join_path(folder, "Inputs"), join_path(folder, "Outputs"), multiline=has_line_breaks(*tables))
-    return DailyBatch(spark, layout)
+def scratch_batch(spark: SparkSession, **tables: DataFrame) -> DailyBatch:
+    """A batch over new, empty folders, in formats that can carry the given kinds of file."""
+    inputs, outputs = (join_path(scratch_folder(spark, "retail"), name) for name in ("Inputs", "Outputs"))
+    return DailyBatch(spark, RetailLayout(inputs, outputs, multiline=with_line_breaks(tables)))
 
 
 def _refined_batch(spark: SparkSession, data_dir: str) -> DailyBatch:
     landed = read_table(spark, data_dir, "sales_landing")
-    batch = _new_batch(spark, landed)
+    batch = scratch_batch(spark, sales=landed)
     export_dumps(landed, batch.layout)
     for day in batch.layout.dumps.days(spark):
         batch.refine(day)
@@ -53,7 +53,7 @@ def _refined_batch(spark: SparkSession, data_dir: str) -> DailyBatch:
 
 def _landed_batch(spark: SparkSession, data_dir: str) -> DailyBatch:
     landed, masters = read_table(spark, data_dir, "sales_landing"), Masters.from_tables(spark, data_dir)
-    batch = _new_batch(spark, landed, *masters)
+    batch = scratch_batch(spark, sales=landed, **masters._asdict())
     run_together(spark, lambda: export_dumps(landed, batch.layout), lambda: export_masters(masters, batch.layout))
     return batch
 
@@ -76,7 +76,7 @@ def lost_sales(spark: SparkSession, data_dir: str) -> DataFrame:
 def complete_sales_report(spark: SparkSession, data_dir: str) -> DataFrame:
     """Enrich, in one run, all sales that landed with their quantity and vendor."""
     landed, masters = read_table(spark, data_dir, "sales_landing"), Masters.from_tables(spark, data_dir)
-    batch = _new_batch(spark, landed, *masters)
+    batch = scratch_batch(spark, sales=landed, **masters._asdict())
     layout = batch.layout
     day = landed.agg(F.max("dump_date")).first()[0] or date.today()
     run_together(

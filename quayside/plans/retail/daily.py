@@ -7,7 +7,7 @@ import time
 from collections.abc import Callable
 from dataclasses import dataclass
 from datetime import date
-from functools import partial, reduce
+from functools import cache, partial, reduce
 from itertools import pairwise
 
 from pyspark.sql import DataFrame, SparkSession
@@ -16,15 +16,18 @@ from pyspark.sql import functions as F
 from quayside.operators.hold import refine
 from quayside.operators.joins import lacking_key
 from quayside.plans.retail.enrichment import Masters, enrich
-from quayside.plans.retail.layout import SALE_HOLD, DailyFolders, RetailLayout
+from quayside.plans.retail.layout import SALE_COLUMNS, SALE_HOLD, DailyFolders, RetailLayout
 from quayside.session import run_together
-from quayside.sources.folders import completed_at, is_complete, write_note
-from quayside.sources.scratch import scratch_scope
+from quayside.sources.delimited import DelimitedFormat
+from quayside.sources.folders import completed_at, fingerprint, is_complete, write_note
+from quayside.sources.scratch import cached, materialize, scratch_scope
 
 log = logging.getLogger(__name__)
 
 # Left in a day's report folder once that report has also been written to `Final`.
 PUBLISHED_MARKER = "_PUBLISHED"
+# Left in a day's hold folder once the day is refined, with the fingerprint of the files that were read for it.
+REFINED_MARKER = "_REFINED_{}"
 
 
 class IncompleteFolderError(RuntimeError):
@@ -49,43 +52,66 @@ class DailyBatch:
         self._attempt(self.refine, day)
         self._attempt(self.report, day)
 
+    @scratch_scope()
     def catch_up(self, until: date = date.max) -> None:
         """Finish the days that landed before `until`, in order, leaving completed tasks alone.
 
-        A task is also due if what it reads has been rewritten since, so a corrected day carries
-        through to the later ones. A refinement needs only the hold of the day before, so it runs
-        while that day is reported.
+        A task is also due if the files that it read have changed since, so a dump file that lands
+        late or is corrected carries through to the later days. A refinement needs only the hold of
+        the day before, so it runs while that day is reported. The master files are parsed once.
         """
         days = [day for day in self.layout.dumps.days(self.spark) if day < until]
+        masters = cache(self._stored_masters)
         for previous, day in pairwise([None, *days, None]):
-            tasks = partial(self._report_if_due, previous), partial(self._refine_if_due, day, previous)
-            run_together(self.spark, *tasks)
+            run_together(self.spark, partial(self._report_if_due, previous, masters), partial(self._refine_if_due, day))
 
     @scratch_scope()
     def refine(self, day: date) -> None:
         """Complete the day's dump from the previous hold, and write its valid sales and new hold."""
-        layout = self.layout
+        layout, previous_hold = self.layout, self._previous_hold(day)
+        # Taken before reading, so that a file which lands meanwhile makes the day due again.
+        marker = self._refined_marker(day)
         landed = layout.dump_format.read(self.spark, layout.dumps.of(day))
-        valid, hold = refine(landed, self._previous_hold(day), SALE_HOLD, layout.lossless_hold)
+        held = layout.hold_format.read(self.spark, previous_hold) if previous_hold else None
+        valid, hold = refine(landed, held, SALE_HOLD, layout.lossless_hold, keep=cached)
         run_together(
             self.spark,
             lambda: layout.valid_format.write(valid, layout.valid.of(day)),
             lambda: layout.hold_format.write(hold, layout.hold.of(day)),
         )
+        write_note(self.spark, layout.hold.of(day), marker)
         log.info("Refined the dump of %s", day)
 
     def enrich(self, day: date) -> None:
         """Overwrite `Final` with the report of the day's valid sales."""
-        self.layout.final_format.write(self._enriched(day), self.layout.final)
+        self.layout.final_format.write(self._enriched(day, self._masters()), self.layout.final)
 
-    def report(self, day: date) -> None:
+    def report(self, day: date, masters: Masters | None = None) -> None:
         """Like `enrich`, by way of a dated copy that stays and that shows the day to be finished."""
         folder = self.layout.reports.of(day)
-        self._enriched(day).write.mode("overwrite").parquet(folder)
+        self._enriched(day, masters or self._masters()).write.mode("overwrite").parquet(folder)
         self.layout.final_format.write(self._read_reports(folder), self.layout.final)
         write_note(self.spark, folder, PUBLISHED_MARKER)
         log.info("Reported the sales of %s", day)
 
+    def corrections(self) -> DataFrame:
+        """Catch up, and return the sales whose number of rows in a day's Valid or Hold `folder` that changed.
+
+        Only the days from the first one that is due are counted, before and after.
+        """
+        due = (day for day in self.layout.dumps.days(self.spark) if not self._is_refined(day))
+        since = next(due, date.max)
+        before = materialize(self._published(since))
+        self.catch_up()
+        is_before = F.col("is_before")
+        return (
+            before.withColumn("is_before", F.lit(True))
+            .union(self._published(since).withColumn("is_before", F.lit(False)))
+            .groupBy(before.columns)
+            .agg(F.count_if(is_before).alias("rows_before"), F.count_if(~is_before).alias("rows_after"))
+            .where(F.col("rows_before") != F.col("rows_after"))
+        )
+
     def final_report(self) -> DataFrame:
         """The report of the day that was enriched last."""
         return self.layout.final_format.read(self.spark, self._completed(self.layout.final))
@@ -134,22 +160,37 @@ class DailyBatch:
         counts = (F.count_if(F.col("stage") == name).alias(name) for name in stages)
         return reduce(DataFrame.union, tagged).groupBy("dump_date").agg(*counts)
 
-    def _enriched(self, day: date) -> DataFrame:
-        layout = self.layout
-        sales = layout.valid_format.read(self.spark, self._completed(layout.valid.of(day)))
-        masters = {name: file.read(self.spark, folder) for name, (folder, file) in layout.master_files.items()}
-        return enrich(sales, Masters(**masters), layout.keep_landed_amounts)
+    def _published(self, since: date) -> DataFrame:
+        def sales_in(name: str, folders: DailyFolders, file: DelimitedFormat) -> DataFrame:
+            paths = (folders.of(day) for day in folders.days(self.spark) if day >= since)
+            rows = file.read(self.spark, [path for path in paths if is_complete(self.spark, path)])
+            return _with_dump_date(rows, folders).select("dump_date", F.lit(name).alias("folder"), *SALE_COLUMNS)
+
+        valid = sales_in("Valid", self.layout.valid, self.layout.valid_format)
+        return valid.union(sales_in("Hold", self.layout.hold, self.layout.hold_format))
+
+    def _masters(self) -> Masters:
+        files = self.layout.master_files
+        return Masters(**{name: file.read(self.spark, folder) for name, (folder, file) in files.items()})
+
+    def _stored_masters(self) -> Masters:
+        return Masters(*run_together(self.spark, *(partial(materialize, rows) for rows in self._masters())))
+
+    def _enriched(self, day: date, masters: Masters) -> DataFrame:
+        sales = self.layout.valid_format.read(self.spark, self._completed(self.layout.valid.of(day)))
+        return enrich(sales, masters, self.layout.keep_landed_amounts)
 
     def _read_reports(self, *folders: str) -> DataFrame:
         return self.spark.read.schema(self.layout.final_format.schema).parquet(*folders)
 
-    def _refine_if_due(self, day: date | None, previous: date | None) -> None:
-        if day and _is_due(self._refined_at(day), self._refined_at(previous) if previous else 0):
+    def _refine_if_due(self, day: date | None) -> None:
+        if day and not self._is_refined(day):
             self._attempt(self.refine, day)
 
-    def _report_if_due(self, day: date | None) -> None:
-        if day and _is_due(self._reported_at(day), self._refined_at(day)):
-            self._attempt(self.report, day)
+    def _report_if_due(self, day: date | None, masters: Callable[[], Masters]) -> None:
+        # A refinement always writes the day's valid sales again.
+        if day and (self._reported_at(day) or 0) < completed_at(self.spark, self.layout.valid.of(day)):
+            self._attempt(lambda day: self.report(day, masters()), day)
 
     def _attempt(self, task: Callable[[date], None], day: date) -> None:
         for _ in range(self.retries):
@@ -160,17 +201,21 @@ class DailyBatch:
                 time.sleep(self.retry_delay)
         return task(day)
 
-    def _previous_hold(self, day: date) -> DataFrame | None:
-        """The hold of the last day before `day` that landed or ran. Only the first day has none."""
+    def _previous_hold(self, day: date) -> str | None:
+        """The hold folder of the last day before `day` that landed or ran. Only the first day has none."""
         known_days = self.layout.dumps.days(self.spark) + self.layout.hold.days(self.spark)
         previous = max((known for known in known_days if known < day), default=None)
-        if previous is None:
-            return None
-        return self.layout.hold_format.read(self.spark, self._completed(self.layout.hold.of(previous)))
+        return previous and self._completed(self.layout.hold.of(previous))
 
-    def _refined_at(self, day: date) -> int | None:
-        times = [completed_at(self.spark, folders.of(day)) for folders in (self.layout.valid, self.layout.hold)]
-        return None if None in times else max(times)
+    def _refined_marker(self, day: date) -> str:
+        inputs = filter(None, [self.layout.dumps.of(day), self._previous_hold(day)])
+        return REFINED_MARKER.format(fingerprint(self.spark, *inputs))
+
+    def _is_refined(self, day: date) -> bool:
+        """Whether both of the day's folders were written to the end, from the files that it has now."""
+        valid, hold = self.layout.valid.of(day), self.layout.hold.of(day)
+        written = is_complete(self.spark, valid) and is_complete(self.spark, hold)
+        return written and completed_at(self.spark, hold, self._refined_marker(day)) is not None
 
     def _reported_at(self, day: date) -> int | None:
         return completed_at(self.spark, self.layout.reports.of(day), PUBLISHED_MARKER)
@@ -184,10 +229,6 @@ class DailyBatch:
         return [self._completed(folders.of(day)) for day in folders.days(self.spark)]
 
 
-def _is_due(finished_at: int | None, input_written_at: int) -> bool:
-    return finished_at is None or finished_at < input_written_at
-
-
 def _with_dump_date(rows: DataFrame, folders: DailyFolders) -> DataFrame:
     stamp = F.left(F.substring_index("_metadata.file_path", f"/{folders.stem}", -1), F.lit(8))
     return rows.select(F.to_date(stamp, "ddMMyyyy").alias("dump_date"), "*")

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import re
 import tomllib
+from collections.abc import Sequence
 from dataclasses import dataclass
 from datetime import date, datetime
 from functools import cached_property
@@ -45,6 +46,7 @@ SALE_COLUMNS = ["sale_id", *SALE_VALUES]
 SALE_HOLD = HoldRule("sale_id", {"quantity_sold": "Qty sold is null", "vendor_id": "Vendor_ID is null"})
 
 DAY_STAMP = "%d%m%Y"
+FILE_KINDS = ("sales", "products", "rates", "vendors")
 
 
 @dataclass(frozen=True)
@@ -68,7 +70,7 @@ class DailyFolders:
 class RetailLayout:
     """The configuration of the daily batch.
 
-    multiline             values may hold line breaks, at the price that files cannot be split
+    multiline             the `FILE_KINDS`, or true for all, that may hold line breaks and so cannot be split
     lossless_hold         a null sale id in a dump does not empty the hold
     keep_landed_amounts   compute a sale's amount only where the till sent none
     """
@@ -79,7 +81,7 @@ class RetailLayout:
     product_schema: str = PRODUCT_SCHEMA
     rate_schema: str = RATE_SCHEMA
     vendor_schema: str = VENDOR_SCHEMA
-    multiline: bool = False
+    multiline: bool | Sequence[str] = False
     lossless_hold: bool = False
     keep_landed_amounts: bool = False
 
@@ -112,29 +114,30 @@ class RetailLayout:
 
     @cached_property
     def dump_format(self) -> DelimitedFormat:
-        return self._format(self.sale_schema)
+        return self._format(self.sale_schema, "sales")
 
     @cached_property
     def valid_format(self) -> DelimitedFormat:
-        return self._format(self.sale_schema, header=True)
+        return self._format(self.sale_schema, "sales", header=True)
 
     @cached_property
     def hold_format(self) -> DelimitedFormat:
-        return self._format(f"{self.sale_schema},hold_reason StringType", header=True)
+        return self._format(f"{self.sale_schema},hold_reason StringType", "sales", header=True)
 
     @cached_property
     def final_format(self) -> DelimitedFormat:
-        return self._format(REPORT_SCHEMA, header=True)
+        return self._format(REPORT_SCHEMA, *FILE_KINDS, header=True)
 
     @cached_property
     def master_files(self) -> dict[str, tuple[str, DelimitedFormat]]:
         """The folder and format of the products, rates and vendors."""
         formats = {
-            "products": ("Products", self._format(self.product_schema, header=True)),
-            "rates": ("USD_Rates", self._format(self.rate_schema)),
-            "vendors": ("Vendors", self._format(self.vendor_schema)),
+            "products": ("Products", self._format(self.product_schema, "products", header=True)),
+            "rates": ("USD_Rates", self._format(self.rate_schema, "rates")),
+            "vendors": ("Vendors", self._format(self.vendor_schema, "vendors")),
         }
         return {name: (join_path(self.input_folder, folder), file) for name, (folder, file) in formats.items()}
 
-    def _format(self, schema: str, header: bool = False) -> DelimitedFormat:
-        return DelimitedFormat(schema, header=header, multiline=self.multiline)
+    def _format(self, schema: str, *kinds: str, header: bool = False) -> DelimitedFormat:
+        chosen = FILE_KINDS if self.multiline is True else self.multiline or ()
+        return DelimitedFormat(schema, header=header, multiline=any(kind in chosen for kind in kinds))

@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import re
+import urllib.parse
+from collections.abc import Mapping
 from dataclasses import dataclass
 from functools import cached_property, reduce
 
@@ -9,8 +12,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import DataType, StringType, StructField, StructType, TimestampNTZType
 
-from quayside.functions.columns import all_of
+from quayside.functions.columns import all_of, is_true
 from quayside.functions.text import ISO_DATE, empty_to_null, parse_as, split_fields, unquote
+from quayside.sources.folders import read_bytes
 from quayside.sources.schema_text import schema_from_text
 from quayside.sources.scratch import sized
 
@@ -22,6 +26,7 @@ DIALECT = {
     "ignoreTrailingWhiteSpace": False,
 }
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
+FIRST_RECORD_BYTES = 2**16
 
 # What a cell must look like to count as a value of each type.
 CELL_FORMS = {
@@ -49,14 +54,18 @@ class DelimitedFormat:
         return schema_from_text(self.schema_text)
 
     def read(self, spark: SparkSession, path: str | list[str]) -> DataFrame:
-        """The typed rows of one or more files or folders. A time with an offset keeps its clock reading."""
+        """The typed rows of one or more files or folders, whose lines may end in LF or in CRLF.
+
+        A time with an offset keeps its clock reading.
+        """
         # The CSV reader would make such a time null, so times are read as text and cast.
         times = [field.name for field in self.schema if field.dataType == TimestampNTZType()]
         cells = StructType([StructField(f.name, StringType()) if f.name in times else f for f in self.schema])
-        reader = spark.read.schema(cells).options(sep=self.delimiter, header=self.header, **DIALECT)
-        if self.multiline:
-            reader = reader.options(multiLine=True, lineSep="\n")
-        return reader.csv(path).withColumns({name: F.col(name).try_cast("timestamp_ntz") for name in times})
+        rows = self._read_cells(spark, path, cells)
+        if self.multiline and (crlf_files := [file for file in rows.inputFiles() if self._ends_in_crlf(spark, file)]):
+            as_text = StructType([StructField(name, StringType()) for name in cells.names])
+            rows = _without_returns(self._read_cells(spark, path, as_text), crlf_files, cells)
+        return rows.withColumns({name: F.col(name).try_cast("timestamp_ntz") for name in times})
 
     def write(self, rows: DataFrame, path: str, *partition_by: str) -> None:
         """Overwrite the folder with the schema's columns of `rows`, even if there are no rows."""
@@ -87,6 +96,34 @@ class DelimitedFormat:
             ((F.col("field_count") != len(names)) | ~nothing_lost).alias("malformed"),
         )
 
+    def _read_cells(self, spark: SparkSession, path: str | list[str], cells: StructType) -> DataFrame:
+        reader = spark.read.schema(cells).options(sep=self.delimiter, header=self.header, **DIALECT)
+        # Left to find the line end itself, the reader would also rewrite the line breaks inside values.
+        return (reader.options(multiLine=True, lineSep="\n") if self.multiline else reader).csv(path)
+
+    def _ends_in_crlf(self, spark: SparkSession, file_uri: str) -> bool:
+        """Whether the file's first record does."""
+        start = read_bytes(spark, urllib.parse.unquote(file_uri), FIRST_RECORD_BYTES).decode(errors="replace")
+        unquoted = re.sub(rf'(^|{re.escape(self.delimiter)})("[^"]*")+', "", start)
+        return unquoted.partition("\n")[0].endswith("\r")
+
+
+def _without_returns(text: DataFrame, crlf_files: list[str], schema: StructType) -> DataFrame:
+    """Take the CR off the last cell of each record from those files, and then give the cells their types."""
+    scheme = r"^[^:]*:/*"
+    in_crlf_file = F.regexp_replace("_metadata.file_path", scheme, "").isin([re.sub(scheme, "", f) for f in crlf_files])
+
+    def ends_record(place: int) -> Column:
+        return all_of([in_crlf_file, *map(F.isnull, schema.names[place + 1 :])])
+
+    def cell(place: int, field: StructField) -> Column:
+        stripped = empty_to_null(F.regexp_replace(field.name, r"\r\z", ""))
+        value = F.when(ends_record(place), stripped).otherwise(F.col(field.name))
+        return value if field.dataType == StringType() else F.from_csv(value, f"v {field.dataType.simpleString()}")["v"]
+
+    is_blank = is_true(ends_record(0) & (F.col(schema.names[0]) == "\r"))
+    return text.where(~is_blank).withColumns({field.name: cell(place, field) for place, field in enumerate(schema)})
+
 
 def _typed_cell(name: str, data_type: DataType) -> Column:
     form = CELL_FORMS.get(data_type.simpleString())
@@ -108,14 +145,15 @@ def without_empty_text(rows: DataFrame) -> DataFrame:
     return rows.withColumns({name: empty_to_null(name) for name in _text_columns(rows)})
 
 
-def has_line_breaks(*tables: DataFrame) -> bool:
-    """Whether any of the tables holds text that only a `multiline` format can carry."""
+def with_line_breaks(tables: Mapping[str, DataFrame]) -> list[str]:
+    """The names of the tables that hold text which only a `multiline` format can carry."""
 
-    def broken_rows(rows: DataFrame) -> DataFrame:
-        fits_a_line = all_of(~F.col(name).contains(end) for name in _text_columns(rows) for end in "\r\n")
-        return rows.where(~fits_a_line).select()
+    def broken_rows(name: str, rows: DataFrame) -> DataFrame:
+        fits_a_line = all_of(~F.col(column).contains(end) for column in _text_columns(rows) for end in "\r\n")
+        return rows.where(~fits_a_line).select(F.lit(name))
 
-    return reduce(DataFrame.union, map(broken_rows, tables)).count() > 0
+    found = reduce(DataFrame.union, map(broken_rows, tables.keys(), tables.values()))
+    return sorted(name for (name,) in found.distinct().collect())
 
 
 def _text_columns(rows: DataFrame) -> list[str]:

@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+from hashlib import sha256
 from uuid import uuid4
 
 from pyspark.sql import SparkSession
@@ -31,6 +32,17 @@ def list_names(spark: SparkSession, folder: str) -> list[str]:
     return sorted(path.rpartition("/")[2] for path in listing.split("\0") if path)
 
 
+def fingerprint(spark: SparkSession, *paths: str) -> str:
+    """A digest of the names, sizes and times of the files that Spark would read at `paths`."""
+    files = []
+    for number, path in enumerate(paths):
+        file_system, location = locate(spark, path)
+        for status in file_system.listStatus(location):
+            if not (name := status.getPath().getName()).startswith(("_", ".")):
+                files.append((number, name, status.getLen(), status.getModificationTime()))
+    return sha256(repr(sorted(files)).encode()).hexdigest()
+
+
 def completed_at(spark: SparkSession, folder: str, marker: str = SUCCESS_MARKER) -> int | None:
     """When the folder was marked as finished, in epoch milliseconds; None if it never was."""
     file_system, location = locate(spark, join_path(folder, marker))
@@ -68,9 +80,14 @@ def write_note(spark: SparkSession, folder: str, name: str, text: str = "") -> N
 
 def read_note(spark: SparkSession, folder: str, name: str) -> str:
     """The text of a file written by `write_note`."""
-    file_system, location = locate(spark, join_path(folder, name))
+    return read_bytes(spark, join_path(folder, name)).decode()
+
+
+def read_bytes(spark: SparkSession, path: str, at_most: int = 2**24) -> bytes:
+    """The beginning of a file."""
+    file_system, location = locate(spark, path)
     stream = file_system.open(location)
     try:
-        return bytes(stream.readAllBytes()).decode()
+        return bytes(stream.readNBytes(at_most))
     finally:
         stream.close()

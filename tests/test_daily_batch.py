@@ -120,11 +120,31 @@ def test_a_day_that_stopped_before_final_was_written_is_not_finished(landed):
 
 def test_a_corrected_day_carries_through_to_later_days(finished, tmp_path):
     land(tmp_path, {"Sales_Landing/SalesDump_29022024": ["s2|p1|5||||EUR", "s4|p1|1||||EUR"]})
-    finished.refine(SECOND)
     finished.catch_up()
     assert sorted(bag(finished.control_totals()))[1:] == [(SECOND, 2, 2, 1, 2), (THIRD, 1, 1, 0, 1)]
 
 
+def test_a_late_file_is_taken_in_and_its_corrections_are_listed(finished):
+    earlier = files_in(finished.layout.valid.of(FIRST))
+    (Path(finished.layout.dumps.of(SECOND)) / "late.txt").write_text("s4|p1|1||||EUR")
+    changes = bag(finished.corrections(), "dump_date", "folder", "sale_id", "rows_before", "rows_after")
+    assert sorted(changes) == [(SECOND, "Hold", "s4", 1, 0), (SECOND, "Valid", "s4", 0, 1), (THIRD, "Hold", "s4", 1, 0)]
+    assert bag(finished.reports().where("sale_id = 's4'"), "dump_date") == {(SECOND,): 1}
+    assert bag(finished.final_report(), "sale_id") == {("s3",): 1}
+    assert files_in(finished.layout.valid.of(FIRST)) == earlier
+    assert finished.corrections().isEmpty()
+
+
+@pytest.mark.parametrize("multiline", [False, True])
+def test_crlf_files_give_the_same_report_and_masters_are_parsed_once(spark, finished_folder, tmp_path, multiline):
+    land(tmp_path, {name: [*(f"{line}\r" for line in lines), ""] for name, lines in INPUTS.items()})
+    batch = DailyBatch(spark, replace(batch_in(spark, tmp_path).layout, multiline=multiline))
+    with patch.object(DelimitedFormat, "read", autospec=True, side_effect=DelimitedFormat.read) as read:
+        batch.catch_up()
+    assert sum(call.args[2].endswith("Products") for call in read.call_args_list) == 1
+    assert bag(batch.reports()) == bag(batch_in(spark, finished_folder).reports())
+
+
 def test_only_the_first_day_may_lack_a_hold(landed):
     with pytest.raises(IncompleteFolderError, match="HoldData_28022024"):
         landed.refine(SECOND)

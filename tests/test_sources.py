@@ -72,11 +72,12 @@ def test_numbered_lines_take_any_delimiter_and_need_no_header(spark):
     ]
 
 
-def test_a_database_table_is_replaced_whole_and_read_in_parallel(spark, database_url):
+@pytest.mark.parametrize("column", ["id", None])
+def test_a_database_table_is_replaced_whole_and_read_in_parallel(spark, database_url, column):
     schema = "id bigint, address string, end_date date"
     texts = [*AWKWARD_TEXT, None, "x" * 40_000]
     rows = [(number * 2**58, text, date(9999, 12, 31)) for number, text in enumerate(texts)] + [(None, "a", None)] * 2
-    stored = DatabaseTable(spark, database_url, "customers", partition_column="id", connections=3)
+    stored = DatabaseTable(spark, database_url, "customers", partition_column=column, connections=3)
     stored.overwrite(table(spark, schema, [(1, "outdated", None)]))
     stored.overwrite(table(spark, schema, rows))
     assert bag(stored.read()) == Counter(rows)
@@ -136,3 +137,12 @@ def test_a_cluster_must_name_its_shared_folder():
 def test_a_registered_view_answers_sql(spark):
     register_view(spark.range(3), "three")
     assert spark.sql("SELECT count(*) FROM three").first()[0] == 3
+
+
+def test_line_ends_differ_by_file_and_breaks_inside_values_stay(spark, tmp_path):
+    lines = ['"a\r\nb"|1|EUR', "", '5" disk|2|"two\nlines"', "short|3", "empty|x|"]
+    (tmp_path / "dos file.txt").write_bytes("".join(f"{line}\r\n" for line in lines).encode())
+    (tmp_path / "unix.txt").write_bytes("".join(f"{line}\n" for line in [*lines, 'last|4|"cr\r"']).encode())
+    expected = [("a\r\nb", 1, "EUR"), ('5" disk', 2, "two\nlines"), ("short", 3, None), ("empty", None, None)]
+    file = DelimitedFormat("name StringType,number IntegerType,note StringType", multiline=True)
+    assert bag(file.read(spark, str(tmp_path))) == Counter([*expected * 2, ("last", 4, "cr\r")])

@@ -4,6 +4,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, DataType, StructType
 
 from quayside.functions.columns import is_true
 
@@ -13,19 +14,45 @@ STRICT_JSON = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false",
 def parse_document(body: Column | str, schema: str) -> Column:
     """Select this to get two columns: `is_json`, and the body's `document` by the given schema.
 
-    `from_json` ignores whatever follows the first value, so the body is parsed inside an envelope
-    that has to be closed. It also cannot tell broken JSON from JSON of another shape, so the few
-    bodies that it complains about are parsed once more without a schema. The result is a
-    generator, which keeps Spark from parsing the body again for every filter on it.
+    A value of another type than the schema's is null, and costs nothing around it: an entry that is
+    no object keeps its place in its array.
+
+    `from_json` ignores whatever follows the first value, so the body has to close an envelope and
+    to be the only entry of an array. The few bodies that it complains about, broken or just of
+    another shape, are parsed once more without a schema. The result is a generator, which keeps
+    Spark from parsing the body again for every filter on it.
     """
     envelope = F.concat(F.lit('{"document":'), body, F.lit(',"closed":true}'))
     parsed = F.from_json(envelope, f"document {schema}, closed boolean, misfit string", STRICT_JSON)
+    is_one_value = F.json_array_length(_in_array(body)) == 1
+
+    def reparsed(tree: Column) -> Column:
+        document = _salvaged(F.try_variant_get(tree, "$.document", "variant"), DataType.fromDDL(schema))
+        return _outcome(F.try_variant_get(tree, "$.closed", "boolean"), document)
 
-    def unwrap(outcome: Column) -> Column:
-        well_formed = F.when(outcome["misfit"].isNull(), outcome["closed"]).otherwise(
-            F.try_variant_get(F.try_parse_json(outcome["misfit"]), "$.closed", "boolean")
+    def unwrap(first: Column) -> Column:
+        fitting = _outcome(first["closed"], first["document"])
+        return F.when(first["misfit"].isNull(), fitting).otherwise(
+            F.transform(F.array(F.try_parse_json(first["misfit"])), reparsed)[0]
         )
-        is_json = is_true(well_formed)
-        return F.struct(is_json.alias("is_json"), F.when(is_json, outcome["document"]).alias("document"))
 
-    return F.inline_outer(F.transform(F.array(parsed), unwrap))
+    return F.inline_outer(F.transform(F.array(F.when(is_one_value, parsed)), unwrap))
+
+
+def _in_array(json: Column | str) -> Column:
+    return F.concat(F.lit("["), json, F.lit("]"))
+
+
+def _outcome(closed: Column, document: Column) -> Column:
+    return F.struct(is_true(closed).alias("is_json"), F.when(closed, document).alias("document"))
+
+
+def _salvaged(value: Column, kind: DataType) -> Column:
+    """As much of a variant as fits the type, value by value."""
+    if isinstance(kind, StructType):
+        members = {field.name: F.try_variant_get(value, f"$['{field.name}']", "variant") for field in kind}
+        return F.struct(*(_salvaged(member, kind[name].dataType).alias(name) for name, member in members.items()))
+    if isinstance(kind, ArrayType):
+        return F.transform(value.try_cast("array<variant>"), lambda entry: _salvaged(entry, kind.elementType))
+    # A cast would turn text into numbers, which the first parse does not.
+    return F.get(F.from_json(_in_array(F.to_json(value)), ArrayType(kind)), 0)

@@ -95,6 +95,11 @@ def test_documents_tell_broken_json_from_json_of_another_shape(spark):
         '{"error": "busy"}': (True, None),
         '{"items": "none"}': (True, None),
         "[1]": (True, None),
+        '{"items": [1, "2", {}, 4]}': (True, [1, None, None, 4]),
+        '{"items": "[1]"}': (True, None),
+        '{"items": [1]},"ttl":24': (False, None),
+        '{"items": [1]}]': (False, None),
+        '{"items": [1]},"closed":true} x': (False, None),
         '{"items": [1, 2': (False, None),
         '{"items": [1]} trailing': (False, None),
         "{'items': [1]}": (False, None),

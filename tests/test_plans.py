@@ -47,4 +47,4 @@ def test_the_table_is_scanned_once_with_its_filter(plan_of, job, table_name, con
 
 
 def test_a_body_is_parsed_once(plan_of):
-    assert plan_of(title_ratings).count("from_json") == 1
+    assert plan_of(title_ratings).count("from_json(StructField(document") == 1

@@ -1,22 +1,27 @@
-"""Exact counts of items that occur in the same groups, without pairing up any long group.
+"""Exact counts of items that occur in the same groups, without listing the pairs of any long group.
 
 Only groups of checked, small size have their items paired directly. For the few long groups, each
 item instead gets a profile: the long groups that it is in. Two items meet in as many long groups
 as their profiles share, and items with equal profiles are interchangeable there, so profiles are
-compared rather than items, and only pairs that can reach the result are ever formed.
+compared rather than items. A profile looks for partners only in its rarest groups, and only pairs
+that share as many as the result needs become rows.
+
+Where many long groups overlap at random, nearly every item has its own profile and no group is
+rare. The rows then stay few, but the comparisons grow with the square of the number of profiles.
 
 The input has the distinct, non-null columns `group` and `item`.
 """
 
 from __future__ import annotations
 
+from functools import reduce
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from quayside.operators.joins import lookup, spread_join
-from quayside.operators.ordered import top_k
+from quayside.operators.joins import lacking_key, lookup, spread_join
+from quayside.operators.ordered import position, top_k, with_running
 from quayside.session import shuffle_partitions
 from quayside.sources.scratch import materialize
 
@@ -35,7 +40,8 @@ def frequent_pairs(members: DataFrame, min_together: int) -> DataFrame:
     pairs, profiles = _split(materialize(lookup(members, common, ["item"], "left_semi")))
     if profiles is not None:
         able = profiles.where(F.size("profile") >= min_together)
-        overlaps = _profile_overlaps(able).where(F.col("shared") >= min_together)
+        asking = able.select("profile", F.lit(min_together).alias("needed")).distinct()
+        overlaps = _profile_overlaps(asking, asking).drop("needed")
         partners = able.toDF("partner", "partner_profile")
         reaching = _evenly(spread_join(able, overlaps, ["profile"]), "item")
         certain = spread_join(reaching, partners, ["partner_profile"]).where(F.col("item") < F.col("partner"))
@@ -46,23 +52,23 @@ def frequent_pairs(members: DataFrame, min_together: int) -> DataFrame:
 def top_partners(members: DataFrame, k: int) -> DataFrame:
     """Each `item`'s `k` most frequent `partner`s by `rank`: most `together` first, then the smallest."""
     ascending, profiles = _split(members)
-    both_ways = F.array(
-        F.struct("item", "partner"), F.struct(F.col("partner").alias("item"), F.col("item").alias("partner"))
-    )
-    pairs = ascending.select(F.inline(both_ways), "together")
+    pairs = ascending.select(both_ways(), "together")
     if profiles is not None:
-        # Among items that meet only in long groups, a profile's smallest win. One spare is kept
-        # throughout, since an item cannot be its own partner.
-        smallest = top_k(profiles, ["profile"], ["item"], k + 1).drop("rank").toDF("partner", "partner_profile")
-        offers = lookup(_profile_overlaps(profiles), smallest, ["partner_profile"], "inner")
-        best = top_k(offers, ["profile"], [F.desc("shared"), "partner"], k + 1).select("profile", "partner")
+        # One spare is kept throughout, since an item cannot be its own partner.
+        best = _best_partners(profiles, k + 1)
         candidates = lookup(profiles, best, ["profile"], "inner").where(F.col("item") != F.col("partner"))
         pairs = _with_long_groups(pairs, candidates, profiles)
     return top_k(pairs, ["item"], [F.desc("together"), "partner"], k)
 
 
+def both_ways() -> Column:
+    """Select this to get each `item` and `partner` once as they are and once swapped."""
+    swapped = F.struct(F.col("partner").alias("item"), F.col("item").alias("partner"))
+    return F.inline(F.array(F.struct("item", "partner"), swapped))
+
+
 def _split(members: DataFrame) -> _Split:
-    sizes = members.groupBy("group").agg(F.ceil(F.log2(F.count("*"))).alias("bits"))
+    sizes = members.groupBy("group").agg(F.count("*").alias("size")).withColumn("bits", F.ceil(F.log2("size")))
     groups_by_bits = dict(sizes.groupBy("bits").count().collect())
 
     def groups_above(bits: int) -> int:
@@ -75,11 +81,12 @@ def _split(members: DataFrame) -> _Split:
     if not groups_above(bits):
         return _Split(_count_short_pairs(members), None)
 
-    long_groups = materialize(sizes.where(F.col("bits") > bits).select("group"))
+    # Numbered from the smallest, so that a profile lists its rarest groups first.
+    long_groups = materialize(with_running(sizes.where(F.col("bits") > bits), [], ["size", "group"], number=position()))
     profiles = (
-        lookup(members, long_groups, ["group"], "left_semi")
+        lookup(members, long_groups, ["group"], "inner")
         .groupBy("item")
-        .agg(F.sort_array(F.collect_list("group")).alias("profile"))
+        .agg(F.sort_array(F.collect_list("number")).alias("profile"))
     )
     return _Split(_count_short_pairs(lookup(members, long_groups, ["group"], "left_anti")), materialize(profiles))
 
@@ -100,14 +107,38 @@ def _evenly(rows: DataFrame, column: str) -> DataFrame:
     return rows.repartition(shuffle_partitions(rows.sparkSession), column)
 
 
-def _profile_overlaps(profiles: DataFrame) -> DataFrame:
-    """Each `profile` and `partner_profile` that have long groups in common, and how many are `shared`."""
-    by_group = profiles.select("profile").distinct().select(F.explode("profile").alias("group"), "profile")
+def _best_partners(profiles: DataFrame, k: int) -> DataFrame:
+    """For each `profile`, the `k` items that share most long groups with it, as its `partner`s; the smallest first.
+
+    A profile first asks for partners that share nearly all of its groups, and only then, if it must, for ever fewer.
+    """
+    smallest = materialize(top_k(profiles, ["profile"], ["item"], k).drop("rank").toDF("partner", "partner_profile"))
+    unsettled = offered = materialize(profiles.select("profile").distinct())
+    settled, may_miss = [], 1
+    while not unsettled.isEmpty():
+        asking = unsettled.withColumn("needed", F.greatest(F.size("profile") - may_miss, F.lit(1)))
+        offers = lookup(_profile_overlaps(asking, offered), smallest, ["partner_profile"], "inner")
+        best = top_k(offers, ["profile"], [F.desc("shared"), "partner"], k)
+        partners = best.groupBy("profile", "needed").agg(F.collect_list("partner").alias("partners"))
+        settled.append(materialize(partners.where((F.size("partners") == k) | (F.col("needed") == 1))))
+        unsettled = materialize(lacking_key(unsettled, settled[-1], ["profile"]))
+        may_miss += 1 + may_miss // 4
+    return reduce(DataFrame.union, settled).select("profile", F.explode("partners").alias("partner"))
+
+
+def _profile_overlaps(asking: DataFrame, offered: DataFrame) -> DataFrame:
+    """Each asking `profile` with every `partner_profile` that has the `needed` number of its groups, or more.
+
+    Such a partner cannot miss all of the profile's first size - needed + 1 groups, so only those are joined on.
+    """
+    rarest = F.slice("profile", 1, F.size("profile") - F.col("needed") + 1)
+    askers = asking.select(F.explode(rarest).alias("group"), "profile", "needed")
+    partners = offered.select(F.explode("profile").alias("group"), F.col("profile").alias("partner_profile"))
     common = F.array_intersect("profile", "partner_profile")
     return (
-        spread_join(_evenly(by_group, "profile"), by_group.toDF("group", "partner_profile"), ["group"])
-        .where(F.col("group") == F.array_min(common))
-        .select("profile", "partner_profile", F.size(common).alias("shared"))
+        spread_join(_evenly(askers, "profile"), partners, ["group"])
+        .where((F.size(common) >= F.col("needed")) & (F.col("group") == F.array_min(common)))
+        .select("profile", "needed", "partner_profile", F.size(common).alias("shared"))
     )
 
 

@@ -1,50 +1,59 @@
-"""Fitting linear models with MLlib and getting them back as column expressions.
+"""Linear models over numbers and categories, fitted with MLlib.
 
-Scoring with an expression stays in generated code, and ships no model object to the executors.
+Categories are hashed, so every value has a weight and no vocabulary is ever collected.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
+from typing import NamedTuple
 
-from pyspark.ml import Estimator
 from pyspark.ml.classification import LogisticRegression
-from pyspark.ml.functions import array_to_vector
+from pyspark.ml.feature import HashingTF, VectorAssembler
+from pyspark.ml.functions import array_to_vector, vector_to_array
 from pyspark.ml.regression import LinearRegression
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from quayside.operators.ordered import top_k
-from quayside.operators.validation import value_counts
+HASHED_FEATURES = 2**16
 
 
-def commonest_values(rows: DataFrame, columns: Sequence[str], per_column: int) -> list[tuple[str, str]]:
-    """The (column, value) pairs that are frequent enough to be given a weight of their own."""
-    counts = value_counts(rows, columns).where(F.isnotnull("value"))
-    commonest = top_k(counts, ["column_name"], [F.desc("rows"), "value"], per_column)
-    return sorted(map(tuple, commonest.select("column_name", "value").collect()))
+class Features(NamedTuple):
+    """What a model knows of a row: some `numbers` that are never null, and an array of text `traits`."""
 
+    numbers: Sequence[Column]
+    traits: Column
 
-def fit_value(training: DataFrame, features: Sequence[Column], label: Column) -> Column:
-    """A ridge regression's estimate of `label` from non-null features; null if there is nothing to learn from."""
+    def added_to(self, rows: DataFrame) -> DataFrame:
+        numbers = array_to_vector(F.array(*(number.cast("double") for number in self.numbers)))
+        described = rows.withColumns({"_numbers": numbers, "_traits": self.traits})
+        hashed = HashingTF(inputCol="_traits", outputCol="_hashed", numFeatures=HASHED_FEATURES).transform(described)
+        return VectorAssembler(inputCols=["_numbers", "_hashed"], outputCol="features").transform(hashed)
+
+
+def category_traits(*columns: str) -> Column:
+    """A trait for the value of each column. A null gives none."""
+    return F.array_compact(F.array(*(F.concat(F.lit(f"{name}="), name) for name in columns)))
+
+
+def with_value(rows: DataFrame, name: str, training: DataFrame, features: Features, label: Column) -> DataFrame:
+    """Add a ridge regression's estimate of `label`; null if there is nothing to learn from."""
     mean, varies = training.agg(F.avg(label), F.min(label) != F.max(label)).first()
     if not varies:
-        return F.lit(mean).cast("double")
-    return _weighted_sum(LinearRegression(solver="normal", regParam=0.1), training, features, label)
+        return rows.withColumn(name, F.lit(mean).cast("double"))
+    ridge = LinearRegression(solver="l-bfgs", regParam=0.1, maxIter=25, tol=1e-4)
+    model = ridge.fit(_examples(training, features, label))
+    return model.transform(features.added_to(rows)).select(*rows.columns, F.col("prediction").alias(name))
 
 
-def fit_probability(training: DataFrame, features: Sequence[Column], outcome: Column) -> Column:
-    """A logistic regression's probability of `outcome`; a smoothed rate if only one outcome was seen."""
+def with_probability(rows: DataFrame, name: str, training: DataFrame, features: Features, outcome: Column) -> DataFrame:
+    """Add a logistic regression's probability of `outcome`; a smoothed rate if only one outcome was seen."""
     hits, examples = training.agg(F.count_if(outcome), F.count("*")).first()
     if hits in (0, examples):
-        return F.lit((hits + 1) / (examples + 2))
-    log_odds = _weighted_sum(LogisticRegression(regParam=0.01, maxIter=25, tol=1e-4), training, features, outcome)
-    return 1 / (1 + F.exp(-log_odds))
+        return rows.withColumn(name, F.lit((hits + 1) / (examples + 2)))
+    model = LogisticRegression(regParam=0.01, maxIter=25, tol=1e-4).fit(_examples(training, features, outcome))
+    return model.transform(features.added_to(rows)).select(*rows.columns, vector_to_array("probability")[1].alias(name))
 
 
-def _weighted_sum(estimator: Estimator, training: DataFrame, features: Sequence[Column], label: Column) -> Column:
-    numbers = F.array(*(feature.cast("double") for feature in features))
-    examples = training.select(array_to_vector(numbers).alias("features"), label.cast("double").alias("label"))
-    model = estimator.fit(examples)
-    terms = (float(weight) * feature.cast("double") for weight, feature in zip(model.coefficients.toArray(), features))
-    return sum(terms, F.lit(model.intercept))
+def _examples(training: DataFrame, features: Features, label: Column) -> DataFrame:
+    return features.added_to(training).select("features", label.cast("double").alias("label"))

@@ -9,14 +9,13 @@ from pyspark.sql import functions as F
 
 from quayside.functions.columns import none_null
 from quayside.functions.dates import wall_clock
-from quayside.operators.regression import commonest_values, fit_probability
+from quayside.operators.regression import Features, category_traits, with_probability
 from quayside.plans.opportunities.dimension import OPPORTUNITY, STATUS, VALUE
 from quayside.sources.scratch import materialize
 from quayside.sources.tables import read_table
 
 # Attributes with a handful of values. Names, customers and territories are too sparse to learn from.
 CATEGORIES = [STATUS, "sls_chnl_rte_nm", "sls_oppty_fcst_catg_nm", "sls_oppty_pipeln_xclsn_ind", "src_sys_nm"]
-VALUES_PER_CATEGORY = 20
 
 
 def first_versions(history: DataFrame) -> DataFrame:
@@ -34,12 +33,11 @@ def first_versions(history: DataFrame) -> DataFrame:
 def predict_wins(training: DataFrame, opportunities: DataFrame) -> DataFrame:
     """Add a `win_probability`, from a logistic regression on decided `training` opportunities.
 
-    Null, rare and unseen attribute values simply carry no weight.
+    Null and unseen attribute values simply carry no weight.
     """
     log_value = F.log(F.col(VALUE).cast("double"))
-    categories = commonest_values(training, ["geo_nm", *CATEGORIES], VALUES_PER_CATEGORY)
-    features = [F.zeroifnull(log_value), log_value.isNull(), *(F.col(name).eqNullSafe(v) for name, v in categories)]
-    return opportunities.withColumn("win_probability", fit_probability(training, features, F.col("won")))
+    features = Features([F.zeroifnull(log_value), log_value.isNull()], category_traits("geo_nm", *CATEGORIES))
+    return with_probability(opportunities, "win_probability", training, features, F.col("won"))
 
 
 def win_probabilities(spark: SparkSession, data_dir: str, test_from: datetime = datetime(2023, 9, 1)) -> DataFrame:

@@ -8,6 +8,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from quayside.functions.aggregates import sum_or_zero
 from quayside.operators.validation import value_counts
 from quayside.sinks.versioned import VersionedTable
 from quayside.sources.scratch import scratch_folder
@@ -42,15 +43,19 @@ class VendorSketches:
 
     def estimate(self, first_day: date = date.min, last_day: date = date.max) -> DataFrame:
         """Distinct sales and products per vendor over a range of dumps; a null vendor stands for all."""
+        summaries = self.table.read().where(F.col("dump_date").between(first_day.isoformat(), last_day.isoformat()))
+        # A rollup of no rows has no grand total, so one row that counts for nothing goes along.
         return (
-            self.table.read()
-            .where(F.col("dump_date").between(first_day.isoformat(), last_day.isoformat()))
+            summaries.unionByName(self.table.spark.range(1).select(), allowMissingColumns=True)
             .rollup("vendor_id")
             .agg(
-                F.sum("landed_rows").alias("landed_rows"),
+                sum_or_zero("landed_rows").alias("landed_rows"),
                 F.hll_sketch_estimate(F.hll_union_agg("sales")).alias("distinct_sales"),
                 F.hll_sketch_estimate(F.hll_union_agg("products")).alias("distinct_products"),
+                ((F.grouping("vendor_id") == 1) | F.isnotnull("vendor_id")).alias("is_shown"),
             )
+            .where("is_shown")
+            .drop("is_shown")
         )
 
 

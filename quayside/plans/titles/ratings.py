@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.text import has_form, parse_as
-from quayside.operators.regression import commonest_values, fit_value
+from quayside.operators.regression import Features, category_traits, with_value
 from quayside.plans.titles.documents import details_documents
 from quayside.sources.scratch import materialize
 from quayside.sources.tables import read_table
@@ -16,8 +16,8 @@ CRITICS = "Rotten Tomatoes"
 
 NUMBER = r"\d++(?:\.\d++)?"
 
-# The model has features of their own for this many of the commonest sources, and of genres.
-MODEL_VOCABULARY = 20
+# The model tells each source's scores apart in bands of this width.
+SCORE_BAND = 10
 
 
 def critics_rating(ratings: Column | str) -> Column:
@@ -70,23 +70,19 @@ def blended_ratings(spark: SparkSession, data_dir: str) -> DataFrame:
 def estimate_ratings(training: DataFrame, titles: DataFrame) -> DataFrame:
     """Add an `estimated_rating`, by a linear regression of `rating` on the other sources' `scores` and the genre.
 
-    A missing score is taken to be the mean of the title's other ones, so that the weights mean the
-    same whichever sources have rated it.
+    It starts from the mean of the scores, whichever sources gave them, and learns a correction for
+    every genre and for every band of every source.
     """
     scores = F.transform(F.map_values("scores"), _on_scale)
     mean_score = F.try_divide(F.aggregate(scores, F.lit(0.0), lambda a, b: a + b), F.array_size(scores))
-    training, described = (rows.withColumn("mean_score", mean_score) for rows in (training, titles))
-
-    def feature(column: str, value: str) -> Column:
-        if column == "Genre":
-            return F.col("Genre").eqNullSafe(value)
-        return _on_scale(F.coalesce(F.try_element_at("scores", F.lit(value)), "mean_score", F.lit(0.0)))
-
-    mentions = training.select("Genre", F.explode_outer(F.map_keys("scores")).alias("source"))
-    vocabulary = commonest_values(mentions, ["Genre", "source"], MODEL_VOCABULARY)
-    features = [F.zeroifnull("mean_score"), F.isnull("mean_score"), *(feature(*entry) for entry in vocabulary)]
-    estimate = F.coalesce(fit_value(training, features, _on_scale(F.col("rating"))), F.lit(50.0))
-    return described.select(*titles.columns, _on_scale(estimate).alias("estimated_rating"))
+
+    def band(entry: Column) -> Column:
+        return F.concat_ws(" from ", F.floor(_on_scale(entry["value"]) / SCORE_BAND), entry["key"])
+
+    bands = F.coalesce(F.transform(F.map_entries("scores"), band), F.array())
+    features = Features([F.zeroifnull(mean_score), mean_score.isNull()], F.concat(category_traits("Genre"), bands))
+    estimated = with_value(titles, "estimated_rating", training, features, _on_scale(F.col("rating")))
+    return estimated.withColumn("estimated_rating", _on_scale(F.coalesce("estimated_rating", F.lit(50.0))))
 
 
 def _on_scale(score: Column) -> Column:

@@ -5,16 +5,13 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.operators.cooccurrence import top_partners
-from quayside.operators.joins import lookup
-from quayside.operators.ordered import position, top_k, with_running
+from quayside.operators.cooccurrence import both_ways, top_partners
+from quayside.operators.joins import lookup, spread_join
+from quayside.operators.ordered import position, previous, top_k, with_running
 from quayside.plans.titles.documents import asked_titles
 from quayside.sources.scratch import materialize
 from quayside.sources.tables import read_table
 
-# The size of the neighbourhood in the item-to-item model.
-NEIGHBOURS = 20
-
 
 def _members(lists: DataFrame) -> DataFrame:
     return materialize(lists.select(F.col("request_id").alias("group"), F.col("title").alias("item")))
@@ -24,52 +21,73 @@ def _popularity(members: DataFrame) -> DataFrame:
     return members.groupBy("item").agg(F.count("*").alias("requests"))
 
 
-def _neighbours(members: DataFrame, k: int) -> DataFrame:
-    """Each title's most frequent partners, with the share of its lists that also hold the partner."""
-    partners = lookup(top_partners(members, k), _popularity(members), ["item"], "inner")
-    return partners.withColumn("confidence", F.col("together") / F.col("requests"))
-
-
 def co_requested(spark: SparkSession, data_dir: str, per_title: int = 5) -> DataFrame:
     """For each film, the films most often asked together with it."""
     members = _members(asked_titles(read_table(spark, data_dir, "title_calls")))
-    return _neighbours(members, per_title).select(
-        F.col("item").alias("title"), "rank", F.col("partner").alias("other_title"), "together", "confidence"
+    confidence = (F.col("together") / F.col("requests")).alias("confidence")
+    return lookup(top_partners(members, per_title), _popularity(members), ["item"], "inner").select(
+        F.col("item").alias("title"), "rank", F.col("partner").alias("other_title"), "together", confidence
     )
 
 
 def recommend_by_taste(lists: DataFrame, k: int = 10) -> DataFrame:
     """For each of the distinct lists (`request_id`, `title`), `k` further titles by `rank`.
 
-    A title scores the summed confidence with which the list's titles point to it. Lists that get
-    too few that way are filled with the most popular titles.
+    A title scores the highest confidence with which one of the list's titles leads to it. Lists
+    that get too few that way are filled with the most popular titles.
     """
     members = _members(lists)
-    # Decimals add up the same in any order, which keeps ties, and so ranks, repeatable.
-    liked = lookup(members, _neighbours(members, NEIGHBOURS), ["item"], "inner").select(
-        "group", F.col("partner").alias("item"), F.col("confidence").cast("decimal(8,7)").alias("score")
-    )
+    by_popularity = _popularity(members).withColumn("rarity", -F.col("requests"))
+    chart = materialize(with_running(by_popularity, [], ["rarity", "item"], chart_place=position()).drop("rarity"))
     offers = (
-        liked.unionByName(_popular_offers(members, k), allowMissingColumns=True)
+        _related_offers(members, chart, k)
+        .unionByName(_popular_offers(members, chart, k), allowMissingColumns=True)
         .unionByName(members.withColumn("known", F.lit(True)), allowMissingColumns=True)
         .groupBy("group", "item")
-        .agg(F.sum("score").alias("score"), F.min("chart_place").alias("chart_place"), F.max("known").alias("known"))
+        .agg(F.max("score").alias("score"), F.min("chart_place").alias("chart_place"), F.max("known").alias("known"))
         .where(F.isnull("known"))
     )
     best = top_k(offers, ["group"], [F.desc("score"), F.asc_nulls_last("chart_place"), "item"], k)
     return best.select("group", "rank", "item").toDF("request_id", "rank", "title")
 
 
-def _popular_offers(members: DataFrame, k: int) -> DataFrame:
+def _steps(members: DataFrame) -> DataFrame:
+    """Lay each list out as a shuffled ring, and count how often an `item` and a `partner` stand side by side.
+
+    That is every pair of a list of up to three, and two steps per title however long the list.
+    """
+    drawn, order = members.withColumn("draw", F.xxhash64("group", "item")), ["draw", "item"]
+    along = with_running(drawn, ["group"], order, partner=previous("item")).select("item", "partner").dropna()
+    first, last = (pick("item", F.struct(order)) for pick in (F.min_by, F.max_by))
+    ends = drawn.groupBy("group").agg(first, last, F.count("*").alias("titles")).where(F.col("titles") > 2)
+    return along.union(ends.drop("group", "titles")).select(both_ways()).groupBy("item", "partner").count()
+
+
+def _related_offers(members: DataFrame, chart: DataFrame, k: int) -> DataFrame:
+    """Offer a list of n titles the k + n best partners of each, beyond which none can be among its best k."""
+    places = chart.select(F.col("item").alias("partner"), "chart_place")
+    steps = lookup(lookup(_steps(members), places, ["partner"]), chart.drop("chart_place"), ["item"])
+    scored = steps.withColumn("score", F.col("count") / F.col("requests")).withColumn("doubt", -F.col("score"))
+    ranked = with_running(scored, ["item"], ["doubt", "chart_place"], rank=position())
+    # Joining on the ranks' number of binary digits as well spares a list the later partners of a popular title.
+    depths = members.groupBy("group").agg((k + F.count("*")).alias("depth"))
+    digits = F.explode(F.sequence(F.lit(1), F.length(F.bin("depth"))))
+    wanted = lookup(members, depths, ["group"]).withColumn("digits", digits)
+    return (
+        spread_join(wanted, ranked.withColumn("digits", F.length(F.bin("rank"))), ["item", "digits"])
+        .where(F.col("rank") <= F.col("depth"))
+        .select("group", F.col("partner").alias("item"), "score", "chart_place")
+    )
+
+
+def _popular_offers(members: DataFrame, chart: DataFrame, k: int) -> DataFrame:
     """Offer a list of n titles the k + n most popular ones, of which at least k are new to it."""
-    by_popularity = _popularity(members).select("item", (-F.col("requests")).alias("rarity"))
-    chart = with_running(by_popularity, [], ["rarity", "item"], chart_place=position()).drop("rarity")
     place = F.col("place")
     places = F.sequence(F.when(place == 1, place).otherwise(place + k), place + k)
     wanted = with_running(members, ["group"], ["item"], place=position()).select(
         "group", F.explode(places).alias("chart_place")
     )
-    return lookup(wanted, chart, ["chart_place"], "inner")
+    return lookup(wanted, chart.drop("requests"), ["chart_place"], "inner")
 
 
 def taste_recommendations(spark: SparkSession, data_dir: str) -> DataFrame:

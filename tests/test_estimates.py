@@ -8,14 +8,16 @@ import pandas as pd
 import pytest
 from pyspark.sql import functions as F
 
-from quayside.plans.opportunities.win_model import win_probabilities
+from quayside.plans.opportunities.win_model import CATEGORIES, predict_wins, win_probabilities
 from quayside.plans.retail import models, summaries
 from quayside.plans.slots.opening_model import opening_probabilities
-from quayside.plans.titles.ratings import rating_estimates
+from quayside.plans.slots.sql import POLL_ALERTS_SQL, SESSION_TABLE_SQL
+from quayside.plans.titles.ratings import estimate_ratings, rating_estimates
+from quayside.plans.titles.sql import TITLE_RATINGS_SQL
 from quayside.plans.titles.taste import recommend_by_taste, taste_recommendations
 from quayside.plans.vendors.segments import vendor_segments
 from quayside.sources.tables import read_table, table_path
-from tests.support import bag, run_sql, table
+from tests.support import assert_matches_sql, bag, run_sql, table
 
 # Each model's answer, and the range that it must lie in.
 ANSWERS = {
@@ -28,6 +30,68 @@ ANSWERS = {
     taste_recommendations: ("rank", 1, 10),
 }
 
+# The known facts that each model returns beside its answer, and that it is scored against.
+FACTS = {
+    models.quantity_estimates: """
+        SELECT line_id, if(quantity_sold IS NULL, 'missing', 'test') AS role, quantity_sold FROM sales_landing
+        WHERE quantity_sold IS NULL OR quantity_sold > 0 AND dump_date = (SELECT max(dump_date) FROM sales_landing)""",
+    models.demand_forecast: """
+        SELECT vendor_id, sum(if(age = 2, quantity_sold, 0))::BIGINT AS previous_units,
+               sum(if(age = 1, quantity_sold, 0))::BIGINT AS actual_units
+        FROM (SELECT *, dense_rank() OVER (ORDER BY dump_date DESC) AS age FROM sales_landing)
+        WHERE vendor_id IS NOT NULL AND quantity_sold > 0 GROUP BY vendor_id HAVING max(age) > 1""",
+    vendor_segments: """
+        SELECT vendor_id, count(*) AS landed_rows, avg((quantity_sold IS NULL)::INT) AS missing_share,
+               avg(if(sale_date::DATE < dump_date, 1, 0)) AS late_share
+        FROM sales_landing WHERE vendor_id IS NOT NULL GROUP BY vendor_id""",
+    win_probabilities: """
+        SELECT sls_oppty_src_oppty_sht_uid, geo_nm,
+               CASE WHEN count(*) FILTER (sls_oppty_stat_nm IN ('Won', 'Lost')) = 0 THEN 'open'
+                    WHEN min(inserted_timestamp) < '2023-09-01' THEN 'train' ELSE 'test' END AS role,
+               if(role = 'open', NULL, count(*) FILTER (sls_oppty_stat_nm = 'Won') > 0) AS won
+        FROM oppty_target WHERE COLUMNS('_sht_uid|geo_nm|inserted_timestamp') IS NOT NULL GROUP BY 1, 2""",
+    opening_probabilities: f"""
+        WITH readable AS (SELECT DISTINCT call_id, district_id, fetched_at FROM ({POLL_ALERTS_SQL}))
+        SELECT *, call_id IN (SELECT call_id FROM ({SESSION_TABLE_SQL}) WHERE available_capacity > 0) AS has_slots
+        FROM readable WHERE fetched_at::DATE = (SELECT max(fetched_at)::DATE FROM readable)""",
+    rating_estimates: f"""
+        SELECT title, CASE WHEN NOT rated THEN 'missing'
+                           WHEN regexp_extract(body, '"Year": ?"([0-9]{{4}})"', 1) >= '2010' THEN 'test'
+                           ELSE 'train' END AS role, if(rated, rating, NULL) AS rating
+        FROM ({TITLE_RATINGS_SQL})
+        JOIN (SELECT title, arg_max(body, call_id) AS body FROM title_calls WHERE endpoint = 'details' GROUP BY title)
+        USING (title)""",
+}
+
+# For each model: its table, and a column of it with everything that is held out changed.
+HELD_OUT_CHANGED = {
+    win_probabilities: (
+        "oppty_target",
+        "sls_oppty_stat_nm",
+        """if(sls_oppty_stat_nm = 'Won'
+              AND min(inserted_timestamp) OVER (PARTITION BY sls_oppty_src_oppty_sht_uid, geo_nm)
+                  BETWEEN '2023-09-01' AND inserted_timestamp - INTERVAL 1 SECOND, 'Lost', sls_oppty_stat_nm)""",
+    ),
+    opening_probabilities: (
+        "slot_calls",
+        "body",
+        "if(date(fetched_at) = max(date(fetched_at)) OVER (), replace(body, 'available', 'booked'), body)",
+    ),
+    rating_estimates: (
+        "title_calls",
+        "body",
+        """if(body RLIKE '"Year": ?"20[1-9][0-9]"',
+              regexp_replace(body, '(Tomatoes", ?"Value": ?")[0-9]+', '$11'), body)""",
+    ),
+    taste_recommendations: (
+        "title_calls",
+        "title",
+        """if(size(collect_set(title) OVER (PARTITION BY request_id, endpoint)) >= 3
+              AND count(title) OVER (PARTITION BY request_id, endpoint, title) = 1
+              AND call_id = max(call_id) OVER (PARTITION BY request_id, endpoint), 'Another Film', title)""",
+    ),
+}
+
 
 def as_pandas(rows):
     return rows.toArrow().to_pandas()
@@ -46,6 +110,36 @@ def test_models_always_answer_within_their_range(spark, rough_dir, empty_dir, mo
     assert model(spark, empty_dir).isEmpty()
 
 
+@pytest.mark.parametrize("model", FACTS)
+def test_the_facts_beside_the_answers_match_their_sql(spark, sample_dir, model):
+    assert_matches_sql(model(spark, sample_dir).drop(ANSWERS[model][0]).toArrow(), FACTS[model], sample_dir)
+
+
+@pytest.mark.parametrize("model", HELD_OUT_CHANGED)
+def test_what_is_held_out_informs_no_answer(spark, sample_dir, tmp_path, model):
+    name, column, changed = HELD_OUT_CHANGED[model]
+    rows = read_table(spark, sample_dir, name)
+    rows.withColumn(column, F.expr(changed)).write.parquet(table_path(tmp_path, name))
+    assert bag(read_table(spark, tmp_path, name), column) != bag(rows, column)
+
+    answer, results = ANSWERS[model][0], [model(spark, folder) for folder in (sample_dir, str(tmp_path))]
+    keys = results[0].drop(answer, "won", "has_slots", "rating").columns
+    pd.testing.assert_frame_equal(*(as_pandas(result.select(*keys, answer).orderBy(keys)) for result in results))
+
+
+def test_every_value_of_a_category_gets_a_weight(spark):
+    kind = F.col("id") % 60
+    examples = spark.range(1200).select(
+        *(kind.cast("string").alias(name) for name in ("geo_nm", "Genre")),
+        *(F.lit(None).cast("string").alias(name) for name in (*CATEGORIES, "tov_usd_am")),
+        F.lit(None).cast("map<string, double>").alias("scores"),
+        (kind % 2 == 0).alias("won"),
+        F.when(kind % 2 == 0, 90).otherwise(10).alias("rating"),
+    )
+    assert predict_wins(examples, examples).where("abs(win_probability - int(won)) > 0.3").isEmpty()
+    assert estimate_ratings(examples, examples).where("abs(estimated_rating - rating) > 5").isEmpty()
+
+
 def test_quantities_beat_the_median(spark, large_dir):
     test = as_pandas(models.quantity_estimates(spark, large_dir)).query("role == 'test'")
     error = (test.estimated_quantity - test.quantity_sold).abs().mean()
@@ -128,6 +222,18 @@ def test_taste_offers_fewer_titles_only_when_they_run_out(spark):
     assert offers == [(1, 1, "c"), (2, 1, "a"), (2, 2, "c")]
 
 
+def test_taste_reaches_a_partner_however_many_rank_before_it(spark):
+    lists = [["hub", f"near {number}"] for number in range(40) for _ in range(5)] + [["hub", "far"]] + [["popular"]] * 9
+    lists.insert(0, ["hub", *(f"near {number}" for number in range(40))])
+    rows = [(request, title) for request, titles in enumerate(lists) for title in titles]
+    offers = recommend_by_taste(table(spark, "request_id int, title string", rows)).where("request_id = 0")
+    assert sorted(bag(offers)) == [(0, 1, "far"), (0, 2, "popular")]
+
+
+def test_without_vendors_the_estimates_for_all_are_zero(spark, empty_dir):
+    assert bag(summaries.distinct_estimates(spark, empty_dir)) == {(None, 0, 0, 0): 1}
+
+
 def test_sketches_merge_over_any_range_of_dumps(spark, rough_dir, tmp_path):
     landed, sketches = read_table(spark, rough_dir, "sales_landing"), summaries.VendorSketches(spark, str(tmp_path))
     first_day = date(2024, 2, 27)

@@ -1,13 +1,14 @@
 """Finding all texts within two edits of each other, block by block.
 
 A block of a few texts is compared directly. In a crowded block, texts are compared only if they
-share a signature, and signatures are built so that two texts within two edits always do.
+share a signature, and signatures are built so that two texts within two edits always do. Where
+many long texts share one, as the branches of a chain do, the part that it leaves out is signed too.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
-from itertools import combinations
+from itertools import combinations, pairwise
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -49,15 +50,7 @@ def near_matches(texts: DataFrame, block: Sequence[str]) -> DataFrame:
             "node",
         )
     )
-    shorter = _signed(numbered, [(0, 0)]).toDF("signature", "one")
-    longer = _signed(numbered, GROWTHS).toDF("signature", "other")
-    candidates = (
-        # Size estimates do not see how signatures multiply the rows, so rule out a broadcast.
-        spread_join(shorter, longer.hint("merge"), ["signature"])
-        .where(F.col("one") != F.col("other"))
-        .select(F.least("one", "other").alias("one"), F.greatest("one", "other").alias("other"))
-        .distinct()
-    )
+    candidates = _candidates(numbered)
     details = numbered.select("row_no", F.struct("block", "text", "node"))
     compared = lookup(lookup(candidates, details.toDF("one", "a"), ["one"]), details.toDF("other", "b"), ["other"])
     return compared.where(
@@ -65,16 +58,42 @@ def near_matches(texts: DataFrame, block: Sequence[str]) -> DataFrame:
     ).select(F.col("a.node").alias("src"), F.col("b.node").alias("dst"))
 
 
+def _candidates(numbered: DataFrame) -> DataFrame:
+    """The pairs of row numbers, `one` below the `other`, that share a signature."""
+    as_shorter, as_longer = _signed(numbered, [(0, 0)]), _signed(numbered, GROWTHS)
+    long_texts = _signed(numbered.where(F.length("text") > SHORT_TEXT), [(0, 0)]).where(F.isnotnull("cut_out"))
+    crowded = materialize(long_texts.groupBy("signature").count().where(F.col("count") > SMALL_BLOCK))
+
+    def refined(signed: DataFrame, name: str) -> DataFrame:
+        if crowded.isEmpty():
+            return signed.select("signature", F.col("row_no").alias(name))
+        finer = F.when(F.isnotnull("count"), _deletion_signatures(F.col("cut_out")))
+        again = lookup(signed, crowded, ["signature"]).withColumn("finer", F.explode_outer(finer))
+        return again.select(F.xxhash64("signature", "finer").alias("signature"), F.col("row_no").alias(name))
+
+    return (
+        # Size estimates do not see how signatures multiply the rows, so rule out a broadcast.
+        spread_join(refined(as_shorter, "one"), refined(as_longer, "other").hint("merge"), ["signature"])
+        .where(F.col("one") != F.col("other"))
+        .select(F.least("one", "other").alias("one"), F.greatest("one", "other").alias("other"))
+        .distinct()
+    )
+
+
 def _signed(numbered: DataFrame, growths: Sequence[tuple[int, int]]) -> DataFrame:
+    """Each `row_no` with its `signature`s, and for those of segments, the text that is `cut_out`."""
     text, length = F.col("text"), F.length("text")
-    none = F.array().cast("array<bigint>")
-    signatures = F.when(F.col("block_size") <= SMALL_BLOCK, F.array(F.lit(0))).otherwise(
-        F.array_union(
-            F.when(length <= SHORT_TEXT + MAX_EDITS, _deletion_signatures(text)).otherwise(none),
-            F.when(length > SHORT_TEXT, _segment_signatures(text, growths)).otherwise(none),
-        )
+
+    def plain(signature: Column) -> Column:
+        return F.struct(signature.cast("bigint").alias("signature"), F.lit(None).cast("string").alias("cut_out"))
+
+    of_deletions = F.when(length <= SHORT_TEXT + MAX_EDITS, F.transform(_deletion_signatures(text), plain))
+    of_segments = F.when(length > SHORT_TEXT, _segment_signatures(text, growths))
+    signatures = F.when(F.col("block_size") <= SMALL_BLOCK, F.array(plain(F.lit(0)))).otherwise(
+        F.concat(of_deletions.otherwise(F.array()), of_segments.otherwise(F.array()))
     )
-    return numbered.withColumn("signature", F.explode(signatures)).select(F.xxhash64("block", "signature"), "row_no")
+    signed = numbered.select("block", "row_no", F.inline(signatures))
+    return signed.select(F.xxhash64("block", "signature").alias("signature"), "cut_out", "row_no")
 
 
 def _deletion_signatures(text: Column) -> Column:
@@ -86,7 +105,8 @@ def _deletion_signatures(text: Column) -> Column:
             lambda kept: F.concat(F.substr(whole, F.lit(1), kept), F.substr(whole, kept + 2)),
         )
 
-    return F.transform(F.flatten(F.transform(without_one(text), without_one)), lambda rest: F.xxhash64(rest))
+    rests = F.flatten(F.transform(without_one(text), without_one))
+    return F.array_distinct(F.transform(rests, lambda rest: F.xxhash64(rest)))
 
 
 def _segment_signatures(text: Column, growths: Sequence[tuple[int, int]]) -> Column:
@@ -106,12 +126,9 @@ def _segment_signatures(text: Column, growths: Sequence[tuple[int, int]]) -> Col
         def offset(segment: Column) -> Column:
             return F.floor(segment * (F.length(text) - growth) / SEGMENTS).cast("int")
 
-        return F.xxhash64(
-            first,
-            second,
-            F.substr(text, F.lit(1), offset(first)),
-            F.substr(text, offset(first + 1) + shift + 1, offset(second) - offset(first + 1)),
-            F.substr(text, offset(second + 1) + growth + 1),
-        )
+        edges = [offset(first), offset(first + 1) + shift, offset(second) + shift, offset(second + 1) + growth]
+        pieces = [F.substr(text, start + 1, end - start) for start, end in pairwise([F.lit(0), *edges, F.length(text)])]
+        kept, cut_out = F.xxhash64(first, second, *pieces[::2]), F.concat(*pieces[1::2])
+        return F.struct(kept.alias("signature"), cut_out.alias("cut_out"))
 
     return F.transform(F.expr(f"array({cuts})"), signature)

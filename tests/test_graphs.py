@@ -3,10 +3,11 @@
 import random
 from collections import Counter
 from itertools import combinations, pairwise, permutations
+from string import ascii_lowercase
 
 import pytest
 
-from quayside.operators import cooccurrence
+from quayside.operators import cooccurrence, similarity
 from quayside.operators.graph import connected_components, page_rank, reach
 from quayside.operators.hierarchy import roll_up
 from quayside.operators.similarity import near_matches
@@ -103,3 +104,41 @@ def test_near_matches_equal_comparing_all_pairs(spark):
     found = near_matches(table(spark, "area string, text string, node int", rows), ["area"])
     expected = {(a[2], b[2]) for a, b in combinations(rows, 2) if a[0] == b[0] and within_edits(a[1], b[1], 2)}
     assert sorted(tuple(sorted(pair)) for pair in found.collect()) == sorted(expected)
+
+
+def counting_rows_of(monkeypatch, module, name):
+    """Have a function note how many rows each of its results has."""
+    function, counts = getattr(module, name), []
+
+    def counting(*arguments):
+        rows = function(*arguments)
+        counts.append(rows.count())
+        return rows
+
+    monkeypatch.setattr(module, name, counting)
+    return counts
+
+
+def test_twenty_long_lists_give_few_pairs_of_profiles(spark, monkeypatch):
+    overlaps, chance = counting_rows_of(monkeypatch, cooccurrence, "_profile_overlaps"), random.Random(6)
+    groups_of = [{group for group in range(20) if chance.random() < 0.5} for _ in range(600)]
+    rows = [(group, item) for item, own in enumerate(groups_of) for group in own]
+    expected = Counter()
+    for item, own in enumerate(groups_of):
+        ranked = sorted((-len(own & other), partner) for partner, other in enumerate(groups_of) if partner != item)
+        expected.update((item, partner, -count, rank) for rank, (count, partner) in enumerate(ranked[:3], 1))
+    assert bag(cooccurrence.top_partners(table(spark, "group int, item int", rows), 3)) == expected
+    assert sum(overlaps) < 60 * len(groups_of)
+
+
+def test_the_branches_of_a_chain_are_not_all_compared(spark, monkeypatch):
+    candidates, chance = counting_rows_of(monkeypatch, similarity, "_candidates"), random.Random(7)
+    # Made-up names that differ only in a code at their end.
+    codes = ["abcdef", "abxdef", "bcdefg", *("".join(chance.choices(ascii_lowercase, k=6)) for _ in range(1000))]
+    rows = [("area", f"Harbour Provisions and Chandlery, branch {code}", node) for node, code in enumerate(codes)]
+    found = near_matches(table(spark, "area string, text string, node int", rows), ["area"])
+    similar = ((a, b) for a, b in combinations(range(len(codes)), 2) if len(set(codes[a]) - set(codes[b])) <= 2)
+    assert sorted(tuple(sorted(pair)) for pair in found.collect()) == [
+        (a, b) for a, b in similar if within_edits(codes[a], codes[b], 2)
+    ]
+    assert sum(candidates) < 2 * len(codes)

@@ -2,11 +2,14 @@
 
 from __future__ import annotations
 
+from functools import partial, reduce
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quayside.operators.cooccurrence import frequent_pairs
 from quayside.operators.joins import lookup
+from quayside.operators.ordered import running_total, with_running
 from quayside.plans.orders.staging import MONEY_TOTAL, standing_lines
 from quayside.sources.scratch import materialize
 
@@ -14,20 +17,55 @@ from quayside.sources.scratch import materialize
 def sales_cube(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sales by every combination of month, category and city. `rolled_up` has a bit for each one left out."""
     dimensions = ["order_month", "category", "city"]
-    cube = (
-        standing_lines(spark, data_dir, "order_date", "category", "city", "customer_no", "quantity", "amount")
-        .withColumn("order_month", F.trunc("order_date", "month"))
+    lines = standing_lines(spark, data_dir, "order_date", "category", "city", "customer_no", "quantity", "amount")
+    lines = materialize(lines.withColumn("order_month", F.trunc("order_date", "month")).drop("order_date", "line_id"))
+    rolled_up = F.grouping_id().cast("int").alias("rolled_up")
+
+    # A cube copies each row eight times, so each measure is first reduced to as few rows as it allows.
+    sums = (
+        lines.groupBy(dimensions)
+        .agg(F.count("*").alias("line_count"), F.sum("quantity").alias("units"), F.sum("amount").alias("revenue"))
         .cube(*dimensions)
+        .agg(rolled_up, *(F.sum(name).alias(name) for name in ("line_count", "units", "revenue")))
+    )
+    distinct_counts = (
+        lines.select(*dimensions, code).distinct().cube(*dimensions).agg(rolled_up, F.count_distinct(code).alias(name))
+        for name, code in {"order_count": "order_no", "customer_count": "customer_no"}.items()
+    )
+    measures = ("line_count", "order_count", "customer_count", "units", "revenue")
+    return (
+        reduce(partial(DataFrame.unionByName, allowMissingColumns=True), distinct_counts, sums)
+        .groupBy("rolled_up", *dimensions)
+        .agg(*(F.sum(name).alias(name) for name in measures))
+    )
+
+
+def customer_scores(spark: SparkSession, data_dir: str, grades: int = 5) -> DataFrame:
+    """Grade every customer from 1 to 5 on how recently, how often and for how much they ordered.
+
+    A grade counts the whole fifths of all customers that do strictly worse, so equal values share one.
+    """
+    totals = materialize(
+        standing_lines(spark, data_dir, "order_date", "customer_no", "amount")
+        .groupBy("customer_no")
         .agg(
-            F.grouping_id().cast("int").alias("rolled_up"),
-            F.count("*").alias("line_count"),
+            F.max("order_date").alias("last_order_date"),
             F.count_distinct("order_no").alias("order_count"),
-            F.count_distinct("customer_no").alias("customer_count"),
-            F.sum("quantity").alias("units"),
             F.sum("amount").cast(MONEY_TOTAL).alias("revenue"),
         )
     )
-    return cube.select("rolled_up", *cube.drop("rolled_up").columns)
+    customers, today = totals.agg(F.count("*"), F.max("last_order_date")).first()
+    recency = F.datediff(F.lit(today), "last_order_date").alias("recency_days")
+    scored = measured = totals.select("customer_no", recency, "order_count", "revenue")
+    merits = {"recency": -F.col("recency_days"), "frequency": F.col("order_count"), "monetary": F.col("revenue")}
+    for name, merit in merits.items():
+        # Only the distinct values are ranked, however many customers share one.
+        values = measured.groupBy(merit.alias("merit")).count()
+        ranked = with_running(values, [], ["merit"], up_to=running_total("count"))
+        grade = 1 + F.call_function("div", grades * (F.col("up_to") - F.col("count")), F.lit(max(customers, 1)))
+        graded = ranked.select("merit", grade.cast("int").alias(f"{name}_score"))
+        scored = lookup(scored.withColumn("merit", merit), graded, ["merit"], "inner").drop("merit")
+    return scored
 
 
 def cohort_retention(spark: SparkSession, data_dir: str) -> DataFrame:

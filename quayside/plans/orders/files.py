@@ -5,6 +5,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from quayside.operators.dedup import keep_greatest
 from quayside.operators.joins import lacking_key, lookup
 from quayside.operators.ordered import running_total, with_running
 from quayside.sinks.versioned import VersionedTable
@@ -14,7 +15,7 @@ from quayside.sources.scratch import materialize
 # Comma-separated files in which each raw line already comes with its place and its file's name.
 FEED_FORMAT = DelimitedFormat("line_id StringType,file_name StringType,line StringType", ",", True, multiline=True)
 
-# A file is known by its path and content, so one that was changed in place counts as a new delivery.
+# A file is known by its path and content, so one that differs from its path's last counts as a new delivery.
 FILE = ["file_name", "file_lines", "checksum"]
 
 
@@ -27,7 +28,7 @@ def read_branch_files(spark: SparkSession, path: str, register: VersionedTable)
     """The raw lines of files as the branches send them, numbered through.
 
     New files follow all files in the `register`, in the order of their paths. A file that is read
-    again gets the numbers that it had. Only a count per piece of a file is shuffled, never its lines.
+    again unchanged gets the numbers that it had. Only a summary per piece of a file is shuffled.
     """
     piece = ["file_name", "piece_start"]
     text = materialize(
@@ -38,26 +39,28 @@ def read_branch_files(spark: SparkSession, path: str, register: VersionedTable)
             F.col("value").alias("line"),
         )
     )
-    same_file = Window.partitionBy("file_name")
-    pieces = materialize(
-        text.groupBy(piece)
-        .agg(F.count("*").alias("lines"), F.min("row_no").alias("first_row_no"), F.sum(F.crc32("line")).alias("crc"))
-        .withColumn("checksum", F.sum(F.col("crc").cast("decimal(20,0)")).over(same_file))
-        .withColumn("file_lines", F.sum("lines").over(same_file))
-        .withColumn("lines_to_end", F.sum("lines").over(same_file.orderBy(F.desc("piece_start"))))
+    up_to_piece = Window.partitionBy("file_name").orderBy("piece_start")
+    shift = F.sum("lines").over(up_to_piece) - F.col("lines") - F.col("first_row_no")
+    pieces = text.groupBy(piece).agg(F.count("*").alias("lines"), F.min("row_no").alias("first_row_no"))
+    placed = lookup(text, materialize(pieces.select(*piece, shift.alias("shift"))), piece, "inner")
+    place = F.col("row_no") + F.col("shift")
+    files = placed.groupBy("file_name").agg(
+        F.count("*").alias("file_lines"), F.bit_xor(F.xxhash64(place, "line")).alias("checksum")
     )
-    _register_files(pieces.select(FILE).distinct(), register)
-    shift = F.col("end_id") - F.col("lines_to_end") - F.col("first_row_no")
-    shifts = materialize(pieces.join(register.read(), FILE).select(*piece, shift.alias("shift")))
-    line_id = (F.col("row_no") + F.col("shift")).alias("line_id")
-    return lookup(text, shifts, piece, "inner").select(line_id, "file_name", "line")
+    _register_files(materialize(files), register)
+    line_id = (F.col("end_id") - F.col("file_lines") + place).alias("line_id")
+    return lookup(placed, materialize(_latest(register)), ["file_name"], "inner").select(line_id, "file_name", "line")
+
+
+def _latest(register: VersionedTable) -> DataFrame:
+    return keep_greatest(register.read(), ["file_name"], ["end_id"])
 
 
 def _register_files(files: DataFrame, register: VersionedTable) -> None:
     """Give each new file the next free range of line ids, which ends just before its `end_id`."""
     first_free = F.lit(0)
     if register.exists():
-        files = lacking_key(files, register.read(), FILE)
+        files = lacking_key(files, _latest(register), FILE)
         first_free = register.read().agg(F.zeroifnull(F.max("end_id"))).scalar()
     ends = with_running(files, [], FILE, end_id=running_total("file_lines"))
     register.add(ends.withColumn("end_id", F.col("end_id") + first_free))

@@ -119,3 +119,11 @@ LEFT JOIN orders ON o_orderkey = l_orderkey LEFT JOIN customer ON c_custkey = o_
 LEFT JOIN part ON p_partkey = l_partkey LEFT JOIN supplier ON s_suppkey = l_suppkey
 QUALIFY row_number() OVER (PARTITION BY l_orderkey, l_linenumber
     ORDER BY l_shipdate, l_partkey, l_suppkey, l_quantity, l_extendedprice, l_discount) = 1"""
+
+CUSTOMER_SCORES_SQL = f"""WITH {_STAGING}
+SELECT *, (1 + 5 * (rank() OVER (ORDER BY recency_days DESC) - 1) // count(*) OVER ())::INTEGER AS recency_score,
+       (1 + 5 * (rank() OVER (ORDER BY order_count) - 1) // count(*) OVER ())::INTEGER AS frequency_score,
+       (1 + 5 * (rank() OVER (ORDER BY revenue) - 1) // count(*) OVER ())::INTEGER AS monetary_score
+FROM (SELECT customer_no, ((SELECT max(order_date) FROM winners) - max(order_date))::INTEGER AS recency_days,
+             count(DISTINCT order_no) AS order_count, sum(amount) AS revenue
+      FROM winners GROUP BY customer_no)"""

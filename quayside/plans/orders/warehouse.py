@@ -2,11 +2,16 @@
 
 from __future__ import annotations
 
+from collections.abc import Callable
+from functools import partial
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.functions.aggregates import latest_value
-from quayside.operators.joins import lookup
+from quayside.functions.columns import is_true
+from quayside.functions.partitions import id_block
+from quayside.operators.joins import having_key, lacking_key, lookup
 from quayside.operators.surrogate_keys import issue_keys
 from quayside.plans.orders.files import FEED_FORMAT, read_branch_files, read_numbered_feed
 from quayside.plans.orders.staging import FIELDS, ORDER_LINE, accepted, rejected, stage, standing_lines, winners
@@ -37,10 +42,12 @@ def describe_products(facts: DataFrame) -> DataFrame:
 class KeyedDimension:
     """A dimension table, and the register of every surrogate key that it has ever issued."""
 
-    def __init__(self, spark: SparkSession, folder: str, code: str, key: str) -> None:
-        self.code, self.key = code, key
+    def __init__(
+        self, spark: SparkSession, folder: str, code: str, key: str, describe: Callable[[DataFrame], DataFrame]
+    ) -> None:
+        self.code, self.key, self._describe = code, key, describe
         self.register = VersionedTable(spark, join_path(folder, "keys"))
-        self.table = VersionedTable(spark, join_path(folder, "members"))
+        self.table = VersionedTable(spark, join_path(folder, "members"), key=[code])
 
     def admit(self, rows: DataFrame) -> None:
         """Issue keys to the codes in `rows` that have none."""
@@ -51,9 +58,18 @@ class KeyedDimension:
         """Add the key of each row's admitted code."""
         return lookup(rows, self.register.read(), [self.code])
 
-    def publish(self, members: DataFrame) -> None:
-        """Replace the dimension with `members`, one row per admitted code."""
-        self.table.overwrite(self.with_key(members).select(self.code, self.key, *members.drop(self.code).columns))
+    def publish(self, facts: DataFrame, codes: DataFrame | None = None) -> None:
+        """Upsert the members that `facts` has all lines of. Any further `codes` stay, but without attributes."""
+        members = self._describe(facts)
+        if codes is not None:
+            members = lookup(codes, members, [self.code])
+        self.table.add(self.with_key(members).select(self.code, self.key, *members.drop(self.code).columns))
+
+    def follow(self, stored: DataFrame, new: DataFrame) -> None:
+        """Upsert just the members that the `new` lines join, or whose `old` lines they replace."""
+        codes = materialize(new.select(self.code).union(new.select(f"old.{self.code}").dropna()).distinct())
+        staying = lacking_key(having_key(stored, codes, [self.code]), new, ORDER_LINE)
+        self.publish(staying.unionByName(new.drop("old"), allowMissingColumns=True), codes)
 
 
 class OrderWarehouse:
@@ -64,9 +80,15 @@ class OrderWarehouse:
         self.files = VersionedTable(spark, join_path(folder, "files"))
         self.staging = VersionedTable(spark, join_path(folder, "staging"))
         self.quarantine = VersionedTable(spark, join_path(folder, "quarantine"), key=["line_id"])
-        self.facts = VersionedTable(spark, join_path(folder, "order_lines"), key=ORDER_LINE)
-        self.customers = KeyedDimension(spark, join_path(folder, "customers"), "customer_no", "customer_key")
-        self.products = KeyedDimension(spark, join_path(folder, "products"), "product_no", "product_key")
+        self.facts = VersionedTable(
+            spark, join_path(folder, "order_lines"), key=ORDER_LINE, partition_by=id_block("order_no")
+        )
+        self.customers = KeyedDimension(
+            spark, join_path(folder, "customers"), "customer_no", "customer_key", describe_customers
+        )
+        self.products = KeyedDimension(
+            spark, join_path(folder, "products"), "product_no", "product_key", describe_products
+        )
 
     @scratch_scope()
     def load_files(self, path: str) -> None:
@@ -85,15 +107,22 @@ class OrderWarehouse:
             lambda: self.customers.admit(valid),
             lambda: self.products.admit(valid),
         )
-        self.facts.merge(valid, lambda rivals: self.products.with_key(self.customers.with_key(winners(rivals))))
-
-        # A correction can take a line away from any customer, so the dimensions follow the facts.
-        facts = self.facts.read()
-        run_together(
-            self.spark,
-            lambda: self.customers.publish(describe_customers(facts)),
-            lambda: self.products.publish(describe_products(facts)),
-        )
+        dimensions = (self.customers, self.products)
+        if self.facts.exists():
+            new = materialize(self._superseding(valid))
+            updates = [partial(dimension.follow, self.facts.read(), new) for dimension in dimensions]
+        else:
+            new = materialize(winners(valid))
+            updates = [partial(dimension.publish, new) for dimension in dimensions]
+        # The facts come last, so that a repeated load still finds the lines that it replaces.
+        run_together(self.spark, *updates)
+        self.facts.add(self.products.with_key(self.customers.with_key(new.drop("old"))))
+
+    def _superseding(self, valid: DataFrame) -> DataFrame:
+        """The lines that win over the stored ones, with the codes of the `old` line that each replaces."""
+        old = F.struct("line_id", "customer_no", "product_no").alias("old")
+        stored = self.facts.rows_for(valid.select(ORDER_LINE)).select(*ORDER_LINE, old)
+        return lookup(winners(valid), stored, ORDER_LINE).where(~is_true(F.col("old.line_id") >= F.col("line_id")))
 
 
 def loaded_order_lines(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -110,7 +139,7 @@ def customer_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     facts = materialize(standing_lines(spark, data_dir, "order_date", "customer_no", "customer_name", "city"))
     customers = OrderWarehouse(spark, scratch_folder(spark, "warehouse")).customers
     customers.admit(facts)
-    customers.publish(describe_customers(facts))
+    customers.publish(facts)
     return customers.table.read()
 
 
@@ -119,5 +148,5 @@ def product_dimension(spark: SparkSession, data_dir: str) -> DataFrame:
     facts = materialize(standing_lines(spark, data_dir, "order_date", "product_no", "category", "unit_price"))
     products = OrderWarehouse(spark, scratch_folder(spark, "warehouse")).products
     products.admit(facts)
-    products.publish(describe_products(facts))
+    products.publish(facts)
     return products.table.read()

@@ -12,7 +12,7 @@ from quayside.plans.orders.files import read_branch_files
 from quayside.plans.orders.normalised import load_staging_database
 from quayside.plans.orders.staging import FIELDS
 from quayside.sinks.versioned import VersionedTable
-from tests.support import assert_matches_sql, bag, settings, table
+from tests.support import assert_matches_sql, bag, settings, stopped_at, table
 
 HEADER = ",".join(FIELDS)
 JANUARY = [
@@ -75,6 +75,28 @@ def test_a_file_that_was_changed_in_place_follows_all_earlier_ones(spark, tmp_pa
     assert bag(numbered, "line_id", "line") == Counter([(1, "south 1"), (2, "north 2")])
 
 
+def test_a_file_that_is_put_back_or_reordered_is_a_new_delivery(spark, tmp_path):
+    register, file = VersionedTable(spark, str(tmp_path / "register")), tmp_path / "orders.csv"
+    for first_id, lines in [(0, "ab"), (2, "ac"), (4, "ab"), (4, "ab"), (6, "ba")]:
+        file.write_text("\n".join(lines))
+        numbered = read_branch_files(spark, str(file), register)
+        assert bag(numbered, "line_id", "line") == Counter(enumerate(lines, first_id))
+
+
+def test_a_load_rewrites_only_the_members_that_it_touches_even_if_it_is_stopped(spark, tmp_path):
+    orders, schema = warehouse.OrderWarehouse(spark, str(tmp_path)), "line_id long, file_name string, line string"
+    orders.load(table(spark, schema, [(number, "first", line) for number, line in enumerate(JANUARY + FEBRUARY)]))
+    correction = table(spark, schema, [(20, "second", "O4,1,2024-02-02,C9,Ed,Naas,P0,Oil,1,8")])
+    with stopped_at(orders.facts, "add"):
+        orders.load(correction)
+    orders.load(correction)
+
+    customers = orders.customers.table
+    assert bag(customers.read(), "customer_no", "order_count") == Counter([("C0", None), ("C1", 2), ("C9", 1)])
+    assert set(bag(customers.lifetimes().where("since > 0"), "customer_no")) == {("C0",), ("C9",)}
+    assert set(bag(orders.products.table.lifetimes().where("since > 0"), "product_no", "unit_price")) == {("P0", 8)}
+
+
 @pytest.mark.parametrize(
     ("job", "key", "attributes"),
     [

@@ -126,6 +126,29 @@ def rewrite(
     return target.where(is_history).unionByName(decided)
 
 
+def rewrite_counts(source: DataFrame, target: DataFrame, dimension: Dimension) -> DataFrame:
+    """One row that accounts for a `rewrite`, from the target's `opening_rows` to those of the result.
+
+    `new_rows` and `changed_rows` are the versions that it adds, `extra_rows` the copies that it makes of
+    stored rows which match several extract rows, and `lost_rows` the stored rows that it cannot judge.
+    """
+    change, has_hash = F.col("change"), F.isnotnull("hash_value")
+    pairs = match_current(source, target, dimension).select("change", "old.hash_value")
+    rows = pairs.unionByName(target.select("flag", "hash_value"), allowMissingColumns=True)
+
+    def matched(kind: Column) -> Column:
+        return F.count_if(is_current() & kind) - F.count_if((change == "absent") & kind)
+
+    has_bad_flag = change.isNull() & ~is_true(F.col("flag").isin(CURRENT, HISTORY))
+    return rows.agg(
+        F.count_if(change.isNull()).alias("opening_rows"),
+        F.count_if(change == "new").alias("new_rows"),
+        F.count_if(change == "changed").alias("changed_rows"),
+        (F.count_if(change.isin("changed", "unchanged")) - matched(has_hash)).alias("extra_rows"),
+        (F.count_if(has_bad_flag) + matched(~has_hash)).alias("lost_rows"),
+    )
+
+
 class Synchronized(NamedTuple):
     """The whole dimension after an extract, and the extract's rows that were skipped, with their `reason`."""
 

@@ -4,11 +4,13 @@ from __future__ import annotations
 
 import logging
 from collections.abc import Callable
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
+from quayside.functions.dates import wall_clock
 from quayside.operators import scd2
 from quayside.plans.opportunities.dimension import OPPORTUNITIES
 from quayside.sinks.versioned import VersionedTable
@@ -21,6 +23,8 @@ log = logging.getLogger(__name__)
 # When the nightly load of the stored extract runs.
 EXTRACT_RUN_TIME = datetime(2024, 3, 5, 2, 0)
 
+RUN_NAME = "%Y%m%dT%H%M%S%f"
+
 
 @dataclass(frozen=True)
 class ExtractLoad:
@@ -28,65 +32,98 @@ class ExtractLoad:
 
     The result is computed from the target, so it is staged in full before the target is touched.
     Runs are known by their `run_time`: repeating one that stopped after staging only copies the
-    staged result over the target, and repeating one that finished does nothing.
+    staged result over the target, and repeating one that finished does nothing. A run without a
+    time first finishes such a stopped run, and then takes its own from the clock.
+
+    With a `ledger`, each finished rewrite appends its `scd2.rewrite_counts` there, with its `run_no`,
+    its `run_time` and the `closing_rows` found in the target.
     """
 
     spark: SparkSession
     source: Store
     target: Store
     dimension: scd2.Dimension
-    run_time: datetime
+    run_time: datetime | None
     staging_folder: str
+    ledger: VersionedTable | None = None
 
     def rewrite(self, strict: bool = False) -> DataFrame:
         """Load by row hash (`scd2.rewrite`), and return the target as read back."""
-        return self._run(lambda source, target: scd2.rewrite(source, target, self.dimension, self.run_time, strict))
+        run = self._timed()
+
+        def apply(source: DataFrame, target: DataFrame) -> DataFrame:
+            if self.ledger:
+                run._counts.overwrite(scd2.rewrite_counts(source, target, self.dimension))
+            return scd2.rewrite(source, target, self.dimension, run.run_time, strict)
+
+        return run._run(apply)
 
     def synchronize(self, quarantine: VersionedTable) -> DataFrame:
         """Load value by value (`scd2.synchronize`), appending skipped extract rows to `quarantine`."""
+        run = self._timed()
 
         def apply(source: DataFrame, target: DataFrame) -> DataFrame:
-            rows, skipped = scd2.synchronize(source, target, self.dimension, self.run_time)
-            quarantine.add(skipped, self._name)
+            rows, skipped = scd2.synchronize(source, target, self.dimension, run.run_time)
+            quarantine.add(skipped, run._name)
             return rows
 
-        return self._run(apply)
+        return run._run(apply)
 
     @property
     def _name(self) -> str:
-        return self.run_time.strftime("%Y%m%dT%H%M%S%f")
+        return self.run_time.strftime(RUN_NAME)
+
+    @property
+    def _staged(self) -> VersionedTable:
+        """A versioned target stages every commit itself."""
+        is_versioned = isinstance(self.target, VersionedTable)
+        return self.target if is_versioned else VersionedTable(self.spark, self.staging_folder)
+
+    @property
+    def _counts(self) -> VersionedTable:
+        return VersionedTable(self.spark, join_path(self.staging_folder, "counts", self._name))
+
+    @property
+    def _receipts(self) -> str:
+        return join_path(self.staging_folder, "published")
+
+    def _unfinished(self) -> set[str]:
+        return set(self._staged.labels()) - {"", *list_names(self.spark, self._receipts)}
+
+    def _timed(self) -> ExtractLoad:
+        if self.run_time:
+            return self
+        for name in self._unfinished():
+            replace(self, run_time=datetime.strptime(name, RUN_NAME))._publish()
+        return replace(self, run_time=datetime.now())
 
     @scratch_scope()
     def _run(self, apply: Callable[[DataFrame, DataFrame], DataFrame]) -> DataFrame:
-        def result() -> DataFrame:
-            return apply(self.source.snapshot(), self.target.snapshot())
-
-        if isinstance(self.target, VersionedTable):
-            # Such a table stages every commit itself.
-            self.target.overwrite(result(), self._name)
-        else:
-            self._stage_and_publish(result)
-        return self.target.read()
-
-    def _stage_and_publish(self, result: Callable[[], DataFrame]) -> None:
-        staged = VersionedTable(self.spark, self.staging_folder)
-        receipts = join_path(self.staging_folder, "published")
-        published = list_names(self.spark, receipts)
-        if self._name in published:
+        if self._name in list_names(self.spark, self._receipts):
             log.info("The run of %s has been published before", self.run_time)
-            return
+            return self.target.read()
         # A run that stopped while publishing may have left the target half-written.
-        unfinished = set(staged.labels()) - set(published)
+        unfinished = self._unfinished()
         if unfinished - {self._name}:
             raise RuntimeError(f"The run {min(unfinished)} was staged but not published; repeat it first")
         if not unfinished:
-            staged.overwrite(result(), self._name)
-        self.target.overwrite(staged.read())
-        write_note(self.spark, receipts, self._name)
+            self._staged.overwrite(apply(self.source.snapshot(), self.target.snapshot()), self._name)
+        self._publish()
+        return self.target.read()
+
+    def _publish(self) -> None:
+        if self._staged is not self.target:
+            self.target.overwrite(self._staged.read())
+        if self.ledger and self._counts.exists():
+            run_no = F.lit(len(self.ledger.labels()) + 1).alias("run_no")
+            closing_rows = F.lit(self.target.read().count()).cast("bigint").alias("closing_rows")
+            entry = self._counts.read().select(run_no, wall_clock(self.run_time).alias("run_time"), "*", closing_rows)
+            self.ledger.add(entry, self._name)
+        write_note(self.spark, self._receipts, self._name)
         log.info("Published the run of %s", self.run_time)
 
 
-def _load_into(target: Store, spark: SparkSession, data_dir: str, run_time: datetime) -> ExtractLoad:
+def _load_into(target: Store, spark: SparkSession, data_dir: str, run_time: datetime | None) -> ExtractLoad:
     target.overwrite(read_table(spark, data_dir, "oppty_target"))
     source = ParquetFolder(spark, table_path(data_dir, "oppty_source"))
     return ExtractLoad(spark, source, target, OPPORTUNITIES, run_time, scratch_folder(spark, "staging"))
@@ -103,3 +140,13 @@ def synchronized_dimension(spark: SparkSession, data_dir: str, run_time: datetim
     target = VersionedTable(spark, scratch_folder(spark, "opportunities"))
     quarantine = VersionedTable(spark, scratch_folder(spark, "quarantine"))
     return _load_into(target, spark, data_dir, run_time).synchronize(quarantine)
+
+
+def nightly_ledger(spark: SparkSession, data_dir: str, nights: int = 2) -> DataFrame:
+    """Rewrite a copy of the stored dimension unattended, twice, and return what each run added, copied and lost."""
+    target = ParquetFolder(spark, scratch_folder(spark, "opportunities"))
+    ledger = VersionedTable(spark, scratch_folder(spark, "ledger"))
+    load = replace(_load_into(target, spark, data_dir, None), ledger=ledger)
+    for _ in range(nights):
+        load.rewrite()
+    return ledger.read()

@@ -4,11 +4,11 @@ from __future__ import annotations
 
 from datetime import date
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.aggregates import sum_or_zero
-from quayside.functions.columns import none_null
+from quayside.functions.columns import is_true, none_null
 from quayside.functions.dates import MICROS_PER_DAY, epoch_micros
 from quayside.operators.dedup import keep_greatest
 from quayside.operators.hierarchy import roll_up
@@ -68,6 +68,34 @@ def stage_transitions(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
+def value_bridge(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Each month's change in a region's open value, explained by what was opened, revalued, won and lost.
+
+    A decided opportunity leaves at the value that it last had while open, and may be opened again.
+    """
+    at = "inserted_timestamp"
+    history = read_table(spark, data_dir, "oppty_target").select(*OPPORTUNITY, at, "version", STATUS, VALUE)
+    versions = keep_greatest(history.where(none_null([*OPPORTUNITY, at])), [*OPPORTUNITY, at], ["version", STATUS])
+    open_value = F.when(~is_true(F.col(STATUS).isin("Won", "Lost")), F.zeroifnull(VALUE))
+    steps = with_running(versions, OPPORTUNITY, [at], before=previous(F.struct(open_value.alias("open_value"))))
+    value_before = F.col("before.open_value")
+    flows = {
+        "opened_usd": F.when(value_before.isNull(), open_value),
+        "revalued_usd": open_value - value_before,
+        "won_usd": F.when(F.col(STATUS) == "Won", value_before),
+        "lost_usd": F.when(F.col(STATUS) == "Lost", value_before),
+    }
+    months = steps.groupBy("geo_nm", F.trunc(F.to_date(at), "month").alias("month_start")).agg(
+        *(sum_or_zero(flow).alias(name) for name, flow in flows.items()),
+        F.sum(F.zeroifnull(open_value) - F.zeroifnull(value_before)).alias("change"),
+    )
+    # A region has one row per calendar month here.
+    closing = F.sum("change").over(Window.partitionBy("geo_nm").orderBy("month_start"))
+    bridge = {"opening_usd": closing - F.col("change"), **{name: F.col(name) for name in flows}, "closing_usd": closing}
+    amounts = (amount.cast("decimal(38,2)").alias(name) for name, amount in bridge.items())
+    return months.select("geo_nm", "month_start", *amounts)
+
+
 def close_date_slips(spark: SparkSession, data_dir: str) -> DataFrame:
     """Opportunities whose close date moved, and the rows that stay current under the earlier dates."""
     per_close_date = (

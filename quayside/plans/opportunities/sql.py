@@ -121,3 +121,44 @@ trees AS (SELECT id, sum(own) AS total FROM (SELECT unnest(path) AS id, own FROM
 SELECT id AS territory_id, path[1] AS root_id, (len(path) - 1)::INTEGER AS depth,
        t.own::DECIMAL(28, 2) AS own_value_usd, total::DECIMAL(38, 2) AS tree_value_usd
 FROM territories t LEFT JOIN paths USING (id) LEFT JOIN trees USING (id)"""
+
+VALUE_BRIDGE_SQL = f"""
+WITH versions AS (
+    SELECT {_OPPORTUNITY}, inserted_timestamp, sls_oppty_stat_nm AS status, coalesce(tov_usd_am, 0) AS amount,
+           coalesce(status NOT IN ('Won', 'Lost'), true) AS is_open
+    FROM oppty_target WHERE {_IDENTIFIED} AND inserted_timestamp IS NOT NULL
+    QUALIFY row_number() OVER (PARTITION BY {_OPPORTUNITY}, inserted_timestamp
+        ORDER BY version DESC NULLS LAST, sls_oppty_stat_nm DESC NULLS LAST, tov_usd_am DESC NULLS LAST) = 1),
+steps AS (
+    SELECT *, lag(is_open, 1, false) OVER own AS was_open, lag(amount::DECIMAL(38, 2)) OVER own AS before
+    FROM versions WINDOW own AS (PARTITION BY {_OPPORTUNITY} ORDER BY inserted_timestamp)),
+months AS (
+    SELECT geo_nm, date_trunc('month', inserted_timestamp)::DATE AS month_start,
+           sum(if(is_open AND NOT was_open, amount, 0)) AS opened_usd,
+           sum(if(is_open AND was_open, amount - before, 0)) AS revalued_usd,
+           sum(if(was_open AND status = 'Won', before, 0)) AS won_usd,
+           sum(if(was_open AND status = 'Lost', before, 0)) AS lost_usd,
+           opened_usd + revalued_usd - won_usd - lost_usd AS change
+    FROM steps GROUP BY geo_nm, month_start)
+SELECT geo_nm, month_start, sum(change) OVER so_far - change AS opening_usd,
+       opened_usd, revalued_usd, won_usd, lost_usd, sum(change) OVER so_far AS closing_usd
+FROM months WINDOW so_far AS (PARTITION BY geo_nm ORDER BY month_start)"""
+
+_RUN_COUNTS = f"""WITH {_SIDES},
+matches AS (
+    SELECT flag, hash_value, if(flag = 'N', (SELECT count(*) FROM incoming s WHERE {_SAME_KEY}), 0) AS matches
+    FROM oppty_target t)
+SELECT count(*) AS opening_rows,
+       (SELECT count(*) FROM incoming s ANTI JOIN stored t ON {_SAME_KEY}) AS new_rows,
+       (SELECT count(*) FROM incoming s JOIN stored t ON {_SAME_KEY} WHERE hash_value <> new_hash) AS changed_rows,
+       coalesce(sum(matches - 1) FILTER (matches > 0 AND hash_value IS NOT NULL), 0)::BIGINT AS extra_rows,
+       count(*) FILTER (flag IS NULL OR flag NOT IN ('N', 'Y') OR matches > 0 AND hash_value IS NULL) AS lost_rows,
+       (SELECT count(*) FROM ({REWRITTEN_DIMENSION_SQL})) AS closing_rows
+FROM matches"""
+
+# Without the times of the runs, which come from the clock.
+NIGHTLY_LEDGER_SQL = f"""
+SELECT 1 AS run_no, * FROM ({_RUN_COUNTS})
+UNION ALL
+SELECT 2, *
+FROM (WITH rewritten AS ({REWRITTEN_DIMENSION_SQL}), oppty_target AS (FROM rewritten) FROM ({_RUN_COUNTS}))"""

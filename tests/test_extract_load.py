@@ -9,11 +9,12 @@ import pytest
 
 from quayside import cli
 from quayside.operators import scd2
-from quayside.plans.opportunities.load import ExtractLoad
+from quayside.plans.opportunities.load import ExtractLoad, nightly_ledger
+from quayside.plans.opportunities.sql import NIGHTLY_LEDGER_SQL
 from quayside.sinks.versioned import VersionedTable
 from quayside.sources.database import DatabaseTable
 from quayside.sources.tables import ParquetFolder
-from tests.support import bag, files_in, final_plan, stopped_at, table
+from tests.support import assert_matches_sql, bag, files_in, final_plan, stopped_at, table
 
 DIMENSION = scd2.Dimension(keys=["id"], tracked=["status"])
 SOURCE = "id int, status string"
@@ -64,6 +65,23 @@ def test_a_run_that_stopped_while_publishing_is_finished_from_the_staged_copy(sp
     assert bag(load.rewrite()) == Counter(REWRITTEN)
 
 
+def test_a_run_without_a_time_finishes_a_stopped_one_and_then_reads_the_clock(spark, load, tmp_path):
+    load = replace(load, ledger=VersionedTable(spark, str(tmp_path / "ledger")))
+    with stopped_at(ParquetFolder, "overwrite"):
+        load.rewrite()
+    started = datetime.now()
+    result = replace(load, run_time=None).rewrite()
+
+    first, second = load.ledger.read().orderBy("run_no").collect()
+    assert first == (1, NOW, 5, 3, 1, 0, 0, 9) and second[2:] == (9, 1, 0, 0, 0, 10)
+    assert started < second.run_time < datetime.now()
+    assert bag(result) == Counter([*REWRITTEN, version(None, "keyless", 1, second.run_time)])
+
+
+def test_the_ledger_accounts_for_every_row(spark, rough_dir):
+    assert_matches_sql(nightly_ledger(spark, rough_dir).drop("run_time").toArrow(), NIGHTLY_LEDGER_SQL, rough_dir)
+
+
 def test_synchronizing_quarantines_what_it_skips_and_settles(spark, load, tmp_path):
     load.source.overwrite(table(spark, SOURCE, [*EXTRACT, (5, "new"), (1, "rival")]))
     quarantine = VersionedTable(spark, str(tmp_path / "quarantine"))

@@ -13,6 +13,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from quayside.catalog import table_jobs
+from quayside.functions.dates import wall_clock
 from quayside.operators.scd2 import Dimension
 from quayside.plans.customers.merge import DimensionMerge
 from quayside.plans.opportunities.load import ExtractLoad
@@ -23,7 +24,8 @@ from quayside.plans.retail.layout import RetailLayout
 from quayside.plans.retail.streams import DistinctLines, HoldAndRelease
 from quayside.plans.slots import streams as slot_streams
 from quayside.plans.slots import watches
-from quayside.plans.slots.places import district_lists
+from quayside.plans.slots.following import WatchBoard
+from quayside.plans.slots.places import STATE_IDS, district_lists, known_states
 from quayside.plans.slots.responses import AGES, DOSES, response_landing
 from quayside.plans.titles.recommendations import recommend
 from quayside.session import build_session
@@ -32,6 +34,7 @@ from quayside.sources.database import DatabaseTable
 from quayside.sources.folders import join_path
 from quayside.sources.scratch import scratch_folder
 from quayside.sources.tables import ParquetFolder, Store
+from quayside.streaming.job import StreamJob
 
 CREDENTIAL_VARIABLES = {"user": "QUAYSIDE_DB_USER", "password": "QUAYSIDE_DB_PASSWORD"}
 
@@ -59,7 +62,8 @@ def daily(spark: SparkSession, args: Namespace) -> None:
 def load_extract(spark: SparkSession, args: Namespace) -> None:
     """Apply a full extract to a type-2 dimension."""
     source, target = _store(spark, args, args.source), _store(spark, args, args.target)
-    load = ExtractLoad(spark, source, target, _dimension(args), args.run_time, join_path(args.work, "staging"))
+    ledger = VersionedTable(spark, join_path(args.work, "ledger")) if args.ledger else None
+    load = ExtractLoad(spark, source, target, _dimension(args), args.run_time, join_path(args.work, "staging"), ledger)
     if args.mode == "sync":
         load.synchronize(VersionedTable(spark, join_path(args.work, "quarantine")))
     else:
@@ -84,23 +88,20 @@ def load_orders(spark: SparkSession, args: Namespace) -> None:
 
 def follow(spark: SparkSession, args: Namespace) -> None:
     """Run a streaming job on a feed as it lands, and present its table when it ends."""
-    job = STREAM_JOBS[args.job](spark, args.work)
-    job.follow(args.landing, args.interval).awaitTermination()
-    if job.has_run():
-        _present(job.result(), args)
+    _follow(STREAM_JOBS[args.job](spark, args.work), args.landing, args)
 
 
 def find_slots(spark: SparkSession, args: Namespace) -> None:
     """List the centres that first showed free slots for the day after a given moment."""
     calls = response_landing(spark, args.responses).read()
-    listing = district_lists(calls.where(F.col("state_name") == args.state)).select("districts.district_name").first()
-    if listing is None:
-        raise SystemExit(f"No district list has landed for {args.state!r}")
-    if args.district not in listing.district_name:
-        raise SystemExit(f"The districts of {args.state} are: {', '.join(filter(None, listing.district_name))}")
-    typed = (0, args.state, args.district, args.age, args.dose, args.since, None)
-    watch = spark.createDataFrame([typed], watches.WATCH_SCHEMA)
-    _present(watches.search(watch, calls, scratch_folder(spark, "search")).orderBy("session_pos"), args)
+    found = watches.search(_typed_watch(calls, args), calls, scratch_folder(spark, "search"))
+    _present(found.orderBy("session_pos"), args)
+
+
+def watch_slots(spark: SparkSession, args: Namespace) -> None:
+    """Follow one place, age and dose, keeping the centres that its newest poll shows to be open."""
+    calls = response_landing(spark, args.responses).read()
+    _follow(WatchBoard(spark, args.work, _typed_watch(calls, args), calls, known_states(spark)), args.responses, args)
 
 
 def recommend_titles(spark: SparkSession, args: Namespace) -> None:
@@ -140,7 +141,7 @@ def _parser() -> ArgumentParser:
         added.set_defaults(command=function)
         return added
 
-    dimension, result = _dimension_options(), _result_options()
+    dimension, result, stream, choice = _dimension_options(), _result_options(), _stream_options(), _choice_options()
 
     options = command("daily", daily)
     options.add_argument("config", help="a TOML file with the folders and, optionally, the schemas")
@@ -150,7 +151,8 @@ def _parser() -> ArgumentParser:
 
     options = command("load-extract", load_extract, dimension)
     options.add_argument("--source", required=True, help="the extract's folder or table")
-    options.add_argument("--run-time", type=datetime.fromisoformat, required=True, help="names and stamps the run")
+    options.add_argument("--run-time", type=datetime.fromisoformat, help="names and stamps the run; by default, now")
+    options.add_argument("--ledger", action="store_true", help="log each rewrite's row counts in WORK/ledger")
     options.add_argument("--mode", choices=["rewrite", "strict", "sync"], default="rewrite")
 
     options = command("merge-loads", merge_loads, dimension)
@@ -164,19 +166,15 @@ def _parser() -> ArgumentParser:
     options.add_argument("files", help="a folder or glob of comma-separated order files")
     options.add_argument("warehouse", help="the warehouse's folder")
 
-    options = command("follow", follow, result)
+    options = command("follow", follow, stream, result)
     options.add_argument("job", choices=STREAM_JOBS)
     options.add_argument("landing", help="the folder in which the feed lands: JSON lines for slots, else Parquet")
     options.add_argument("work", help="the folder for the job's checkpoint and tables")
-    options.add_argument("--interval", help="keep checking, such as every '5 seconds', instead of ending")
 
-    options = command("find-slots", find_slots, result)
-    options.add_argument("responses", help="the folder in which responses land as JSON lines")
-    options.add_argument("state")
-    options.add_argument("district")
-    options.add_argument("--age", type=int, choices=AGES, required=True)
-    options.add_argument("--dose", type=int, choices=DOSES, required=True)
-    options.add_argument("--since", type=datetime.fromisoformat, required=True)
+    command("find-slots", find_slots, choice, result)
+
+    options = command("watch-slots", watch_slots, choice, stream, result)
+    options.add_argument("--work", required=True, help="a folder for this one choice's checkpoint and tables")
 
     options = command("recommend", recommend_titles, result)
     options.add_argument("calls", help="the Parquet table of calls to the two film services")
@@ -197,7 +195,7 @@ def _dimension_options() -> ArgumentParser:
     options.add_argument("--tracked", nargs="+", required=True, help="in the order in which the hash joins them")
     options.add_argument("--work", required=True, help="a folder that this dimension's runs keep their state in")
     options.add_argument("--database", help=f"a JDBC URL; log in by {' and '.join(CREDENTIAL_VARIABLES.values())}")
-    options.add_argument("--partition-column", help="a number or date column by which to read tables in parallel")
+    options.add_argument("--partition-column", help="the number or date column by which tables are read in parallel")
     return options
 
 
@@ -208,6 +206,49 @@ def _result_options() -> ArgumentParser:
     return options
 
 
+def _stream_options() -> ArgumentParser:
+    options = ArgumentParser(add_help=False)
+    options.add_argument("--interval", help="keep checking, such as every '5 seconds', instead of ending")
+    return options
+
+
+def _choice_options() -> ArgumentParser:
+    options = ArgumentParser(add_help=False)
+    options.add_argument("responses", help="the folder in which responses land as JSON lines")
+    options.add_argument("state")
+    options.add_argument("district")
+    options.add_argument("--age", type=int, choices=AGES, required=True)
+    options.add_argument("--dose", type=int, choices=DOSES, required=True)
+    options.add_argument("--since", type=datetime.fromisoformat, help="by default now, which searches for tomorrow")
+    return options
+
+
+def _typed_watch(calls: DataFrame, args: Namespace) -> DataFrame:
+    """The choice on the command line as a watch. A name that is not listed is answered with those that are."""
+    if args.state not in STATE_IDS:
+        raise SystemExit(f"The states are: {', '.join(STATE_IDS)}")
+    listing = district_lists(calls.where(F.col("state_name") == args.state)).select("districts.district_name").first()
+    if listing is None:
+        raise SystemExit(f"No district list has landed for {args.state} (state_id={STATE_IDS[args.state]})")
+    if args.district not in listing.district_name:
+        raise SystemExit(f"The districts of {args.state} are: {', '.join(filter(None, listing.district_name))}")
+    typed = (0, args.state, args.district, args.age, args.dose, None, None)
+    watch = calls.sparkSession.createDataFrame([typed], watches.WATCH_SCHEMA)
+    return watch.withColumn("started_at", wall_clock(args.since or datetime.now()))
+
+
+def _follow(job: StreamJob, landing: str, args: Namespace) -> None:
+    """Run a stream. While it keeps going, its table is shown after every batch, unless that is to be stored."""
+    following, shown = job.follow(landing, args.interval), None
+    while not following.awaitTermination(1):
+        batch = max((progress.batchId for progress in following.recentProgress if progress.numInputRows), default=shown)
+        if args.interval and not args.output and batch != shown:
+            shown = batch
+            _present(job.result(), args)
+    if job.has_run():
+        _present(job.result(), args)
+
+
 def _dimension(args: Namespace) -> Dimension:
     return Dimension(args.keys, args.tracked)
 

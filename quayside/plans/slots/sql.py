@@ -181,3 +181,13 @@ SELECT district_id, time_bucket(INTERVAL 15 MINUTE, fetched_at) - to_minutes(15
        count(*) FILTER (items IS NULL) / count(*) AS failure_rate
 FROM (SELECT *, unnest(range(4)) AS quarters FROM calls WHERE endpoint = 'sessions')
 GROUP BY district_id, window_start"""
+
+FOLLOWED_WATCHES_SQL = f"""WITH {_WATCHES},
+newest AS (FROM watched QUALIFY row_number() OVER (PARTITION BY watch_id ORDER BY fetched_at DESC, call_id DESC) = 1)
+SELECT w.watch_id, coalesce(session_pos, 0) AS session_pos,
+       CASE WHEN NOT EXISTS (FROM slot_states s WHERE s.state_name = w.state_name) THEN 'unknown_state'
+            WHEN w.status = 'unknown_state' THEN 'no_list' WHEN w.status <> 'ok' THEN w.status
+            WHEN n.call_id IS NULL THEN 'no_poll' WHEN open_sessions > 0 THEN 'open' ELSE 'no_slots' END AS status,
+       n.call_id, fetched_at, name, address, pincode, dose_capacity
+FROM watches w LEFT JOIN newest n USING (watch_id)
+LEFT JOIN open_entries e ON e.call_id = n.call_id AND e.age = w.age AND e.dose = w.dose"""

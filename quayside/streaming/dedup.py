@@ -4,34 +4,27 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.dates import epoch_micros
 from quayside.sinks.versioned import VersionedTable
 
 
-def source_split() -> Column:
-    """Select this from a file stream, for `first_arrivals`: which piece of which file a row is from."""
-    return F.xxhash64("_metadata.file_path", "_metadata.file_block_start").alias("source_split")
-
-
 def first_arrivals(stream: DataFrame, row_id: str, event_time: str, max_delay: str | None = None) -> DataFrame:
     """Keep one row per `row_id`, however late its copies come. The state holds ids only.
 
     With a `max_delay` such as "2 days", ids whose `event_time` is further behind the newest are
     forgotten, which bounds the state, and rows that come as late as that are ignored.
 
-    Streaming deduplication has no map-side step, so copies are first dropped within each
-    `source_split`. A flood of one id then reaches its task as one row per split.
+    Every row is shuffled to the store of its id, so reduce rows to what is needed first.
     """
     identity = [row_id]
     if max_delay:
         instant = F.timestamp_micros(epoch_micros(event_time))
         stream = stream.withColumn("_instant", instant).withWatermark("_instant", max_delay)
         identity.append("_instant")
-    within_splits = stream.dropDuplicates([*identity, "source_split"]).drop("source_split")
-    return within_splits.dropDuplicates(identity).drop("_instant")
+    return stream.dropDuplicates(identity).drop("_instant")
 
 
 def append_unseen(table: VersionedTable, batch: DataFrame, near_key: Sequence[str], label: str) -> None:

@@ -16,6 +16,7 @@ AWKWARD_TEXT += ["\U0001f701", "ｚ", "a||b", "#"]
 AWKWARD_NUMBERS = [0.0, -0.0, -1.5, float("nan"), float("inf")]
 AWKWARD_BODIES = ["", "[]", "null", "7", "{}"]
 AWKWARD_BODIES += ['{"sessions":null}', '{"sessions":{}}', '{"sessions":[]} x', '{"districts":[]}']
+AWKWARD_BODIES += ['{"sessions":[]},"ttl":24', '{"sessions":[7,"x",[],null]}']
 # The first of these does not exist on New York's clocks, the second exists twice.
 AWKWARD_TIMES = [datetime(2024, 3, 10, 2, 30), datetime(2023, 11, 5, 1, 30), datetime(2023, 9, 1), datetime(2024, 3, 1)]
 
@@ -158,6 +159,7 @@ TABLES = {
     "customer_target": (_hot_customer, _copy),
     "slot_calls": (_hot_poll, _copy),
     "slot_watches": (_hot_watch, None),
+    "slot_states": (None, None),
     "title_calls": (_hot_title_call, _copy),
     "order_file_lines": (_hot_order_line, lambda chance, row, rows: row | {"line_id": row["line_id"] + 10**15}),
     "lineitem": (lambda chance, number, row, rows: {"l_orderkey": 1 - number % 2 * 2}, _copy),

@@ -5,11 +5,13 @@ The service responses in here, the broken ones too, are made up for the tests.
 
 import json
 from collections import Counter
+from datetime import date, timedelta
 
 import pytest
 
 from quayside import cli
 from quayside.plans.slots.streams import Alerts
+from quayside.sinks.versioned import VersionedTable
 from tests.support import bag, table
 
 DISTRICTS = {"districts": [{"district_id": number, "district_name": "Harbour"} for number in (7, 8)]}
@@ -58,6 +60,28 @@ def test_find_slots_answers_a_misspelt_district_with_the_listed_ones(spark, resp
         find_slots(responses, "harbour")
 
 
+@pytest.mark.parametrize(("state", "answer"), [("Gao", "states are: .* Goa"), ("Assam", "No district list .*id=4")])
+def test_a_misspelt_state_is_told_from_one_whose_list_has_not_landed(spark, responses, state, answer):
+    with pytest.raises(SystemExit, match=answer):
+        cli.main(["find-slots", str(responses), state, "Harbour", "--age", "18", "--dose", "1"])
+
+
+def test_watch_slots_follows_one_choice_from_a_given_moment_or_from_now(spark, responses, tmp_path, capsys):
+    def watch(work, *since):
+        choice = [str(responses), "Goa", "Harbour", "--age", "45", "--dose", "1", *since]
+        cli.main(["watch-slots", *choice, "--work", str(tmp_path / work)])
+        return capsys.readouterr().out
+
+    assert "Clinic" in watch("earlier", "--since", "2024-02-29T09:00")
+    land(responses, "second.json", poll(5, Clinic=(45, 0)))
+    assert "no_slots" in watch("earlier")
+
+    today = date.today()
+    assert "no_poll" in watch("now")
+    asked = VersionedTable(spark, str(tmp_path / "now/watches")).read().first()
+    assert asked.started_at.date() >= today and asked.query_date == f"{asked.started_at + timedelta(days=1):%d-%m-%y}"
+
+
 def test_alerts_go_on_from_where_the_command_ended(spark, responses, tmp_path, capsys):
     cli.main(["follow", "slot-alerts", str(responses), str(tmp_path / "work")])
     assert "open_sessions" in capsys.readouterr().out

@@ -90,13 +90,13 @@ def test_suggestions_equal_comparing_every_listed_name(spark, rough_dir):
     watches = read_table(spark, rough_dir, "slot_watches").select("watch_id", "state_name", "district_name")
 
     expected = Counter()
-    for watch_id, state, typed in watches.dropna().collect():
+    for watch_id, state, typed in watches.collect():
         if state in listed and typed not in listed[state]:
             near = (
                 (name, edits)
                 for edits in range(3)
                 for name in listed[state]
-                if within_edits(name.strip(" ").lower(), typed.strip(" ").lower(), edits)
+                if typed is not None and within_edits(name.strip(" ").lower(), typed.strip(" ").lower(), edits)
             )
             expected[watch_id, state, typed, *next(near, (None, None))] += 1
     assert {row[-1] for row in expected} > {None, 0}

@@ -6,11 +6,13 @@ from pathlib import Path
 import pytest
 from pyspark.sql import functions as F
 
+from quayside.functions import partitions
 from quayside.plans.orders import sql as order_sql
 from quayside.plans.orders.streams import OrderTotals
 from quayside.plans.retail import sql as retail_sql
 from quayside.plans.retail.streams import DistinctLines, HoldAndRelease, HourlyRevenue
 from quayside.plans.slots import sql as slot_sql
+from quayside.plans.slots.following import WatchBoard
 from quayside.plans.slots.streams import Alerts, ChangeAlerts, FeedHealth, LatestBoard, OpenSessions
 from quayside.plans.titles import sql as title_sql
 from quayside.plans.titles.recommendations import Recommendations
@@ -27,6 +29,7 @@ JOBS = {
     LatestBoard: ("slot_calls", [], slot_sql.LATEST_BOARD_SQL),
     ChangeAlerts: ("slot_calls", [], slot_sql.CHANGE_ALERTS_SQL),
     FeedHealth: ("slot_calls", [], slot_sql.FEED_HEALTH_SQL),
+    WatchBoard: ("slot_calls", ["slot_watches", "slot_calls", "slot_states"], slot_sql.FOLLOWED_WATCHES_SQL),
     Recommendations: ("title_calls", ["title_calls"], title_sql.RANKED_RECOMMENDATIONS_SQL),
     OrderTotals: ("order_file_lines", [], order_sql.ORDER_TOTALS_SQL),
 }
@@ -61,6 +64,7 @@ def results(spark, rough_dir, tmp_path_factory):
 
     with pytest.MonkeyPatch.context() as patch:
         patch.setattr(versioned, "COMPACTION_FAN_IN", 2)
+        patch.setattr(partitions, "ID_BLOCK_DIGITS", 2)
         return side_by_side(spark, run, JOBS)
 
 
@@ -95,4 +99,4 @@ def test_a_maximum_delay_bounds_the_remembered_calls(spark, tmp_path):
         following = job.follow(landing.folder)
         following.awaitTermination()
     assert bag(job.result(), "call_id") == {(day,): 4 for day in (1, 2, 8, 9)}
-    assert min(state.numRowsTotal for state in following.lastProgress.stateOperators) == 2
+    assert [state.numRowsTotal for state in following.lastProgress.stateOperators] == [2]

@@ -54,15 +54,15 @@ def customer_scores(spark: SparkSession, data_dir: str, grades: int = 5) -> Data
             F.sum("amount").cast(MONEY_TOTAL).alias("revenue"),
         )
     )
-    customers, today = totals.agg(F.count("*"), F.max("last_order_date")).first()
-    recency = F.datediff(F.lit(today), "last_order_date").alias("recency_days")
-    scored = measured = totals.select("customer_no", recency, "order_count", "revenue")
+    customers, today = (totals.agg(overall).scalar() for overall in (F.count("*"), F.max("last_order_date")))
+    recency = F.datediff(today, "last_order_date").alias("recency_days")
+    scored = measured = materialize(totals.select("customer_no", recency, "order_count", "revenue"))
     merits = {"recency": -F.col("recency_days"), "frequency": F.col("order_count"), "monetary": F.col("revenue")}
     for name, merit in merits.items():
         # Only the distinct values are ranked, however many customers share one.
         values = measured.groupBy(merit.alias("merit")).count()
         ranked = with_running(values, [], ["merit"], up_to=running_total("count"))
-        grade = 1 + F.call_function("div", grades * (F.col("up_to") - F.col("count")), F.lit(max(customers, 1)))
+        grade = 1 + F.call_function("div", grades * (F.col("up_to") - F.col("count")), customers)
         graded = ranked.select("merit", grade.cast("int").alias(f"{name}_score"))
         scored = lookup(scored.withColumn("merit", merit), graded, ["merit"], "inner").drop("merit")
     return scored

@@ -18,8 +18,12 @@ from itertools import zip_longest
 from operator import sub
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
+from quayside.llm.batches import list_array
+
 # What the supported tokenizers do before they merge bytes, as steps of a tokenizer file with their patterns.
 # The pieces are contractions, runs of letters, single digits and runs of other signs.
 PREPARATION = [
@@ -34,9 +38,10 @@ CONTRACTIONS = ("'re", "'ve", "'ll")
 # Most words start with a piece that needs no help from the tokenizer, and that many other words share.
 LATIN_PIECE = re.compile(r"[A-Za-zÀ-ÖØ-öø-ÿ]++(?![^!-~])")
 
-# Words are counted once and remembered, until they take about this much memory.
-CACHE_BYTES = 2**27
+# What is worked out for a word or a pair of tokens is remembered, within these bounds.
+CACHE_BYTES = 2**26
 BYTES_PER_WORD = 120
+CACHED_PAIRS = 2**19
 
 # Tokenizer files spell each invisible byte as a letter from U+0100 on.
 INVISIBLE_BYTES = dict(enumerate((byte for byte in range(256) if not chr(byte).isprintable() or byte == 32), 0x100))
@@ -44,6 +49,7 @@ CONTINUATION = 0b10
 
 NO_TOKEN = -1
 UNMERGED = (-1, NO_TOKEN, NO_TOKEN)
+LAST_TOKEN, WHILE_OPEN, WHEN_ENDED, BY_BYTE = range(4)
 
 
 def check_supported(definition: str) -> None:
@@ -67,19 +73,28 @@ class PrefixCounter:
         self._merges = _Merges(described["model"])
         self._steps, self._cached_bytes = _Cache(self._word_steps), 0
 
-    def counts(self, text: str) -> np.ndarray:
-        """Entry i is the number of tokens in `text[:i]`."""
+    def counts(self, texts: pa.Array) -> pa.ListArray:
+        """For each text a list, whose entry i is the number of tokens in its first i characters."""
+        # The words met first are the most frequent, so those are the ones to keep.
         if self._cached_bytes > CACHE_BYTES:
-            self._steps, self._cached_bytes = _Cache(self._word_steps), 0
-            self._merges.forget()
-        words = text.replace("\n", " ").replace("\t", " ").split(" ")
-        no_step = _differences([0, 0])
-        steps = no_step + no_step.join(map(self._steps.__getitem__, words))
-        return np.frombuffer(steps, np.int16).cumsum(dtype=np.int32)
+            while self._cached_bytes > CACHE_BYTES * 3 // 4:
+                self._cached_bytes -= _footprint(self._steps.popitem()[0])
+
+        spaced = pc.replace_substring(pc.replace_substring(texts, "\n", " "), "\t", " ")
+        words = pc.split_pattern(spaced, " ").flatten().dictionary_encode()
+        # In sorted order, each new word goes on from where it parts from the one before.
+        order = pc.sort_indices(words.dictionary).to_numpy()
+        steps = pa.array(map(self._steps.__getitem__, words.dictionary.take(order).to_numpy(zero_copy_only=False)))
+        after_space = pc.binary_join_element_wise(_differences([0, 0]), steps.take(np.argsort(order)), b"")
+
+        lengths = pc.utf8_length(texts).to_numpy() + 1
+        flat = np.frombuffer(after_space.take(words.indices).buffers()[2], np.int16, lengths.sum())
+        totals = flat.cumsum(dtype=np.int32)
+        return list_array(totals - np.repeat(totals[np.cumsum(lengths) - lengths], lengths), lengths)
 
     def _word_steps(self, word: str) -> bytes:
         """By how much each character changes the count. A special string is plain text until it is complete."""
-        self._cached_bytes += BYTES_PER_WORD + 3 * len(word)
+        self._cached_bytes += _footprint(word)
         if match := LATIN_PIECE.match(word):
             piece = match[0].lower()
             if piece == word:
@@ -141,6 +156,7 @@ class _Merges:
         merges = [merge.split(" ") if isinstance(merge, str) else merge for merge in model["merges"]]
         self._rank = {(ids[left], ids[right]): rank for rank, (left, right) in enumerate(merges)}
         self._made_by = {ids[left + right]: (rank, ids[left], ids[right]) for rank, (left, right) in enumerate(merges)}
+        self._forget()
 
         never_made = set()
         for token, (rank, *halves) in self._made_by.items():
@@ -149,31 +165,33 @@ class _Merges:
         self._ids = {_as_bytes(name): token for name, token in ids.items() if token not in never_made}
         self._beginnings = {name[:length] for name in self._ids for length in range(len(name) + 1)}
         self._word_end = word_end.encode()
-        self.forget()
-
-    def forget(self) -> None:
-        """Free what has been worked out about the tokens met so far."""
-        self._after = _Cache(lambda recent: _Cache(lambda byte: self._endings(recent + bytes([byte]))))
-        self._candidates = {}
 
     def prefix_counts(self, piece: str) -> list[int]:
         """The token counts of a piece's prefixes, each taken as a word that ends there."""
-        last_token, while_open, when_ended = [NO_TOKEN], [0], [0]
-        by_byte = self._after[b""]
-        for byte in piece.encode():
+        if self._pairs_judged > CACHED_PAIRS:
+            self._forget()
+        # A row per byte: the last token and the count while the word goes on, the count if it ends, and what may come.
+        table, data = self._table, piece.encode()
+        shared = _shared_length(data, self._previous)
+        del table[shared + 1 :]
+        self._previous, by_byte = data, table[-1][BY_BYTE]
+        for byte in data[shared:]:
             by_byte, inner, final = by_byte[byte]
-            if byte >> 6 == CONTINUATION:
-                when_ended.pop()
-            for back, _, may_follow in final:
-                if may_follow[last_token[back]]:
-                    when_ended.append(while_open[back] + 1)
+            for ending_back, _, may_follow in final:
+                if may_follow[table[ending_back][LAST_TOKEN]]:
                     break
             for back, token, may_follow in inner:
-                if may_follow[last_token[back]]:
-                    while_open.append(while_open[back] + 1)
-                    last_token.append(token)
+                if may_follow[table[back][LAST_TOKEN]]:
                     break
-        return when_ended
+            table.append((token, table[back][WHILE_OPEN] + 1, table[ending_back][WHILE_OPEN] + 1, by_byte))
+        if len(data) == len(piece):
+            return [row[WHEN_ENDED] for row in table]
+        return [row[WHEN_ENDED] for row, following in zip(table, data + b" ") if following >> 6 != CONTINUATION]
+
+    def _forget(self) -> None:
+        self._after = _Cache(lambda recent: _Cache(lambda byte: self._endings(recent + bytes([byte]))))
+        self._candidates, self._pairs_judged = {}, 0
+        self._previous, self._table = b"", [(NO_TOKEN, 0, 0, self._after[b""])]
 
     def _endings(self, recent: bytes) -> tuple[_Cache, list[tuple], list[tuple]]:
         """The same for each next byte, and the tokens that `recent` ends in: those inside a word, and final ones."""
@@ -192,6 +210,7 @@ class _Merges:
 
     def _stay_apart(self, left: int, right: int, until: float) -> bool:
         """Whether no merge of a rank below `until` joins across two tokens, found by undoing their own merges."""
+        self._pairs_judged += 1
         while self._rank.get((left, right), math.inf) >= until:
             left_rank, _, left_end = self._made_by.get(left, UNMERGED)
             right_rank, right_start, _ = self._made_by.get(right, UNMERGED)
@@ -217,6 +236,16 @@ class _Cache(dict):
         return value
 
 
+def _footprint(word: str) -> int:
+    return BYTES_PER_WORD + 3 * len(word)
+
+
+def _shared_length(one: bytes, other: bytes) -> int:
+    """How many bytes two strings start with in common."""
+    length = min(len(one), len(other))
+    return length - ((int.from_bytes(one[:length]) ^ int.from_bytes(other[:length])).bit_length() + 7) // 8
+
+
 def _differences(counts: list[int]) -> bytes:
     return array("h", list(map(sub, counts[1:], counts))).tobytes()
 

@@ -6,14 +6,12 @@ everything else here is a SQL expression over it.
 
 from __future__ import annotations
 
-import numpy as np
 import pyarrow as pa
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.functions.columns import as_column
-from quayside.llm.batches import list_array, map_texts
+from quayside.llm.batches import map_texts
 from quayside.llm.bpe import PrefixCounter, check_supported
 
 PREFIX_COUNTS = "prefix_counts"
@@ -31,8 +29,15 @@ def with_prefix_counts(docs: DataFrame, tokenizer_file: str, text: str = "text")
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = file.read()
     check_supported(definition)
-    tables = _PrefixTables(docs.sparkSession.sparkContext.broadcast(definition))
-    return docs.withColumn(PREFIX_COUNTS, map_texts(text, tables, "array<int>"))
+    shared = docs.sparkSession.sparkContext.broadcast({"definition": definition})
+
+    def count(texts: pa.Array) -> pa.Array:
+        # A worker keeps a broadcast value from task to task, and so the counter with all that it has learned.
+        if "counter" not in shared.value:
+            shared.value["counter"] = PrefixCounter(shared.value["definition"])
+        return shared.value["counter"].counts(texts)
+
+    return docs.withColumn(PREFIX_COUNTS, map_texts(text, count, "array<int>"))
 
 
 def token_count() -> Column:
@@ -58,16 +63,3 @@ def fitting_length(budget: Column | int) -> Column:
 def truncated(budget: Column | int, text: Column | str = "text") -> Column:
     """The longest prefix of the text that has at most `budget` tokens. Null stays null."""
     return F.left(as_column(text), fitting_length(budget).cast("int"))
-
-
-class _PrefixTables:
-    """Counts arrays of texts. Each task builds its counter once, when its first texts arrive."""
-
-    def __init__(self, definition: Broadcast[str]) -> None:
-        self._definition = definition
-        self._counter: PrefixCounter | None = None
-
-    def __call__(self, texts: pa.Array) -> pa.Array:
-        self._counter = self._counter or PrefixCounter(self._definition.value)
-        tables = [self._counter.counts(text) for text in texts.to_pylist()]
-        return list_array(np.concatenate(tables), [len(table) for table in tables])

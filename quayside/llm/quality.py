@@ -20,14 +20,14 @@ from pyspark.sql import functions as F
 from quayside.llm.batches import map_texts, slices
 from quayside.llm.training import labelled_texts, logistic
 from quayside.llm.words import Words
-from quayside.sources.scratch import materialize, scratch_scope
+from quayside.sources.scratch import cached, scratch_scope
 
 FEATURE_BITS = 20
 NGRAM_ORDER = 2
 # Every text has the bias feature. The ditto token stands for any that repeats the last but one.
 BIAS, DITTO = 0, 1
 
-SHARD_BYTES = 2**23
+SHARD_BYTES = 2**22
 
 
 @dataclass(frozen=True)
@@ -77,7 +77,7 @@ def train_quality_model(
     once. Null ids, and labels that are null or in conflict, are left out, and a null text is empty.
     Without examples every score is 0.5. Other columns are ignored.
     """
-    examples = materialize(labelled_texts(docs, labels, max_examples))
+    examples = cached(labelled_texts(docs, labels, max_examples))
     shards = math.ceil((examples.agg(F.sum(F.octet_length("text"))).first()[0] or 1) / SHARD_BYTES)
     mixed = (
         examples.withColumn("draw", F.xxhash64("doc_id", F.lit("order")))
@@ -131,6 +131,5 @@ def _fit(shard: pa.Table, ftrl: Ftrl) -> pa.Table:
             squares[features] = after = before + gradient**2
             pull[features] += gradient - (np.sqrt(after) - np.sqrt(before)) / ftrl.alpha * weights
 
-    weights = ftrl.weights(pull, squares).astype(np.float32)
-    used = np.flatnonzero(weights)
-    return pa.table({"feature": used, "weight": weights[used]})
+    used = np.flatnonzero(np.abs(pull) > ftrl.l1)
+    return pa.table({"feature": used, "weight": ftrl.weights(pull[used], squares[used]).astype(np.float32)})

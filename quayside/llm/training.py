@@ -16,7 +16,9 @@ def sample_texts(docs: DataFrame, wanted: DataFrame, max_rows: int) -> DataFrame
     are null or not in `docs` are left out. Of several texts for one id, the greatest counts.
     """
     present = wanted.distinct().join(docs.select("doc_id").distinct(), "doc_id", "left_semi")
-    chosen = present.orderBy(F.xxhash64("doc_id"), "doc_id").limit(max_rows)
+    # Only the lowest hashes are sorted, since every task would otherwise hand in `max_rows` of its own.
+    draw, share = F.xxhash64("doc_id"), (1.1 * max_rows + 1000) / max(1, present.count())
+    chosen = present.where(draw / 2.0**64 + 0.5 <= share).orderBy(draw, "doc_id").limit(max_rows)
     texts = docs.select("doc_id", "text").join(F.broadcast(chosen), "doc_id")
     return texts.groupBy(*wanted.columns).agg(F.max(readable("text")).alias("text"))
 

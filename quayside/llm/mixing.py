@@ -12,7 +12,7 @@ from __future__ import annotations
 from collections.abc import Sequence
 from dataclasses import dataclass
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from quayside.functions.columns import finite
@@ -27,6 +27,7 @@ DOCUMENT_KEY = ["doc_id", "source", "text_hash"]
 
 # A source's blocks are listed in batches of this many, so that no one task lists them all.
 LISTED_AT_ONCE = 4096
+RANGES_PER_PARTITION = 8
 
 
 @dataclass(frozen=True)
@@ -115,12 +116,14 @@ def shard_quotas(targets: DataFrame, recipe: Recipe) -> DataFrame:
         .select(
             "source",
             "block",
-            (-F.col("target") / (2 * F.col("block") + 1)).alias("negated_quotient"),
+            (F.col("target") / (2 * F.col("block") + 1)).alias("quotient"),
             F.least(F.lit(recipe.block_tokens), F.col("goal") - F.col("block") * recipe.block_tokens).alias("tokens"),
         )
     )
-    seated = with_running(claims, [], ["negated_quotient", "source", "block"], seat=position())
-    return seated.groupBy(_whole(F.col("seat") - 1, recipe.shard_blocks).alias("shard"), "source").agg(
+    # Quotients fall so that a source which has a share of its target is that far into the mix.
+    progress = recipe.block_tokens / (2 * F.col("quotient"))
+    seated = _with_end(claims, [], progress, [F.desc("quotient"), "source", "block"], F.lit(1))
+    return seated.groupBy(_whole(F.col("end") - 1, recipe.shard_blocks).alias("shard"), "source").agg(
         F.count("*").alias("quota"), F.min("block").alias("first_block"), F.sum("tokens").alias("tokens")
     )
 
@@ -137,7 +140,8 @@ def select_blocks(sizes: DataFrame, quotas: DataFrame, recipe: Recipe) -> DataFr
         .withColumn("epoch", F.explode(F.sequence(F.lit(0), F.lit(recipe.max_epochs - 1))))
         .withColumn("draw", F.xxhash64(F.lit(recipe.seed), "epoch", *DOCUMENT_KEY))
     )
-    laid = with_running(copies, ["source"], ["epoch", "draw", "doc_id", "text_hash"], end=running_total("size"))
+    progress = (F.col("epoch") + F.col("draw") / 2.0**64 + 0.5) / recipe.max_epochs
+    laid = _with_end(copies, ["source"], progress, ["epoch", "draw", "doc_id", "text_hash"], size)
     start, end = F.col("end") - size, F.col("end")
     pieces = laid.withColumn("block", F.explode(F.sequence(_whole(start, block_tokens), _whole(end - 1, block_tokens))))
     granted = quotas.select(
@@ -198,6 +202,23 @@ def mixed_documents(docs: DataFrame, weights: DataFrame, recipe: Recipe) -> Data
     return rows.join(copies, "key").select(row.alias("row")).select("row.*")
 
 
+def _with_end(
+    rows: DataFrame, keys: Sequence[str], progress: Column, order: Sequence[Column | str], length: Column
+) -> DataFrame:
+    """Lay the rows of each key end to end in `order`, and add where each one's `end` is.
+
+    `progress` rises with that order, about evenly from 0 to 1. It cuts every key into ranges that are
+    windowed apart, so the largest key is spread over all tasks just as the smallest is.
+    """
+    ranges = RANGES_PER_PARTITION * shuffle_partitions(rows.sparkSession)
+    ranged, range_key = rows.withColumn("range", F.floor(progress * ranges)), [*keys, "range"]
+    range_start = F.sum("length").over(Window.partitionBy(*keys).orderBy("range")) - F.col("length")
+    starts = ranged.groupBy(range_key).agg(F.sum(length).alias("length")).select(*range_key, range_start.alias("start"))
+    in_range = Window.partitionBy(*range_key).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    placed = join_groups(ranged.withColumn("end", F.sum(length).over(in_range)), starts, range_key, "inner")
+    return placed.select(*rows.columns, (F.col("start") + F.col("end")).alias("end"))
+
+
 def _document_key() -> list[Column]:
     return [F.col("doc_id"), F.col("source"), F.xxhash64("text").alias("text_hash")]
 

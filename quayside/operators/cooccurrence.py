@@ -17,7 +17,7 @@ from __future__ import annotations
 from functools import reduce
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.operators.joins import lacking_key, lookup, spread_join
@@ -132,11 +132,14 @@ def _profile_overlaps(asking: DataFrame, offered: DataFrame) -> DataFrame:
     Such a partner cannot miss all of the profile's first size - needed + 1 groups, so only those are joined on.
     """
     rarest = F.slice("profile", 1, F.size("profile") - F.col("needed") + 1)
-    askers = asking.select(F.explode(rarest).alias("group"), "profile", "needed")
-    partners = offered.select(F.explode("profile").alias("group"), F.col("profile").alias("partner_profile"))
+    # Groups as bits tell at once that a partner lacks too many, long before arrays could.
+    mask = F.expr("aggregate(profile, 0L, (mask, number) -> mask | shiftleft(1L, int(number % 64)))")
+    askers = asking.select(F.explode(rarest).alias("group"), "profile", "needed", mask.alias("has"))
+    partners = offered.select(F.explode("profile"), "profile", F.bitwise_not(mask))
     common = F.array_intersect("profile", "partner_profile")
     return (
-        spread_join(_evenly(askers, "profile"), partners, ["group"])
+        spread_join(_evenly(askers, "profile"), partners.toDF("group", "partner_profile", "lacks"), ["group"])
+        .where(F.bit_count(F.col("has").bitwiseAND(F.col("lacks"))) <= F.size("profile") - F.col("needed"))
         .where((F.size(common) >= F.col("needed")) & (F.col("group") == F.array_min(common)))
         .select("profile", "needed", "partner_profile", F.size(common).alias("shared"))
     )

@@ -2,7 +2,7 @@
 
 The model counts every n-gram of the training texts and is never gathered in one place:
 
-1. Texts are stored as chunks of about a million tokens.
+1. Texts are stored as chunks of about half a million tokens.
 2. Each chunk sends its distinct n-grams, with their counts, to the shards that own their hashes.
    However frequent an n-gram is, it leaves a chunk once.
 3. Each shard adds up, and answers every chunk with the totals in the order in which it asked.
@@ -32,10 +32,11 @@ from quayside.sources.scratch import materialize
 RETAINED, DELETED, UNSEEN = range(3)
 END_TOKEN = 1
 
-CHUNK_BYTES = 2**23
+CHUNK_BYTES = 2**22
 SHARD_NGRAMS = 2**20
 # Parquet is read thousands of rows at a time, so a file must hold few chunks.
 FEW_ROWS_PER_FILE = {"spark.sql.files.maxRecordsPerFile": "8"}
+TIGHT_FILES = {"spark.sql.parquet.compression.codec": "zstd"}
 
 # Contexts of one length share a bucket if their counts have as many binary digits.
 BUCKETS_PER_ORDER = 64
@@ -68,11 +69,12 @@ def language_model_scores(
         _chunks,
         f"role long, size long, doc_ids array<{id_type}>, lengths array<long>, words array<long>, codes array<int>",
     )
-    with default_settings(docs.sparkSession, FEW_ROWS_PER_FILE):
+    with default_settings(docs.sparkSession, FEW_ROWS_PER_FILE | TIGHT_FILES):
         chunks = materialize(chunks.withColumn("chunk", F.monotonically_increasing_id()))
     sizes = dict.fromkeys((RETAINED, DELETED), 0) | dict(chunks.groupBy("role").sum("size").collect())
 
-    answers = materialize(_exchange_counts(chunks, order, shards=1 + sum(sizes.values()) // SHARD_NGRAMS))
+    with default_settings(docs.sparkSession, TIGHT_FILES):
+        answers = materialize(_exchange_counts(chunks, order, shards=1 + sum(sizes.values()) // SHARD_NGRAMS))
     vocabularies = (F.zeroifnull(F.sum(name)) for name in ("retained_distinct", "total_distinct"))
     retained_words, total_words = answers.where(F.col("order") == 1).agg(*vocabularies).first()
 
@@ -232,6 +234,7 @@ def _mixture_weights(events: DataFrame, order: int, uniform: float, max_steps: i
 
 
 def _by_bucket(values: np.ndarray) -> Column:
+    """The value of each row's `bucket`. As JSON, the values reach the JVM in one call rather than one each."""
     return F.get(F.from_json(F.lit(str(values.tolist())), "array<double>"), F.col("bucket").cast("int"))
 
 

@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from quayside.operators.joins import lookup
-from quayside.sources.scratch import RollingCheckpoint
+from quayside.sources.scratch import RollingCheckpoint, cached
 
 
 def as_stars(links: DataFrame) -> DataFrame:
@@ -16,13 +16,13 @@ def as_stars(links: DataFrame) -> DataFrame:
     skips ahead to that one's parent, and hands its other links on to the parents of their ends.
     Stars need no pass, and long chains halve in each (Liu and Tarjan, SOSA 2019).
     """
-    link_table, parent_table = RollingCheckpoint(), RollingCheckpoint()
-    links = link_table.save(_downwards(links, F.col("doc_id"), F.col("partner")))
-    while not (parents := parent_table.save(_unsettled(links))).isEmpty():
+    checkpoint = RollingCheckpoint()
+    links = checkpoint.save(_downwards(links, F.col("doc_id"), F.col("partner")))
+    while (parents := cached(_unsettled(links))).count():
         with_own = lookup(links, parents.toDF("doc_id", "own"), ["doc_id"])
         with_both = lookup(with_own, parents.toDF("partner", "partners"), ["partner"])
         one_end = F.when(F.col("own") != F.col("partner"), F.col("own")).otherwise(F.col("doc_id"))
-        links = link_table.save(_downwards(with_both, one_end, F.coalesce("partners", "partner")))
+        links = checkpoint.save(_downwards(with_both, one_end, F.coalesce("partners", "partner")))
     return links
 
 

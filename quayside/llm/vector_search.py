@@ -129,7 +129,9 @@ def _survivors(asked: _Vectors, query: int, stock: _Vectors, alive: np.ndarray,
         if len(alive) <= k:
             break
         norms = asked.squared_norms[query] + stock.squared_norms[alive]
-        least_distance = (1 - ROUNDING_SLACK) * norms - 2 * (others[alive] @ own[query])
+        # Picking rows out costs more than multiplying them, so that waits until few are left.
+        products = others[alive] @ own[query] if 4 * len(alive) < len(others) else (others @ own[query])[alive]
+        least_distance = (1 - ROUNDING_SLACK) * norms - 2 * products
         at_best = (norms - least_distance) / 2 if metric == INNER_PRODUCT else -least_distance
         promising = alive[np.argpartition(at_best, -k)[-k:]]
         reached = max(reached, _closeness(asked, query, stock, promising, metric).min())
@@ -144,5 +146,5 @@ def _closeness(asked: _Vectors, query: int, stock: _Vectors, rows: np.ndarray, m
     may_overflow = own.dtype == np.int64 and largest > LONG.max / 2
     if may_overflow:
         own, others = own.astype(object), others.astype(object)
-    closeness = (others * own if metric == INNER_PRODUCT else -np.square(others - own)).sum(axis=1)
+    closeness = np.einsum("ij,j->i", others, own) if metric == INNER_PRODUCT else -np.square(others - own).sum(axis=1)
     return closeness.clip(-LONG.max, LONG.max).astype(np.int64) if may_overflow else closeness

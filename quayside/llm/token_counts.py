@@ -6,6 +6,8 @@ everything else here is a SQL expression over it.
 
 from __future__ import annotations
 
+import gc
+
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -34,6 +36,8 @@ def with_prefix_counts(docs: DataFrame, tokenizer_file: str, text: str = "text")
     def count(texts: pa.Array) -> pa.Array:
         # A worker keeps a broadcast value from task to task, and so the counter with all that it has learned.
         if "counter" not in shared.value:
+            # An earlier job's counter refers to itself, and would hold its memory until this task ends.
+            gc.collect()
             shared.value["counter"] = PrefixCounter(shared.value["definition"])
         return shared.value["counter"].counts(texts)
 

@@ -8,7 +8,7 @@ from itertools import pairwise
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column
+from pyspark.sql import Column, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_type
 from pyspark.sql.types import DataType
@@ -16,6 +16,8 @@ from pyspark.sql.types import DataType
 from quayside.functions.columns import as_column
 
 SLICE_BYTES = 2**21
+BATCH_SETTING = "spark.sql.execution.arrow.maxBytesPerBatch"
+BATCH_BYTES = 3 * SLICE_BYTES
 
 
 def readable(text: Column | str) -> Column:
@@ -34,8 +36,12 @@ def slices(texts: pa.Array, size: int = SLICE_BYTES) -> Iterator[slice]:
 def map_texts(text: Column | str, compute: Callable[[pa.Array], Sequence], returns: str) -> Column:
     """A column of type `returns`, for which `compute` turns an array of texts into as many values.
 
-    Null texts reach it as empty ones.
+    Null texts reach it as empty ones. A session that has no `BATCH_SETTING` of its own is given
+    one, since the JVM and Python each hold a batch more than once, outside the heap.
     """
+    settings = SparkSession.active().conf
+    if settings.get(BATCH_SETTING, None) is None:
+        settings.set(BATCH_SETTING, BATCH_BYTES)
     arrow_type = to_arrow_type(DataType.fromDDL(returns))
 
     @F.arrow_udf(returns)

@@ -7,6 +7,9 @@ from pyspark.sql import functions as F
 
 from quayside.operators.joins import lookup
 from quayside.sources.scratch import RollingCheckpoint, cached
+from quayside.sources.tables import estimated_bytes
+
+LINK_BYTES_PER_TASK = 2**22
 
 
 def as_stars(links: DataFrame) -> DataFrame:
@@ -18,11 +21,13 @@ def as_stars(links: DataFrame) -> DataFrame:
     """
     checkpoint = RollingCheckpoint()
     links = checkpoint.save(_downwards(links, F.col("doc_id"), F.col("partner")))
-    while (parents := cached(_unsettled(links))).count():
+    # Links are far smaller than the texts that the session's partitions are sized for.
+    tasks = max(links.sparkSession.sparkContext.defaultParallelism, estimated_bytes(links) // LINK_BYTES_PER_TASK)
+    while (parents := cached(_unsettled(links).coalesce(tasks))).count():
         with_own = lookup(links, parents.toDF("doc_id", "own"), ["doc_id"])
         with_both = lookup(with_own, parents.toDF("partner", "partners"), ["partner"])
         one_end = F.when(F.col("own") != F.col("partner"), F.col("own")).otherwise(F.col("doc_id"))
-        links = checkpoint.save(_downwards(with_both, one_end, F.coalesce("partners", "partner")))
+        links = checkpoint.save(_downwards(with_both, one_end, F.coalesce("partners", "partner")).coalesce(tasks))
     return links
 
 

@@ -18,7 +18,7 @@ from quayside.plans.orders.staging import FIELDS, ORDER_LINE, accepted, rejected
 from quayside.session import run_together
 from quayside.sinks.versioned import VersionedTable
 from quayside.sources.folders import join_path
-from quayside.sources.scratch import materialize, scratch_folder, scratch_scope
+from quayside.sources.scratch import cached, materialize, scratch_folder, scratch_scope
 from quayside.sources.tables import read_text_table
 
 
@@ -112,7 +112,7 @@ class OrderWarehouse:
             new = materialize(self._superseding(valid))
             updates = [partial(dimension.follow, self.facts.read(), new) for dimension in dimensions]
         else:
-            new = materialize(winners(valid))
+            new = cached(winners(valid))
             updates = [partial(dimension.publish, new) for dimension in dimensions]
         # The facts come last, so that a repeated load still finds the lines that it replaces.
         run_together(self.spark, *updates)

@@ -54,8 +54,10 @@ def mix_sources(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Draw the training mix: a row per document and `epoch` that takes it, with its `taken` words and `shard`.
 
     Null is a source like any other, repeated rows count once, and texts without words are never drawn.
+    `n_chars` is that of the text as drawn, since a source's last one may be cut.
     """
-    return mixed_documents(docs, repeating_weights(docs, SOURCE_WEIGHTS), RECIPE)
+    mix = mixed_documents(docs, repeating_weights(docs, SOURCE_WEIGHTS), RECIPE)
+    return mix.withColumn("n_chars", F.length("text").cast("long"))
 
 
 STAGES = [

@@ -51,6 +51,8 @@ def test_each_stage_acts_on_its_cases_and_leaves_the_rest(spark, sample_dir, cle
     mixed = mix(spark, docs, sample_dir).collect()
     words = sum(len(text.split()) for text in texts.values())
     assert sum(len(row.text.split()) for row in mixed) == pytest.approx(1.5 * words, abs=1)
+    assert any(row.text != texts[row.doc_id] for row in mixed)
+    assert [row.n_chars for row in mixed] == [len(row.text) for row in mixed]
 
 
 def test_the_corpus_becomes_a_mix_without_copies_or_secrets(spark, sample_dir):

@@ -5,9 +5,9 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from quayside.operators.cooccurrence import both_ways, top_partners
+from quayside.operators.cooccurrence import top_partners
 from quayside.operators.joins import lookup, spread_join
-from quayside.operators.ordered import position, previous, top_k, with_running
+from quayside.operators.ordered import position, top_k, with_running
 from quayside.plans.titles.documents import asked_titles
 from quayside.sources.scratch import materialize
 from quayside.sources.tables import read_table
@@ -33,8 +33,9 @@ def co_requested(spark: SparkSession, data_dir: str, per_title: int = 5) -> Data
 def recommend_by_taste(lists: DataFrame, k: int = 10) -> DataFrame:
     """For each of the distinct lists (`request_id`, `title`), `k` further titles by `rank`.
 
-    A title scores the highest confidence with which one of the list's titles leads to it. Lists
-    that get too few that way are filled with the most popular titles.
+    A title scores the highest confidence with which one of the list's titles leads to it: the share
+    of that title's lists that hold both. Ties go to the more popular title. Lists that get too few
+    that way are filled with the most popular titles.
     """
     members = _members(lists)
     by_popularity = _popularity(members).withColumn("rarity", -F.col("requests"))
@@ -51,32 +52,24 @@ def recommend_by_taste(lists: DataFrame, k: int = 10) -> DataFrame:
     return best.select("group", "rank", "item").toDF("request_id", "rank", "title")
 
 
-def _steps(members: DataFrame) -> DataFrame:
-    """Lay each list out as a shuffled ring, and count how often an `item` and a `partner` stand side by side.
-
-    That is every pair of a list of up to three, and two steps per title however long the list.
-    """
-    drawn, order = members.withColumn("draw", F.xxhash64("group", "item")), ["draw", "item"]
-    along = with_running(drawn, ["group"], order, partner=previous("item")).select("item", "partner").dropna()
-    first, last = (pick("item", F.struct(order)) for pick in (F.min_by, F.max_by))
-    ends = drawn.groupBy("group").agg(first, last, F.count("*").alias("titles")).where(F.col("titles") > 2)
-    return along.union(ends.drop("group", "titles")).select(both_ways()).groupBy("item", "partner").count()
-
-
 def _related_offers(members: DataFrame, chart: DataFrame, k: int) -> DataFrame:
     """Offer a list of n titles the k + n best partners of each, beyond which none can be among its best k."""
-    places = chart.select(F.col("item").alias("partner"), "chart_place")
-    steps = lookup(lookup(_steps(members), places, ["partner"]), chart.drop("chart_place"), ["item"])
-    scored = steps.withColumn("score", F.col("count") / F.col("requests")).withColumn("doubt", -F.col("score"))
-    ranked = with_running(scored, ["item"], ["doubt", "chart_place"], rank=position())
-    # Joining on the ranks' number of binary digits as well spares a list the later partners of a popular title.
     depths = members.groupBy("group").agg((k + F.count("*")).alias("depth"))
+    deepest = depths.agg(F.max("depth")).first()[0] or k
+    # Titles go by their place in the chart, so that partners that tie rank as they do among a list's offers.
+    placed = materialize(
+        lookup(members, chart, ["item"], "inner").select("group", F.col("chart_place").alias("item"), "requests")
+    )
+    partners = top_partners(placed.drop("requests"), deepest).withColumnRenamed("partner", "chart_place")
+    ranked = materialize(lookup(partners, chart.select("chart_place", F.col("item").alias("partner")), ["chart_place"]))
+    # Joining on the ranks' number of binary digits as well spares a list the later partners of a popular title.
     digits = F.explode(F.sequence(F.lit(1), F.length(F.bin("depth"))))
-    wanted = lookup(members, depths, ["group"]).withColumn("digits", digits)
+    wanted = lookup(placed, depths, ["group"]).withColumn("digits", digits)
+    score = (F.col("together") / F.col("requests")).alias("score")
     return (
         spread_join(wanted, ranked.withColumn("digits", F.length(F.bin("rank"))), ["item", "digits"])
         .where(F.col("rank") <= F.col("depth"))
-        .select("group", F.col("partner").alias("item"), "score", "chart_place")
+        .select("group", F.col("partner").alias("item"), score, "chart_place")
     )
 
 

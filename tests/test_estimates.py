@@ -1,7 +1,9 @@
 """Sketches stay within their error, and models beat simple answers on rows that they have not seen."""
 
+import random
 from collections import Counter
 from datetime import date, datetime
+from itertools import permutations
 
 import numpy as np
 import pandas as pd
@@ -230,6 +232,24 @@ def test_taste_reaches_a_partner_however_many_rank_before_it(spark):
     assert sorted(bag(offers)) == [(0, 1, "far"), (0, 2, "popular")]
 
 
+@pytest.mark.parametrize("longest", [[], [70, 90]], ids=["all short", "some long"])
+def test_taste_equals_scoring_all_pairs_of_every_list(spark, longest, any_size):
+    chance, films = random.Random(9), [f"film {number}" for number in range(120)]
+    lists = [chance.sample(films, size) for size in [*longest, 1, 30, *(chance.randint(4, 9) for _ in range(50))]]
+    requests = Counter(title for titles in lists for title in titles)
+    together = Counter(pair for titles in lists for pair in permutations(titles, 2))
+    expected = Counter()
+    for request, titles in enumerate(lists):
+        ranked = sorted(
+            (-max(together[title, other] / requests[title] for title in titles), -requests[other], other)
+            for other in requests.keys() - titles
+        )
+        expected.update((request, rank, other) for rank, (*_, other) in enumerate(ranked[:10], 1))
+
+    rows = [(request, title) for request, titles in enumerate(lists) for title in titles]
+    assert bag(recommend_by_taste(table(spark, "request_id int, title string", rows))) == expected
+
+
 def test_without_vendors_the_estimates_for_all_are_zero(spark, empty_dir):
     assert bag(summaries.distinct_estimates(spark, empty_dir)) == {(None, 0, 0, 0): 1}
 

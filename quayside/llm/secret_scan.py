@@ -38,6 +38,10 @@ KNOWN_SHAPES = (
 # Any other long run of key characters is a secret only if the models say so.
 RANDOM = Shape("random", r"([A-Za-z0-9+/_-]{16,}={0,2})", 16)
 SHAPES = (*KNOWN_SHAPES, RANDOM)
+# Parts of a run that hold no letter, such as dates and ids in a path, and the two characters that depend on them.
+PLAIN_NUMBERS = re.compile(r"(?<![A-Za-z0-9])[^A-Za-z]+(?![A-Za-z0-9]).{0,2}")
+# A ruled line or a double underscore counts as one separator.
+REPEATED_SEPARATOR = re.compile(r"([_-])\1+")
 
 # The characters of keys, class by class. The space stands before the first of a string.
 CLASSES = (" ", digits, ascii_lowercase, ascii_uppercase, "+", "/_-")
@@ -46,7 +50,7 @@ CODES = bytes.maketrans(ALPHABET.encode(), bytes(range(len(ALPHABET))))
 # This share of each model follows only the classes, so that the words of an unseen language do not look random.
 CLASS_SHARE = 0.3
 
-# The alphabets in which keys are commonly written: hex, base 32, base 36, base 62 and base 64.
+# The alphabets in which keys are commonly written: hex, base 32, base 36, base 62, base 64 and letters only.
 KEY_ALPHABETS = (
     digits + "abcdef",
     digits + "ABCDEF",
@@ -56,6 +60,9 @@ KEY_ALPHABETS = (
     digits + ascii_letters,
     digits + ascii_letters + "+/",
     digits + ascii_letters + "-_",
+    ascii_lowercase,
+    ascii_uppercase,
+    ascii_letters,
 )
 # Words that names in source code, paths and settings are often made of.
 NAME_WORDS = """
@@ -84,12 +91,32 @@ class RandomnessModel:
 
     def log_ratio(self, string: str) -> float:
         """The log-likelihood ratio of a string of key characters, in nats per character."""
+        return float(self._character_ratios(string).mean())
+
+    def is_random(self, string: str, known: np.ndarray | None = None) -> bool:
+        """Whether the ratio exceeds the threshold, over the string or any stretch of it that is as long as a key.
+
+        A key is thus found however much ordinary path or name surrounds it. Plain numbers never count,
+        and characters marked as `known` to be secret do not speak for a stretch.
+        """
+        if not any(map(str.isalpha, string)):
+            return False
+        string = REPEATED_SEPARATOR.sub(r"\1", string.rstrip("="))
+        return self.log_ratio(string) > self.threshold or self._has_random_stretch(string, known)
+
+    def _has_random_stretch(self, string: str, known: np.ndarray | None) -> bool:
+        ratios, least = self._character_ratios(string), RANDOM.min_length
+        explained = np.zeros(len(string), bool) if known is None else known[: len(string)].copy()
+        for number in PLAIN_NUMBERS.finditer(string):
+            explained[number.start() : number.end()] = True
+        ratios[explained & (ratios > 0)] = 0
+        # A stretch exceeds the threshold if the running excess is higher at its end than at its start.
+        excess = np.append(0, np.cumsum(ratios - self.threshold, dtype=np.float64))
+        return bool((excess[least:] > np.minimum.accumulate(excess[:-least])).any())
+
+    def _character_ratios(self, string: str) -> np.ndarray:
         codes = np.frombuffer(f"  {string}".encode().translate(CODES), np.uint8)
-        return float(self.log_ratios[codes[:-2], codes[1:-1], codes[2:]].mean())
-
-    def is_random(self, string: str) -> bool:
-        """Whether the ratio exceeds the threshold. Plain numbers never count."""
-        return any(map(str.isalpha, string)) and self.log_ratio(string.rstrip("=")) > self.threshold
+        return self.log_ratios[codes[:-2], codes[1:-1], codes[2:]]
 
 
 def train_randomness_model(samples: DataFrame, threshold: float = 0.5) -> RandomnessModel:
@@ -144,7 +171,8 @@ def with_secrets(docs: DataFrame, model: RandomnessModel) -> DataFrame:
     """Add `secrets`: the `kind`, `start` and `end` of each in the `text`, in characters, ends exclusive.
 
     Matches of one kind never overlap; those of different `KNOWN_SHAPES` may. A random string is
-    listed unless a known shape covers all of it. The order is by start, and then as in `SHAPES`.
+    listed unless a known shape covers all of it. Its span is the whole run of key characters, any
+    path included, since keys hold slashes too. The order is by start, and then as in `SHAPES`.
 
     Nothing is shuffled. Every row is kept, repeated ones too, and texts of any length are scanned
     whole. A null or empty text has no secrets. An existing column `secrets` is replaced.
@@ -214,17 +242,18 @@ def _secrets(texts: pa.Array, model: RandomnessModel) -> list[list[tuple[str, in
             text = texts[row].as_py()
             spans = [match.span(match.lastindex) for match in re.finditer(shape.pattern, text, re.ASCII)]
             if shape == RANDOM:
-                unknown = _uncovered(spans, found[row], len(text))
-                spans = [(start, end) for start, end in unknown if model.is_random(text[start:end])]
+                known = _covered(found[row], len(text))
+                unknown = [(start, end) for start, end in spans if not known[start:end].all()]
+                spans = [(start, end) for start, end in unknown if model.is_random(text[start:end], known[start:end])]
             found[row] += [(shape.kind, start, end) for start, end in spans if end - start >= shape.min_length]
     return [sorted(secrets, key=lambda secret: secret[1]) for secrets in found]
 
 
-def _uncovered(spans: list[tuple[int, int]], secrets: list[tuple[str, int, int]], length: int) -> list[tuple[int, int]]:
+def _covered(secrets: list[tuple[str, int, int]], length: int) -> np.ndarray:
     covered = np.zeros(length, bool)
     for _, start, end in secrets:
         covered[start:end] = True
-    return [(start, end) for start, end in spans if not covered[start:end].all()]
+    return covered
 
 
 def _masked(text: str, secrets: list[tuple[str, int, int]], mask: str) -> str:

@@ -4,7 +4,7 @@ import base64
 import hashlib
 import random
 import re
-from string import ascii_letters, digits
+from string import ascii_letters, ascii_lowercase, ascii_uppercase, digits
 
 import pytest
 
@@ -65,6 +65,40 @@ def test_unseen_keys_are_told_from_unseen_names(model):
     assert [name for name in NAMES if model.is_random(name)] == []
 
 
+@pytest.mark.parametrize(
+    "url",
+    [
+        "https://example.com/api/webhooks/notifications/{}",
+        "https://example.com/api/webhooks/notifications/subscriptions/{}/messages/latest",
+        "https://example.com/downloadCustomerReport{}WithDefaultSettings.pdf",
+    ],
+)
+def test_keys_inside_urls_are_masked_whole(spark, model, url):
+    chance = random.Random(9)
+    texts = [url.format("".join(chance.choices(ascii_letters + digits + "+/", k=24))) for _ in range(300)]
+    masked = by_id(numbered(spark, texts), redacted("text", model)).values()
+    assert sum(text.removesuffix(".pdf") == "https://example.[SECRET]" for text in masked) > 0.97 * len(texts)
+
+
+@pytest.mark.parametrize("alphabet", [ascii_lowercase, ascii_uppercase])
+def test_most_keys_of_letters_in_one_case_are_found(model, alphabet):
+    chance = random.Random(10)
+    keys = ["".join(chance.choices(alphabet, k=24)) for _ in range(1000)]
+    assert sum(map(model.is_random, keys)) > 0.7 * len(keys)
+
+
+def test_names_dates_and_ids_inside_paths_are_not_keys(model):
+    parts = [*NAMES, "2023/10/15/1234567890", "2024-03-04_2024-03-11", "1234567890123456789"]
+    paths = [f"com/api/webhooks/notifications/{part}/messages" for part in parts]
+    assert [path for path in paths if model.is_random(path)] == []
+
+
+def test_the_path_around_a_known_shape_stays(spark, model):
+    url = "https://example.com/api/webhooks/notifications/subscriptions/{}/messages/latest/attachments/download"
+    masked = by_id(numbered(spark, [url.format("3f9a0c41be77d25a90c3e1f4")]), redacted("text", model))
+    assert masked == {0: url.format("[SECRET]")}
+
+
 def test_the_models_follow_their_samples(spark):
     samples = [("abababab", True), ("cdcdcdcd é", False), (None, True), ("abab", None), ("", False)] * 20
     model = train_randomness_model(table(spark, SAMPLES, samples))

@@ -167,18 +167,19 @@ def default_samples(docs: DataFrame, max_documents: int = 2000, per_label: int =
     return secrets.union(pairs.select(_as_identifier(F.lower("pair")), F.lit(False)))
 
 
-def with_secrets(docs: DataFrame, model: RandomnessModel) -> DataFrame:
+def with_secrets(docs: DataFrame, model: RandomnessModel, whole_matches: bool = False) -> DataFrame:
     """Add `secrets`: the `kind`, `start` and `end` of each in the `text`, in characters, ends exclusive.
 
     Matches of one kind never overlap; those of different `KNOWN_SHAPES` may. A random string is
     listed unless a known shape covers all of it. Its span is the whole run of key characters, any
     path included, since keys hold slashes too. The order is by start, and then as in `SHAPES`.
+    The span of an assignment is its value, or with `whole_matches` all from its name to the value's end.
 
     Nothing is shuffled. Every row is kept, repeated ones too, and texts of any length are scanned
     whole. A null or empty text has no secrets. An existing column `secrets` is replaced.
     """
     shared = docs.sparkSession.sparkContext.broadcast(vars(model))
-    found = map_texts("text", lambda texts: _secrets(texts, RandomnessModel(**shared.value)), SECRETS)
+    found = map_texts("text", lambda texts: _secrets(texts, RandomnessModel(**shared.value), whole_matches), SECRETS)
     return docs.withColumn("secrets", found)
 
 
@@ -234,19 +235,26 @@ def _as_identifier(pair: Column) -> Column:
     return F.concat_ws("", spelt, F.get(endings, draw("end", 20)))
 
 
-def _secrets(texts: pa.Array, model: RandomnessModel) -> list[list[tuple[str, int, int]]]:
-    found = [[] for _ in range(len(texts))]
+def _secrets(texts: pa.Array, model: RandomnessModel, whole_matches: bool = False) -> list[list[tuple[str, int, int]]]:
+    values, wholes = [[] for _ in range(len(texts))], [[] for _ in range(len(texts))]
     for shape in SHAPES:
+        pattern = re.compile(shape.pattern, re.ASCII)
         # Arrow tells far sooner than Python that a text holds no match.
         for row in pc.indices_nonzero(pc.match_substring_regex(texts, shape.pattern)).to_pylist():
             text = texts[row].as_py()
-            spans = [match.span(match.lastindex) for match in re.finditer(shape.pattern, text, re.ASCII)]
+            spans = [(match.start(), *match.span(match.lastindex)) for match in pattern.finditer(text)]
             if shape == RANDOM:
-                known = _covered(found[row], len(text))
-                unknown = [(start, end) for start, end in spans if not known[start:end].all()]
-                spans = [(start, end) for start, end in unknown if model.is_random(text[start:end], known[start:end])]
-            found[row] += [(shape.kind, start, end) for start, end in spans if end - start >= shape.min_length]
-    return [sorted(secrets, key=lambda secret: secret[1]) for secrets in found]
+                known = _covered(values[row], len(text))
+                spans = [
+                    (first, start, end)
+                    for first, start, end in spans
+                    if not known[start:end].all() and model.is_random(text[start:end], known[start:end])
+                ]
+            for first, start, end in spans:
+                if end - start >= shape.min_length:
+                    values[row].append((shape.kind, start, end))
+                    wholes[row].append((shape.kind, first, end))
+    return [sorted(secrets, key=lambda secret: secret[1]) for secrets in (wholes if whole_matches else values)]
 
 
 def _covered(secrets: list[tuple[str, int, int]], length: int) -> np.ndarray:

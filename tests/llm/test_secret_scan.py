@@ -28,11 +28,11 @@ NAMES = """
 """.split()
 
 
-def brute_force(text):
+def brute_force(text, whole_matches=False):
     return [
         (kind, start, end)
         for start, _, kind, end in sorted(
-            (match.start(group), place, kind, match.end(group))
+            (match.start(0 if whole_matches else group), place, kind, match.end(group))
             for place, (kind, pattern, group, least) in enumerate(RULES)
             for match in re.finditer(pattern, text or "")
             if len(match[group]) >= least
@@ -119,10 +119,26 @@ def test_repeated_rows_stay_and_a_clashing_column_is_replaced(spark, model):
     assert bag(found) == {(None, "assign", 8, 15): 2}
 
 
+def test_findings_span_an_assignment_from_its_name(spark, tmp_path):
+    cases = [
+        ("é😀 Token = 'hunter2'", 1, 0, 0, "assign:3:19"),
+        (f"my_api_key:AKIA{'B' * 16} secret={'0a' * 12}", 2, 1, 1, "assign:3:31,access:11:31,assign:32:63,hex:39:63"),
+        (f"{'0a' * 12}pikey=hunter2", 1, 0, 1, "hex:0:24,assign:23:37"),
+        ("password = short", 0, 0, 0, ""),
+        (None, 0, 0, 0, ""),
+    ]
+    numbered(spark, [text for text, *_ in cases]).write.parquet(str(tmp_path / "documents.parquet"))
+    found = sorted(jobs.secret_findings(spark, str(tmp_path)).collect())
+    for row, (_, *counts, listed) in zip(found, cases, strict=True):
+        assert [row.n_assign, row.n_access, row.n_hex] == counts
+        assert row.base_sha256 == hashlib.sha256(listed.encode()).hexdigest()
+        assert [span for span in row.spans.split(",") if not span.startswith("random")] == listed.split(",")
+
+
 def test_the_corpus_has_only_its_planted_secrets(spark, sample_dir):
     expected = {}
     for doc in stored_rows(sample_dir, "documents"):
-        secrets = brute_force(doc["text"])
+        secrets = brute_force(doc["text"], whole_matches=True)
         listed = ",".join(":".join(map(str, secret)) for secret in secrets)
         counts = (sum(secret[0] == kind for secret in secrets) for kind, *_ in RULES)
         expected[doc["doc_id"], *counts, hashlib.sha256(listed.encode()).hexdigest(), listed] = 1

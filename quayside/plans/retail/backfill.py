@@ -37,9 +37,12 @@ def export_masters(masters: Masters, layout: RetailLayout) -> None:
 
 
 def scratch_batch(spark: SparkSession, **tables: DataFrame) -> DailyBatch:
-    """A batch over new, empty folders, in formats that can carry the given kinds of file."""
+    """A batch over new, empty folders, in formats that can carry the given kinds of file.
+
+    Its outputs are compressed, since a run over history writes every day's sales several times as text.
+    """
     inputs, outputs = (join_path(scratch_folder(spark, "retail"), name) for name in ("Inputs", "Outputs"))
-    return DailyBatch(spark, RetailLayout(inputs, outputs, multiline=with_line_breaks(tables)))
+    return DailyBatch(spark, RetailLayout(inputs, outputs, multiline=with_line_breaks(tables), compress_outputs=True))
 
 
 def _refined_batch(spark: SparkSession, data_dir: str) -> DailyBatch:

@@ -89,7 +89,7 @@ class DailyBatch:
     def report(self, day: date, masters: Masters | None = None) -> None:
         """Like `enrich`, by way of a dated copy that stays and that shows the day to be finished."""
         folder = self.layout.reports.of(day)
-        self._enriched(day, masters or self._masters()).write.mode("overwrite").parquet(folder)
+        self._enriched(day, masters or self._masters()).write.mode("overwrite").parquet(folder, compression="zstd")
         self.layout.final_format.write(self._read_reports(folder), self.layout.final)
         write_note(self.spark, folder, PUBLISHED_MARKER)
         log.info("Reported the sales of %s", day)

@@ -48,12 +48,13 @@ def enrich(sales: DataFrame, masters: Masters, keep_landed_amounts: bool = False
 
     Master dates play no part, so a sale without a match drops out and repeated master rows
     multiply it; `checks.join_exceptions` lists both. Spark broadcasts a master that is small
-    enough and otherwise splits the partitions of dominant vendors and products.
+    enough and otherwise splits the partitions of dominant vendors and products. The rates are
+    joined last, so that a sale is not shuffled once for every rate that its currency ever had.
     """
     matched = (
         sales.join(masters.products, "product_id")
-        .join(masters.rates.withColumnRenamed("currency_symbol", "sale_currency"), "sale_currency")
         .join(masters.vendors, "vendor_id")
+        .join(masters.rates.withColumnRenamed("currency_symbol", "sale_currency"), "sale_currency")
     )
     return report_rows(with_amounts(matched, keep_landed_amounts))
 

@@ -5,7 +5,7 @@ from __future__ import annotations
 import re
 import tomllib
 from collections.abc import Sequence
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from datetime import date, datetime
 from functools import cached_property
 
@@ -73,6 +73,7 @@ class RetailLayout:
     multiline             the `FILE_KINDS`, or true for all, that may hold line breaks and so cannot be split
     lossless_hold         a null sale id in a dump does not empty the hold
     keep_landed_amounts   compute a sale's amount only where the till sent none
+    compress_outputs      write the files of Valid, Hold and Final as gzip
     """
 
     input_folder: str
@@ -84,6 +85,7 @@ class RetailLayout:
     multiline: bool | Sequence[str] = False
     lossless_hold: bool = False
     keep_landed_amounts: bool = False
+    compress_outputs: bool = False
 
     @classmethod
     def from_toml(cls, path: str) -> RetailLayout:
@@ -118,15 +120,15 @@ class RetailLayout:
 
     @cached_property
     def valid_format(self) -> DelimitedFormat:
-        return self._format(self.sale_schema, "sales", header=True)
+        return self._output_format(self.sale_schema, "sales")
 
     @cached_property
     def hold_format(self) -> DelimitedFormat:
-        return self._format(f"{self.sale_schema},hold_reason StringType", "sales", header=True)
+        return self._output_format(f"{self.sale_schema},hold_reason StringType", "sales")
 
     @cached_property
     def final_format(self) -> DelimitedFormat:
-        return self._format(REPORT_SCHEMA, *FILE_KINDS, header=True)
+        return self._output_format(REPORT_SCHEMA, *FILE_KINDS)
 
     @cached_property
     def master_files(self) -> dict[str, tuple[str, DelimitedFormat]]:
@@ -141,3 +143,6 @@ class RetailLayout:
     def _format(self, schema: str, *kinds: str, header: bool = False) -> DelimitedFormat:
         chosen = FILE_KINDS if self.multiline is True else self.multiline or ()
         return DelimitedFormat(schema, header=header, multiline=any(kind in chosen for kind in kinds))
+
+    def _output_format(self, schema: str, *kinds: str) -> DelimitedFormat:
+        return replace(self._format(schema, *kinds, header=True), compressed=self.compress_outputs)

@@ -27,6 +27,8 @@ DIALECT = {
 }
 TIMESTAMP_FORMAT = "yyyy-MM-dd HH:mm:ss.SSSSSS"
 FIRST_RECORD_BYTES = 2**16
+# Any tool can open gzip, and its fastest level gives most of the saving.
+GZIP = {"compression": "gzip", "zlib.compress.level": "BEST_SPEED"}
 
 # What a cell must look like to count as a value of each type.
 CELL_FORMS = {
@@ -42,12 +44,14 @@ class DelimitedFormat:
 
     `multiline` allows line breaks inside quoted values. Such files cannot be split between tasks,
     so it suits folders of many files, such as those that Spark writes, rather than one huge file.
+    The same holds for `compressed`, which writes each file as gzip. Both kinds of file are always read.
     """
 
     schema_text: str
     delimiter: str = "|"
     header: bool = False
     multiline: bool = False
+    compressed: bool = False
 
     @cached_property
     def schema(self) -> StructType:
@@ -74,7 +78,7 @@ class DelimitedFormat:
             .write.mode("overwrite")
             .partitionBy(*partition_by)
             .options(sep=self.delimiter, header=self.header, lineSep="\n", **DIALECT)
-            .option("timestampNTZFormat", TIMESTAMP_FORMAT)
+            .options(timestampNTZFormat=TIMESTAMP_FORMAT, **(GZIP if self.compressed else {}))
             .csv(path)
         )
 
@@ -103,7 +107,8 @@ class DelimitedFormat:
 
     def _ends_in_crlf(self, spark: SparkSession, file_uri: str) -> bool:
         """Whether the file's first record does."""
-        start = read_bytes(spark, urllib.parse.unquote(file_uri), FIRST_RECORD_BYTES).decode(errors="replace")
+        path = urllib.parse.unquote(file_uri)
+        start = read_bytes(spark, path, FIRST_RECORD_BYTES, unpack=True).decode(errors="replace")
         unquoted = re.sub(rf'(^|{re.escape(self.delimiter)})("[^"]*")+', "", start)
         return unquoted.partition("\n")[0].endswith("\r")
 

@@ -1,5 +1,6 @@
 """The daily retail batch from files to files, and how it recovers."""
 
+import gzip
 import shutil
 from collections import Counter
 from dataclasses import replace
@@ -7,9 +8,11 @@ from datetime import date
 from pathlib import Path
 from unittest.mock import patch
 
+import pyarrow.parquet as pq
 import pytest
 
 from quayside import cli
+from quayside.plans.retail.backfill import scratch_batch
 from quayside.plans.retail.daily import DailyBatch, IncompleteFolderError
 from quayside.plans.retail.layout import SALE_SCHEMA, RetailLayout
 from quayside.sources.delimited import DelimitedFormat
@@ -145,6 +148,27 @@ def test_crlf_files_give_the_same_report_and_masters_are_parsed_once(spark, fini
     assert bag(batch.reports()) == bag(batch_in(spark, finished_folder).reports())
 
 
+def test_a_run_over_history_writes_the_same_outputs_compressed(spark, finished):
+    batch = scratch_batch(spark, sales=finished.landed_sales())
+    layout = replace(batch.layout, input_folder=finished.layout.input_folder)
+    DailyBatch(spark, layout).catch_up()
+    plain, packed = Path(finished.layout.output_folder), Path(layout.output_folder)
+    for folder in [*plain.glob("Valid/*"), *plain.glob("Hold/*"), plain / "Final"]:
+        files = (packed / folder.relative_to(plain)).glob("part-*")
+        texts = [gzip.decompress(path.read_bytes()).decode() for path in files]
+        assert {line for text in texts for line in text.splitlines()} == lines_in(folder)
+    reports = [pq.read_metadata(path) for path in packed.glob("Reports/*/*.parquet")]
+    assert {report.row_group(0).column(0).compression for report in reports if report.num_rows} == {"ZSTD"}
+    assert sorted(bag(DailyBatch(spark, layout).control_totals())) == TOTALS
+
+
+def test_line_ends_are_recognised_inside_compressed_files(spark, tmp_path):
+    (tmp_path / "crlf.csv.gz").write_bytes(gzip.compress(b'"a\nb"|c\r\n'))
+    (tmp_path / "lf.csv.gz").write_bytes(gzip.compress(b'd|"e\r"\n'))
+    file = DelimitedFormat("one StringType,other StringType", multiline=True)
+    assert bag(file.read(spark, str(tmp_path))) == Counter([("a\nb", "c"), ("d", "e\r")])
+
+
 def test_only_the_first_day_may_lack_a_hold(landed):
     with pytest.raises(IncompleteFolderError, match="HoldData_28022024"):
         landed.refine(SECOND)
